@@ -165,7 +165,7 @@ def _export_lines(rng):
         for number, header in enumerate(headers):
             orders = [order for order in standing[number % 3 :: 3] if rng.random() < 0.9]
             places = sorted(rng.sample(range(2, 40), len(orders)))
-            files.append({1: rng.choice(["", "﻿"]) + _csv_line(rng, header)})
+            files.append({1: rng.choice(["", "\N{BYTE ORDER MARK}"]) + _csv_line(rng, header)})
             files[-1] |= {n: _data_line(rng, header, order) for n, order in zip(places, orders)}
         for lines in files:
             file_id += 1

@@ -70,3 +70,11 @@ def awkward_shop(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory, awkward_shop):
     return write_empty_shop(tmp_path_factory.mktemp("empty"), like=Path(awkward_shop))
+
+
+@pytest.fixture(params=["medium_shop", "awkward_shop", "empty_shop"])
+def any_shop(request):
+    """Each kind of data in turn; the awkward shop gets the plans of large data."""
+    if request.param == "awkward_shop":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)

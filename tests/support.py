@@ -83,6 +83,17 @@ def in_duckdb(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql, data_dir):
+    return rows_of(in_duckdb(sql, data_dir))
+
+
+def by_key(rows, key_length):
+    """Rows as a dict from their first columns to the rest; no key may come twice."""
+    keyed = {row[:key_length]: row[key_length:] for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
 def assert_same_rows(actual, expected):
     """The same rows equally often, in any order; floats may differ in their last digits."""
     if not any(isinstance(value, float) for row in expected for value in row):
