@@ -1,61 +1,39 @@
 """The headline figures for every combination of the filters that a reader can set."""
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import measures, ratios
-from orderloom.functions.money import TOTAL_AMOUNT
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators import totals
+from orderloom.operators.distinct import partial_distinct_counts
 
 DIMENSIONS = ("month", "region", "category", "customer_segment")
 
+_DISTINCT_COUNTS = {"total_orders": "order_id", "unique_customers": "customer_id"}
+
 
 def kpi_cube(enriched: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Exact figures per subset of ``dimensions``, which ``level`` names, and their values.
 
-    A cube copies its input once per subset, so the orders are first reduced to cells, the
-    combinations of all dimensions. An id that occurs in one cell only can simply be added up;
-    just the ids that span cells need a distinct count on every level.
+    A cube copies its input once per subset, so it runs on the totals of the finest level only.
     """
-    kept = [F.when(F.grouping(name) == 0, name) for name in dimensions]
-    level = F.when(F.concat_ws("", *kept) == "", "all").otherwise(F.concat_ws(",", *kept))
-
-    def cubed(cells: DataFrame, *figures: Column) -> DataFrame:
-        return cells.cube(*dimensions).agg(level.alias("level"), *figures)
-
-    def distinct_count(column: str, name: str) -> DataFrame:
-        spans_cells = F.count("*").over(Window.partitionBy(column)) > 1
-        cells = (
-            enriched.select(*dimensions, column)
-            .distinct()
-            .withColumn("spanning_id", F.when(spans_cells, F.col(column)))
-            .groupBy(*dimensions, "spanning_id")
-            .agg((F.count(column) - F.count("spanning_id")).alias("local_ids"))
-        )
-        return cubed(cells, (F.sum("local_ids") + F.count_distinct("spanning_id")).alias(name))
-
-    sums = cubed(
-        enriched.groupBy(*dimensions).agg(
-            measures.rows(),
-            measures.revenue(),
-            measures.net_revenue(),
-            measures.total_returns(),
-            F.sum(measures.summable_discount()).alias("discounts"),
-            F.count("discount").alias("discount_rows"),
-        ),
-        F.sum("revenue").cast(TOTAL_AMOUNT).alias("total_revenue"),
-        F.sum("net_revenue").cast(TOTAL_AMOUNT).alias("total_net_revenue"),
-        ratios.percentage(F.sum("discounts"), F.sum("discount_rows")).alias("avg_discount_pct"),
-        ratios.rate(F.sum("total_returns"), F.sum("n_rows")).alias("return_rate_pct"),
+    levels = {
+        ",".join(subset) or "all": subset
+        for size in range(len(dimensions) + 1)
+        for subset in combinations(dimensions, size)
+    }
+    kept = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in dimensions])
+    level = F.when(kept == "", "all").otherwise(kept).alias("level")
+
+    parts = totals.by(enriched, dimensions).cube(*dimensions).agg(level, *totals.of_totals())
+    for name, column in _DISTINCT_COUNTS.items():
+        counts = partial_distinct_counts(enriched, column, levels, name)
+        parts = parts.unionByName(counts, allowMissingColumns=True)
+    distinct_counts = [F.zeroifnull(F.sum(name)).alias(name) for name in _DISTINCT_COUNTS]
+    return (
+        parts.groupBy("level", *dimensions)
+        .agg(*distinct_counts, *totals.of_totals())
+        .select("level", *dimensions, *_DISTINCT_COUNTS, *totals.headline_figures())
     )
-    key = ["level", *dimensions]
-    parts = [
-        distinct_count("order_id", "total_orders"),
-        distinct_count("customer_id", "unique_customers"),
-        sums,
-    ]
-    cube = reduce(lambda left, right: join_null_safe(left, right, key), parts)
-    return cube.select(*key, *[column for column in cube.columns if column not in key])

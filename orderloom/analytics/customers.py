@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import measures, money, ratios
 from orderloom.functions.money import TOTAL_AMOUNT
 from orderloom.functions.periods import month_label, month_start, months_apart
+from orderloom.operators import totals
 from orderloom.operators.ordering import lower_quantiles
 from orderloom.scratch import materialize
 
@@ -23,21 +24,30 @@ def attributable(orders: DataFrame) -> DataFrame:
 
 def customer_value(enriched: DataFrame) -> DataFrame:
     """One lifetime summary per customer, with the segment of their latest order that names one."""
-    segment = F.col("customer_segment")
-    latest_first = F.struct(-F.unix_date("date"), segment)
-    has_both = F.col("date").isNotNull() & segment.isNotNull()
-    return (
+    segment, last_date = F.col("customer_segment"), F.col("last_date")
+    latest_first = F.struct(-F.unix_date(last_date), segment)
+    has_both = last_date.isNotNull() & segment.isNotNull()
+    # Picking a text makes Spark sort, so that is left until the orders have been summed.
+    per_segment = (
         enriched.dropna(subset="customer_id")
-        .groupBy("customer_id")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            measures.orders(),
-            measures.revenue(),
-            measures.net_revenue(),
-            measures.return_rate(),
-            F.min_by(segment, F.when(has_both, latest_first)).alias("latest_segment"),
-        )
+        .groupBy("customer_id", segment)
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), *totals.of_orders())
+    )
+    customers = per_segment.groupBy("customer_id").agg(
+        F.min("first_date").alias("first_date"),
+        F.max(last_date).alias("last_date"),
+        F.min_by(segment, F.when(has_both, latest_first)).alias("latest_segment"),
+        *totals.of_totals(),
+    )
+    return customers.select(
+        "customer_id",
+        "first_date",
+        "last_date",
+        "orders",
+        "revenue",
+        "net_revenue",
+        totals.return_rate(),
+        "latest_segment",
     )
 
 

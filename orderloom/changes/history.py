@@ -1,25 +1,43 @@
 """Every version that an order has had, so that figures can be restated as of any moment."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.changes.feed import is_delete
 from orderloom.operators.ordering import sliced_window
 from orderloom.schema import ORDER_COLUMNS
+from orderloom.scratch import materialize
 
+# An order with more changes than this has its history spread over several tasks.
+WINDOW_ROWS = 10_000
 
-def order_versions(changes: DataFrame) -> DataFrame:
+
+def order_versions(changes: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """One row per change that is not a delete, valid until the order's next change of any type.
 
     Versions count from 1 within an order, and ``valid_to`` is null for one that still holds.
     """
-    timeline = sliced_window(
-        changes.drop("received_at").distinct(),
-        ["order_id"],
-        ["changed_at", "change_id"],
-        running={"version": (~is_delete()).cast("int")},
-        upcoming={"valid_to": F.col("changed_at")},
+    sequence, is_version = ["changed_at", "change_id"], (~is_delete()).cast("int")
+    busy = materialize(changes.groupBy("order_id").count().where(F.col("count") > window_rows))
+
+    # Repeated deliveries and the window need the same placement, so one shuffle serves both.
+    ordinary = changes.join(busy, "order_id", "left_anti").repartition("order_id").distinct()
+    in_sequence = Window.partitionBy("order_id").orderBy(*sequence)
+    timeline = ordinary.withColumns(
+        {
+            "version": F.sum(is_version).over(in_sequence),
+            "valid_to": F.lead("changed_at").over(in_sequence),
+        }
     )
+    if not busy.isEmpty():
+        sliced = sliced_window(
+            changes.join(busy, "order_id", "left_semi").distinct(),
+            ["order_id"],
+            sequence,
+            running={"version": is_version},
+            upcoming={"valid_to": F.col("changed_at")},
+        )
+        timeline = timeline.unionByName(sliced)
     return timeline.where(~is_delete()).select(
         *ORDER_COLUMNS,
         F.col("version").cast("int"),

@@ -6,22 +6,26 @@ sign 1. Adding up such movements gives the same totals as a recomputation from a
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.changes.feed import deciding_changes, is_delete, precedence
+from orderloom.changes.feed import is_delete, precedence
 from orderloom.functions import measures
 from orderloom.operators.enrich import enrich
 from orderloom.operators.joins import rows_with_keys
 from orderloom.schema import CHANGE_SCHEMA, ORDER_COLUMNS
-from orderloom.scratch import materialize
 from orderloom.sinks.batches import KeyedTable
 
+# A turn in an order's life: the change that decides from now on, and the one that did until now.
+_TURN_SCHEMA = (
+    StructType().add("order_id", "string").add("after", CHANGE_SCHEMA).add("before", CHANGE_SCHEMA)
+)
 
-def movements(orders: DataFrame, sign: int) -> DataFrame:
-    """Enriched order rows that enter the totals (1) or leave them (-1)."""
-    return enrich(orders.select(*ORDER_COLUMNS)).withColumn("sign", F.lit(sign))
 
+def _signed(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.select(*ORDER_COLUMNS, F.lit(sign).alias("sign"))
 
-def signed_figures() -> dict[str, Column]:
+
+def _signed_figures() -> dict[str, Column]:
     """What one movement adds to each running total.
 
     Each sum comes with a count of its values, which tells a sum of nothing from a sum of zero.
@@ -47,9 +51,23 @@ def signed_figures() -> dict[str, Column]:
     }
 
 
-def total_of(figure: str) -> Column:
-    """The running sum of ``revenue`` or ``net_revenue``; null while it holds no value."""
-    return F.when(F.col(f"{figure}_rows") > 0, F.col(f"{figure}_sum"))
+def _movements(signed_orders: DataFrame) -> DataFrame:
+    return enrich(signed_orders).withColumns(_signed_figures())
+
+
+def opening_movements(orders: DataFrame) -> DataFrame:
+    """The movements with which the orders from before the first change enter the totals."""
+    return _movements(_signed(orders, 1))
+
+
+def with_revenues(running_totals: DataFrame) -> DataFrame:
+    """Add ``revenue`` and ``net_revenue`` to summed movements; null while they hold no value."""
+    return running_totals.withColumns(
+        {
+            figure: F.when(F.col(f"{figure}_rows") > 0, F.col(f"{figure}_sum"))
+            for figure in ("revenue", "net_revenue")
+        }
+    )
 
 
 class OrderLedger:
@@ -61,24 +79,30 @@ class OrderLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str, opening_orders: DataFrame | None = None):
-        self._deciding = KeyedTable(spark, path, CHANGE_SCHEMA, ["order_id"])
+        self._turns = KeyedTable(spark, path, _TURN_SCHEMA, ["order_id"])
         self._opening_orders = opening_orders
 
     def apply(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Record a batch and return its movements; stale and repeated changes cause none."""
-        offered = materialize(deciding_changes(changes))
-        standing = materialize(self._deciding.lookup(offered.select("order_id"), before=batch_id))
-        to_beat = F.col("to_beat")
-        newer = offered.join(
-            standing.select("order_id", precedence().alias("to_beat")), "order_id", "left"
-        ).where(to_beat.isNull() | (precedence() > to_beat))
-        accepted = self._deciding.upsert(batch_id, newer)
-
-        replaced = standing.join(accepted.select("order_id"), "order_id", "left_semi")
-        moved = movements(accepted.where(~is_delete()), 1).union(
-            movements(replaced.where(~is_delete()), -1)
-        )
+        turns = self._turns.upsert(batch_id, self._turns_from(batch_id, changes))
+
+        def orders_of(change: str, sign: int) -> DataFrame:
+            return _signed(turns.select(f"{change}.*").where(~is_delete()), sign)
+
+        moved = orders_of("after", 1).union(orders_of("before", -1))
         if self._opening_orders is not None:
-            first_changed = offered.select("order_id").join(standing, "order_id", "left_anti")
-            moved = moved.union(movements(rows_with_keys(self._opening_orders, first_changed), -1))
-        return moved
+            first_changed = turns.where(F.col("before").isNull()).select("order_id")
+            moved = moved.union(_signed(rows_with_keys(self._opening_orders, first_changed), -1))
+        return _movements(moved)
+
+    def _turns_from(self, batch_id: int, changes: DataFrame) -> DataFrame:
+        """Let the batch's changes compete with the standing ones; keep the orders where they win."""
+        standing = self._turns.lookup(changes.select("order_id").distinct(), before=batch_id)
+        contenders = changes.unionByName(
+            standing.select("after.*", F.col("after").alias("before")), allowMissingColumns=True
+        )
+        outcomes = contenders.groupBy("order_id").agg(
+            F.max_by(F.struct(*CHANGE_SCHEMA.names), precedence()).alias("after"),
+            F.first("before", ignorenulls=True).alias("before"),
+        )
+        return outcomes.where(~F.col("after.change_id").eqNullSafe(F.col("before.change_id")))

@@ -1,10 +1,9 @@
 """The monthly trend as a stored table that batches of changes keep current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderloom.changes.ledger import OrderLedger, movements, signed_figures, total_of
-from orderloom.functions import ratios
+from orderloom.changes.ledger import OrderLedger, opening_movements, with_revenues
+from orderloom.operators import totals
 from orderloom.scratch import scratch_scope
 from orderloom.sinks.batches import OPENING_BATCH, RunningTotals
 
@@ -26,27 +25,16 @@ class MonthlyTrend:
         self._ledger = OrderLedger(spark, f"{folder}/ledger", opening_orders)
         self._totals = RunningTotals(spark, f"{folder}/months", _TOTALS_SCHEMA, ["month"])
         if not self._totals.holds(OPENING_BATCH):
-            self._add(OPENING_BATCH, movements(opening_orders, 1))
-
-    def _add(self, batch_id: int, moved: DataFrame) -> None:
-        self._totals.add(batch_id, moved.withColumns(signed_figures()))
+            with scratch_scope(spark):
+                self._totals.add(OPENING_BATCH, opening_movements(opening_orders))
 
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Apply the next batch; ids ascend from 0 or above. Applying one twice changes nothing."""
         if not self._totals.holds(batch_id):
             with scratch_scope(self._spark):
-                self._add(batch_id, self._ledger.apply(batch_id, changes))
+                self._totals.add(batch_id, self._ledger.apply(batch_id, changes))
 
     def read(self) -> DataFrame:
         """The trend as it stands, in the shape of the standard monthly result."""
-        return (
-            self._totals.read()
-            .select(
-                "month",
-                "orders",
-                total_of("revenue").alias("revenue"),
-                total_of("net_revenue").alias("net_revenue"),
-                ratios.rate(F.col("total_returns"), F.col("n_rows")).alias("return_rate_pct"),
-            )
-            .orderBy("month")
-        )
+        months = with_revenues(self._totals.read()).orderBy("month")
+        return months.select("month", "orders", "revenue", "net_revenue", totals.return_rate())

@@ -15,11 +15,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern."""
     system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files in or below whatever matches a path or pattern."""
+    matches = [resolve(spark, path) for path in glob(spark, pattern)]
+    return sum(system.getContentSummary(location).getLength() for system, location in matches)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = resolve(spark, path)
     stream = system.open(location)
     try:
@@ -29,6 +37,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small UTF-8 file."""
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:

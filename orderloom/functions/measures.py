@@ -34,6 +34,12 @@ def total_returns() -> Column:
     return F.sum("is_returned").alias("total_returns")
 
 
+def returned_revenue() -> Column:
+    """The revenue of returned rows, to which every other row adds 0."""
+    returned = F.when(F.col("is_returned") == 1, F.col("revenue")).otherwise(0)
+    return F.sum(returned).alias("returned_revenue")
+
+
 def return_rate() -> Column:
     """Returned rows as a percentage of all rows, whatever their units or value."""
     return ratios.rate(F.sum("is_returned"), F.count("*")).alias("return_rate_pct")
@@ -42,9 +48,3 @@ def return_rate() -> Column:
 def summable_discount() -> Column:
     """The discount in a type whose sum has room for trillions of rows."""
     return F.col("discount").cast("decimal(18,6)")
-
-
-def average_discount() -> Column:
-    """The unweighted mean of the known discounts, as a percentage."""
-    mean = ratios.percentage(F.sum(summable_discount()), F.count("discount"))
-    return mean.alias("avg_discount_pct")

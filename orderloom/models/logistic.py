@@ -3,25 +3,32 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.scratch import materialize
 
+# Features are rounded to multiples of this for fitting; they should be on a logarithmic scale.
+GRID_STEP = 0.05
+
 
 def fit_logistic(
     rows: DataFrame, features: Sequence[Column], outcome: str
 ) -> LogisticRegressionModel:
-    """Learn the chance that the 0 or 1 ``outcome`` is 1 from non-null ``features``."""
-    examples = rows.select(
-        F.array(*features).cast("array<double>").alias("features"), F.col(outcome).alias("label")
-    )
+    """Learn the chance that the 0 or 1 ``outcome`` is 1 from non-null ``features``.
+
+    Every row counts, but rows on the same grid point are merged into one weighted example. The
+    solver's many passes then run over a table that stops growing with the number of rows.
+    """
+    grid = {f"x{n}": F.rint(feature / GRID_STEP) * GRID_STEP for n, feature in enumerate(features)}
+    points = rows.withColumns(grid).select(*grid, F.col(outcome).alias("label"))
     # Laplace's prior, one neutral example of each outcome, keeps the fit finite when the history
     # is empty or holds one outcome only.
-    prior = rows.sparkSession.range(0, 2, 1, 1).select(F.lit([0.0] * len(features)), "id")
-    training = materialize(examples.union(prior)).withColumn("features", array_to_vector("features"))
-    return LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(training)
+    prior = rows.sparkSession.range(0, 2, 1, 1).select(*[F.lit(0.0) for _ in grid], "id")
+    examples = materialize(points.union(prior).groupBy(*grid, "label").count())
+    vectors = VectorAssembler(inputCols=list(grid), outputCol="features").transform(examples)
+    return LogisticRegression(weightCol="count", regParam=1e-4, maxIter=50, tol=1e-5).fit(vectors)
 
 
 def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:

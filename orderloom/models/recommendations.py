@@ -1,11 +1,12 @@
 """Products to offer each customer next.
 
-The chance of a purchase is taken as the customer's taste for a sub-category times the product's
-share of that sub-category's buyers. Taste is the customer's own mix of products, pulled towards
-the shop's mix. Only a shortlist is scored for each customer, never the whole range.
+The chance of a purchase is taken as the customer's taste for a sub-category, their shelf, times
+the product's share of that shelf's buyers. Taste is the customer's own mix of products, pulled
+towards the shop's mix. So within a shelf the best sellers always come first, and a customer's best
+offers can be found exactly from the tops of a few rankings, without scoring the whole range.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.ordering import sliced_window, top_per_group
@@ -14,66 +15,93 @@ from orderloom.scratch import materialize
 # The shop's mix counts as much as this many products of the customer's own.
 PRIOR_PRODUCTS = 2
 
+# Rankings are read in pages of this many places. Nearly everyone needs the first page only.
+PAGE_PLACES = 1024
 
-def _ranked_products(bought: DataFrame) -> DataFrame:
-    """Each product with its rank and share of buyers on its shelf and in the whole shop."""
-    buyers, ranking = F.col("buyers"), [F.desc("buyers"), "product_id"]
-    products = (
-        bought.groupBy("product_id", "shelf")
+_WHOLE_SHOP = "shop"
+_PLACE = ["ranking", "place"]
+
+
+def _rankings(history: DataFrame, bought: DataFrame) -> DataFrame:
+    """Each product twice, with its ``place`` by buyers on its usual shelf and in the whole shop."""
+    shelf = F.concat_ws(" ", F.lit("shelf"), "sub_category").alias("shelf")
+    shelves = (
+        history.groupBy("product_id", shelf)
         .count()
         .groupBy("product_id")
-        .agg(
-            F.max_by("shelf", F.struct("count", "shelf")).alias("shelf"),
-            F.sum("count").alias("buyers"),
-        )
+        .agg(F.max_by("shelf", F.struct("count", "shelf")).alias("shelf"))
+    )
+    entries = (
+        bought.groupBy("product_id")
+        .agg(F.count("*").alias("buyers"))
+        .join(shelves, "product_id")
+        .withColumn("ranking", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
+        .drop("shelf")
+    )
+    return sliced_window(
+        entries,
+        ["ranking"],
+        [F.desc("buyers"), "product_id"],
+        running={"place": F.lit(1)},
+        overall={"all_buyers": F.col("buyers")},
     )
-    for scope, group_by in {"shelf": ["shelf"], "shop": []}.items():
-        products = sliced_window(
-            products, group_by, ranking, running={f"{scope}_rank": F.lit(1)}, overall={"all": buyers}
-        )
-        products = products.withColumn(f"{scope}_share", buyers / F.col("all")).drop("all")
-    return materialize(products)
 
 
-def recommend(history: DataFrame, n: int = 10) -> DataFrame:
-    """Each customer's ``n`` most likely products among those that they have not bought.
+def _tastes(bought: DataFrame, rankings: DataFrame, n: int) -> DataFrame:
+    """Per customer and ranking: the ``appeal`` of one buyer, and the ``depth`` to read to.
 
-    The shortlist holds the leaders of the shop and of each shelf that the customer has bought
-    from. Each list is longer than ``n`` by what the customer already has from it, so the
-    shortlist always contains the best ``n``.
+    That depth exceeds ``n`` by what the customer already has, so it holds ``n`` new products.
     """
-    bought = materialize(
-        history.dropna(subset=["customer_id", "product_id"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.coalesce(F.min("sub_category"), F.lit("")).alias("shelf"))
-    )
-    products = _ranked_products(bought)
-    tastes = materialize(
-        bought.drop("shelf")
-        .join(products, "product_id")
-        .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("owned"))
+    owned = F.count("*")
+    own_mix = F.when(F.col("ranking") == _WHOLE_SHOP, 0.0).otherwise(owned / F.max("all_buyers"))
+    shop_mix = PRIOR_PRODUCTS / max(bought.count(), 1)
+    return (
+        bought.join(rankings, "product_id")
+        .groupBy("customer_id", "ranking")
+        .agg((own_mix + shop_mix).alias("appeal"), (owned + n).alias("depth"))
     )
 
-    def leaders(customers: DataFrame, rank: str) -> DataFrame:
-        return customers.withColumn(rank, F.explode(F.sequence(F.lit(1), F.col("owned") + n)))
 
-    general_appeal = PRIOR_PRODUCTS * F.col("shop_share")
-    from_shelves = (
-        leaders(tastes, "shelf_rank")
-        .join(products, ["shelf", "shelf_rank"])
-        .withColumn("score", general_appeal + F.col("owned") * F.col("shelf_share"))
+def _page(tastes: DataFrame, first: Column, places: int) -> DataFrame:
+    """One row per ``place`` on the page that starts at ``first``, as far as the depth reaches."""
+    last = F.least(first + places - 1, F.col("depth"))
+    return tastes.withColumn("place", F.explode(F.sequence(first, last)))
+
+
+def _shortlists(tastes: DataFrame, rankings: DataFrame, page_places: int) -> DataFrame:
+    """Each customer's scored products, without those that cannot be among the best."""
+    depth, score = F.col("depth"), F.col("appeal") * F.col("buyers")
+    first_pages = materialize(rankings.where(F.col("place") <= page_places))
+
+    # Any one ranking offers enough products that score at least as well as the one at its depth.
+    bar = F.zeroifnull(F.max(score).over(Window.partitionBy("customer_id")))
+    tastes = materialize(
+        tastes.withColumn("place", depth)
+        .join(first_pages, _PLACE, "left")
+        .select(*tastes.columns, bar.alias("bar"))
     )
-    from_shop = (
-        leaders(tastes.groupBy("customer_id").agg(F.sum("owned").alias("owned")), "shop_rank")
-        .join(products, "shop_rank")
-        .withColumn("score", general_appeal)
+    later_pages = (
+        tastes.where(depth > page_places)
+        .withColumn("first", F.explode(F.sequence(F.lit(page_places + 1), depth, F.lit(page_places))))
+        .repartition("customer_id", "ranking", "first")
     )
+    near = _page(tastes, F.lit(1), page_places).join(first_pages, _PLACE)
+    far = _page(later_pages, F.col("first"), page_places).drop("first").join(rankings, _PLACE)
+    contenders = near.unionByName(far).where(score >= F.col("bar"))
+    return contenders.select("customer_id", "product_id", score.alias("score"))
+
+
+def recommend(history: DataFrame, n: int = 10, page_places: int = PAGE_PLACES) -> DataFrame:
+    """Each customer's ``n`` most likely products among those that they have not bought."""
+    pair = ["customer_id", "product_id"]
+    history = history.dropna(subset=pair)
+    bought = materialize(history.select(*pair).distinct())
+    rankings = materialize(_rankings(history, bought))
     offers = (
-        from_shelves.unionByName(from_shop)
-        .groupBy("customer_id", "product_id")
+        _shortlists(_tastes(bought, rankings, n), rankings, page_places)
+        .groupBy(*pair)
         .agg(F.max("score").alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .join(bought, pair, "left_anti")
     )
     best = top_per_group(offers, ["customer_id"], [F.desc("score"), "product_id"], n)
     return best.select("customer_id", "position", "product_id")

@@ -46,8 +46,8 @@ def _with_track_records(orders: DataFrame, model_path: str) -> DataFrame:
 
 
 def _features(record: Column) -> list[Column]:
-    discount = F.when(F.col("discount").between(0, 1), F.col("discount").cast("double"))
-    known = [discount, *[F.get(f"{column}_record", record) for column in TRACKED]]
+    tenths_off = F.when(F.col("discount").between(0, 1), F.col("discount").cast("double") * 10)
+    known = [tenths_off, *[F.get(f"{column}_record", record) for column in TRACKED]]
     return [F.zeroifnull(feature) for feature in known]
 
 

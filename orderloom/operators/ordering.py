@@ -69,6 +69,8 @@ def sliced_window(
         .where(F.col("_pieces") > 1)
         .drop("_pieces")
     )
+    if len(sliced.inputFiles()) <= 1:
+        carried = carried.limit(0)
     joined = join_null_safe(sliced, F.broadcast(carried), piece, "left")
     return joined.withColumns(results).drop(_SLICE)
 

@@ -5,10 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import map_concurrently
 from orderloom.functions.money import TOTAL_AMOUNT
-from orderloom.plans.refresh import Refresh
+from orderloom.plans.refresh import Refresh, refresh
 from orderloom.plans.reload import reload_exports
-from orderloom.reports.results import MONTHLY_SCHEMA
+from orderloom.reports.layout import SHAPES
 from orderloom.scratch import scratch_path
 from orderloom.sinks.csv_files import read_csv
 from orderloom.sources import shop
@@ -31,17 +32,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = shop.export_lines(spark, data_dir)
     folder = scratch_path(spark, "refresh")
     newest = unpack(of_exports(lines, export_dates(lines)[-1:]), f"{folder}/export")
-    refresh = Refresh(spark, newest, f"{folder}/outputs")
-    refresh.run()
-    totals = [
-        read_csv(spark, refresh.path(f"data/{name}")).agg(
+    refresh(spark, newest, f"{folder}/outputs")
+
+    def control_row(name: str) -> DataFrame:
+        figure = F.col(CONTROL_COLUMNS[name]).cast(TOTAL_AMOUNT)
+        return read_csv(spark, f"{folder}/outputs/data/{name}").agg(
             F.lit(name).alias("result"),
             F.count("*").alias("row_count"),
-            F.sum(F.col(column).cast(TOTAL_AMOUNT)).cast(TOTAL_AMOUNT).alias("control_total"),
+            F.sum(figure).cast(TOTAL_AMOUNT).alias("control_total"),
         )
-        for name, column in CONTROL_COLUMNS.items()
-    ]
-    return reduce(DataFrame.union, totals)
+
+    return reduce(DataFrame.union, map_concurrently(spark, control_row, CONTROL_COLUMNS))
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +57,10 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     oldest = unpack(of_exports(lines, dates[:1]), f"{folder}/oldest")
     newest = unpack(of_exports(lines, dates[-1:]), f"{folder}/newest")
     outputs = f"{folder}/outputs"
-    Refresh(spark, oldest, outputs).run()
-    Refresh(spark, newest, outputs).run(max_steps=2)
-    Refresh(spark, newest, outputs).run()
-    return read_csv(spark, f"{outputs}/data/monthly", MONTHLY_SCHEMA)
+    refresh(spark, oldest, outputs)
+    Refresh(spark, newest, outputs).run(until="data/kpis")
+    refresh(spark, newest, outputs)
+    return read_csv(spark, f"{outputs}/data/monthly", SHAPES["monthly"].schema)
 
 
 def export_series_reload(spark: SparkSession, data_dir: str) -> DataFrame:

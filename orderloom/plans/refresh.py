@@ -4,6 +4,7 @@ It fills the output folder with::
 
     orders/          the typed orders (Parquet)
     refused/         the lines that could not be loaded, and why (Parquet)
+    totals/          the sums that the results share, from one scan of the orders (Parquet)
     results/<name>/  the seven results with all their columns (Parquet)
     data/<name>/     the seven results in the compact layout (CSV)
     charts/<name>/   the data of the five charts (CSV)
@@ -24,15 +25,14 @@ from orderloom.concurrency import map_concurrently
 from orderloom.functions.csv_text import NULL_MARKERS
 from orderloom.operators.enrich import enrich
 from orderloom.plans.progress import Progress, fingerprint
-from orderloom.reports import markdown
+from orderloom.reports import markdown, results
 from orderloom.reports.charts import CHARTS
-from orderloom.reports.results import RESULTS, in_layout, in_order
+from orderloom.reports.layout import SHAPES
 from orderloom.reports.views import publish_views
 from orderloom.schema import ORDER_SCHEMA
-from orderloom.scratch import scratch_scope
 from orderloom.sinks.csv_files import write_csv
 from orderloom.sinks.tables import read_table, replace_table
-from orderloom.sources.csv_orders import load_orders
+from orderloom.sources.csv_orders import LoadReport, load_orders
 
 Steps = dict[str, Callable[[], None]]
 
@@ -52,36 +52,38 @@ class Refresh:
         """Where an output such as ``orders`` or ``data/monthly`` lies."""
         return f"{self.output_dir}/{output}"
 
-    def run(self, max_steps: int | None = None) -> Progress:
+    def run(self, until: str | None = None) -> Progress:
         """Do the outstanding steps and publish the views over the new orders.
 
-        With ``max_steps``, stop after that many; a later run carries on from there.
+        With ``until``, an output such as ``orders`` or ``data/kpis``, stop once that is written.
+        A later run carries on from there, say after someone has looked at the refused lines.
         """
         input_id = f"{fingerprint(self.spark, self.input_path)} {list(self.null_markers)}"
         progress = Progress(self.spark, self.path("progress.json"), input_id)
         stages = self._stages(progress)
         steps = {name: step for stage in stages for name, step in stage.items()}
-        outstanding = [name for name in steps if name not in progress.finished]
-        due = outstanding[:max_steps]
+        names = list(steps)
+        wanted = names[: names.index(until) + 1] if until else names
+        due = [name for name in wanted if name not in progress.finished]
 
         def do(name: str) -> None:
-            with scratch_scope(self.spark):
-                steps[name]()
+            steps[name]()
             progress.finish_step(name)
 
         for stage in stages:
             map_concurrently(self.spark, do, [name for name in due if name in stage])
-        if due == outstanding:
+        if wanted == names:
             publish_views(self.spark.read.parquet(self.path("orders")), self.view_prefix)
             progress.finish()
         return progress
 
     def _stages(self, progress: Progress) -> list[Steps]:
-        """The steps by name, in groups that read only what earlier groups wrote."""
+        """The steps by the name of their output, in groups that read only what earlier ones wrote."""
         charts = CHARTS if self.charts else {}
         return [
             {"orders": partial(self._load, progress)},
-            {f"data/{name}": partial(self._write_result, name) for name in RESULTS},
+            {"totals": self._write_totals},
+            {f"data/{name}": partial(self._write_result, name) for name in SHAPES},
             {
                 "report": self._write_report,
                 **{f"charts/{name}": partial(self._write_chart, name) for name in charts},
@@ -92,18 +94,33 @@ class Refresh:
         table, refused = self.path("orders"), self.path("refused")
         progress.load = load_orders(self.spark, self.input_path, table, refused, self.null_markers)
 
+    def _enriched(self) -> DataFrame:
+        return enrich(read_table(self.spark, self.path("orders"), ORDER_SCHEMA))
+
+    def _write_totals(self) -> None:
+        replace_table(results.shared_totals(self._enriched()), self.path("totals"))
+
     def _write_result(self, name: str) -> None:
-        enriched = enrich(read_table(self.spark, self.path("orders"), ORDER_SCHEMA))
-        result = replace_table(RESULTS[name](enriched), self.path(f"results/{name}"))
-        write_csv(in_layout(name, in_order(name, result), "compact"), self.path(f"data/{name}"))
+        shape = SHAPES[name]
+        shared = self.spark.read.parquet(self.path("totals"))
+        result = results.from_shared_totals(name, self._enriched(), shared)
+        stored = replace_table(result, self.path(f"results/{name}"))
+        write_csv(shape.in_layout(shape.in_order(stored), "compact"), self.path(f"data/{name}"))
 
     def _read_result(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(f"results/{name}"))
+        return read_table(self.spark, self.path(f"results/{name}"), SHAPES[name].schema)
 
     def _write_chart(self, name: str) -> None:
         source, derive = CHARTS[name]
         write_csv(derive(self._read_result(source)), self.path(f"charts/{name}"))
 
     def _write_report(self) -> None:
-        results = {name: self._read_result(name) for name in markdown.REPORTED_RESULTS}
-        markdown.write_report(markdown.report_lines(results), self.path("report"))
+        reported = {name: self._read_result(name) for name in markdown.REPORTED_RESULTS}
+        markdown.write_report(markdown.report_lines(reported), self.path("report"))
+
+
+def refresh(
+    spark: SparkSession, input_path: str, output_dir: str, charts: bool = True
+) -> LoadReport:
+    """Run, or finish, the whole refresh; return how many rows were loaded and refused."""
+    return Refresh(spark, input_path, output_dir, charts).run().load

@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.reports.results import KPIS_SCHEMA, kpis
+from orderloom.reports.layout import SHAPES
+from orderloom.reports.results import kpis
 from orderloom.reports.views import publish_views
 from orderloom.sinks.batches import BatchLog
 from orderloom.sources.csv_orders import load_orders
 
-HISTORY_SCHEMA = f"export_date date, loaded_rows bigint, {KPIS_SCHEMA}"
+HISTORY_SCHEMA = f"export_date date, loaded_rows bigint, {SHAPES['kpis'].schema}"
 
 
 def reload_exports(

@@ -26,7 +26,9 @@ def _rows_in(spark: SparkSession, path: str) -> DataFrame:
     return empty_table(spark, KEYED_SCHEMA)
 
 
-def load_keyed(orders: DataFrame, table_path: str, conflict_path: str) -> tuple[DataFrame, DataFrame]:
+def load_keyed(
+    orders: DataFrame, table_path: str, conflict_path: str
+) -> tuple[DataFrame, DataFrame]:
     """Add orders to a table that holds each id once; return it and the table of conflicts.
 
     Equal rows count as one, with the number of their ``copies``. Rows that differ but share an id
@@ -35,11 +37,22 @@ def load_keyed(orders: DataFrame, table_path: str, conflict_path: str) -> tuple[
     """
     spark = orders.sparkSession
     known = _rows_in(spark, table_path).union(_rows_in(spark, conflict_path))
-    distinct = orders.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
+
+    def repeated_ids(rows: DataFrame) -> DataFrame:
+        ids = rows.select("order_id").union(known.select("order_id"))
+        return materialize(duplicate_order_ids(ids))
+
     with scratch_scope(spark):
+        # The ids alone clear most rows. Only the others are compared in all their columns.
+        counted = orders.select(*ORDER_COLUMNS).join(repeated_ids(orders), "order_id", "left")
+        has_own_id = F.col("order_id").isNotNull() & F.col("n_rows").isNull()
+        cleared = counted.where(has_own_id).select(*ORDER_COLUMNS, F.lit(1).alias("copies"))
+        doubtful = materialize(counted.where(~has_own_id))
+
+        distinct = doubtful.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
         new = materialize(join_null_safe(distinct, known, ORDER_COLUMNS, "left_anti"))
-        contested = materialize(duplicate_order_ids(new.union(known)).select("order_id"))
+        contested = repeated_ids(new)
         return (
-            append_to_table(new.join(contested, "order_id", "left_anti"), table_path),
-            append_to_table(new.join(contested, "order_id", "left_semi"), conflict_path),
+            append_to_table(cleared.union(new.join(contested, "order_id", "anti")), table_path),
+            append_to_table(new.join(contested, "order_id", "semi"), conflict_path),
         )

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from orderloom.functions import money, ratios
 from orderloom.functions.returns import HIGH_RATE, MEDIUM_RATE, severity_band
-from orderloom.reports.results import in_order
+from orderloom.reports.layout import SHAPES
 from orderloom.schema import PRODUCT
 
 
@@ -23,7 +23,8 @@ def _revenue_per(label: str, sales: DataFrame) -> DataFrame:
 
 def monthly_series(monthly: DataFrame) -> DataFrame:
     """Gross and net revenue per month, in thousands."""
-    return in_order("monthly", monthly).select(
+    months = SHAPES["monthly"].in_order(monthly)
+    return months.select(
         "month",
         money.in_thousands("revenue").alias("revenue_k"),
         money.in_thousands("net_revenue").alias("net_revenue_k"),
@@ -44,20 +45,26 @@ def region_totals(sales: DataFrame) -> DataFrame:
     return regions.withColumn("revenue_k", money.in_thousands("revenue"))
 
 
+def return_bands(
+    returns: DataFrame, high: float = HIGH_RATE, medium: float = MEDIUM_RATE
+) -> DataFrame:
+    """Every rated product with its return rate and severity band, worst first."""
+    rate = F.col("return_rate_pct")
+    banded = returns.select(*PRODUCT, rate, severity_band(rate, high, medium).alias("band"))
+    return SHAPES["returns"].in_order(banded)
+
+
 def return_watchlist(
     returns: DataFrame, n: int = 8, high: float = HIGH_RATE, medium: float = MEDIUM_RATE
 ) -> DataFrame:
     """The ``n`` products with the highest return rates, each with its severity band."""
-    rate = F.col("return_rate_pct")
-    worst = in_order("returns", returns).limit(n)
-    return worst.select(*PRODUCT, rate, severity_band(rate, high, medium).alias("band"))
+    return return_bands(returns, high, medium).limit(n)
 
 
 def segment_series(by_segment: DataFrame) -> DataFrame:
     """Revenue per customer segment in thousands, largest first."""
-    return in_order("by_segment", by_segment).select(
-        "customer_segment", money.in_thousands("revenue").alias("revenue_k")
-    )
+    segments = SHAPES["by_segment"].in_order(by_segment)
+    return segments.select("customer_segment", money.in_thousands("revenue").alias("revenue_k"))
 
 
 # Each chart's name, with the result it is derived from and the function that derives it.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import labels
-from orderloom.reports.results import in_order
+from orderloom.reports.layout import SHAPES
 
 Label = Callable[[str], Column]
 
@@ -65,15 +65,18 @@ def kpi_table(kpis: DataFrame) -> DataFrame:
 
 
 def monthly_table(monthly: DataFrame) -> DataFrame:
-    return in_order("monthly", monthly).select(*cells("monthly"))
+    """The monthly trend with money and percentage labels."""
+    return SHAPES["monthly"].in_order(monthly).select(*cells("monthly"))
 
 
 def product_table(top_products: DataFrame) -> DataFrame:
-    return in_order("top_products", top_products).select(*cells("top_products"))
+    """The top products with grouped units and money labels."""
+    return SHAPES["top_products"].in_order(top_products).select(*cells("top_products"))
 
 
 def returns_table(returns: DataFrame) -> DataFrame:
-    return in_order("returns", returns).select(*cells("returns"))
+    """The return analysis with plain counts and percentage labels."""
+    return SHAPES["returns"].in_order(returns).select(*cells("returns"))
 
 
 def month_extremes(monthly: DataFrame) -> DataFrame:

@@ -103,9 +103,11 @@ FROM (
 )
 ORDER BY revenue, region"""
 
-RETURN_WATCHLIST = f"""
+RETURN_BANDS = f"""
 SELECT product_name, category, return_rate_pct, {band("return_rate_pct")} AS band
-FROM ({RETURNS}) ORDER BY {_ROW_ORDER["returns"]} LIMIT 8"""
+FROM ({RETURNS}) ORDER BY {_ROW_ORDER["returns"]}"""
+
+RETURN_WATCHLIST = f"{RETURN_BANDS} LIMIT 8"
 
 SEGMENT_SERIES = f"""
 SELECT customer_segment, {_REVENUE_K} FROM ({BY_SEGMENT}) ORDER BY {_ROW_ORDER["by_segment"]}"""

@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import TOTAL_AMOUNT
 from orderloom.operators.ordering import with_position
 from orderloom.reports import display
-from orderloom.reports.results import row_order
+from orderloom.reports.layout import SHAPES
 
 # The results that the report is made from.
 REPORTED_RESULTS = ("kpis", "monthly", "top_products", "returns")
@@ -58,36 +59,51 @@ def _table_line(*cells: Column | str) -> Column:
     return F.concat(F.lit("| "), F.concat_ws(" | ", *map(_shown, cells)), F.lit(" |"))
 
 
-def _section(name: str, rows: DataFrame, line_no: Column, text: Column) -> DataFrame:
+def _section(name: str, rows: DataFrame, text: Column, rank: Column, *keys: str) -> DataFrame:
     return rows.select(
         F.lit(name).alias("section"),
-        line_no.cast("bigint").alias("line_no"),
         text.alias("line_text"),
+        rank.cast(TOTAL_AMOUNT).alias("rank"),
+        F.array(*keys).cast("array<string>").alias("keys"),
     )
 
 
+def _line_order() -> list[Column]:
+    return [F.desc("rank"), F.asc("keys")]
+
+
 def report_lines(results: Mapping[str, DataFrame]) -> DataFrame:
-    """The report's data lines, numbered from 1 within each section. Null shows as empty text."""
-    position = F.col("position")
+    """The report's data lines, each with the ``rank`` and ``keys`` that place it in its section.
+
+    Null shows as empty text.
+    """
 
     def table(section: str, name: str) -> DataFrame:
-        numbered = with_position(results[name], [], row_order(name))
-        return _section(section, numbered, position, _table_line(*display.cells(name)))
+        shape = SHAPES[name]
+        rank = F.col(shape.ranked_by) if shape.ranked_by else F.lit(0)
+        text = _table_line(*display.cells(name))
+        return _section(section, results[name], text, rank, *shape.keys)
 
     headlines = display.kpi_table(results["kpis"])
     extremes = F.format_string(
         "**Best month:** %s  |  **Weakest month:** %s", _shown("best_month"), _shown("worst_month")
     )
     sections = [
-        _section("kpi_table", headlines, position, _table_line("metric", "value")),
+        _section("kpi_table", headlines, _table_line("metric", "value"), -F.col("position")),
         table("monthly_table", "monthly"),
-        _section("month_extremes", display.month_extremes(results["monthly"]), F.lit(1), extremes),
+        _section("month_extremes", display.month_extremes(results["monthly"]), extremes, F.lit(0)),
         table("product_table", "top_products"),
         table("returns_table", "returns"),
     ]
     return reduce(DataFrame.union, sections)
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """The data lines with a ``line_no`` that counts from 1 within each section."""
+    positioned = with_position(lines, ["section"], _line_order(), "line_no")
+    return positioned.select("section", "line_no", "line_text")
+
+
 def write_report(lines: DataFrame, path: str, stamp: datetime | None = None) -> None:
     """Write the page, stamped with the minute of the run, in place of the earlier one.
 
@@ -95,9 +111,12 @@ def write_report(lines: DataFrame, path: str, stamp: datetime | None = None) ->
     """
     fixed_text = _fixed_text(stamp or datetime.now())
     heads = [
-        F.struct(F.lit(section), F.lit(0).cast("bigint"), F.lit("\n".join(text)))
+        F.struct(F.lit(section).alias("section"), F.lit("\n".join(text)).alias("line_text"))
         for section, text in fixed_text.items()
     ]
-    page = lines.union(lines.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*heads))))
+    head_lines = lines.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*heads)))
     section_no = F.array_position(F.lit(list(fixed_text)), F.col("section"))
-    page.orderBy(section_no, "line_no").select("line_text").write.mode("overwrite").text(path)
+    is_data = F.col("keys").isNotNull()
+    page = lines.unionByName(head_lines, allowMissingColumns=True)
+    in_order = page.orderBy(section_no, is_data, *_line_order())
+    in_order.select("line_text").write.mode("overwrite").text(path)

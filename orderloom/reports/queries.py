@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.concurrency import run_concurrently
 from orderloom.reports import charts, display, markdown, results, views
 from orderloom.scratch import materialize, scratch_path
 from orderloom.sinks import csv_files
@@ -68,6 +69,11 @@ def return_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.return_watchlist(returns(spark, data_dir))
 
 
+def return_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The severity band of every rated product, not just of the worst eight."""
+    return charts.return_bands(returns(spark, data_dir))
+
+
 def segment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: revenue per customer segment."""
     return charts.segment_series(by_segment(spark, data_dir))
@@ -101,10 +107,14 @@ def returns_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stakeholder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Markdown report, and return its data lines."""
     enriched = shop.enriched_orders(spark, data_dir)
-    reported = {name: results.RESULTS[name](enriched) for name in markdown.REPORTED_RESULTS}
+    reported = results.run_all(enriched, names=markdown.REPORTED_RESULTS)
     lines = materialize(markdown.report_lines(reported))
-    markdown.write_report(lines, scratch_path(spark, "report"))
-    return lines
+    numbered, _ = run_concurrently(
+        spark,
+        lambda: markdown.numbered(lines),
+        lambda: markdown.write_report(lines, scratch_path(spark, "report")),
+    )
+    return numbered
 
 
 def results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

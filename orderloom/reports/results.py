@@ -1,11 +1,11 @@
-"""The seven standard results, each a function of the enriched orders.
+"""The seven standard results.
 
 Every row counts, repeated and returned ones too. Labels compare exactly, and a null label forms a
-group of its own. Ties in a ranking are settled by the labels, so that the order is reproducible.
+group of its own. Where a function takes ``sales``, those are the enriched orders or any totals of
+them that still have the result's keys.
 """
 
-from collections.abc import Callable
-from typing import Literal
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,54 +13,19 @@ from pyspark.sql import functions as F
 from orderloom.functions import measures, ratios
 from orderloom.functions.money import TOTAL_AMOUNT
 from orderloom.functions.returns import MIN_RATED_ORDERS
+from orderloom.operators import totals
+from orderloom.reports.layout import SHAPES, Layout
 from orderloom.schema import PRODUCT
 from orderloom.scratch import materialize
 
-Layout = Literal["full", "compact"]
-
-KPIS_SCHEMA = (
-    "total_orders bigint, unique_customers bigint, total_revenue decimal(28,2), "
-    "total_net_revenue decimal(28,2), avg_discount_pct decimal(18,2), return_rate_pct decimal(5,2)"
-)
-MONTHLY_SCHEMA = (
-    "month string, orders bigint, revenue decimal(28,2), net_revenue decimal(28,2), "
-    "return_rate_pct decimal(5,2)"
-)
-
-# The columns that identify a row of each result.
-KEYS: dict[str, tuple[str, ...]] = {
-    "kpis": (),
-    "monthly": ("month",),
-    "by_category": ("category", "sub_category"),
-    "by_region": ("region", "city"),
-    "by_segment": ("customer_segment",),
-    "returns": PRODUCT,
-    "top_products": PRODUCT,
-}
-
-# The figure by which a result's rows descend; the other results follow their keys.
-_RANKED_BY = {
-    "by_category": "revenue",
-    "by_region": "revenue",
-    "by_segment": "revenue",
-    "returns": "return_rate_pct",
-    "top_products": "net_revenue",
-}
-
-
-def row_order(name: str) -> list[Column]:
-    """The order in which the named result lists its rows."""
-    ranking = [F.desc(_RANKED_BY[name])] if name in _RANKED_BY else []
-    return [*ranking, *map(F.asc, KEYS[name])]
-
-
-def in_order(name: str, result: DataFrame) -> DataFrame:
-    """Put the rows of the named result in their order."""
-    order = row_order(name)
-    return result.orderBy(*order) if order else result
-
-
-def kpis(enriched: DataFrame) -> DataFrame:
+
+def _finish(name: str, rows: DataFrame, *figures: Column) -> DataFrame:
+    """Add the last ``figures`` to ``rows``, and give them the named result's columns and order."""
+    shape = SHAPES[name]
+    return shape.in_order(rows.select("*", *figures).select(*shape.keys, *shape.figures))
+
+
+def kpis(enriched: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """The six headline figures, in one row even if there are no orders."""
 
     # Each distinct count scans just its own column. In one aggregate with the sums, Spark would
@@ -68,104 +33,84 @@ def kpis(enriched: DataFrame) -> DataFrame:
     def distinct(column: str) -> Column:
         return enriched.agg(F.count_distinct(column)).scalar()
 
-    totals = enriched.agg(
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("net_revenue").alias("total_net_revenue"),
-        measures.average_discount(),
-        measures.return_rate(),
-    )
-    return totals.select(
+    return totals.by(enriched if sales is None else sales, []).select(
         distinct("order_id").alias("total_orders"),
         distinct("customer_id").alias("unique_customers"),
-        *totals.columns,
+        *totals.headline_figures(),
     )
 
 
-def monthly(enriched: DataFrame) -> DataFrame:
+def monthly(sales: DataFrame) -> DataFrame:
     """The trend over the months that have orders; undated orders come first."""
-    trend = enriched.groupBy("month").agg(
-        measures.orders(), measures.revenue(), measures.net_revenue(), measures.return_rate()
-    )
-    return in_order("monthly", trend)
+    return _finish("monthly", totals.by(sales, ["month"]), totals.return_rate())
 
 
-def by_category(enriched: DataFrame) -> DataFrame:
+def by_category(sales: DataFrame) -> DataFrame:
     """Sales per category and sub-category, with each one's share of all revenue."""
-    sales = materialize(
-        enriched.groupBy("category", "sub_category").agg(
-            measures.orders(), measures.units_sold(), measures.revenue()
-        )
-    )
-    share = ratios.percentage(F.col("revenue"), sales.agg(F.sum("revenue")).scalar())
-    return in_order("by_category", sales.withColumn("revenue_share_pct", share))
+    groups = totals.by(sales, ["category", "sub_category"])
+    # By asking for the same figures as the result, the grand total shares its scan and shuffle.
+    figures = totals.of_totals(SHAPES["by_category"].figures)
+    grand_total = groups.agg(F.struct(*figures)).scalar()
+    share = ratios.percentage(F.col("revenue"), grand_total["revenue"])
+    return _finish("by_category", groups, share.alias("revenue_share_pct"))
 
 
-def by_region(enriched: DataFrame) -> DataFrame:
+def by_region(sales: DataFrame) -> DataFrame:
     """Sales and return rate per region and city."""
-    sales = enriched.groupBy("region", "city").agg(
-        measures.orders(), measures.revenue(), measures.net_revenue(), measures.return_rate()
-    )
-    return in_order("by_region", sales)
+    return _finish("by_region", totals.by(sales, ["region", "city"]), totals.return_rate())
 
 
 def by_segment(enriched: DataFrame) -> DataFrame:
     """Customers and sales per segment; a customer seen in two segments counts in both."""
-    sales = enriched.groupBy("customer_segment").agg(
+    segments = enriched.groupBy("customer_segment").agg(
         F.count_distinct("customer_id").alias("customers"), measures.orders(), measures.revenue()
     )
     per_customer = ratios.quotient(F.col("revenue"), F.col("customers"), TOTAL_AMOUNT)
-    return in_order("by_segment", sales.withColumn("revenue_per_customer", per_customer))
+    return _finish("by_segment", segments, per_customer.alias("revenue_per_customer"))
 
 
-def returns(enriched: DataFrame, min_orders: int = MIN_RATED_ORDERS) -> DataFrame:
+def returns(sales: DataFrame, min_orders: int = MIN_RATED_ORDERS) -> DataFrame:
     """Returns of every product with at least ``min_orders`` orders, worst rate first."""
-    returned_revenue = F.when(F.col("is_returned") == 1, F.col("revenue")).otherwise(0)
-    products = enriched.groupBy(*PRODUCT).agg(
-        measures.orders().alias("total_orders"),
-        measures.total_returns(),
-        measures.return_rate(),
-        F.sum(returned_revenue).alias("returned_revenue"),
-    )
-    return in_order("returns", products.where(F.col("total_orders") >= min_orders))
+    rated = totals.by(sales, PRODUCT).where(F.col("orders") >= min_orders)
+    return _finish("returns", rated, F.col("orders").alias("total_orders"), totals.return_rate())
 
 
-def top_products(enriched: DataFrame, n: int = 10) -> DataFrame:
+def top_products(sales: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest net revenue; gross revenue is already discounted."""
-    products = enriched.groupBy(*PRODUCT).agg(
-        measures.units_sold(), measures.revenue().alias("gross_revenue"), measures.net_revenue()
+    products = totals.by(sales, PRODUCT)
+    return _finish("top_products", products, F.col("revenue").alias("gross_revenue")).limit(n)
+
+
+def shared_totals(enriched: DataFrame) -> DataFrame:
+    """The totals that six results roll up: per product, and per market, a city in a month."""
+    products = totals.by(enriched, [*PRODUCT, "sub_category"]).drop("discount_sum", "discount_rows")
+    markets = totals.by(enriched, ["month", "region", "city"]).drop("returned_revenue")
+    return products.withColumn("is_market", F.lit(False)).unionByName(
+        markets.withColumn("is_market", F.lit(True)), allowMissingColumns=True
     )
-    return in_order("top_products", products).limit(n)
-
-
-RESULTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "kpis": kpis,
-    "monthly": monthly,
-    "by_category": by_category,
-    "by_region": by_region,
-    "by_segment": by_segment,
-    "returns": returns,
-    "top_products": top_products,
-}
-
-# The columns that the compact layout of the CSV exports leaves out, and the one it shortens.
-_OMITTED_WHEN_COMPACT = {
-    "by_category": ["revenue_share_pct"],
-    "by_region": ["net_revenue"],
-    "returns": ["returned_revenue"],
-}
-_RENAMED_WHEN_COMPACT = {"revenue_per_customer": "rev_per_customer"}
-
-
-def in_layout(name: str, result: DataFrame, layout: Layout) -> DataFrame:
-    """The named result with all of its columns, or with those of the compact layout."""
-    if layout == "full":
-        return result
-    if layout == "compact":
-        kept = result.drop(*_OMITTED_WHEN_COMPACT.get(name, []))
-        return kept.withColumnsRenamed(_RENAMED_WHEN_COMPACT)
-    raise ValueError(f"Unknown layout {layout!r}; choose 'full' or 'compact'.")
-
-
-def run_all(enriched: DataFrame, layout: Layout = "full") -> dict[str, DataFrame]:
-    """All seven results by name."""
-    return {name: in_layout(name, build(enriched), layout) for name, build in RESULTS.items()}
+
+
+def from_shared_totals(name: str, enriched: DataFrame, shared: DataFrame) -> DataFrame:
+    """The named result from stored shared totals; only distinct counts go back to the orders."""
+    products, markets = shared.where("NOT is_market"), shared.where("is_market")
+    builders = {
+        "kpis": lambda: kpis(enriched, markets),
+        "monthly": lambda: monthly(markets),
+        "by_category": lambda: by_category(products),
+        "by_region": lambda: by_region(markets),
+        "by_segment": lambda: by_segment(enriched),
+        "returns": lambda: returns(products),
+        "top_products": lambda: top_products(products),
+    }
+    return builders[name]()
+
+
+def run_all(
+    enriched: DataFrame, layout: Layout = "full", names: Iterable[str] = tuple(SHAPES)
+) -> dict[str, DataFrame]:
+    """All seven results, or the named ones. The totals that they share are computed at once."""
+    shared = materialize(shared_totals(enriched))
+    return {
+        name: SHAPES[name].in_layout(from_shared_totals(name, enriched, shared), layout)
+        for name in names
+    }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import TOTAL_AMOUNT
 from orderloom.operators.enrich import enrich
-from orderloom.reports.results import KEYS
+from orderloom.reports.layout import SHAPES
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.sinks.tables import create_table_if_absent
 
@@ -33,7 +33,7 @@ def run_script(orders: DataFrame, table_path: str, prefix: str = "") -> dict[str
     """Store ``orders`` unless the table exists, publish the views and answer all seven in SQL."""
     publish_views(create_table_if_absent(orders.select(*ORDER_COLUMNS), table_path), prefix)
     view = {"enriched": f"{prefix}orders_enriched"}
-    return {name: orders.sparkSession.sql(result_sql(name), args=view) for name in KEYS}
+    return {name: orders.sparkSession.sql(result_sql(name), args=view) for name in SHAPES}
 
 
 def stack_results(results: Mapping[str, DataFrame]) -> DataFrame:
@@ -41,8 +41,8 @@ def stack_results(results: Mapping[str, DataFrame]) -> DataFrame:
 
     def stacked(name: str, result: DataFrame) -> DataFrame:
         unused = F.lit(None).cast("string")
-        key_1, key_2, *_ = [*map(F.col, KEYS[name]), unused, unused]
-        figures = [column for column in result.columns if column not in KEYS[name]]
+        key_1, key_2, *_ = [*map(F.col, SHAPES[name].keys), unused, unused]
+        figures = list(SHAPES[name].figures)
         values = F.array(*[F.col(figure).cast(TOTAL_AMOUNT) for figure in figures])
         return result.select(
             F.lit(name).alias("result"),

@@ -1,16 +1,31 @@
 """A Spark session with the settings that the jobs are designed for."""
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import SparkSession
 
+from orderloom import filesystem
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids share a long prefix and so sort slowly. Hash joins are used where they are seen to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A refresh or a micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Compressed input grows several times over in a shuffle, so this makes partitions of about 256 MB.
+INPUT_BYTES_PER_PARTITION = 64 * 1024**2
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(
     app_name: str = "orderloom", settings: Mapping[str, str] | None = None
@@ -18,3 +33,17 @@ def build_session(
     """Start or join a session; master, memory and ``spark.checkpoint.dir`` are the cluster's."""
     options = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+def size_shuffles(
+    spark: SparkSession, input_path: str, bytes_per_partition: int = INPUT_BYTES_PER_PARTITION
+) -> None:
+    """Give shuffles enough partitions for the files at ``input_path``, unless the session says.
+
+    Adaptive execution merges the partitions again wherever a shuffle turns out to be small.
+    """
+    if spark.conf.get(_INITIAL_PARTITIONS, None) is not None:
+        return
+    needed = ceil(filesystem.total_bytes(spark, input_path) / bytes_per_partition)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, min(needed, MAX_SHUFFLE_PARTITIONS))

@@ -31,7 +31,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def export_results(results: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
     """Export each result under its name in ``folder``, and return the paths by name."""
     paths = {name: f"{folder}/{name}" for name in results}
-    map_concurrently(SparkSession.active(), lambda name: write_csv(results[name], paths[name]), paths)
+    spark = SparkSession.active()
+    map_concurrently(spark, lambda name: write_csv(results[name], paths[name]), paths)
     return paths
 
 
@@ -43,8 +44,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 def read_cells(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
     """One row per cell of the exports, which are given as paths by result name."""
 
-    def rows_of(name: str, path: str) -> DataFrame:
-        export = read_csv(spark, path)
+    def rows_of(name: str) -> DataFrame:
+        export = read_csv(spark, exports[name])
         return export.select(
             F.lit(name).alias("result"),
             F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("bigint").alias("part"),
@@ -53,6 +54,6 @@ def read_cells(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
             F.map_from_arrays(F.lit(export.columns), F.array(*export.columns)).alias("cells"),
         )
 
-    rows = reduce(DataFrame.union, [rows_of(name, path) for name, path in exports.items()])
+    rows = reduce(DataFrame.union, map_concurrently(spark, rows_of, exports))
     numbered = with_position(rows, ["result"], ["part", "file_name", "read_order"], "row_no")
     return numbered.select("result", "row_no", F.explode("cells").alias("column_name", "cell_text"))

@@ -1,4 +1,4 @@
-"""Parquet tables addressed by path. Each writer returns a scan of what is now stored."""
+"""Parquet tables, by path or by name. Each writer returns a scan of what is now stored."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ def is_stored(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A scan with a known schema, which spares Spark the job of inferring it."""
     return spark.read.schema(schema).parquet(path)
 
 
@@ -46,3 +47,12 @@ def create_table_if_absent(rows: DataFrame, path: str) -> DataFrame:
     if filesystem.glob(spark, f"{path}/[^_.]*"):
         return read_table(spark, path, rows.schema)
     return append_to_table(rows, path)
+
+
+def save_orders(orders: DataFrame, name: str, replace: bool = True) -> DataFrame:
+    """Store orders under a name in the session's catalog, for SQL users of other sessions.
+
+    An existing table is replaced whole or, with ``replace=False``, left as it is.
+    """
+    orders.write.saveAsTable(name, format="parquet", mode="overwrite" if replace else "ignore")
+    return orders.sparkSession.table(name)

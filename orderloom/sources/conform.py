@@ -1,18 +1,20 @@
-"""Bringing orders from any other source into the fifteen-column shape."""
+"""Bringing orders from any source into the fifteen-column shape."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from orderloom.functions.csv_text import parse_value
+from orderloom.functions.csv_text import NULL_MARKERS, parse_value
 from orderloom.schema import ORDER_COLUMNS, ORDER_TYPES
 
 
-def conform_orders(rows: DataFrame) -> DataFrame:
+def conform_orders(rows: DataFrame, null_markers: Sequence[str] = ()) -> DataFrame:
     """Type the order columns by name and put them first; other columns follow unchanged.
 
-    Dates and numbers given as text are read as strictly as in a CSV file. A value that does not
-    fit its type becomes null.
+    Dates given as text must be ``yyyy-MM-dd``, and numbers plain decimals. A value that does not
+    fit its type becomes null, and so does any text among ``null_markers``.
 
     Raises:
         ValueError: if an order column is missing.
@@ -21,12 +23,28 @@ def conform_orders(rows: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"The orders lack these columns: {', '.join(missing)}")
 
-    typed = {
-        name: parse_value(F.col(name), kind)
-        if rows.schema[name].dataType == StringType()
-        else F.col(name).try_cast(kind)
-        for name, kind in ORDER_TYPES.items()
-        if rows.schema[name].dataType != kind
-    }
+    def typed(name: str) -> Column:
+        if rows.schema[name].dataType == StringType():
+            return parse_value(F.col(name), ORDER_TYPES[name], null_markers).alias(name)
+        return F.col(name).try_cast(ORDER_TYPES[name]).alias(name)
+
     others = [f"`{name.replace('`', '``')}`" for name in rows.columns if name not in ORDER_COLUMNS]
-    return rows.select(*ORDER_COLUMNS, *others).withColumns(typed)
+    return rows.select(*map(typed, ORDER_COLUMNS), *others)
+
+
+def read_orders_csv(
+    spark: SparkSession,
+    path: str,
+    null_markers: Sequence[str] = NULL_MARKERS,
+    multi_line: bool = False,
+) -> DataFrame:
+    """A lazy scan of well-formed CSV files that share one header, for ad hoc work.
+
+    A file with another header fails the job instead of being misread. For deliveries that may be
+    damaged, use :mod:`orderloom.sources.csv_orders`, which accounts for every line.
+
+    Args:
+        multi_line: let quoted fields hold line breaks; each file is then read by a single task.
+    """
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    return conform_orders(text, null_markers)

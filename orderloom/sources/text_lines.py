@@ -15,10 +15,13 @@ _SPLIT = ["source_file", "split_start"]
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The unnumbered lines of a file, or of all files below a folder; LF or CRLF ends a line."""
+    text = F.col("value")
+    all_but_last_byte = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1)
+    without_cr = F.when(text.endswith("\r"), all_but_last_byte.cast("string")).otherwise(text)
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        without_cr.alias("line_text"),
     )
 
 
@@ -38,14 +41,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
         .select(*_SPLIT, (first_line_no - F.col("first_read")).alias("offset"))
     )
-
-    text = F.col("line_text")
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return landed.join(offsets, _SPLIT).select(
-        "source_file",
-        (F.col("read_order") + F.col("offset")).alias("line_no"),
-        without_cr.alias("line_text"),
-    )
+    line_no = F.col("read_order") + F.col("offset")
+    return landed.join(offsets, _SPLIT).select("source_file", line_no.alias("line_no"), "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

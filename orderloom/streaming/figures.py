@@ -8,18 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.changes.ledger import OrderLedger, movements, signed_figures, total_of
-from orderloom.functions import ratios
+from orderloom.changes.ledger import OrderLedger, opening_movements, with_revenues
 from orderloom.functions.returns import MIN_RATED_ORDERS, severity_band
+from orderloom.operators import totals
 from orderloom.schema import PRODUCT
 from orderloom.scratch import materialize, scratch_scope
 from orderloom.sinks.batches import OPENING_BATCH, BatchLog, RunningTotals
 from orderloom.streaming.job import StreamJob, for_each_batch
 
-_SHOP_TOTALS_SCHEMA = (
-    "total_orders bigint, unique_customers bigint, n_rows bigint, total_returns bigint, "
-    "revenue_sum decimal(28,2), revenue_rows bigint, net_revenue_sum decimal(28,2), "
-    "net_revenue_rows bigint, discount_sum decimal(28,6), discount_rows bigint"
+_SUMS = {
+    "n_rows": "bigint",
+    "total_returns": "bigint",
+    "revenue_sum": "decimal(28,2)",
+    "revenue_rows": "bigint",
+    "net_revenue_sum": "decimal(28,2)",
+    "net_revenue_rows": "bigint",
+    "discount_sum": "decimal(28,6)",
+    "discount_rows": "bigint",
+}
+_SHOP_TOTALS_SCHEMA = "total_orders bigint, unique_customers bigint, " + ", ".join(
+    f"{name} {kind}" for name, kind in _SUMS.items()
 )
 
 
@@ -42,43 +50,34 @@ class LiveKpis(StreamJob):
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         if not self._totals.holds(OPENING_BATCH):
             with scratch_scope(self.spark):
-                self._publish(OPENING_BATCH, movements(self._opening_orders, 1))
+                self._publish(OPENING_BATCH, opening_movements(self._opening_orders))
         return {"kpis": for_each_batch(changes, self._apply)}
 
     def _apply(self, batch_id: int, changes: DataFrame) -> None:
-        self._publish(batch_id, materialize(self._ledger.apply(batch_id, changes)))
+        moved = self._ledger.apply(batch_id, changes)
+        self._publish(batch_id, materialize(moved.select("order_id", "customer_id", *_SUMS)))
 
-    def _customers_gained(self, batch_id: int, figures: DataFrame) -> DataFrame:
-        identified = figures.dropna(subset="customer_id")
-        moved = identified.groupBy("customer_id").agg(F.sum("n_rows").alias("moved"))
+    def _customers_gained(self, batch_id: int, moved: DataFrame) -> DataFrame:
+        identified = moved.dropna(subset="customer_id")
+        differences = identified.groupBy("customer_id").agg(F.sum("n_rows").alias("difference"))
         now = F.col("n_rows")
-        gained = (now > 0).cast("int") - (now - F.col("moved") > 0).cast("int")
-        updated = self._customers.add(batch_id, identified).join(moved, "customer_id")
+        gained = (now > 0).cast("int") - (now - F.col("difference") > 0).cast("int")
+        updated = self._customers.add(batch_id, identified).join(differences, "customer_id")
         return updated.select(gained.alias("unique_customers"))
 
     def _publish(self, batch_id: int, moved: DataFrame) -> None:
-        figures = moved.withColumns(signed_figures())
         # An order's rows always leave together, so each id counts once per direction.
-        orders_gained = (
-            moved.select("order_id", F.col("sign").alias("total_orders")).dropna().distinct()
-        )
+        directions = moved.select("order_id", F.col("n_rows").alias("total_orders"))
         earlier = [n for n in self._totals.batch_ids() if n < batch_id]
         terms = self._totals.read(earlier[-1:])
-        for more in (figures, orders_gained, self._customers_gained(batch_id, figures)):
+        for more in (moved, directions.dropna().distinct(), self._customers_gained(batch_id, moved)):
             terms = terms.unionByName(more, allowMissingColumns=True)
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in self._totals.schema.fieldNames()]
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in self._totals.schema.names]
         self._totals.append(batch_id, terms.agg(*sums))
 
     def read(self) -> DataFrame:
-        mean_discount = ratios.percentage(F.col("discount_sum"), F.col("discount_rows"))
-        return self._totals.read(self._totals.batch_ids()[-1:]).select(
-            "total_orders",
-            "unique_customers",
-            total_of("revenue").alias("total_revenue"),
-            total_of("net_revenue").alias("total_net_revenue"),
-            mean_discount.alias("avg_discount_pct"),
-            ratios.rate(F.col("total_returns"), F.col("n_rows")).alias("return_rate_pct"),
-        )
+        latest = with_revenues(self._totals.read(self._totals.batch_ids()[-1:]))
+        return latest.select("total_orders", "unique_customers", *totals.headline_figures())
 
 
 class LiveReturnBands(StreamJob):
@@ -94,20 +93,13 @@ class LiveReturnBands(StreamJob):
         return {"bands": for_each_batch(changes, self._apply)}
 
     def _apply(self, batch_id: int, changes: DataFrame) -> None:
-        moved = self._ledger.apply(batch_id, changes)
-        self._products.add(batch_id, moved.withColumns(signed_figures()))
+        self._products.add(batch_id, self._ledger.apply(batch_id, changes))
 
     def read(self) -> DataFrame:
         orders = F.col("n_rows")
-        rate = ratios.rate(F.col("total_returns"), orders)
         return (
             self._products.read()
             .where(orders >= MIN_RATED_ORDERS)
-            .select(
-                *PRODUCT,
-                orders.alias("total_orders"),
-                "total_returns",
-                rate.alias("return_rate_pct"),
-                severity_band(rate).alias("band"),
-            )
+            .select(*PRODUCT, orders.alias("total_orders"), "total_returns", totals.return_rate())
+            .withColumn("band", severity_band(F.col("return_rate_pct")))
         )

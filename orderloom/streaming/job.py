@@ -32,6 +32,17 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for the queries to end. If one fails, stop the others and raise its error."""
+    running = queries
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def to_table(rows: DataFrame, path: str) -> DataStreamWriter:
     """A sink that appends each row exactly once to a Parquet table."""
     return rows.writeStream.format("parquet").option("path", path)
@@ -75,10 +86,8 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived since the last run, then stop."""
-        queries = self.start(*streams, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        _await_all(self.start(*streams, availableNow=True))
+
+    def follow(self, *streams: DataFrame, every: str) -> None:
+        """Process a batch per interval, such as ``1 minute``, until stopped or a query fails."""
+        _await_all(self.start(*streams, processingTime=every))
