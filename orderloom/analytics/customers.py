@@ -129,3 +129,30 @@ def segment_moves(orders: DataFrame) -> DataFrame:
         .groupBy(month_label("start").alias("month"), "from_segment", "to_segment")
         .agg(F.count("*").alias("customers"))
     )
+
+
+def customer_flows(orders: DataFrame) -> DataFrame:
+    """Each month's active customers as new, retained or won back, and those who lapsed.
+
+    A customer lapses in a month without orders that follows one with; months after the shop's last
+    order are not reported.
+    """
+    used, start = attributable(orders), F.col("start")
+    by_month = Window.partitionBy("customer_id").orderBy(start)
+    pause = months_apart(F.lag(start).over(by_month), start)
+    arrival = F.when(pause.isNull(), "new").when(pause == 1, "retained").otherwise("won_back")
+    stays = F.lead(start).over(by_month).eqNullSafe(F.add_months(start, 1))
+    coming = F.struct(start.alias("day"), F.col("arrival").alias("flow"))
+    going = F.struct(F.add_months(start, 1).alias("day"), F.lit("lapsed").alias("flow"))
+    events = F.array(coming, F.when(~F.col("stays"), going))
+    flows = ("new", "retained", "won_back", "lapsed")
+    return (
+        used.select("customer_id", month_start("date").alias("start"))
+        .distinct()
+        .withColumns({"arrival": arrival, "stays": stays})
+        .select(F.inline(events))
+        .where(F.col("day") <= used.agg(F.max("date")).scalar())
+        .groupBy("day")
+        .agg(*[F.count_if(F.col("flow") == flow).alias(flow) for flow in flows])
+        .select(month_label("day").alias("month"), *flows)
+    )

@@ -84,6 +84,26 @@ FROM (
 WINDOW one_week AS (PARTITION BY region, city ORDER BY date RANGE INTERVAL 6 DAY PRECEDING),
     four_weeks AS (PARTITION BY region, city ORDER BY date RANGE INTERVAL 27 DAY PRECEDING)"""
 
+REGIONAL_VOLUME_ALERTS = f"""
+WITH used AS (
+    SELECT region, date, count(*) AS n FROM shop_orders
+    WHERE region IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+), days AS (
+    SELECT region, unnest(generate_series(
+        min(date) + 56, (SELECT max(date) FROM used), INTERVAL 1 DAY))::DATE AS day
+    FROM used GROUP BY region
+), counted AS (
+    SELECT days.region, day, coalesce(sum(n) FILTER (date = day), 0)::BIGINT AS n_rows,
+        coalesce(sum(n) FILTER (date < day), 0) AS earlier
+    FROM days JOIN used ON used.region = days.region
+        AND date BETWEEN day - 56 AND day AND (day - date) % 7 = 0
+    GROUP BY ALL
+)
+SELECT region, day AS date, n_rows, {quotient("earlier", "8")} AS usual_rows,
+    if(n_rows > earlier / 8, 'surge', 'drop') AS direction
+FROM counted
+WHERE abs(n_rows - earlier / 8) >= 10 AND (n_rows > earlier / 4 OR n_rows < earlier / 16)"""
+
 REVENUE_WATERFALL = f"""
 SELECT month, region, {total("listed")} AS list_value, {total("listed - revenue")} AS discounts,
     {total("revenue::DECIMAL(28,2) - net_revenue")} AS shipping,
@@ -207,6 +227,20 @@ SELECT cohort_month, a.months_since, a.customers,
     {rate("a.customers", "b.customers")} AS retention_pct, a.revenue
 FROM activity a JOIN activity b USING (cohort_month) WHERE b.months_since = 0"""
 
+CUSTOMER_FLOWS = f"""
+WITH active AS (
+    SELECT *, start = min(start) OVER (PARTITION BY customer_id) AS is_first
+    FROM (SELECT DISTINCT customer_id, date_trunc('month', date) AS start FROM {_ATTRIBUTABLE})
+)
+SELECT strftime(coalesce(a.start, b.start + INTERVAL 1 MONTH), '%Y-%m') AS month,
+    count(*) FILTER (a.is_first) AS new,
+    count(*) FILTER (a.start IS NOT NULL AND b.start IS NOT NULL) AS retained,
+    count(*) FILTER (NOT a.is_first AND b.start IS NULL) AS won_back,
+    count(*) FILTER (a.start IS NULL) AS lapsed
+FROM active a FULL JOIN (FROM active WHERE start < (SELECT max(start) FROM active)) b
+    ON a.customer_id = b.customer_id AND a.start = b.start + INTERVAL 1 MONTH
+GROUP BY ALL"""
+
 SEGMENT_MOVES = f"""
 WITH main_segments AS (
     SELECT customer_id, month, customer_segment AS to_segment FROM {_ATTRIBUTABLE}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.analytics import baskets, cube, customers, products, returns, sales
+from orderloom.analytics import alerts, baskets, cube, customers, products, returns, sales
 from orderloom.analytics.period_report import latest_quarter, period_report
 from orderloom.scratch import scratch_path
 from orderloom.sinks.month_store import MonthStore
@@ -36,6 +36,11 @@ def daily_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_city_trend(shop.enriched_orders(spark, data_dir))
 
 
+def regional_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a region had over twice, or under half, its usual orders."""
+    return alerts.volume_alerts(shop.orders(spark, data_dir))
+
+
 def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """What discounts, shipping and returns take from list value, per month and region."""
     return sales.revenue_waterfall(shop.enriched_orders(spark, data_dir))
@@ -86,6 +91,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(shop.enriched_orders(spark, data_dir))
 
 
+def customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, won-back and lapsed customers."""
+    return customers.customer_flows(shop.orders(spark, data_dir))
+
+
 def segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers move from one segment to another each month."""
     return customers.segment_moves(shop.orders(spark, data_dir))

@@ -1,6 +1,6 @@
 """The effect of the change feed restated in DuckDB SQL, for the tests to compare with."""
 
-from orderloom.functions.duckdb_sql import ORDER_LIST, enriched
+from orderloom.functions.duckdb_sql import ENRICHED, ORDER_LIST, enriched, total_or_zero
 from orderloom.reports.duckdb_sql import results_over
 
 STANDING_CHANGES = """(
@@ -25,3 +25,39 @@ SELECT order_id, (count(*) FILTER (change_type <> 'delete') OVER timeline)::INTE
 FROM {enriched("(SELECT DISTINCT * FROM order_changes)")}
 WINDOW timeline AS (PARTITION BY order_id ORDER BY changed_at, change_id)
 QUALIFY change_type <> 'delete'"""
+
+MONTHLY_RESTATEMENTS = f"""
+WITH spans AS (
+    SELECT month, revenue, '' AS since,
+        (SELECT strftime(min(changed_at), '%Y-%m') FROM order_changes WHERE order_id = o.order_id)
+            AS until
+    FROM {ENRICHED} o
+    UNION ALL
+    SELECT strftime(date, '%Y-%m'), revenue,
+        strftime(valid_from, '%Y-%m'), strftime(valid_to, '%Y-%m')
+    FROM ({ORDER_VERSION_HISTORY})
+    JOIN (SELECT DISTINCT change_id, date FROM order_changes) USING (change_id)
+), month_ends AS (
+    SELECT DISTINCT month, unnest([since, until]) AS as_of_month FROM spans
+), judged AS (
+    SELECT e.month, as_of_month, revenue,
+        since <= as_of_month AND coalesce(until > as_of_month, true) AS holds,
+        since < as_of_month AND coalesce(until >= as_of_month, true) AS held
+    FROM month_ends e JOIN spans s ON s.month IS NOT DISTINCT FROM e.month WHERE as_of_month <> ''
+)
+SELECT month, as_of_month, count(*) FILTER (holds) AS n_rows,
+    {total_or_zero("if(holds, judged.revenue, 0)")} AS revenue,
+    {total_or_zero("(holds::INT - held::INT) * judged.revenue::DECIMAL(28,2)")} AS revenue_change
+FROM judged GROUP BY month, as_of_month"""
+
+FEED_DELAYS = """
+SELECT day, count(*) AS changes, sum(deliveries - 1)::BIGINT AS repeated_deliveries,
+    list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_delay_s,
+    list(delay ORDER BY delay)[(99 * count(*) + 99) // 100] AS p99_delay_s,
+    max(delay) AS max_delay_s
+FROM (
+    SELECT change_id, received_at::DATE AS day, count(*) AS deliveries,
+        floor((epoch_us(received_at) - epoch_us(changed_at)) / 1e6)::BIGINT AS delay
+    FROM order_changes GROUP BY ALL
+)
+GROUP BY day"""

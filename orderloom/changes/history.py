@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.changes.feed import is_delete
+from orderloom.functions import money
+from orderloom.functions.periods import month_label, month_start
 from orderloom.operators.ordering import sliced_window
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.scratch import materialize
@@ -51,3 +53,38 @@ def as_of(versions: DataFrame, moment: Column) -> DataFrame:
     """The orders as they stood at ``moment``, a timestamp without time zone."""
     still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
     return versions.where((F.col("valid_from") <= moment) & still_valid).select(*ORDER_COLUMNS)
+
+
+def monthly_restatements(opening_orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each order ``month`` as it stood at the end of every month in which its orders changed.
+
+    A row enters its month's figures when it becomes valid and leaves them when it is superseded.
+    Running sums of those steps give every month end without evaluating each by itself.
+    """
+    superseded = materialize(changes.groupBy("order_id").agg(F.min("changed_at").alias("valid_to")))
+    rows = opening_orders.join(superseded, "order_id", "left").unionByName(
+        order_versions(changes), allowMissingColumns=True
+    )
+    ends, enters = ["valid_from", "valid_to"], F.col("end") == "valid_from"
+    steps = (
+        rows.withColumns({end: month_start(F.col(end).cast("date")) for end in ends})
+        .groupBy(month_start("date").alias("start"), *ends)
+        .agg(F.count("*").alias("n_rows"), F.sum(money.revenue()).alias("revenue"))
+        .unpivot(["start", "n_rows", "revenue"], ends, "end", "as_of")
+        .where(enters | F.col("as_of").isNotNull())
+    )
+    sign = F.when(enters, 1).otherwise(-1)
+    # The opening orders have no start of validity, and so sort before the first month of changes.
+    so_far = Window.partitionBy("start").orderBy("as_of")
+    return (
+        steps.groupBy("start", "as_of")
+        .agg(*[F.sum(sign * F.col(figure)).alias(figure) for figure in ("n_rows", "revenue")])
+        .select(
+            month_label("start").alias("month"),
+            month_label("as_of").alias("as_of_month"),
+            F.sum("n_rows").over(so_far).alias("n_rows"),
+            money.or_zero(F.sum("revenue").over(so_far)).alias("revenue"),
+            money.or_zero("revenue").alias("revenue_change"),
+        )
+        .dropna(subset="as_of_month")
+    )

@@ -1,34 +1,57 @@
 """Merging changes into stored orders by rewriting only the months that they touch."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderloom.changes.feed import deciding_changes, is_delete
+from orderloom.changes.feed import deciding_changes, is_delete, precedence
 from orderloom.operators.joins import rows_with_keys
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderloom.scratch import materialize, scratch_scope
-from orderloom.sinks.batches import BatchLog
+from orderloom.sinks.batches import BatchLog, KeyedTable
 from orderloom.sinks.month_store import MonthStore, months_of
 
+_APPLIED_SCHEMA = "order_id string, changed_at timestamp_ntz, change_id bigint"
+
+
+def _news(changes: DataFrame, applied: KeyedTable) -> DataFrame:
+    """Each order's deciding change, unless an earlier merge applied that one or a later one."""
+    earlier = applied.lookup(changes.select("order_id").distinct())
+    to_beat = F.col("to_beat")
+    return (
+        deciding_changes(changes)
+        .join(earlier.select("order_id", precedence().alias("to_beat")), "order_id", "left")
+        .where(to_beat.isNull() | (precedence() > to_beat))
+        .drop(to_beat)
+    )
+
 
 def merge_changes(store: MonthStore, changes: DataFrame, merge_id: int) -> None:
     """Let each order's deciding change replace, add or remove that order in ``store``.
 
-    Stored rows without an id or without a change stay, repeats included.
+    Stored rows without an id or without a change stay, repeats included. A change that arrives
+    after a later one has been merged is ignored.
 
-    The new content of the touched months is first saved under ``_merges`` in the store, by
-    ``merge_id``. If a merge is stopped, even between removing and renewing a month's files, run it
-    again with the same id before any other. Each new set of changes needs a new id.
+    Args:
+        merge_id: greater for each new set of changes. Running a finished merge again does nothing.
+            Run a stopped merge again before any other: the new content of its months was saved
+            first, under ``_merges`` in the store, so even half-replaced months are made whole.
     """
-    staged = BatchLog(store.spark, f"{store.path}/_merges", ORDER_SCHEMA)
-    with scratch_scope(store.spark):
-        deciding = materialize(deciding_changes(changes))
-        changed_ids = deciding.select("order_id")
-        arriving = deciding.where(~is_delete()).select(*ORDER_COLUMNS)
+    spark = store.spark
+    staged = BatchLog(spark, f"{store.path}/_merges/staged", ORDER_SCHEMA)
+    applied = KeyedTable(spark, f"{store.path}/_merges/applied", _APPLIED_SCHEMA, ["order_id"])
+    if applied.holds(merge_id):
+        return
+
+    with scratch_scope(spark):
+        news = materialize(_news(changes, applied))
+        changed_ids = news.select("order_id")
+        arriving = news.where(~is_delete()).select(*ORDER_COLUMNS)
         leaving = rows_with_keys(store.read(), changed_ids).select(*ORDER_COLUMNS)
         touched = months_of(arriving.union(leaving))
 
         staying = store.read(touched).join(changed_ids, "order_id", "left_anti")
         merged = staged.append(merge_id, staying.select(*ORDER_COLUMNS).union(arriving))
-    store.replace_months(merged)
-    for month in touched - months_of(merged):
-        store.empty_month(month)
+        store.replace_months(merged)
+        for month in touched - months_of(merged):
+            store.empty_month(month)
+        applied.upsert(merge_id, news)

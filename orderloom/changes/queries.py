@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.changes.history import order_versions
+from orderloom.changes import delays, history
 from orderloom.changes.merge import merge_changes
 from orderloom.changes.monthly_trend import MonthlyTrend
 from orderloom.functions.periods import month_start
@@ -35,7 +35,17 @@ def monthly_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every changed order; return their periods and revenue."""
-    versions = enrich(order_versions(shop.changes(spark, data_dir)))
+    versions = enrich(history.order_versions(shop.changes(spark, data_dir)))
     return replace_table(versions, scratch_path(spark, "history")).select(
         "order_id", "version", "change_id", "valid_from", "valid_to", "revenue", "is_returned"
     )
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue stood at later month ends, as corrections came in."""
+    return history.monthly_restatements(shop.orders(spark, data_dir), shop.changes(spark, data_dir))
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late, and how often twice, each day's changes arrived."""
+    return delays.feed_delays(shop.changes(spark, data_dir))

@@ -1,6 +1,13 @@
 """The quality checks restated in DuckDB SQL, for the tests to compare with."""
 
-from orderloom.functions.duckdb_sql import ORDER_LIST, lower_key, upper_key
+from orderloom.functions.duckdb_sql import (
+    ENRICHED,
+    ORDER_LIST,
+    enriched,
+    lower_key,
+    total_or_zero,
+    upper_key,
+)
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.sources.duckdb_sql import (
     EXPORTED_ORDERS,
@@ -32,15 +39,34 @@ SELECT *, concat_ws(',',
     if(returned IN ('Yes', 'No'), NULL, 'returned')) AS failed_checks
 FROM shop_orders WHERE failed_checks <> ''"""
 
-PRICE_OUTLIERS = """
-WITH priced AS (FROM shop_orders WHERE product_id IS NOT NULL AND unit_price > 0)
+_MEDIAN_PRICES = """(
+    SELECT product_id, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median_price
+    FROM shop_orders WHERE unit_price > 0 GROUP BY ALL
+)"""
+_IS_OUTLIER = "unit_price > 0 AND (unit_price > 5 * median_price OR 5 * unit_price < median_price)"
+
+PRICE_OUTLIERS = f"""
 SELECT order_id, date, product_id, unit_price, median_price,
     if(unit_price > median_price, 'high', 'low') AS direction
-FROM priced JOIN (
-    SELECT product_id, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median_price
-    FROM priced GROUP BY ALL
-) USING (product_id)
-WHERE unit_price > 5 * median_price OR 5 * unit_price < median_price"""
+FROM shop_orders JOIN {_MEDIAN_PRICES} USING (product_id) WHERE {_IS_OUTLIER}"""
+
+DOUBTFUL_REVENUE = f"""
+SELECT month, {total_or_zero("revenue")} AS reported_revenue,
+    {total_or_zero("if(verdict = 'invalid', revenue, 0)")} AS invalid_revenue,
+    {total_or_zero("if(verdict = 'mispriced', revenue, 0)")} AS mispriced_revenue,
+    {total_or_zero("if(verdict = 'repeated', revenue, 0)")} AS repeated_revenue,
+    {total_or_zero("if(verdict = 'sound', revenue, 0)")} AS sound_revenue
+FROM (
+    SELECT month, revenue, CASE
+        WHEN (order_id IS NOT NULL AND date IS NOT NULL AND units > 0 AND unit_price > 0
+            AND discount BETWEEN 0 AND 1 AND shipping_cost >= 0 AND returned IN ('Yes', 'No'))
+            IS NOT TRUE THEN 'invalid'
+        WHEN {_IS_OUTLIER} THEN 'mispriced'
+        WHEN row_number() OVER (PARTITION BY {ORDER_LIST}) > 1 THEN 'repeated'
+        ELSE 'sound' END AS verdict
+    FROM {ENRICHED} LEFT JOIN {_MEDIAN_PRICES} USING (product_id)
+)
+GROUP BY month"""
 
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
@@ -93,6 +119,22 @@ SELECT id AS order_id,
 FROM known FULL JOIN logged USING (id)
 WHERE id <> '' AND (flagged OR n > 0)"""
 
+RETURNS_LOG_AUDIT = f"""
+WITH known AS (
+    SELECT {upper_key("order_id")} AS id, min(date) AS ordered_on, max(units) AS units
+    FROM (FROM shop_orders UNION ALL BY NAME FROM order_changes) GROUP BY ALL
+), entries AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY entry_id) AS turn
+    FROM (SELECT *, nullif({upper_key("order_id")}, '') AS id FROM returns_log)
+)
+SELECT entry_id, order_id, logged_at, units_returned, concat_ws(',',
+    if(entries.id IS NULL OR logged_at IS NULL OR units_returned IS NULL, 'incomplete', NULL),
+    if(entries.id IS NOT NULL AND known.id IS NULL, 'unknown_order', NULL),
+    if(logged_at < ordered_on, 'before_order', NULL),
+    if(units_returned > units, 'too_many_units', NULL),
+    if(entries.id IS NOT NULL AND turn > 1, 'logged_again', NULL)) AS flaws
+FROM entries LEFT JOIN known ON entries.id = known.id WHERE flaws <> ''"""
+
 EXPORT_FILE_CHECK = f"""
 SELECT export_date, file_id, accepted,
     coalesce(array_to_string(list_sort(
@@ -123,14 +165,28 @@ _CHANGED_COLUMNS = ", ".join(
     for column in ORDER_COLUMNS
 )
 
-EXPORT_DIFF = f"""
-WITH ages AS (
+_AGES = """ages AS (
     SELECT export_date, row_number() OVER (ORDER BY export_date DESC) AS age
     FROM order_exports GROUP BY export_date
-), row_sets AS (
+)"""
+
+EXPORT_MONTH_CHANGES = f"""
+WITH {_AGES}
+SELECT month,
+    count(order_id) FILTER (age = 1) - count(order_id) FILTER (age = 2) AS orders_change,
+    sum(if(age = 1, is_returned, -is_returned))::BIGINT AS returns_change,
+    {total_or_zero("if(age = 2, revenue, 0)")} AS old_revenue,
+    {total_or_zero("if(age = 1, revenue, 0)")} AS new_revenue
+FROM {enriched(EXPORTED_ORDERS)} JOIN ages USING (export_date) WHERE age <= 2
+GROUP BY month HAVING orders_change <> 0 OR returns_change <> 0 OR old_revenue <> new_revenue"""
+
+_ROW_SET = f"list(DISTINCT struct_pack({ORDER_LIST}))"
+
+EXPORT_DIFF = f"""
+WITH {_AGES}, row_sets AS (
     SELECT order_id,
-        coalesce(list_sort(list(DISTINCT struct_pack({ORDER_LIST})) FILTER (age = 2)), []) AS older,
-        coalesce(list_sort(list(DISTINCT struct_pack({ORDER_LIST})) FILTER (age = 1)), []) AS newer
+        coalesce(list_sort({_ROW_SET} FILTER (age = 2)), []) AS older,
+        coalesce(list_sort({_ROW_SET} FILTER (age = 1)), []) AS newer
     FROM {EXPORTED_ORDERS} JOIN ages USING (export_date)
     WHERE order_id IS NOT NULL GROUP BY order_id
 )

@@ -3,11 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import money
+from orderloom.operators import totals
+from orderloom.operators.enrich import enrich
 from orderloom.schema import ORDER_COLUMNS
 
 _COMPARED = [column for column in ORDER_COLUMNS if column != "order_id"]
 
 
+def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    def side(orders: DataFrame, is_new: bool) -> DataFrame:
+        return orders.select(*ORDER_COLUMNS, F.lit(is_new).alias("is_new"))
+
+    return side(old, False).union(side(new, True))
+
+
 def diff_orders(old: DataFrame, new: DataFrame) -> DataFrame:
     """The order ids whose sets of distinct rows differ; rows without an id are left out.
 
@@ -16,9 +26,6 @@ def diff_orders(old: DataFrame, new: DataFrame) -> DataFrame:
     in_old, in_new = F.col("in_old"), F.col("in_new")
     old_rows, new_rows = F.col("old_rows"), F.col("new_rows")
 
-    def side(orders: DataFrame, is_new: bool) -> DataFrame:
-        return orders.select(*ORDER_COLUMNS, F.lit(is_new).alias("is_new"))
-
     def row_lacking_in(other_side: Column) -> Column:
         return F.max(F.when(~other_side, F.struct(*_COMPARED)))
 
@@ -26,8 +33,7 @@ def diff_orders(old: DataFrame, new: DataFrame) -> DataFrame:
         return F.when(~F.col("dropped")[column].eqNullSafe(F.col("gained")[column]), column)
 
     distinct_rows = (
-        side(old, False)
-        .union(side(new, True))
+        _side_by_side(old, new)
         .dropna(subset="order_id")
         .groupBy(*ORDER_COLUMNS)
         .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
@@ -47,3 +53,26 @@ def diff_orders(old: DataFrame, new: DataFrame) -> DataFrame:
         new_rows,
         F.when(one_for_one, F.concat_ws(",", *map(changed, _COMPARED))).alias("changed_columns"),
     )
+
+
+def diff_months(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The months whose orders, returns or revenue differ, so that a published figure will move."""
+    is_new = F.col("is_new")
+
+    def change(figure: str) -> Column:
+        return F.sum(F.when(is_new, F.col(figure)).otherwise(-F.col(figure)))
+
+    def revenue(side: Column) -> Column:
+        return money.or_zero(F.max(F.when(side, F.col("revenue"))))
+
+    return (
+        totals.by(enrich(_side_by_side(old, new)), ["month", "is_new"])
+        .groupBy("month")
+        .agg(
+            change("orders").alias("orders_change"),
+            change("total_returns").alias("returns_change"),
+            revenue(~is_new).alias("old_revenue"),
+            revenue(is_new).alias("new_revenue"),
+        )
+        .where("orders_change != 0 OR returns_change != 0 OR old_revenue != new_revenue")
+    )

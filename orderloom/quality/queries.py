@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.quality import catalog, keys, profile, spelling, values
-from orderloom.quality.export_diff import diff_orders
-from orderloom.quality.returns_sheet import reconcile_returns
+from orderloom.quality.export_diff import diff_months, diff_orders
+from orderloom.quality.returns_sheet import audit_entries, reconcile_returns
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.scratch import scratch_path
 from orderloom.sinks.tables import replace_table
@@ -44,6 +44,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.price_outliers(shop.orders(spark, data_dir))
 
 
+def doubtful_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue comes from invalid, mispriced or repeated rows."""
+    return values.doubtful_revenue(shop.enriched_orders(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, cardinality, range and skew of every order column."""
     return profile.column_profile(shop.orders(spark, data_dir))
@@ -71,6 +76,15 @@ def returns_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def returns_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the returns sheet that someone has to correct, and why."""
+    return audit_entries(
+        shop.orders(spark, data_dir),
+        shop.changes(spark, data_dir),
+        shop.returns_log(spark, data_dir),
+    )
+
+
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file's header verdict and line counts."""
     return OrderFiles(shop.export_lines(spark, data_dir), EXPORT_FILE).file_checks()
@@ -84,9 +98,18 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that the newest export adds to, removes from or changes in the one before."""
+def _last_two_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = shop.export_lines(spark, data_dir)
     dates = export_dates(lines)[-2:]
     orders = OrderFiles(of_exports(lines, dates), EXPORT_FILE).orders()
-    return diff_orders(of_exports(orders, dates[:-1]), of_exports(orders, dates[-1:]))
+    return of_exports(orders, dates[:-1]), of_exports(orders, dates[-1:])
+
+
+def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the newest export adds to, removes from or changes in the one before."""
+    return diff_orders(*_last_two_exports(spark, data_dir))
+
+
+def export_month_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly figures that move when the newest export replaces the one before."""
+    return diff_months(*_last_two_exports(spark, data_dir))

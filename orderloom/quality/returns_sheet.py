@@ -1,10 +1,11 @@
-"""Reconciling the hand-kept returns sheet with the return flags of the orders."""
+"""Holding the hand-kept returns sheet against the orders."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.returns import is_returned
 from orderloom.functions.text import upper_key
+from orderloom.scratch import materialize
 
 
 def reconcile_returns(orders: DataFrame, changes: DataFrame, returns_log: DataFrame) -> DataFrame:
@@ -41,3 +42,40 @@ def reconcile_returns(orders: DataFrame, changes: DataFrame, returns_log: DataFr
     return per_order.where(flagged | logged).select(
         "order_id", status.alias("status"), "entries", "units_returned", "first_logged_at"
     )
+
+
+def audit_entries(orders: DataFrame, changes: DataFrame, returns_log: DataFrame) -> DataFrame:
+    """The sheet's entries that cannot be right as they stand, with their ``flaws``.
+
+    An order gets the benefit of the doubt: its earliest date and its most units in any version.
+    """
+    order_key = F.nullif(upper_key("order_id"), F.lit("")).alias("order_key")
+    entries = returns_log.select("entry_id", "order_id", "logged_at", "units_returned", order_key)
+    versions = [order_key, "date", "units", F.lit(True).alias("is_known")]
+    logged_orders = materialize(
+        orders.select(*versions)
+        .union(changes.select(*versions))
+        .unionByName(entries, allowMissingColumns=True)
+        .groupBy("order_key")
+        .agg(
+            F.max("is_known").alias("is_known"),
+            F.min("date").alias("ordered_on"),
+            F.max("units").alias("units"),
+            F.min("entry_id").alias("first_entry_id"),
+        )
+        .dropna(subset="first_entry_id")
+    )
+    has_id, returned = F.col("order_key").isNotNull(), F.col("units_returned")
+    flaws = {
+        "incomplete": ~has_id | F.col("logged_at").isNull() | returned.isNull(),
+        "unknown_order": has_id & F.col("is_known").isNull(),
+        "before_order": F.col("logged_at").cast("date") < F.col("ordered_on"),
+        "too_many_units": returned > F.col("units"),
+        "logged_again": F.col("entry_id") > F.col("first_entry_id"),
+    }
+    found = F.concat_ws(",", *[F.when(applies, name) for name, applies in flaws.items()])
+    return (
+        entries.join(logged_orders, "order_key", "left")
+        .select("entry_id", "order_id", "logged_at", returned, found.alias("flaws"))
+        .where(F.col("flaws") != "")
+    )

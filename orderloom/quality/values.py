@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import money
 from orderloom.operators.ordering import lower_median
+from orderloom.quality.keys import duplicate_order_ids
+from orderloom.schema import ORDER_COLUMNS
 from orderloom.scratch import materialize
 from orderloom.sinks.tables import replace_table
 
+# A price this many times above or below the product's median is taken for a typing error.
+OUTLIER_FACTOR = 5
+
 
 def _checks() -> dict[str, Column]:
     return {
@@ -37,14 +43,59 @@ def split_by_validity(
     )
 
 
-def price_outliers(orders: DataFrame, factor: int = 5) -> DataFrame:
-    """Rows priced more than ``factor`` times above or below their product's median price."""
+def _has_price() -> Column:
+    return F.col("product_id").isNotNull() & (F.col("unit_price") > 0)
+
+
+def _with_price_verdict(orders: DataFrame, factor: int) -> DataFrame:
+    """Add the product's ``median_price``, and the ``direction`` in which an outlier is off."""
     price, median = F.col("unit_price"), F.col("median_price")
-    priced = orders.where(F.col("product_id").isNotNull() & (price > 0))
+    priced = orders.where(_has_price())
     medians = materialize(lower_median(priced, ["product_id"], "unit_price", "median_price"))
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
+    compared = orders.join(medians, "product_id", "left")
+    return compared.withColumn("direction", F.when(_has_price(), direction))
+
+
+def price_outliers(orders: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """Rows priced more than ``factor`` times above or below their product's median price."""
+    return (
+        _with_price_verdict(orders, factor)
+        .dropna(subset="direction")
+        .select("order_id", "date", "product_id", "unit_price", "median_price", "direction")
+    )
+
+
+def doubtful_revenue(enriched: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """Per month, how much of the reported revenue rests on flawed rows, and what is left.
+
+    A row counts under its first flaw only: a failed check, an outlying price, or being a second or
+    later copy of an otherwise sound row.
+    """
+    revenue = F.col("revenue")
+    flaw = (
+        F.when(failed_checks() != "", "invalid")
+        .when(F.col("direction").isNotNull(), "mispriced")
+        .otherwise("none")
+    )
+    judged = _with_price_verdict(enriched, factor).withColumn("flaw", flaw)
+    copies = (
+        judged.where(F.col("flaw") == "none")
+        .join(materialize(duplicate_order_ids(enriched)), "order_id", "left_semi")
+        .groupBy(*ORDER_COLUMNS, "month", revenue)
+        .agg(((F.count("*") - 1) * revenue).alias("surplus"))
+        .select("month", "surplus")
+    )
+    amounts = {
+        "reported_revenue": F.sum(revenue),
+        "invalid_revenue": F.sum(F.when(F.col("flaw") == "invalid", revenue)),
+        "mispriced_revenue": F.sum(F.when(F.col("flaw") == "mispriced", revenue)),
+        "repeated_revenue": F.sum("surplus"),
+    }
+    reported, *doubtful = map(F.col, amounts)
     return (
-        priced.join(medians, "product_id")
-        .select("order_id", "date", "product_id", price, median, direction.alias("direction"))
-        .where(F.col("direction").isNotNull())
+        judged.unionByName(copies, allowMissingColumns=True)
+        .groupBy("month")
+        .agg(*[money.or_zero(amount).alias(name) for name, amount in amounts.items()])
+        .withColumn("sound_revenue", money.or_zero(reported - sum(doubtful)))
     )

@@ -10,11 +10,13 @@ from orderloom.functions.duckdb_sql import (
     REVENUE,
     UNITS_SOLD,
     band,
+    enriched,
     percentage,
     quotient,
     total,
     total_or_zero,
 )
+from orderloom.sources.duckdb_sql import WAREHOUSE_ORDERS_FLATTEN
 
 _ROW_ORDER = {
     "kpis": "total_orders",
@@ -27,7 +29,7 @@ _ROW_ORDER = {
 }
 
 
-def results_over(enriched: str) -> dict[str, str]:
+def results_over(orders: str) -> dict[str, str]:
     """The SQL of the seven results over a subquery of enriched orders."""
     selections = {
         "kpis": HEADLINE_FIGURES,
@@ -49,7 +51,7 @@ def results_over(enriched: str) -> dict[str, str]:
     return {
         name: f"""
         SELECT * {derived.get(name, "")}
-        FROM (SELECT {selection} FROM {enriched} GROUP BY ALL)
+        FROM (SELECT {selection} FROM {orders} GROUP BY ALL)
         {"WHERE total_orders >= 2" if name == "returns" else ""}
         ORDER BY {_ROW_ORDER[name]} {"LIMIT 10" if name == "top_products" else ""}"""
         for name, selection in selections.items()
@@ -81,6 +83,8 @@ BY_SEGMENT = _RESULTS["by_segment"]
 RETURNS = _RESULTS["returns"]
 TOP_PRODUCTS = _RESULTS["top_products"]
 
+WAREHOUSE_MONTHLY = results_over(enriched(f"({WAREHOUSE_ORDERS_FLATTEN})"))["monthly"]
+
 _REVENUE_K = "(revenue * 0.001)::DECIMAL(28,5) AS revenue_k"
 
 MONTHLY_SERIES = f"""

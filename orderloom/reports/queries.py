@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.concurrency import run_concurrently
+from orderloom.operators.enrich import enrich
 from orderloom.reports import charts, display, markdown, results, views
 from orderloom.scratch import materialize, scratch_path
 from orderloom.sinks import csv_files
 from orderloom.sources import shop
+from orderloom.sources.queries import warehouse_orders_flatten
 
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,11 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.top_products(shop.enriched_orders(spark, data_dir))
 
 
+def warehouse_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend straight from the normalised warehouse, without any export."""
+    return results.monthly(enrich(warehouse_orders_flatten(spark, data_dir)))
+
+
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: gross and net revenue per month."""
     return charts.monthly_series(monthly(spark, data_dir))

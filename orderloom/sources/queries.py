@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.concurrency import map_concurrently
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.scratch import scratch_path
 from orderloom.sources import export_archive, shop, warehouse
@@ -21,6 +22,6 @@ def orders_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_orders_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's line items as flat orders, on which every report can run."""
-    return warehouse.flatten(
-        *[spark.read.parquet(shop.table_path(data_dir, name)) for name in warehouse.WAREHOUSE_TABLES]
-    )
+    paths = [shop.table_path(data_dir, name) for name in warehouse.WAREHOUSE_TABLES]
+    tables = map_concurrently(spark, lambda path: spark.read.parquet(path), paths)
+    return warehouse.flatten(*tables)

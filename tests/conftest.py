@@ -3,11 +3,22 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from orderloom.session import build_session
 from tests.awkward_shop import write_awkward_shop, write_empty_shop
 
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

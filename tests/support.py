@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,10 +42,18 @@ def csv_line(**values):
     return ",".join(str(value) for value in order(**values).values())
 
 
+def write_export(path, *lines, header=CSV_HEADER, ending="\n"):
+    """Write a CSV file, with any folders that it needs, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(line + ending for line in (header, *lines)).encode())
+    return str(path)
+
+
 def change(change_id, kind, at, **values):
     """A change made at an ISO time, and received at once unless ``received_at`` says otherwise."""
     moment = datetime.fromisoformat(at)
-    head = {"change_id": change_id, "change_type": kind, "changed_at": moment, "received_at": moment}
+    head = {"change_id": change_id, "change_type": kind}
+    head |= {"changed_at": moment, "received_at": moment}
     return head | ({"order_id": "O1"} if kind == "delete" else PLAIN_ORDER) | values
 
 
@@ -55,6 +64,11 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(shape)), shape)
 
 
+def batches_of(*columns):
+    """Generated rows, many at a time, since each example costs a Spark job."""
+    return st.lists(st.tuples(*columns), min_size=50, max_size=100)
+
+
 def orders_frame(spark, rows):
     return frame(spark, rows, ORDER_SCHEMA)
 
@@ -120,7 +134,8 @@ def assert_matches_sql(result, sql, data_dir):
 def executed_plan(result):
     """The physical plan as adaptive execution left it after a run."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
 
 
 def file_times(folder):

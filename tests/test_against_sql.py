@@ -1,19 +1,19 @@
 """Every query with one exact result gives what its DuckDB restatement gives."""
 
 from importlib import import_module
-from inspect import getmembers, isfunction
+from importlib.util import find_spec
 
 import pytest
 
+from orderloom.directory import PACKAGES, queries_of
 from tests.support import assert_matches_sql
 
-PACKAGES = ("reports", "sources", "plans", "quality", "changes", "analytics", "models", "streaming")
-
 RESTATED_QUERIES = [
     pytest.param(query, sql, id=name)
     for package in PACKAGES
-    for name, query in getmembers(import_module(f"orderloom.{package}.queries"), isfunction)
-    if (sql := getattr(import_module(f"orderloom.{package}.duckdb_sql"), name.upper(), None))
+    if find_spec(module := f"orderloom.{package}.duckdb_sql")
+    for name, query in queries_of(package).items()
+    if (sql := getattr(import_module(module), name.upper(), None))
 ]
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), RESTATED_QUERIES)

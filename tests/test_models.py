@@ -1,5 +1,6 @@
 """The learned models: whom they cover, how good they are, and that they never see the future."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
@@ -17,7 +18,7 @@ from orderloom.models import queries
 from orderloom.models.clusters import customer_clusters
 from orderloom.models.forecast import expected_rows
 from orderloom.models.holdout import cutoff_date
-from orderloom.models.recommendations import recommend
+from orderloom.models.recommendations import PRIOR_PRODUCTS, recommend
 from orderloom.models.unusual_customers import unusual_customers
 from orderloom.operators.enrich import enrich
 from orderloom.schema import RETURNS_LOG_SCHEMA
@@ -154,6 +155,30 @@ def test_offers_beat_the_best_sellers(spark, medium_shop):
     assert hits(offers.get) >= 1.1 * hits(unowned_best_sellers)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_shortlists_give_the_offers_that_scoring_every_product_gives(spark):
+    rng = random.Random(5)
+    owned = {f"C{n}": {int(rng.paretovariate(0.4)) % 60 for _ in range(n * n)} for n in range(1, 25)}
+    buyers = Counter(product for products in owned.values() for product in products)
+    shelf_buyers = Counter(product % 4 for product in buyers.elements())
+
+    def best_three(products):
+        def score(candidate):
+            own_mix = sum(p % 4 == candidate % 4 for p in products) / shelf_buyers[candidate % 4]
+            return (own_mix + PRIOR_PRODUCTS / buyers.total()) * buyers[candidate]
+
+        ranked = sorted(buyers.keys() - products, key=lambda p: (-score(p), p))
+        return [f"P{product:02}" for product in ranked[:3]]
+
+    rows = [
+        order(customer_id=customer, product_id=f"P{p:02}", sub_category=str(p % 4))
+        for customer, products in owned.items()
+        for p in products
+    ]
+    offers = offers_by_customer(recommend(orders_frame(spark, rows), n=3, page_places=6))
+    assert offers == {customer: best_three(products) for customer, products in owned.items()}
+
+
 def test_customer_who_has_nearly_everything_is_offered_the_rest(spark):
     rows = [order(customer_id="big", product_id=f"P{n:02}") for n in range(40)]
     rows += [order(customer_id="small", product_id="rare", sub_category=None)]
