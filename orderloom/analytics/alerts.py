@@ -13,7 +13,7 @@ def volume_alerts(
     """Region days with over ``factor`` times, or under one ``factor``-th of, the usual rows.
 
     Usual is the mean of the same weekday in the ``weeks`` before. Days without any order count,
-    and a day must also be ``min_gap`` rows off, so that small regions do not raise alerts by chance.
+    and a day must also be ``min_gap`` rows off, so that small regions raise no alerts by chance.
     """
     daily = materialize(
         orders.dropna(subset=["region", "date"]).groupBy("region", "date").agg(measures.rows())

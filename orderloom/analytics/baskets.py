@@ -28,7 +28,7 @@ def products_bought_together(orders: DataFrame) -> DataFrame:
         F.col("shared").alias("baskets"),
         F.col("item_groups").alias("baskets_a"),
         F.col("partner_groups").alias("baskets_b"),
-        (F.col("shared") * float(baskets.groups.count()) / by_chance).alias("lift"),
+        (F.col("shared") * float(baskets.count_groups()) / by_chance).alias("lift"),
     )
 
 

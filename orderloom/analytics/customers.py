@@ -27,11 +27,12 @@ def customer_value(enriched: DataFrame) -> DataFrame:
     segment, last_date = F.col("customer_segment"), F.col("last_date")
     latest_first = F.struct(-F.unix_date(last_date), segment)
     has_both = last_date.isNotNull() & segment.isNotNull()
+    dates = [F.min("date").alias("first_date"), F.max("date").alias("last_date")]
     # Picking a text makes Spark sort, so that is left until the orders have been summed.
     per_segment = (
         enriched.dropna(subset="customer_id")
         .groupBy("customer_id", segment)
-        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), *totals.of_orders())
+        .agg(*dates, *totals.of_orders())
     )
     customers = per_segment.groupBy("customer_id").agg(
         F.min("first_date").alias("first_date"),

@@ -193,7 +193,8 @@ WITH RECURSIVE listings AS (
     SELECT product_id, product_id FROM listings
     UNION
     SELECT reach.product_id, b.product_id
-    FROM reach JOIN listings a ON a.product_id = other JOIN listings b USING (product_name, category)
+    FROM reach JOIN listings a ON a.product_id = other
+    JOIN listings b USING (product_name, category)
 )
 SELECT product_id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL"""
 
@@ -206,9 +207,9 @@ FROM {ENRICHED} WHERE customer_id IS NOT NULL GROUP BY ALL"""
 
 CUSTOMER_RFM_SCORES = f"""
 SELECT *,
-    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER AS r_score,
-    (1 + 5 * (rank() OVER (ORDER BY order_days) - 1) // count(*) OVER ())::INTEGER AS f_score,
-    (1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ())::INTEGER AS m_score
+    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
+    (1 + 5 * (rank() OVER (ORDER BY order_days) - 1) // count(*) OVER ())::INT AS f_score,
+    (1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ())::INT AS m_score
 FROM (
     SELECT customer_id, (max(max(date)) OVER () - max(date))::INTEGER AS recency_days,
         count(DISTINCT date) AS order_days, {total_or_zero("revenue")} AS revenue

@@ -108,7 +108,7 @@ def revenue_waterfall(enriched: DataFrame) -> DataFrame:
             F.sum(listed).alias("list_value"),
             F.sum(listed - gross).cast(TOTAL_AMOUNT).alias("discounts"),
             F.sum(gross - net).cast(TOTAL_AMOUNT).alias("shipping"),
-            money.or_zero(F.sum(F.when(F.col("is_returned") == 1, gross))).alias("returned_revenue"),
+            money.or_zero(measures.returned_revenue()).alias("returned_revenue"),
             F.count_if(net < 0).alias("loss_rows"),
         )
     )

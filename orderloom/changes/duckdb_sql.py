@@ -39,16 +39,16 @@ WITH spans AS (
     JOIN (SELECT DISTINCT change_id, date FROM order_changes) USING (change_id)
 ), month_ends AS (
     SELECT DISTINCT month, unnest([since, until]) AS as_of_month FROM spans
-), judged AS (
+), states AS (
     SELECT e.month, as_of_month, revenue,
         since <= as_of_month AND coalesce(until > as_of_month, true) AS holds,
         since < as_of_month AND coalesce(until >= as_of_month, true) AS held
     FROM month_ends e JOIN spans s ON s.month IS NOT DISTINCT FROM e.month WHERE as_of_month <> ''
 )
 SELECT month, as_of_month, count(*) FILTER (holds) AS n_rows,
-    {total_or_zero("if(holds, judged.revenue, 0)")} AS revenue,
-    {total_or_zero("(holds::INT - held::INT) * judged.revenue::DECIMAL(28,2)")} AS revenue_change
-FROM judged GROUP BY month, as_of_month"""
+    {total_or_zero("if(holds, states.revenue, 0)")} AS revenue,
+    {total_or_zero("(holds::INT - held::INT) * states.revenue::DECIMAL(28,2)")} AS revenue_change
+FROM states GROUP BY month, as_of_month"""
 
 FEED_DELAYS = """
 SELECT day, count(*) AS changes, sum(deliveries - 1)::BIGINT AS repeated_deliveries,

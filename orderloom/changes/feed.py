@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def is_delete() -> Column:
+    """Whether a change cancels its order; only this exact spelling does."""
     return F.col("change_type") == "delete"
 
 
@@ -21,4 +22,5 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     """Each order's last change, from a table or a stream. It is picked before the shuffle too."""
     others = [column for column in changes.columns if column != "order_id"]
     last = F.max_by(F.struct(*others), precedence()).alias("last")
-    return changes.groupBy("order_id").agg(last).select("order_id", "last.*").select(*changes.columns)
+    decided = changes.groupBy("order_id").agg(last)
+    return decided.select("order_id", "last.*").select(*changes.columns)

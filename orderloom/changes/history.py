@@ -13,6 +13,15 @@ from orderloom.scratch import materialize
 # An order with more changes than this has its history spread over several tasks.
 WINDOW_ROWS = 10_000
 
+# This bounds the broadcast of such orders. Any beyond it hold at most 0.001% of the feed each,
+# and are as well served by a plain window.
+_MAX_BUSY_ORDERS = 100_000
+
+
+def _busy_orders(changes: DataFrame, window_rows: int) -> DataFrame:
+    counts = changes.groupBy("order_id").count().where(F.col("count") > window_rows)
+    return F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(_MAX_BUSY_ORDERS)))
+
 
 def order_versions(changes: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """One row per change that is not a delete, valid until the order's next change of any type.
@@ -20,7 +29,7 @@ def order_versions(changes: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFr
     Versions count from 1 within an order, and ``valid_to`` is null for one that still holds.
     """
     sequence, is_version = ["changed_at", "change_id"], (~is_delete()).cast("int")
-    busy = materialize(changes.groupBy("order_id").count().where(F.col("count") > window_rows))
+    busy = _busy_orders(changes, window_rows)
 
     # Repeated deliveries and the window need the same placement, so one shuffle serves both.
     ordinary = changes.join(busy, "order_id", "left_anti").repartition("order_id").distinct()

@@ -60,14 +60,12 @@ def opening_movements(orders: DataFrame) -> DataFrame:
     return _movements(_signed(orders, 1))
 
 
-def with_revenues(running_totals: DataFrame) -> DataFrame:
-    """Add ``revenue`` and ``net_revenue`` to summed movements; null while they hold no value."""
-    return running_totals.withColumns(
-        {
-            figure: F.when(F.col(f"{figure}_rows") > 0, F.col(f"{figure}_sum"))
-            for figure in ("revenue", "net_revenue")
-        }
-    )
+def revenues() -> dict[str, Column]:
+    """``revenue`` and ``net_revenue`` from summed movements; null while they hold no value."""
+    return {
+        figure: F.when(F.col(f"{figure}_rows") > 0, F.col(f"{figure}_sum"))
+        for figure in ("revenue", "net_revenue")
+    }
 
 
 class OrderLedger:
@@ -96,7 +94,7 @@ class OrderLedger:
         return _movements(moved)
 
     def _turns_from(self, batch_id: int, changes: DataFrame) -> DataFrame:
-        """Let the batch's changes compete with the standing ones; keep the orders where they win."""
+        """The orders for which one of the batch's changes beats the standing one."""
         standing = self._turns.lookup(changes.select("order_id").distinct(), before=batch_id)
         contenders = changes.unionByName(
             standing.select("after.*", F.col("after").alias("before")), allowMissingColumns=True

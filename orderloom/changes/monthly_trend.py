@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from orderloom.changes.ledger import OrderLedger, opening_movements, with_revenues
+from orderloom.changes.ledger import OrderLedger, opening_movements, revenues
 from orderloom.operators import totals
+from orderloom.reports.layout import SHAPES
 from orderloom.scratch import scratch_scope
 from orderloom.sinks.batches import OPENING_BATCH, RunningTotals
 
-_TOTALS_SCHEMA = (
-    "month string, n_rows bigint, orders bigint, total_returns bigint, revenue_sum decimal(28,2), "
+_SHAPE = SHAPES["monthly"]
+
+# Beside its figures, a month keeps the sums that they follow from.
+_STORED_SCHEMA = (
+    f"{_SHAPE.schema}, n_rows bigint, total_returns bigint, revenue_sum decimal(28,2), "
     "revenue_rows bigint, net_revenue_sum decimal(28,2), net_revenue_rows bigint"
 )
 
@@ -23,18 +27,20 @@ class MonthlyTrend:
     def __init__(self, opening_orders: DataFrame, folder: str):
         self._spark = spark = opening_orders.sparkSession
         self._ledger = OrderLedger(spark, f"{folder}/ledger", opening_orders)
-        self._totals = RunningTotals(spark, f"{folder}/months", _TOTALS_SCHEMA, ["month"])
-        if not self._totals.holds(OPENING_BATCH):
+        self._months = RunningTotals(spark, f"{folder}/months", _STORED_SCHEMA, _SHAPE.keys)
+        if not self._months.holds(OPENING_BATCH):
             with scratch_scope(spark):
-                self._totals.add(OPENING_BATCH, opening_movements(opening_orders))
+                self._add(OPENING_BATCH, opening_movements(opening_orders))
+
+    def _add(self, batch_id: int, moved: DataFrame) -> None:
+        self._months.add(batch_id, moved, {**revenues(), "return_rate_pct": totals.return_rate()})
 
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Apply the next batch; ids ascend from 0 or above. Applying one twice changes nothing."""
-        if not self._totals.holds(batch_id):
+        if not self._months.holds(batch_id):
             with scratch_scope(self._spark):
-                self._totals.add(batch_id, self._ledger.apply(batch_id, changes))
+                self._add(batch_id, self._ledger.apply(batch_id, changes))
 
     def read(self) -> DataFrame:
         """The trend as it stands, in the shape of the standard monthly result."""
-        months = with_revenues(self._totals.read()).orderBy("month")
-        return months.select("month", "orders", "revenue", "net_revenue", totals.return_rate())
+        return _SHAPE.in_order(_SHAPE.in_layout(self._months.read(), "full"))

@@ -138,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=list(STREAM_JOBS))
     stream.add_argument("--inbox", required=True, help="where change or export files arrive")
     stream.add_argument("--folder", required=True, help="where tables and checkpoints are kept")
-    stream.add_argument("--every", help='keep running, with a batch per interval such as "1 minute"')
+    stream.add_argument("--every", help='keep running, a batch per interval like "1 minute"')
     stream.add_argument("--orders", help="kpis: the Parquet table of orders before any change")
     stream.add_argument("--returns-inbox", help="return-matches: where return entries arrive")
     return parser

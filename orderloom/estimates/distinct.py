@@ -22,7 +22,7 @@ def sketch_of(column: str) -> Column:
 def kpi_counts(
     enriched: DataFrame, dimensions: Sequence[str] = ("month", "region", "customer_segment")
 ) -> DataFrame:
-    """Rows, and estimated distinct orders and customers, overall and per value of each dimension."""
+    """Rows and estimated distinct orders and customers, overall and by each dimension."""
     dimension = F.coalesce(*[F.when(F.grouping(d) == 0, d) for d in dimensions], F.lit("all"))
     groups = enriched.groupingSets([[], *[[name] for name in dimensions]], *dimensions)
     return groups.agg(

@@ -10,6 +10,7 @@ def resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = resolve(spark, path)
     return system.exists(location)
 

@@ -17,10 +17,15 @@ def _rounded(dividend: str, divisor: str, precision: int, scale: int) -> str:
     """An integer quotient, rounded half away from zero, as the digits of a decimal."""
     size = f"(2 * abs({dividend}) + abs({divisor})) // nullif(2 * abs({divisor}), 0)"
     digits = f"sign({dividend}) * sign({divisor}) * ({size})"
-    return f"(TRY_CAST({digits} AS DECIMAL({precision},0)) * {10**-scale})::DECIMAL({precision},{scale})"
+    scaled = f"TRY_CAST({digits} AS DECIMAL({precision},0)) * {10**-scale}"
+    return f"({scaled})::DECIMAL({precision},{scale})"
 
 
-def quotient(dividend: str, divisor: str, precision: int = 18, scale: int = 2, times: int = 1) -> str:
+def quotient(
+    dividend: str, divisor: str, precision: int = 18, scale: int = 2, times: int = 1
+) -> str:
+    """``times * dividend / divisor`` as an exactly rounded decimal; null for a zero divisor."""
+
     def millionths(number: str) -> str:
         return f"(({number})::DECIMAL(30,6) * 1000000)::HUGEINT"
 
@@ -29,30 +34,37 @@ def quotient(dividend: str, divisor: str, precision: int = 18, scale: int = 2, t
 
 
 def percentage(part: str, whole: str, precision: int = 18, scale: int = 2) -> str:
+    """``part`` as a percentage of ``whole``."""
     return quotient(part, whole, precision, scale, times=100)
 
 
 def rate(part: str, whole: str) -> str:
+    """A percentage from 0 to 100."""
     return percentage(part, whole, precision=5)
 
 
 def total(amount: str) -> str:
+    """A sum of money; null without values."""
     return f"sum({amount})::DECIMAL(28,2)"
 
 
 def total_or_zero(amount: str) -> str:
+    """A sum of money; 0 without values."""
     return f"coalesce(sum({amount}), 0)::DECIMAL(28,2)"
 
 
 def band(return_rate: str) -> str:
+    """The severity band of a return rate."""
     return f"if({return_rate} > 20, 'high', if({return_rate} > 10, 'medium', 'low'))"
 
 
 def lower_key(text: str) -> str:
+    """The text without outer spaces and with A to Z in lower case."""
     return f"translate(trim({text}, ' '), {_UPPER}, {_LOWER})"
 
 
 def upper_key(text: str) -> str:
+    """The text without outer spaces and with a to z in upper case."""
     return f"translate(trim({text}, ' '), {_LOWER}, {_UPPER})"
 
 

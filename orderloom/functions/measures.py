@@ -10,6 +10,7 @@ from orderloom.functions import ratios
 
 
 def rows() -> Column:
+    """All rows, with or without an order id."""
     return F.count("*").alias("n_rows")
 
 
@@ -19,18 +20,22 @@ def orders() -> Column:
 
 
 def units_sold() -> Column:
+    """Units, negative ones too; null if the sum is too large for its type."""
     return F.try_sum("units").alias("units_sold")
 
 
 def revenue() -> Column:
+    """Revenue after discounts, returned orders included."""
     return F.sum("revenue").alias("revenue")
 
 
 def net_revenue() -> Column:
+    """Revenue after discounts and shipping, returned orders included."""
     return F.sum("net_revenue").alias("net_revenue")
 
 
 def total_returns() -> Column:
+    """Returned rows."""
     return F.sum("is_returned").alias("total_returns")
 
 

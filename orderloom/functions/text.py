@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 
 def lower_key(text: Column | str) -> Column:
+    """The text without outer spaces and with A to Z in lower case."""
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
 
 
 def upper_key(text: Column | str) -> Column:
+    """The text without outer spaces and with a to z in upper case."""
     return F.translate(F.trim(text), ascii_lowercase, ascii_uppercase)

@@ -1,4 +1,4 @@
-"""Holding back the most recent days, so that a model can be judged on orders it has not seen."""
+"""Holding back the most recent days, so that a model can be tested on orders it has not seen."""
 
 from datetime import date, timedelta
 

@@ -80,9 +80,10 @@ def _shortlists(tastes: DataFrame, rankings: DataFrame, page_places: int) -> Dat
         .join(first_pages, _PLACE, "left")
         .select(*tastes.columns, bar.alias("bar"))
     )
+    page_starts = F.sequence(F.lit(page_places + 1), depth, F.lit(page_places))
     later_pages = (
         tastes.where(depth > page_places)
-        .withColumn("first", F.explode(F.sequence(F.lit(page_places + 1), depth, F.lit(page_places))))
+        .withColumn("first", F.explode(page_starts))
         .repartition("customer_id", "ranking", "first")
     )
     near = _page(tastes, F.lit(1), page_places).join(first_pages, _PLACE)

@@ -46,7 +46,7 @@ def _features() -> list[Column]:
 def repeat_purchase_scores(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """Score everyone who had ordered by ``cutoff``, using no later row.
 
-    ``ordered_again`` is what the later rows show, for judging the scores.
+    ``ordered_again`` is what the later rows show, for measuring the scores against.
     """
     visits = materialize(attributable(orders).select("customer_id", "date").distinct())
     history = visits.where(F.col("date") <= cutoff)

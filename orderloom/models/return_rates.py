@@ -17,10 +17,11 @@ FIT_TOLERANCE = 0.001
 
 
 def _priors(products: DataFrame) -> DataFrame:
-    """Per category: its return ``rate``, and the ``prior_weight`` that best explains its products."""
+    """Each category's return ``rate``, and the ``prior_weight`` that best fits its products."""
     rate, weight, count, fit = F.col("rate"), F.col("weight"), F.col("count"), F.col("fit")
     returns, rows = F.col("total_returns"), F.col("n_rows")
-    rates = materialize(products.groupBy("category").agg((F.sum(returns) / F.sum(rows)).alias("rate")))
+    category_rate = (F.sum(returns) / F.sum(rows)).alias("rate")
+    rates = materialize(products.groupBy("category").agg(category_rate))
     likelihood = beta_binomial_log_pmf(returns, rows, weight * rate, weight * (1 - rate))
     best_fit = F.max(fit).over(Window.partitionBy("category"))
     return (
@@ -38,7 +39,9 @@ def _priors(products: DataFrame) -> DataFrame:
 
 def smoothed_return_rates(enriched: DataFrame) -> DataFrame:
     """Each product's return rate, pulled towards its category's by a learned weight."""
-    products = materialize(enriched.groupBy(*PRODUCT).agg(measures.rows(), measures.total_returns()))
+    products = materialize(
+        enriched.groupBy(*PRODUCT).agg(measures.rows(), measures.total_returns())
+    )
     weight = F.col("prior_weight")
     smoothed = 100 * (F.col("total_returns") + weight * F.col("rate")) / (F.col("n_rows") + weight)
     return join_null_safe(products, materialize(_priors(products)), ["category"]).select(

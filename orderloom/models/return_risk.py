@@ -62,7 +62,8 @@ def train_return_risk(enriched: DataFrame, model_path: str) -> None:
         replace_table(records, f"{model_path}/track_records/{column}")
 
     map_concurrently(history.sparkSession, save_track_records, TRACKED)
-    model = fit_logistic(_with_track_records(history, model_path), _features(_fold()), "is_returned")
+    examples = _with_track_records(history, model_path)
+    model = fit_logistic(examples, _features(_fold()), "is_returned")
     model.write().overwrite().save(f"{model_path}/regression")
 
 

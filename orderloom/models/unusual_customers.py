@@ -26,6 +26,7 @@ def _signals(enriched: DataFrame, returns_log: DataFrame) -> DataFrame:
         returns_log.groupBy(order_key).agg(F.zeroifnull(F.try_sum("units_returned")).alias("back"))
     )
     back, discount = F.col("back"), F.col("discount")
+    ordered = F.abs(F.col("units").cast("double"))
     return (
         enriched.dropna(subset="customer_id")
         .withColumn("order_key", order_key)
@@ -36,7 +37,7 @@ def _signals(enriched: DataFrame, returns_log: DataFrame) -> DataFrame:
             "month",
             ((F.col("is_returned") == 1) | back.isNotNull()).cast("double").alias("returns"),
             F.when(discount.between(0, 1), discount).otherwise(0).cast("double").alias("discounts"),
-            F.when(back > F.abs(F.col("units").cast("double")), 1.0).otherwise(0.0).alias("overclaims"),
+            F.when(back > ordered, 1.0).otherwise(0.0).alias("overclaims"),
         )
     )
 
@@ -50,10 +51,10 @@ def unusual_customers(enriched: DataFrame, returns_log: DataFrame) -> DataFrame:
     """
     rows = materialize(_signals(enriched, returns_log))
     context = ["category", "month"]
-    norms = materialize(rows.groupBy(*context).agg(*[F.avg(s).alias(f"usual_{s}") for s in SIGNALS]))
-    surpluses = [
-        (F.sum(F.col(s) - F.col(f"usual_{s}")) / (F.count("*") + PRIOR_ROWS)).alias(s) for s in SIGNALS
-    ]
+    means = [F.avg(signal).alias(f"usual_{signal}") for signal in SIGNALS]
+    norms = materialize(rows.groupBy(*context).agg(*means))
+    weight = F.count("*") + PRIOR_ROWS
+    surpluses = [(F.sum(F.col(s) - F.col(f"usual_{s}")) / weight).alias(s) for s in SIGNALS]
     customers = materialize(
         join_null_safe(rows, norms, context).groupBy("customer_id").agg(measures.rows(), *surpluses)
     )

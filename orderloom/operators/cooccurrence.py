@@ -28,24 +28,32 @@ class Cooccurrence:
         self, rows: DataFrame, group_by: Sequence[str], item: str, tile_items: int = TILE_ITEMS
     ):
         self._tile_items = tile_items
-        distinct = materialize(rows.select(*group_by, F.col(item).alias("item")).distinct())
-        self.groups = materialize(
-            distinct.groupBy(*group_by)
+        memberships = rows.select(*group_by, F.col(item).alias("item")).distinct()
+        self._memberships = materialize(memberships)
+        # Most groups hold one item and link nothing. Only the others get a number and go on.
+        self._shared_groups = materialize(
+            self._memberships.groupBy(*group_by)
             .agg(F.count("*").alias("size"))
+            .where(F.col("size") > 1)
             .withColumn("group", F.monotonically_increasing_id())
         )
-        members = materialize(
-            distinct.join(self.groups, list(group_by)).select("item", "group", "size")
-        )
-        self._members = members.where(F.col("size") > 1)
+        members = self._memberships.join(self._shared_groups, list(group_by))
+        self._members = materialize(members.select("item", "group", "size"))
+        group_counts = self._memberships.groupBy("item").agg(F.count("*").alias("groups"))
         self._items = materialize(
-            members.groupBy("item").agg(
-                F.count("*").alias("groups"),
+            self._members.groupBy("item")
+            .agg(
                 F.sum(F.col("size") - 1).alias("strength"),
                 F.max(F.struct("size", "group")).alias("largest"),
             )
+            .join(group_counts, "item")
         )
 
+    def count_groups(self) -> int:
+        """The number of groups, those with a single item included."""
+        single_item_groups = self._memberships.count() - self._members.count()
+        return single_item_groups + self._shared_groups.count()
+
     def _outside_largest(self) -> DataFrame:
         """The memberships of each item other than that in its largest group."""
         with_largest = self._members.join(self._items, "item")
@@ -87,7 +95,7 @@ class Cooccurrence:
         # Of the two skipped groups only the lesser can be shared, and its own item is in it.
         skipped = F.least("item_largest", "partner_largest")
         guest = F.when(skipped == F.col("item_largest"), F.col("partner")).otherwise(F.col("item"))
-        presence = self._members.select(F.col("item").alias("guest"), "group", F.lit(1).alias("hit"))
+        presence = self._members.select("item", "group", F.lit(1)).toDF("guest", "group", "hit")
         return (
             candidates.withColumns({"guest": guest, "group": skipped["group"]})
             .join(presence, ["guest", "group"], "left")
@@ -98,7 +106,7 @@ class Cooccurrence:
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` that shares any group, with the number of its distinct ``neighbours``."""
-        largest = self._items.where(F.col("strength") > 0).select("item", "largest.*")
+        largest = self._items.select("item", "largest.*")
         in_largest = largest.select("item", (F.col("size") - 1).alias("neighbours"))
         elsewhere = (
             self._meetings(self._outside_largest(), self._members)
@@ -130,8 +138,7 @@ class Cooccurrence:
             .select("item", "partner", "group", (F.col("count") / F.col("strength")).alias("share"))
         )
         has_pools = not pooled.isEmpty()
-        linked = self._items.where(F.col("strength") > 0)
-        even_score = 1 / max(linked.count(), 1)
+        even_score = 1 / max(self._items.count(), 1)
 
         def spread(scores: DataFrame) -> DataFrame:
             flows = links.join(scores, "item").select(
@@ -147,7 +154,7 @@ class Cooccurrence:
             score = (1 - damping) * even_score + damping * F.sum("flow")
             return flows.groupBy(F.col("partner").alias("item")).agg(score.alias("score"))
 
-        scores = linked.select("item", F.lit(even_score).alias("score"))
+        scores = self._items.select("item", F.lit(even_score).alias("score"))
         for iteration in range(1, iterations + 1):
             scores = spread(scores)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0:

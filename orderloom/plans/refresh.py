@@ -78,7 +78,7 @@ class Refresh:
         return progress
 
     def _stages(self, progress: Progress) -> list[Steps]:
-        """The steps by the name of their output, in groups that read only what earlier ones wrote."""
+        """The steps by their output, in groups that read only what earlier groups wrote."""
         charts = CHARTS if self.charts else {}
         return [
             {"orders": partial(self._load, progress)},

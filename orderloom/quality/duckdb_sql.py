@@ -92,8 +92,9 @@ GROUP BY column_name, raw_value"""
 CATALOG_CONFORMANCE = """
 SELECT o.product_id, if(c.product_id IS NULL, 'unlisted', 'listed') AS status,
     count(*) AS order_rows,
-    CASE WHEN c.product_id IS NOT NULL
-        THEN count(*) FILTER (o.product_name IS DISTINCT FROM c.product_name) END AS name_mismatches,
+    CASE WHEN c.product_id IS NOT NULL THEN count(*) FILTER (
+        o.product_name IS DISTINCT FROM c.product_name
+    ) END AS name_mismatches,
     CASE WHEN c.product_id IS NOT NULL THEN count(*) FILTER (
         o.category IS DISTINCT FROM c.category OR o.sub_category IS DISTINCT FROM c.sub_category
     ) END AS category_mismatches

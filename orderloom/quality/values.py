@@ -47,22 +47,24 @@ def _has_price() -> Column:
     return F.col("product_id").isNotNull() & (F.col("unit_price") > 0)
 
 
-def _with_price_verdict(orders: DataFrame, factor: int) -> DataFrame:
-    """Add the product's ``median_price``, and the ``direction`` in which an outlier is off."""
-    price, median = F.col("unit_price"), F.col("median_price")
+def _median_prices(orders: DataFrame) -> DataFrame:
     priced = orders.where(_has_price())
-    medians = materialize(lower_median(priced, ["product_id"], "unit_price", "median_price"))
-    direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = orders.join(medians, "product_id", "left")
-    return compared.withColumn("direction", F.when(_has_price(), direction))
+    return materialize(lower_median(priced, ["product_id"], "unit_price", "median_price"))
+
+
+def _outlying_direction(factor: int) -> Column:
+    price, median = F.col("unit_price"), F.col("median_price")
+    return F.when(price > median * factor, "high").when(price * factor < median, "low")
 
 
 def price_outliers(orders: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Rows priced more than ``factor`` times above or below their product's median price."""
     return (
-        _with_price_verdict(orders, factor)
+        orders.where(_has_price())
+        .join(_median_prices(orders), "product_id")
+        .select("order_id", "date", "product_id", "unit_price", "median_price")
+        .withColumn("direction", _outlying_direction(factor))
         .dropna(subset="direction")
-        .select("order_id", "date", "product_id", "unit_price", "median_price", "direction")
     )
 
 
@@ -72,19 +74,19 @@ def doubtful_revenue(enriched: DataFrame, factor: int = OUTLIER_FACTOR) -> DataF
     A row counts under its first flaw only: a failed check, an outlying price, or being a second or
     later copy of an otherwise sound row.
     """
-    revenue = F.col("revenue")
-    flaw = (
-        F.when(failed_checks() != "", "invalid")
-        .when(F.col("direction").isNotNull(), "mispriced")
-        .otherwise("none")
-    )
-    judged = _with_price_verdict(enriched, factor).withColumn("flaw", flaw)
+    revenue, medians = F.col("revenue"), _median_prices(enriched)
+    is_mispriced = _outlying_direction(factor).isNotNull()
+    flaw = F.when(failed_checks() != "", "invalid").when(is_mispriced, "mispriced")
+
+    def with_flaw(rows: DataFrame) -> DataFrame:
+        return rows.join(medians, "product_id", "left").withColumn("flaw", flaw)
+
+    repeated_ids = materialize(duplicate_order_ids(enriched))
+    suspects = materialize(enriched.join(repeated_ids, "order_id", "left_semi"))
     copies = (
-        judged.where(F.col("flaw") == "none")
-        .join(materialize(duplicate_order_ids(enriched)), "order_id", "left_semi")
-        .groupBy(*ORDER_COLUMNS, "month", revenue)
-        .agg(((F.count("*") - 1) * revenue).alias("surplus"))
-        .select("month", "surplus")
+        with_flaw(suspects.groupBy(*ORDER_COLUMNS, "month", revenue).count())
+        .where(F.col("flaw").isNull())
+        .select("month", ((F.col("count") - 1) * revenue).alias("surplus"))
     )
     amounts = {
         "reported_revenue": F.sum(revenue),
@@ -94,7 +96,8 @@ def doubtful_revenue(enriched: DataFrame, factor: int = OUTLIER_FACTOR) -> DataF
     }
     reported, *doubtful = map(F.col, amounts)
     return (
-        judged.unionByName(copies, allowMissingColumns=True)
+        with_flaw(enriched)
+        .unionByName(copies, allowMissingColumns=True)
         .groupBy("month")
         .agg(*[money.or_zero(amount).alias(name) for name, amount in amounts.items()])
         .withColumn("sound_revenue", money.or_zero(reported - sum(doubtful)))

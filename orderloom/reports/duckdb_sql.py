@@ -136,7 +136,8 @@ FROM ({KPIS})"""
 
 
 def _numbered(name: str) -> str:
-    return f"(SELECT *, row_number() OVER (ORDER BY {_ROW_ORDER[name]}) AS n FROM ({_RESULTS[name]}))"
+    position = f"row_number() OVER (ORDER BY {_ROW_ORDER[name]})"
+    return f"(SELECT *, {position} AS n FROM ({_RESULTS[name]}))"
 
 
 _MONTHLY_CELLS = f"""(
@@ -178,7 +179,9 @@ _COMPACT = {
 RESULTS_CSV_EXPORT = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS result, n::BIGINT AS row_no, column_name, nullif(cell, '') AS cell_text
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * {_COMPACT.get(name, "")} FROM {_numbered(name)}))
+    FROM (
+        SELECT COLUMNS(*)::VARCHAR FROM (SELECT * {_COMPACT.get(name, "")} FROM {_numbered(name)})
+    )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (n))))"""
     for name in _RESULTS
 )

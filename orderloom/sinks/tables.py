@@ -21,8 +21,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that Spark drops from any plan that uses it."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).limit(0).select(*columns)
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:

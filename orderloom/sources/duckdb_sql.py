@@ -27,10 +27,12 @@ def _fields(line: str) -> str:
 
 
 def raw_field(column: str) -> str:
+    """A parsed line's unquoted text for an order column."""
     return f"fields[list_position(names, '{column}')]"
 
 
 def typed_field(column: str) -> str:
+    """A parsed line's value for an order column."""
     field = raw_field(column)
     if column not in NOTATIONS:
         return f"CASE WHEN {field} NOT IN {NULL_MARKERS} THEN {field} END"
@@ -51,9 +53,9 @@ PARSED_LINES = f"""(
                 = list_sort({REQUIRED_NAMES}) AS accepted
         FROM (
             SELECT export_date, file_id,
-                nullif(regexp_replace(max(line_text) FILTER (line_no = 1), '^' || chr(65279), ''), '')
-                    AS header
-            FROM order_exports GROUP BY ALL
+                max(line_text) FILTER (line_no = 1) AS first_line,
+                nullif(regexp_replace(first_line, '^' || chr(65279), ''), '') AS header
+            FROM order_exports GROUP BY export_date, file_id
         )
     ) USING (export_date, file_id)
 )"""

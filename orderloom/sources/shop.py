@@ -7,6 +7,7 @@ from orderloom.operators.enrich import enrich
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one Parquet file or as a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 

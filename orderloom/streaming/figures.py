@@ -1,21 +1,23 @@
 """Live figures that corrections, returns and cancellations can also lower.
 
 A streaming aggregate cannot take a row back. These jobs turn each batch into signed movements and
-add them to stored totals, so a batch costs as much as it changes, not as much as is stored.
+add them to stored totals, instead of aggregating all orders again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.changes.ledger import OrderLedger, opening_movements, with_revenues
+from orderloom.changes.ledger import OrderLedger, opening_movements, revenues
 from orderloom.functions.returns import MIN_RATED_ORDERS, severity_band
 from orderloom.operators import totals
+from orderloom.reports.layout import SHAPES
 from orderloom.schema import PRODUCT
 from orderloom.scratch import materialize, scratch_scope
 from orderloom.sinks.batches import OPENING_BATCH, BatchLog, RunningTotals
 from orderloom.streaming.job import StreamJob, for_each_batch
 
+# The sums that are published beside the headline figures, for the next batch to add to.
 _SUMS = {
     "n_rows": "bigint",
     "total_returns": "bigint",
@@ -26,8 +28,10 @@ _SUMS = {
     "discount_sum": "decimal(28,6)",
     "discount_rows": "bigint",
 }
-_SHOP_TOTALS_SCHEMA = "total_orders bigint, unique_customers bigint, " + ", ".join(
-    f"{name} {kind}" for name, kind in _SUMS.items()
+_KPIS_SCHEMA = ", ".join([SHAPES["kpis"].schema, *[f"{c} {kind}" for c, kind in _SUMS.items()]])
+_BANDS_SCHEMA = (
+    "product_name string, category string, n_rows bigint, total_returns bigint, "
+    "return_rate_pct decimal(5,2), band string"
 )
 
 
@@ -45,10 +49,10 @@ class LiveKpis(StreamJob):
         self._customers = RunningTotals(
             spark, f"{folder}/customers", "customer_id string, n_rows bigint", ["customer_id"]
         )
-        self._totals = BatchLog(spark, f"{folder}/totals", _SHOP_TOTALS_SCHEMA)
+        self._published = BatchLog(spark, f"{folder}/kpis", _KPIS_SCHEMA)
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        if not self._totals.holds(OPENING_BATCH):
+        if not self._published.holds(OPENING_BATCH):
             with scratch_scope(self.spark):
                 self._publish(OPENING_BATCH, opening_movements(self._opening_orders))
         return {"kpis": for_each_batch(changes, self._apply)}
@@ -68,16 +72,19 @@ class LiveKpis(StreamJob):
     def _publish(self, batch_id: int, moved: DataFrame) -> None:
         # An order's rows always leave together, so each id counts once per direction.
         directions = moved.select("order_id", F.col("n_rows").alias("total_orders"))
-        earlier = [n for n in self._totals.batch_ids() if n < batch_id]
-        terms = self._totals.read(earlier[-1:])
-        for more in (moved, directions.dropna().distinct(), self._customers_gained(batch_id, moved)):
+        orders_gained = directions.dropna().distinct()
+        earlier = [n for n in self._published.batch_ids() if n < batch_id]
+        terms = self._published.read(earlier[-1:])
+        for more in (moved, orders_gained, self._customers_gained(batch_id, moved)):
             terms = terms.unionByName(more, allowMissingColumns=True)
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in self._totals.schema.names]
-        self._totals.append(batch_id, terms.agg(*sums))
+        summed = ("total_orders", "unique_customers", *_SUMS)
+        sums = terms.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in summed])
+        figures = sums.withColumns(revenues()).select("*", *totals.headline_figures())
+        self._published.append(batch_id, figures)
 
     def read(self) -> DataFrame:
-        latest = with_revenues(self._totals.read(self._totals.batch_ids()[-1:]))
-        return latest.select("total_orders", "unique_customers", *totals.headline_figures())
+        latest = self._published.read(self._published.batch_ids()[-1:])
+        return SHAPES["kpis"].in_layout(latest, "full")
 
 
 class LiveReturnBands(StreamJob):
@@ -86,20 +93,16 @@ class LiveReturnBands(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._ledger = OrderLedger(spark, f"{folder}/ledger")
-        schema = "product_name string, category string, n_rows bigint, total_returns bigint"
-        self._products = RunningTotals(spark, f"{folder}/products", schema, PRODUCT)
+        self._bands = RunningTotals(spark, f"{folder}/bands", _BANDS_SCHEMA, PRODUCT)
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         return {"bands": for_each_batch(changes, self._apply)}
 
     def _apply(self, batch_id: int, changes: DataFrame) -> None:
-        self._products.add(batch_id, self._ledger.apply(batch_id, changes))
+        rate = totals.return_rate()
+        derived = {"return_rate_pct": rate, "band": severity_band(rate)}
+        self._bands.add(batch_id, self._ledger.apply(batch_id, changes), derived)
 
     def read(self) -> DataFrame:
-        orders = F.col("n_rows")
-        return (
-            self._products.read()
-            .where(orders >= MIN_RATED_ORDERS)
-            .select(*PRODUCT, orders.alias("total_orders"), "total_returns", totals.return_rate())
-            .withColumn("band", severity_band(F.col("return_rate_pct")))
-        )
+        rated = self._bands.read().where(F.col("n_rows") >= MIN_RATED_ORDERS)
+        return rated.withColumnRenamed("n_rows", "total_orders")

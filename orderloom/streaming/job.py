@@ -1,5 +1,6 @@
 """What the streaming jobs share: one folder for tables and checkpoints, and a way to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,18 +19,27 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Apply the settings while queries start; each takes its own copy of the session's."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        settings = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def _await_all(queries: list[StreamingQuery]) -> None:
@@ -60,11 +70,17 @@ def for_each_batch(rows: DataFrame, handle: Callable[[int, DataFrame], object])
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and checkpoints in ``folder``, and resumes from there."""
+    """A job that keeps its tables and checkpoints in ``folder``, and resumes from there.
+
+    Attributes:
+        state_partitions: how many tasks share the job's state, by default the session's shuffle
+            partitions. Spark fixes the number at the first start and cannot adapt it later.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.state_partitions: int | None = None
 
     @abstractmethod
     def sinks(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
@@ -76,12 +92,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
-        with _state_settings(self.spark):
+        sinks = self.sinks(*streams)
+        with _state_settings(self.spark, self.state_partitions):
             return [
                 (sink.trigger(**trigger) if trigger else sink)
                 .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 .start()
-                for name, sink in self.sinks(*streams).items()
+                for name, sink in sinks.items()
             ]
 
     def catch_up(self, *streams: DataFrame) -> None:

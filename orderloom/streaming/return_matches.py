@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,14 +15,16 @@ class ReturnMatches(StreamJob):
     """Appends each return entry with the insert of its order, if it is within the return period.
 
     Either side may arrive first, and at any time. Ids match regardless of case and outer spaces.
+
+    Args:
+        salts: the number of tasks that share the inserts of one id. Entries, the smaller stream,
+            are sent to each. It must stay the same for as long as the checkpoint is used.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, return_days: int = 30):
+    def __init__(self, spark: SparkSession, folder: str, return_days: int = 30, salts: int = 4):
         super().__init__(spark, folder)
         self._return_days = return_days
-
-    def _period(self, moment: Column) -> Column:
-        return F.floor(F.unix_date(moment.cast("date")) / self._return_days)
+        self._salts = salts
 
     def sinks(self, changes: DataFrame, returns_log: DataFrame) -> dict[str, DataStreamWriter]:
         ordered_at, logged_at = F.col("ordered_at"), F.col("logged_at")
@@ -31,18 +33,15 @@ class ReturnMatches(StreamJob):
             new_orders(changes)
             .withColumnRenamed("changed_at", "ordered_at")
             .select(order_key, "change_id", "order_id", "product_name", ordered_at)
-            .withColumn("period", self._period(ordered_at))
+            .withColumn("salt", F.pmod(F.hash("change_id"), F.lit(self._salts)))
         )
-        # An entry can only belong to an order of its own period or the one before. Joining on the
-        # period as well spreads a much-used id over tasks and spares it hopeless comparisons.
-        periods = F.array(self._period(logged_at), self._period(logged_at) - 1)
         entries = (
             returns_log.dropna(subset=["order_id", "logged_at"])
             .select(order_key, "entry_id", logged_at, "units_returned")
-            .withColumn("period", F.explode(periods))
+            .withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
         )
         matches = (
-            entries.join(orders, ["order_key", "period"])
+            entries.join(orders, ["order_key", "salt"])
             .where(logged_at.between(ordered_at, ordered_at + timedelta(days=self._return_days)))
             .select(
                 "entry_id",

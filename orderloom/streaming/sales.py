@@ -15,13 +15,13 @@ from orderloom.sinks.batches import KeyedTable
 from orderloom.streaming.feeds import new_orders
 from orderloom.streaming.job import StreamJob, for_each_batch, to_table
 
-_PRODUCT_SALES = "product_name string, category string, units_sold bigint, net_revenue decimal(28,2)"
+_SALES = "product_name string, category string, units_sold bigint, net_revenue decimal(28,2)"
 
 
 class HourlyRevenue(StreamJob):
     """Keeps orders and revenue per hour and region, and sets late orders aside.
 
-    Lateness is judged by an order's own two timestamps. A watermark would make it depend on how
+    Lateness follows from an order's own two timestamps. A watermark would make it depend on how
     the stream happens to be batched, and would drop late orders without a trace.
     """
 
@@ -60,11 +60,9 @@ class DailyTopProducts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, n: int = 10):
         super().__init__(spark, folder)
         self._n = n
-        self._sales = KeyedTable(
-            spark, f"{folder}/sales", f"day date, {_PRODUCT_SALES}", ["day", *PRODUCT]
-        )
+        self._sales = KeyedTable(spark, f"{folder}/sales", f"day date, {_SALES}", ["day", *PRODUCT])
         self._lists = KeyedTable(
-            spark, f"{folder}/lists", f"day date, position int, {_PRODUCT_SALES}", ["day", "position"]
+            spark, f"{folder}/lists", f"day date, position int, {_SALES}", ["day", "position"]
         )
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:

@@ -88,7 +88,8 @@ def _orders(rng):
 
 def _moment(rng):
     seconds = timedelta(seconds=rng.choice([0, 0, 0, 1]))
-    return FEED_START + timedelta(days=rng.choice([-40, 0, 0, 1, 20])) + rng.choice(PAUSES) + seconds
+    days = timedelta(days=rng.choice([-40, 0, 0, 1, 20]))
+    return FEED_START + days + rng.choice(PAUSES) + seconds
 
 
 def _changes(rng):

@@ -30,7 +30,8 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
 
 def test_scope_frees_its_own_tables_and_no_others(spark):
     def folder_of_new_table(_):
-        return Path(scratch.materialize(spark.range(1)).inputFiles()[0].removeprefix("file://")).parent
+        file = scratch.materialize(spark.range(1)).inputFiles()[0]
+        return Path(file.removeprefix("file://")).parent
 
     outside = folder_of_new_table(0)
     with scratch.scratch_scope(spark):

@@ -75,7 +75,7 @@ def test_values(spark, column, accepted, refused):
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     write_export(tmp_path / "plain.csv", csv_line())
-    write_export(tmp_path / "in" / "turned.csv", backwards(csv_line()), header=backwards(CSV_HEADER))
+    write_export(tmp_path / "in/turned.csv", backwards(csv_line()), header=backwards(CSV_HEADER))
     marked = "\N{BYTE ORDER MARK}" + CSV_HEADER
     write_export(tmp_path / "from excel.csv", csv_line(), header=marked, ending="\r\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{CSV_HEADER}\n{csv_line()}".encode()))
@@ -87,7 +87,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 def test_load_accounts_for_every_line_and_replaces_the_table(spark, tmp_path):
     table, refused = str(tmp_path / "orders"), str(tmp_path / "refused")
     load_orders(spark, write_export(tmp_path / "old.csv", csv_line(), '"'), table, refused)
-    lines = [f'{csv_line(order_id="A")},"thanks, all"', "", "B,2024-01-01", csv_line() + ",x,y", '"']
+    with_note = csv_line(order_id="A") + ',"thanks, all"'
+    lines = [with_note, "", "B,2024-01-01", csv_line() + ",x,y", '"']
     write_export(tmp_path / "new" / "a.csv", *lines, header=CSV_HEADER + ",gift_note")
     write_export(tmp_path / "new" / "b.csv", csv_line(), header=CSV_HEADER.title())
 

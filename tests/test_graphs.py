@@ -69,7 +69,8 @@ def test_pools_and_direct_links_give_the_same_pagerank(cooccurrence, groups, dir
 
 def test_giant_group_is_never_expanded_into_its_ten_billion_pairs(spark):
     giant = spark.range(100_000).select(F.lit(0).alias("g"), F.col("id").alias("i"))
-    together = Cooccurrence(giant.union(frame(spark, [(1, 5), (1, 7)], "g int, i long")), ["g"], "i")
+    pair = frame(spark, [(1, 5), (1, 7)], "g int, i long")
+    together = Cooccurrence(giant.union(pair), ["g"], "i")
     assert rows_of(together.repeated_pairs()) == [(5, 7, 2, 2, 2)]
     assert rows_of(together.neighbour_counts().select("neighbours").distinct()) == [(99_999,)]
     assert together.pagerank(2, 0.85).agg(F.sum("score")).first()[0] == pytest.approx(1)

@@ -158,7 +158,9 @@ def test_offers_beat_the_best_sellers(spark, medium_shop):
 @pytest.mark.usefixtures("as_if_large")
 def test_shortlists_give_the_offers_that_scoring_every_product_gives(spark):
     rng = random.Random(5)
-    owned = {f"C{n}": {int(rng.paretovariate(0.4)) % 60 for _ in range(n * n)} for n in range(1, 25)}
+    owned = {
+        f"C{n}": {int(rng.paretovariate(0.4)) % 60 for _ in range(n * n)} for n in range(1, 25)
+    }
     buyers = Counter(product for products in owned.values() for product in products)
     shelf_buyers = Counter(product % 4 for product in buyers.elements())
 
@@ -248,7 +250,8 @@ def test_planted_abuse_ranks_first_and_a_risky_taste_does_not(spark):
 
     rows = [row for n in range(30) for row in habit(f"home{n}", n % 3)]
     rows += [row for n in range(30) for row in habit(f"shoes{n}", 7 + n % 3, category="Shoes")]
-    rows += habit("returner", 8) + habit("haggler", 1, discount=Decimal("0.6")) + habit("claimer", 2)
+    rows += habit("returner", 8) + habit("haggler", 1, discount=Decimal("0.6"))
+    rows += habit("claimer", 2)
     sheet = [{"entry_id": n, "order_id": f" CLAIMER-{n}", "units_returned": 5} for n in (0, 1, 10)]
     ranked = unusual_customers(
         enrich(orders_frame(spark, rows)), frame(spark, sheet, RETURNS_LOG_SCHEMA)

@@ -71,4 +71,5 @@ def test_join_to_a_working_table_splits_a_hot_key(spark, configure, medium_shop,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    assert "skew=true" in executed_plan(price_outliers(spark.read.parquet(str(tmp_path / "orders"))))
+    skewed = spark.read.parquet(str(tmp_path / "orders"))
+    assert "skew=true" in executed_plan(price_outliers(skewed))

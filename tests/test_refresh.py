@@ -123,7 +123,7 @@ def test_missing_input_leaves_the_outputs_as_they_are(spark, undisturbed, tmp_pa
     assert is_complete(undisturbed)
 
 
-def test_series_loads_each_export_once_and_the_view_follows(spark, old_export, new_export, tmp_path):
+def test_series_loads_each_export_once_and_views_follow(spark, old_export, new_export, tmp_path):
     may, june = date(2024, 5, 31), date(2024, 6, 30)
     reload_exports(spark, {may: old_export}, str(tmp_path), "series_")
     assert spark.table("series_orders_enriched").first().month == "2020-05"

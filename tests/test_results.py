@@ -43,7 +43,11 @@ EDGE_RESULTS = {
     ],
     "by_segment": ["Retail,3,3,105.03,35.01", "Trade,1,1,100.00,100.00", "Guest,0,2,8.50,NULL"],
     "returns": ["Mug,NULL,2,1,50.00,0.00", "Lamp,Home,3,1,33.33,5.03"],
-    "top_products": ["Lamp,Home,4,105.03,90.02", "Kite,Toys,2,100.00,60.00", "Mug,NULL,4,8.50,6.50"],
+    "top_products": [
+        "Lamp,Home,4,105.03,90.02",
+        "Kite,Toys,2,100.00,60.00",
+        "Mug,NULL,4,8.50,6.50",
+    ],
 }
 
 
@@ -137,7 +141,8 @@ def test_rate_on_a_bound_is_in_the_band_below(spark):
     rates = ["10.00", "10.01", "20.00", "20.01"]
     rows = [{"product_name": rate, "return_rate_pct": Decimal(rate)} for rate in rates]
     rated = frame(spark, rows, SHAPES["returns"].schema)
-    assert texts_of(charts.return_bands(rated).select("band")) == ["high", "medium", "medium", "low"]
+    bands = charts.return_bands(rated).select("band")
+    assert texts_of(bands) == ["high", "medium", "medium", "low"]
     strict = charts.return_watchlist(rated, n=3, high=10, medium=5)
     assert texts_of(strict.select("band")) == ["high"] * 3
 
@@ -148,7 +153,8 @@ def test_tie_does_not_extend_the_top_ten(spark):
 
 
 def test_returns_can_ask_for_more_orders(edge_orders):
-    assert texts_of(results.returns(enrich(edge_orders), min_orders=3)) == EDGE_RESULTS["returns"][1:]
+    often_ordered = results.returns(enrich(edge_orders), min_orders=3)
+    assert texts_of(often_ordered) == EDGE_RESULTS["returns"][1:]
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -35,7 +35,8 @@ def test_export_in_many_parts_keeps_order_and_text(spark, tmp_path):
     assert all(part[0] == ["n", "name"] for part in parts)
     assert [(int(n), name) for part in parts for n, name in part[1:]] == rows
     cells = csv_files.read_cells(spark, paths).where("column_name = 'name'")
-    assert dict(rows_of(cells.select("row_no", "cell_text"))) == {n: name or None for n, name in rows}
+    expected = {n: name or None for n, name in rows}
+    assert dict(rows_of(cells.select("row_no", "cell_text"))) == expected
 
 
 @pytest.mark.parametrize("rows", [0, 50])
@@ -71,8 +72,8 @@ def test_batch_counts_once_and_only_when_whole(spark, tmp_path):
     assert (log.batch_ids(), log.read().count()) == ([0, 1], 5)
 
 
-def test_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=3)
+def test_keyed_table_behaves_like_a_dict_across_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], merge_every=2)
     rng, states = random.Random(3), [{}]
     for batch_id in range(7):
         rows = [(key, batch_id, rng.random() < 0.3) for key in rng.sample([None, *"abcdef"], 4)]
@@ -85,7 +86,7 @@ def test_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
     found = table.lookup(frame(spark, [(None,), ("b",), ("e",)], "key string"))
     assert dict(rows_of(found)) == {k: v for k, v in states[-1].items() if k in (None, "b", "e")}
     folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert folders_read == {"batch=5", "batch=6"}
+    assert folders_read == {"batch=3", "batch=5", "batch=6"}
 
 
 def test_running_totals_ignore_a_repeated_batch_and_drop_emptied_keys(spark, tmp_path):

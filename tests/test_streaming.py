@@ -129,11 +129,13 @@ def test_return_matches_once_whichever_side_comes_first(spark, tmp_path):
         return frame(spark, dated, RETURNS_LOG_SCHEMA)
 
     job = ReturnMatches(spark, str(tmp_path))
-    first, second = change(1, "insert", "2026-01-01"), change(2, "insert", "2026-03-01", order_id="B")
+    first = change(1, "insert", "2026-01-01")
+    second = change(2, "insert", "2026-03-01", order_id="B")
     deliver(job, [first], entries((10, " b", "2026-03-31"), (11, "B", "2026-03-31 00:01")))
     deliver(job, [second], entries((12, "o1 ", "2026-01-01"), (13, "O1", "2025-12-31 23:59")))
     crash_before_commit(job, batch_id=1)
-    matches = deliver(job, [first, second], entries((14, "O1", "2026-01-20"), (15, None, "2026-01-20")))
+    last_entries = entries((14, "O1", "2026-01-20"), (15, None, "2026-01-20"))
+    matches = deliver(job, [first, second], last_entries)
     assert sorted(texts_of(matches.select("entry_id", "change_id"))) == ["10,2", "12,1", "14,1"]
 
 
