@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
+from orderloom.operators.joins import join_spread
 from orderloom.operators.ordering import with_position
 from orderloom.scratch import materialize
 
@@ -23,15 +24,33 @@ def kpi_counts(
     enriched: DataFrame, dimensions: Sequence[str] = ("month", "region", "customer_segment")
 ) -> DataFrame:
     """Rows and estimated distinct orders and customers, overall and by each dimension."""
-    dimension = F.coalesce(*[F.when(F.grouping(d) == 0, d) for d in dimensions], F.lit("all"))
-    groups = enriched.groupingSets([[], *[[name] for name in dimensions]], *dimensions)
-    return groups.agg(
-        dimension.alias("dimension"),
-        F.coalesce(*dimensions).alias("value"),
-        measures.rows(),
-        F.hll_sketch_estimate(sketch_of("order_id")).alias("orders_estimate"),
-        F.hll_sketch_estimate(sketch_of("customer_id")).alias("customers_estimate"),
-    ).drop(*dimensions)
+    dimension = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in dimensions])
+    groups = materialize(
+        enriched.groupingSets([[name] for name in dimensions], *dimensions)
+        .agg(
+            dimension.alias("dimension"),
+            F.coalesce(*dimensions).alias("value"),
+            measures.rows(),
+            sketch_of("order_id").alias("orders"),
+            sketch_of("customer_id").alias("customers"),
+        )
+        .drop(*dimensions)
+    )
+    # The groups of any one dimension hold every row once.
+    overall = groups.where(F.col("dimension") == dimensions[0]).agg(
+        F.lit("all"),
+        F.lit(None),
+        F.zeroifnull(F.sum("n_rows")),
+        F.hll_union_agg("orders"),
+        F.hll_union_agg("customers"),
+    )
+    return groups.union(overall).select(
+        "dimension",
+        "value",
+        "n_rows",
+        F.hll_sketch_estimate("orders").alias("orders_estimate"),
+        F.hll_sketch_estimate("customers").alias("customers_estimate"),
+    )
 
 
 def daily_customer_sketches(orders: DataFrame) -> DataFrame:
@@ -71,17 +90,12 @@ def customer_overlap(orders: DataFrame) -> DataFrame:
         return numbered.toDF(*[f"{column}_{suffix}" for column in numbered.columns])
 
     earlier_positions = F.explode(F.sequence(F.lit(1), F.col("position_b") - 1))
+    later = side("b").where(F.col("position_b") > 1).withColumn("position_a", earlier_positions)
     either = F.hll_sketch_estimate(F.hll_union("customers_a", "customers_b"))
     both = F.hll_sketch_estimate("customers_a") + F.hll_sketch_estimate("customers_b") - either
-    return (
-        side("b")
-        .where(F.col("position_b") > 1)
-        .withColumn("position_a", earlier_positions)
-        .join(side("a"), "position_a")
-        .select(
-            "sub_category_a",
-            "sub_category_b",
-            either.alias("either_estimate"),
-            F.greatest(F.lit(0), F.least(both, either)).alias("both_estimate"),
-        )
+    return join_spread(later, side("a"), ["position_a"]).select(
+        "sub_category_a",
+        "sub_category_b",
+        either.alias("either_estimate"),
+        F.greatest(F.lit(0), F.least(both, either)).alias("both_estimate"),
     )

@@ -87,7 +87,8 @@ def _shortlists(tastes: DataFrame, rankings: DataFrame, page_places: int) -> Dat
         .repartition("customer_id", "ranking", "first")
     )
     near = _page(tastes, F.lit(1), page_places).join(first_pages, _PLACE)
-    far = _page(later_pages, F.col("first"), page_places).drop("first").join(rankings, _PLACE)
+    far_places = _page(later_pages, F.col("first"), page_places).drop("first")
+    far = far_places.join(rankings.hint("merge"), _PLACE)
     contenders = near.unionByName(far).where(score >= F.col("bar"))
     return contenders.select("customer_id", "product_id", score.alias("score"))
 

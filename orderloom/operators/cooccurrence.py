@@ -7,9 +7,10 @@ pairs of its own. The remaining work of a large group is cut into tiles for diff
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import join_spread
 from orderloom.scratch import materialize
 
 # The side of a tile: about this many items of a group meet this many others in one join key.
@@ -37,6 +38,7 @@ class Cooccurrence:
             .where(F.col("size") > 1)
             .withColumn("group", F.monotonically_increasing_id())
         )
+        (self._largest_size,) = self._shared_groups.agg(F.zeroifnull(F.max("size"))).first()
         members = self._memberships.join(self._shared_groups, list(group_by))
         self._members = materialize(members.select("item", "group", "size"))
         group_counts = self._memberships.groupBy("item").agg(F.count("*").alias("groups"))
@@ -61,20 +63,38 @@ class Cooccurrence:
         return kept.select("item", "group", "size")
 
     def _meetings(self, items: DataFrame, partners: DataFrame) -> DataFrame:
-        """Each of ``items`` with every other ``partner`` from the same group, tile by tile."""
-        strips = F.ceil(F.col("size") / self._tile_items)
-        own_strip = F.pmod(F.xxhash64("item"), strips)
-
-        def tiled(members: DataFrame, name: str, own: str, every: str) -> DataFrame:
-            all_strips = F.explode(F.sequence(F.lit(0), strips - 1))
-            return members.select(
-                F.col("item").alias(name), "group", own_strip.alias(own), all_strips.alias(every)
-            )
+        """Each of ``items`` with every other ``partner`` from the same group."""
+        partners = partners.withColumnRenamed("item", "partner")
+        fits_tile = F.col("size") <= self._tile_items
+        met = items.where(fits_tile).join(partners.where(fits_tile), "group")
+        met = met.select("item", "partner")
+        if self._largest_size > self._tile_items:
+            met = met.union(self._tiled(items.where(~fits_tile), partners.where(~fits_tile)))
+        return met.where(F.col("item") != F.col("partner"))
+
+    def _tiled(self, items: DataFrame, partners: DataFrame) -> DataFrame:
+        """Deal a group's items into rows and its partners into columns, and join cell by cell."""
+
+        def strips(side: str) -> Column:
+            return F.ceil(F.count(side) / self._tile_items)
+
+        grids = materialize(
+            items.unionByName(partners, allowMissingColumns=True)
+            .groupBy("group")
+            .agg(strips("item").alias("rows"), strips("partner").alias("columns"))
+            .where(F.least("rows", "columns") > 0)
+        )
+
+        def dealt(members: DataFrame, side: str, into: str, across: str) -> DataFrame:
+            own = F.pmod(F.xxhash64(side), F.col(f"{into}s")).alias(into)
+            every = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across)
+            return members.join(grids, "group").select(side, "group", own, every)
 
-        rows = tiled(items, "item", own="row", every="column")
-        columns = tiled(partners, "partner", own="column", every="row")
-        met = rows.join(columns, ["group", "row", "column"])
-        return met.where(F.col("item") != F.col("partner")).select("item", "partner")
+        return join_spread(
+            dealt(items, "item", into="row", across="column"),
+            dealt(partners, "partner", into="column", across="row"),
+            ["group", "row", "column"],
+        ).select("item", "partner")
 
     def repeated_pairs(self) -> DataFrame:
         """Each ``item`` < ``partner`` that share two or more groups.
@@ -127,7 +147,7 @@ class Cooccurrence:
         and each draw the pool less their own payment, which is the same flow at linear cost.
         """
         small = self._members.where(F.col("size") <= direct_link_items)
-        pooled = materialize(self._members.where(F.col("size") > direct_link_items))
+        pooled = self._members.where(F.col("size") > direct_link_items)
         direct = self._meetings(small, small).groupBy("item", "partner").count()
         payments = pooled.select("item", "group", F.lit(1).alias("count"))
         refunds = pooled.select("item", F.col("item").alias("partner"), F.lit(-1).alias("count"))
@@ -137,7 +157,7 @@ class Cooccurrence:
             .join(self._items, "item")
             .select("item", "partner", "group", (F.col("count") / F.col("strength")).alias("share"))
         )
-        has_pools = not pooled.isEmpty()
+        has_pools = self._largest_size > direct_link_items
         even_score = 1 / max(self._items.count(), 1)
 
         def spread(scores: DataFrame) -> DataFrame:

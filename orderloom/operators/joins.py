@@ -1,10 +1,12 @@
-"""Joins on grouping keys, where null is a key like any other."""
+"""Joins that need more care than ``DataFrame.join`` takes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.session import shuffle_partitions
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -15,6 +17,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on all shuffle partitions, for sides or results that outgrow their files.
+
+    Spark sizes an exploded side by its source, and a task by its input. Left to itself it might
+    broadcast the one, or merge the whole join into the other.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(partitions, *keys) for side in (left, right))
+    return left.join(right.hint("merge"), list(keys))
+
+
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large ``table`` that match a row of ``keys``, which is read twice.
 

@@ -20,8 +20,9 @@ def publish_views(orders: DataFrame, prefix: str = "") -> DataFrame:
     A ``prefix`` on both names lets several sets of orders share one session.
     """
     orders.createOrReplaceTempView(f"{prefix}orders")
-    enrich(orders).createOrReplaceTempView(f"{prefix}orders_enriched")
-    return orders.sparkSession.table(f"{prefix}orders_enriched")
+    enriched = enrich(orders)
+    enriched.createOrReplaceTempView(f"{prefix}orders_enriched")
+    return enriched
 
 
 def result_sql(name: str) -> str:

@@ -35,6 +35,12 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which the session starts a shuffle."""
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(_INITIAL_PARTITIONS, default))
+
+
 def size_shuffles(
     spark: SparkSession, input_path: str, bytes_per_partition: int = INPUT_BYTES_PER_PARTITION
 ) -> None:
@@ -45,5 +51,5 @@ def size_shuffles(
     if spark.conf.get(_INITIAL_PARTITIONS, None) is not None:
         return
     needed = ceil(filesystem.total_bytes(spark, input_path) / bytes_per_partition)
-    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+    if needed > shuffle_partitions(spark):
         spark.conf.set(_INITIAL_PARTITIONS, min(needed, MAX_SHUFFLE_PARTITIONS))

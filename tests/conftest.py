@@ -1,6 +1,7 @@
 """Shared fixtures: the Spark session and the data folders."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import hypothesis
@@ -8,6 +9,7 @@ import pytest
 
 from orderloom.session import build_session
 from tests.awkward_shop import write_awkward_shop, write_empty_shop
+from tests.support import LARGE_DATA_PLANS, configured
 
 hypothesis.settings.register_profile(
     "spark",
@@ -40,27 +42,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Gives small data the plans of large data: many partitions and no automatic broadcast."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(LARGE_DATA_PLANS)
 
 
 @pytest.fixture(scope="session")

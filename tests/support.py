@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -33,6 +34,28 @@ PLAIN_ORDER = {
 }
 CSV_HEADER = ",".join(ORDER_COLUMNS)
 
+# Gives small data the plans of large data: many partitions and no automatic broadcast.
+LARGE_DATA_PLANS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def configured(spark, settings):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def order(**values):
     return PLAIN_ORDER | values

@@ -1,32 +1,39 @@
 """Every query with one exact result gives what its DuckDB restatement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from orderloom.directory import PACKAGES, queries_of
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_PLANS, assert_matches_sql, configured
 
-RESTATED_QUERIES = [
-    pytest.param(query, sql, id=name)
+RESTATED_QUERIES = {
+    name: (query, sql)
     for package in PACKAGES
     if find_spec(module := f"orderloom.{package}.duckdb_sql")
     for name, query in queries_of(package).items()
     if (sql := getattr(import_module(module), name.upper(), None))
-]
+}
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), RESTATED_QUERIES)
 
+@pytest.fixture(scope="module", params=["small_shop", "awkward_shop", "empty_shop"])
+def comparisons(request, spark):
+    """The selected comparisons on one shop, run side by side since each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
-def test_on_ordinary_data(spark, small_shop, query, sql):
-    assert_matches_sql(query(spark, small_shop), sql, small_shop)
+    def compare(name):
+        query, sql = RESTATED_QUERIES[name]
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
+    settings = LARGE_DATA_PLANS if request.param == "awkward_shop" else {}
+    with configured(spark, settings), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_data(spark, awkward_shop, query, sql):
-    assert_matches_sql(query(spark, awkward_shop), sql, awkward_shop)
 
-
-def test_on_empty_tables(spark, empty_shop, query, sql):
-    assert_matches_sql(query(spark, empty_shop), sql, empty_shop)
+@pytest.mark.parametrize("name", RESTATED_QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

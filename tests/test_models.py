@@ -178,7 +178,8 @@ def test_shortlists_give_the_offers_that_scoring_every_product_gives(spark):
         for p in products
     ]
     offers = offers_by_customer(recommend(orders_frame(spark, rows), n=3, page_places=6))
-    assert offers == {customer: best_three(products) for customer, products in owned.items()}
+    for customer, products in owned.items():
+        assert offers[customer] == best_three(products)
 
 
 def test_customer_who_has_nearly_everything_is_offered_the_rest(spark):
