@@ -91,6 +91,10 @@ def _streams(job: StreamJob, args: argparse.Namespace) -> list[DataFrame]:
         return [changes]
     if not args.returns_inbox:
         raise SystemExit("return-matches needs --returns-inbox")
+    job.spread_busy_ids(
+        read_table(job.spark, args.inbox, CHANGE_SCHEMA),
+        read_table(job.spark, args.returns_inbox, RETURNS_LOG_SCHEMA),
+    )
     return [changes, read_feed(job.spark, args.returns_inbox, RETURNS_LOG_SCHEMA)]
 
 

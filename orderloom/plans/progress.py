@@ -40,12 +40,15 @@ class Progress:
             self.load = saved["load"] and LoadReport(**saved["load"])
         self._save()
 
-    def finish_step(self, step: str) -> None:
+    def finish_step(self, step: str, load: LoadReport | None = None) -> None:
+        """Record a step as done, with its report if it was the load. Threads may share this."""
         with self._lock:
             self.finished.append(step)
+            self.load = load or self.load
             self._save()
 
     def finish(self) -> None:
+        """Record that all outputs are written, so that the next refresh starts afresh."""
         self.complete = True
         self._save()
 

@@ -34,7 +34,7 @@ from orderloom.sinks.csv_files import write_csv
 from orderloom.sinks.tables import read_table, replace_table
 from orderloom.sources.csv_orders import LoadReport, load_orders
 
-Steps = dict[str, Callable[[], None]]
+Steps = dict[str, Callable[[], LoadReport | None]]
 
 
 @dataclass(frozen=True)
@@ -58,17 +58,19 @@ class Refresh:
         With ``until``, an output such as ``orders`` or ``data/kpis``, stop once that is written.
         A later run carries on from there, say after someone has looked at the refused lines.
         """
-        input_id = f"{fingerprint(self.spark, self.input_path)} {list(self.null_markers)}"
-        progress = Progress(self.spark, self.path("progress.json"), input_id)
-        stages = self._stages(progress)
+        stages = self._stages()
         steps = {name: step for stage in stages for name, step in stage.items()}
         names = list(steps)
+        if until and until not in names:
+            raise ValueError(f"Unknown output {until!r}; choose from {', '.join(names)}.")
         wanted = names[: names.index(until) + 1] if until else names
+
+        input_id = f"{fingerprint(self.spark, self.input_path)} {list(self.null_markers)}"
+        progress = Progress(self.spark, self.path("progress.json"), input_id)
         due = [name for name in wanted if name not in progress.finished]
 
         def do(name: str) -> None:
-            steps[name]()
-            progress.finish_step(name)
+            progress.finish_step(name, load=steps[name]())
 
         for stage in stages:
             map_concurrently(self.spark, do, [name for name in due if name in stage])
@@ -77,11 +79,11 @@ class Refresh:
             progress.finish()
         return progress
 
-    def _stages(self, progress: Progress) -> list[Steps]:
+    def _stages(self) -> list[Steps]:
         """The steps by their output, in groups that read only what earlier groups wrote."""
         charts = CHARTS if self.charts else {}
         return [
-            {"orders": partial(self._load, progress)},
+            {"orders": self._load},
             {"totals": self._write_totals},
             {f"data/{name}": partial(self._write_result, name) for name in SHAPES},
             {
@@ -90,9 +92,9 @@ class Refresh:
             },
         ]
 
-    def _load(self, progress: Progress) -> None:
+    def _load(self) -> LoadReport:
         table, refused = self.path("orders"), self.path("refused")
-        progress.load = load_orders(self.spark, self.input_path, table, refused, self.null_markers)
+        return load_orders(self.spark, self.input_path, table, refused, self.null_markers)
 
     def _enriched(self) -> DataFrame:
         return enrich(read_table(self.spark, self.path("orders"), ORDER_SCHEMA))

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ids share a long prefix and so sort slowly. Hash joins are used where they are seen to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # With more groups of sketches in a task than this, 128 by default, Spark sorts its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A refresh or a micro-batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time that building a plan takes.

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orderloom.scratch import materialize, scratch_scope
 
 # A change may arrive weeks late and must still count, so no watermark expires state. It is kept
-# in RocksDB, off the heap, and only its changes are checkpointed. A session's own choice wins.
+# in RocksDB, off the heap; only its changes are checkpointed, and no lookup is spent on counting
+# its rows. A session's own choice wins.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _STARTING = threading.Lock()

@@ -79,4 +79,6 @@ def stream_return_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged returns that fall within 30 days of their order being placed."""
     job = ReturnMatches(spark, scratch_path(spark, "matches"))
     entries = Recording(shop.returns_log(spark, data_dir), arrived_at="logged_at")
-    return replay(job, _changes(spark, data_dir), entries)
+    changes = _changes(spark, data_dir)
+    job.spread_busy_ids(changes.rows, entries.rows)
+    return replay(job, changes, entries)

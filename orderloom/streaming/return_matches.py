@@ -1,54 +1,83 @@
 """Matching the stream of logged returns to the stream of new orders."""
 
+import json
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderloom import filesystem
+from orderloom.estimates.distribution import heavy_hitters
 from orderloom.functions.text import upper_key
 from orderloom.streaming.feeds import new_orders
 from orderloom.streaming.job import StreamJob, to_table
 
+# One side's rows of a busy order id are dealt over this many join keys.
+SALTS = 32
+
+
+def _order_key() -> Column:
+    return upper_key("order_id").alias("order_key")
+
 
 class ReturnMatches(StreamJob):
     """Appends each return entry with the insert of its order, if it is within the return period.
 
     Either side may arrive first, and at any time. Ids match regardless of case and outer spaces.
-
-    Args:
-        salts: the number of tasks that share the inserts of one id. Entries, the smaller stream,
-            are sent to each. It must stay the same for as long as the checkpoint is used.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, return_days: int = 30, salts: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, return_days: int = 30):
         super().__init__(spark, folder)
-        self._return_days = return_days
-        self._salts = salts
+        self._return_period = timedelta(days=return_days)
+        self._busy_ids_path = f"{folder}/busy_ids.json"
+
+    def spread_busy_ids(self, changes: DataFrame, returns_log: DataFrame) -> None:
+        """Salt the ids that hold over 1% of either of these tables, the feeds so far.
+
+        Adaptive execution cannot split a streaming join's keys, and its state cannot be dealt anew.
+        So this takes effect only before the first start.
+        """
+
+        def busy_ids(rows: DataFrame) -> list[str]:
+            busy = heavy_hitters(rows.select(_order_key()), ["order_key"], share=0.01)
+            return [row.value for row in busy.collect()]
+
+        if not filesystem.exists(self.spark, f"{self.folder}/checkpoints"):
+            found = {"change_id": busy_ids(changes), "entry_id": busy_ids(returns_log)}
+            filesystem.write_text(self.spark, self._busy_ids_path, json.dumps(found))
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        """Give a row one salt of its own side and all of the other's, so each pair meets once."""
+        busy_ids = {"change_id": [], "entry_id": []}
+        if filesystem.exists(self.spark, self._busy_ids_path):
+            busy_ids = json.loads(filesystem.read_text(self.spark, self._busy_ids_path))
+        for side, ids in busy_ids.items():
+            salts = F.when(F.col("order_key").isin(ids), SALTS).otherwise(1)
+            if side in rows.columns:
+                rows = rows.withColumn(f"{side}_salt", F.pmod(F.hash(side), salts))
+            else:
+                rows = rows.withColumn(f"{side}_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return rows
 
     def sinks(self, changes: DataFrame, returns_log: DataFrame) -> dict[str, DataStreamWriter]:
-        ordered_at, logged_at = F.col("ordered_at"), F.col("logged_at")
-        order_key = upper_key("order_id").alias("order_key")
-        orders = (
-            new_orders(changes)
-            .withColumnRenamed("changed_at", "ordered_at")
-            .select(order_key, "change_id", "order_id", "product_name", ordered_at)
-            .withColumn("salt", F.pmod(F.hash("change_id"), F.lit(self._salts)))
+        ordered_at, logged_at = F.col("changed_at"), F.col("logged_at")
+        orders = new_orders(changes).select(
+            _order_key(), "change_id", "order_id", "product_name", ordered_at
         )
-        entries = (
-            returns_log.dropna(subset=["order_id", "logged_at"])
-            .select(order_key, "entry_id", logged_at, "units_returned")
-            .withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
+        entries = returns_log.dropna(subset=["order_id", "logged_at"]).select(
+            _order_key(), "entry_id", logged_at, "units_returned"
         )
         matches = (
-            entries.join(orders, ["order_key", "salt"])
-            .where(logged_at.between(ordered_at, ordered_at + timedelta(days=self._return_days)))
+            self._salted(entries)
+            .join(self._salted(orders), ["order_key", "change_id_salt", "entry_id_salt"])
+            .where(logged_at.between(ordered_at, ordered_at + self._return_period))
             .select(
                 "entry_id",
                 "change_id",
                 "order_id",
                 "product_name",
-                ordered_at,
+                ordered_at.alias("ordered_at"),
                 logged_at,
                 "units_returned",
             )

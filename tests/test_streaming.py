@@ -1,5 +1,6 @@
 """Streaming jobs under late, repeated and reordered deliveries, and after a crash."""
 
+import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -142,13 +143,14 @@ def test_return_matches_once_whichever_side_comes_first(spark, tmp_path):
 def test_each_arriving_file_is_archived_once(spark, tmp_path):
     def arrive(file_id, *lines, **options):
         folder = tmp_path / "inbox" / "export_date=2025-10-31" / f"file_id={file_id}"
-        write_export(folder / "orders.csv", *lines, **options)
+        return write_export(folder / "orders.csv", *lines, **options)
 
     job = ExportIngest(spark, str(tmp_path / "job"))
     arrive(1, csv_line(), '"made-up broken line', csv_line(date="2024-02-01"))
     job.catch_up(watch_exports(spark, str(tmp_path / "inbox")))
     crash_before_commit(job, batch_id=0)
-    arrive(2, csv_line())
+    written_long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(arrive(2, csv_line()), (written_long_ago, written_long_ago))
     arrive(3, csv_line(), header="wrong")
     job.catch_up(watch_exports(spark, str(tmp_path / "inbox")))
 
