@@ -69,9 +69,11 @@ def sliced_window(
         .where(F.col("_pieces") > 1)
         .drop("_pieces")
     )
-    if len(sliced.inputFiles()) <= 1:
+    slices = max(len(sliced.inputFiles()), 1)
+    if slices == 1:
         carried = carried.limit(0)
-    joined = join_null_safe(sliced, F.broadcast(carried), piece, "left")
+    one_task_each = sliced.repartitionById(slices, _SLICE)
+    joined = join_null_safe(one_task_each, F.broadcast(carried), piece, "left")
     return joined.withColumns(results).drop(_SLICE)
 
 
