@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.analytics import alerts, baskets, cube, customers, products, returns, sales
 from orderloom.analytics.period_report import latest_quarter, period_report
-from orderloom.scratch import scratch_path
+from orderloom.scratch import output_path
 from orderloom.sinks.month_store import MonthStore
 from orderloom.sources import shop
 
 
 def enriched_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the enriched orders by month, and report on the latest quarter from the store."""
-    store = MonthStore(spark, scratch_path(spark, "months"))
+    store = MonthStore(spark, output_path(spark, "orders_by_month"))
     store.replace_all(shop.orders(spark, data_dir))
     return period_report(store, latest_quarter(store))
 

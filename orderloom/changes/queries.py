@@ -9,7 +9,7 @@ from orderloom.changes.monthly_trend import MonthlyTrend
 from orderloom.functions.periods import month_start
 from orderloom.operators.enrich import enrich
 from orderloom.schema import ORDER_COLUMNS
-from orderloom.scratch import scratch_path
+from orderloom.scratch import output_path
 from orderloom.sinks.month_store import MonthStore
 from orderloom.sinks.tables import replace_table
 from orderloom.sources import shop
@@ -17,7 +17,7 @@ from orderloom.sources import shop
 
 def orders_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders, merge the whole feed into them, and read the table back."""
-    store = MonthStore(spark, scratch_path(spark, "orders"))
+    store = MonthStore(spark, output_path(spark, "merged_orders"))
     store.replace_all(shop.orders(spark, data_dir))
     merge_changes(store, shop.changes(spark, data_dir), merge_id=0)
     return store.read().select(*ORDER_COLUMNS)
@@ -25,7 +25,7 @@ def orders_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly trend after the feed is applied in one batch per month of arrival."""
-    trend = MonthlyTrend(shop.orders(spark, data_dir), scratch_path(spark, "trend"))
+    trend = MonthlyTrend(shop.orders(spark, data_dir), output_path(spark, "monthly_trend"))
     changes = shop.changes(spark, data_dir)
     arrival = month_start(F.col("received_at").cast("date"))
     for batch_id, (month,) in enumerate(sorted(changes.select(arrival).distinct().collect())):
@@ -36,7 +36,7 @@ def monthly_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every changed order; return their periods and revenue."""
     versions = enrich(history.order_versions(shop.changes(spark, data_dir)))
-    return replace_table(versions, scratch_path(spark, "history")).select(
+    return replace_table(versions, output_path(spark, "order_history")).select(
         "order_id", "version", "change_id", "valid_from", "valid_to", "revenue", "is_returned"
     )
 

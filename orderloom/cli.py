@@ -1,17 +1,22 @@
-"""The command line: refresh the reports, run a query or SQL, or start a streaming job."""
+"""The command line: refresh the reports, run a query or SQL, merge changes or follow them."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom import directory
-from orderloom.plans.refresh import refresh
+from orderloom import directory, filesystem
+from orderloom.changes.merge import merge_changes
+from orderloom.plans.refresh import Refresh
 from orderloom.reports.views import publish_views
 from orderloom.schema import CHANGE_SCHEMA, ORDER_SCHEMA, RETURNS_LOG_SCHEMA
+from orderloom.scratch import OUTPUT_SETTING
 from orderloom.session import build_session, size_shuffles
+from orderloom.sinks.month_store import MonthStore
 from orderloom.sinks.tables import empty_table, read_table
 from orderloom.sources.conform import conform_orders
+from orderloom.sources.csv_orders import DamagedExportError
 from orderloom.streaming.export_ingest import ExportIngest, watch_exports
 from orderloom.streaming.feeds import read_feed
 from orderloom.streaming.figures import LiveKpis, LiveReturnBands
@@ -38,7 +43,11 @@ def _refresh(args: argparse.Namespace) -> None:
     """Load a CSV export and renew the results, the chart data and the report."""
     spark = build_session()
     size_shuffles(spark, args.input)
-    load = refresh(spark, args.input, args.output, charts=not args.no_charts)
+    options = {"charts": not args.no_charts, "max_refused_lines": args.max_refused_lines}
+    try:
+        load = Refresh(spark, args.input, args.output, **options).run().load
+    except DamagedExportError as error:
+        raise SystemExit(str(error)) from error
     print(
         f"Loaded {load.loaded_rows} rows; refused {load.refused_files} files and "
         f"{load.refused_lines} lines. The outputs are in {args.output}."
@@ -64,6 +73,8 @@ def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of the shop's tables."""
     spark = build_session()
     size_shuffles(spark, args.data)
+    if args.keep:
+        spark.conf.set(OUTPUT_SETTING, args.keep)
     _deliver(directory.all_queries()[args.name](spark, args.data), args)
 
 
@@ -75,6 +86,18 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.text), args)
 
 
+def _merge(args: argparse.Namespace) -> None:
+    """Merge changes into orders stored by month, rewriting only the months that they touch."""
+    spark = build_session()
+    store = MonthStore(spark, args.store)
+    if args.orders and not filesystem.exists(spark, args.store):
+        size_shuffles(spark, args.orders)
+        store.replace_all(conform_orders(spark.read.parquet(args.orders)))
+    size_shuffles(spark, args.store)
+    merge_changes(store, read_table(spark, args.changes, CHANGE_SCHEMA), args.id)
+    print(f"{args.store} now holds {store.read().count()} rows.")
+
+
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     if STREAM_JOBS[args.job] is not LiveKpis:
         return STREAM_JOBS[args.job](spark, args.folder)
@@ -127,17 +150,25 @@ def _parser() -> argparse.ArgumentParser:
     renew.add_argument("--input", required=True, help="a CSV file, or a folder of them")
     renew.add_argument("--output", required=True, help="the folder whose outputs are renewed")
     renew.add_argument("--no-charts", action="store_true", help="leave out the chart data")
+    renew.add_argument("--max-refused-lines", type=int, help="with more, keep the earlier outputs")
 
     command("list", _list)
 
     query = command("query", _query, delivery)
     query.add_argument("name", choices=list(directory.all_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder with the shop's Parquet tables")
+    query.add_argument("--keep", help="a folder for the tables and models that the query writes")
 
     sql = command("sql", _sql, delivery)
     sql.add_argument("text", help="the statement")
     sql.add_argument("--orders", required=True, help="a Parquet table of orders")
 
+    merge = command("merge", _merge)
+    merge.add_argument("--store", required=True, help="the folder of the orders by month")
+    merge.add_argument("--changes", required=True, help="a Parquet table of changes")
+    merge.add_argument("--id", required=True, type=int, help="greater for each new set of changes")
+    merge.add_argument("--orders", help="the Parquet table to start from if there is no store yet")
+
     stream = command("stream", _stream, delivery)
     stream.add_argument("job", choices=list(STREAM_JOBS))
     stream.add_argument("--inbox", required=True, help="where change or export files arrive")
@@ -151,4 +182,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.run(args)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.estimates import distinct, distribution, sample
-from orderloom.scratch import scratch_path
+from orderloom.scratch import output_path
 from orderloom.sinks.tables import replace_table
 from orderloom.sources import shop
 
@@ -16,7 +16,7 @@ def approx_kpi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per region and day; return the active customers read from them."""
     sketches = distinct.daily_customer_sketches(shop.orders(spark, data_dir))
-    return distinct.active_customers(replace_table(sketches, scratch_path(spark, "sketches")))
+    return distinct.active_customers(replace_table(sketches, output_path(spark, "sketches")))
 
 
 def approx_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,5 +37,5 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_monthly_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a one-in-ten sample of the orders; return the monthly trend scaled up from it."""
     orders = shop.orders(spark, data_dir)
-    drawn = replace_table(sample.draw(orders), scratch_path(spark, "sample"))
+    drawn = replace_table(sample.draw(orders), output_path(spark, "order_sample"))
     return sample.monthly_preview(drawn, orders)

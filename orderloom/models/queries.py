@@ -10,7 +10,7 @@ from orderloom.models.holdout import cutoff_date
 from orderloom.models.recommendations import recommend
 from orderloom.models.return_risk import score_return_risk, train_return_risk
 from orderloom.models.unusual_customers import unusual_customers
-from orderloom.scratch import scratch_path
+from orderloom.scratch import output_path
 from orderloom.sources import shop
 
 HELD_OUT_DAYS = 90
@@ -21,7 +21,7 @@ def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the return model; score the last 90 days' orders with the saved model."""
     enriched = shop.enriched_orders(spark, data_dir)
     is_recent = F.col("date") > cutoff_date(enriched, HELD_OUT_DAYS)
-    model_path = scratch_path(spark, "return-risk")
+    model_path = output_path(spark, "return_risk_model")
     train_return_risk(enriched.where(~is_recent), model_path)
     return score_return_risk(enriched.where(is_recent), model_path).select(
         "order_id", "date", "customer_id", "product_id", "is_returned", "return_probability"

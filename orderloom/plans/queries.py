@@ -10,7 +10,7 @@ from orderloom.functions.money import TOTAL_AMOUNT
 from orderloom.plans.refresh import Refresh, refresh
 from orderloom.plans.reload import reload_exports
 from orderloom.reports.layout import SHAPES
-from orderloom.scratch import scratch_path
+from orderloom.scratch import output_path, scratch_path
 from orderloom.sinks.csv_files import read_csv
 from orderloom.sources import shop
 from orderloom.sources.export_archive import export_dates, of_exports, unpack
@@ -30,13 +30,13 @@ CONTROL_COLUMNS = {
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh everything from the newest export; return each CSV export's rows and total."""
     lines = shop.export_lines(spark, data_dir)
-    folder = scratch_path(spark, "refresh")
-    newest = unpack(of_exports(lines, export_dates(lines)[-1:]), f"{folder}/export")
-    refresh(spark, newest, f"{folder}/outputs")
+    newest = unpack(of_exports(lines, export_dates(lines)[-1:]), scratch_path(spark, "export"))
+    outputs = output_path(spark, "refresh")
+    refresh(spark, newest, outputs)
 
     def control_row(name: str) -> DataFrame:
         figure = F.col(CONTROL_COLUMNS[name]).cast(TOTAL_AMOUNT)
-        return read_csv(spark, f"{folder}/outputs/data/{name}").agg(
+        return read_csv(spark, f"{outputs}/data/{name}").agg(
             F.lit(name).alias("result"),
             F.count("*").alias("row_count"),
             F.sum(figure).cast(TOTAL_AMOUNT).alias("control_total"),
@@ -48,8 +48,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill; returns the monthly export that it ends with.
 
-    Over the outputs of the oldest export, a refresh from the newest is stopped after the load and
-    one result, while the monthly export is still the old one. Then it is started again.
+    Over the outputs of the oldest export, a refresh from the newest is stopped after its first
+    result, while the monthly export is still the old one. Then it is started again.
     """
     lines = shop.export_lines(spark, data_dir)
     dates = export_dates(lines)
@@ -66,7 +66,6 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_series_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every export in turn into one table; return the headline figures after each load."""
     lines = shop.export_lines(spark, data_dir)
-    folder = scratch_path(spark, "series")
-    files = unpack(lines, f"{folder}/exports")
+    files = unpack(lines, scratch_path(spark, "exports"))
     exports = {day: f"{files}/export_date={day}" for day in export_dates(lines)}
-    return reload_exports(spark, exports, folder)
+    return reload_exports(spark, exports, output_path(spark, "export_series"))

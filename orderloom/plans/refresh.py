@@ -15,6 +15,7 @@ Every step replaces its own output whole, so a stopped refresh can simply be sta
 then skips the steps that it had finished, unless the input has changed in the meantime.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -34,18 +35,28 @@ from orderloom.sinks.csv_files import write_csv
 from orderloom.sinks.tables import read_table, replace_table
 from orderloom.sources.csv_orders import LoadReport, load_orders
 
+log = logging.getLogger(__name__)
+
 Steps = dict[str, Callable[[], LoadReport | None]]
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """One refresh of ``output_dir`` from the CSV file, or folder of files, at ``input_path``."""
+    """One refresh of ``output_dir`` from the CSV file, or folder of files, at ``input_path``.
+
+    Attributes:
+        charts: whether to write the chart data.
+        null_markers: the texts that stand for a missing value.
+        max_refused_lines: with more unusable lines than this, fail and keep the earlier outputs.
+        view_prefix: put before the names of the views ``orders`` and ``orders_enriched``.
+    """
 
     spark: SparkSession
     input_path: str
     output_dir: str
     charts: bool = True
     null_markers: Sequence[str] = NULL_MARKERS
+    max_refused_lines: int | None = None
     view_prefix: str = ""
 
     def path(self, output: str) -> str:
@@ -71,6 +82,7 @@ class Refresh:
 
         def do(name: str) -> None:
             progress.finish_step(name, load=steps[name]())
+            log.info("Wrote %s", self.path(name))
 
         for stage in stages:
             map_concurrently(self.spark, do, [name for name in due if name in stage])
@@ -93,8 +105,8 @@ class Refresh:
         ]
 
     def _load(self) -> LoadReport:
-        table, refused = self.path("orders"), self.path("refused")
-        return load_orders(self.spark, self.input_path, table, refused, self.null_markers)
+        paths = self.input_path, self.path("orders"), self.path("refused")
+        return load_orders(self.spark, *paths, self.null_markers, self.max_refused_lines)
 
     def _enriched(self) -> DataFrame:
         return enrich(read_table(self.spark, self.path("orders"), ORDER_SCHEMA))

@@ -7,7 +7,7 @@ from orderloom.quality import catalog, keys, profile, spelling, values
 from orderloom.quality.export_diff import diff_months, diff_orders
 from orderloom.quality.returns_sheet import audit_entries, reconcile_returns
 from orderloom.schema import ORDER_COLUMNS
-from orderloom.scratch import scratch_path
+from orderloom.scratch import output_path
 from orderloom.sinks.tables import replace_table
 from orderloom.sources import shop
 from orderloom.sources.csv_orders import OrderFiles
@@ -21,7 +21,7 @@ def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the orders under their primary key; return each distinct row and where it went."""
-    folder = scratch_path(spark, "keyed")
+    folder = output_path(spark, "keyed")
     orders = shop.orders(spark, data_dir)
     stored, conflicts = keys.load_keyed(orders, f"{folder}/orders", f"{folder}/conflicts")
     return (
@@ -33,7 +33,7 @@ def orders_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate valid orders from the rest; return the quarantine."""
-    folder = scratch_path(spark, "checked")
+    folder = output_path(spark, "checked")
     orders = shop.orders(spark, data_dir)
     _, quarantine = values.split_by_validity(orders, f"{folder}/valid", f"{folder}/quarantine")
     return quarantine
@@ -58,7 +58,7 @@ def label_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the orders with standard spellings; return the spelling chosen for each label."""
     orders = shop.orders(spark, data_dir)
     spellings = spelling.standard_spellings(orders)
-    replace_table(spelling.respell(orders, spellings), scratch_path(spark, "respelled"))
+    replace_table(spelling.respell(orders, spellings), output_path(spark, "respelled_orders"))
     return spellings
 
 
@@ -93,7 +93,7 @@ def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every line and value that a load cannot use, for the sender to fix."""
     problems = OrderFiles(shop.export_lines(spark, data_dir), EXPORT_FILE).problems()
-    return replace_table(problems, scratch_path(spark, "quarantine")).select(
+    return replace_table(problems, output_path(spark, "export_quarantine")).select(
         "file_id", "line_no", "column_name", "export_date", "problem", "raw_text"
     )
 

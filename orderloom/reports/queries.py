@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.concurrency import run_concurrently
 from orderloom.operators.enrich import enrich
 from orderloom.reports import charts, display, markdown, results, views
-from orderloom.scratch import materialize, scratch_path
+from orderloom.scratch import materialize, output_path
 from orderloom.sinks import csv_files
 from orderloom.sources import shop
 from orderloom.sources.queries import warehouse_orders_flatten
@@ -119,7 +119,7 @@ def stakeholder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered, _ = run_concurrently(
         spark,
         lambda: markdown.numbered(lines),
-        lambda: markdown.write_report(lines, scratch_path(spark, "report")),
+        lambda: markdown.write_report(lines, output_path(spark, "stakeholder_report")),
     )
     return numbered
 
@@ -127,12 +127,12 @@ def stakeholder_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the seven results as CSV in the compact layout, and read every cell back."""
     compact = results.run_all(shop.enriched_orders(spark, data_dir), layout="compact")
-    exports = csv_files.export_results(compact, scratch_path(spark, "results"))
+    exports = csv_files.export_results(compact, output_path(spark, "result_exports"))
     return csv_files.read_cells(spark, exports)
 
 
 def sql_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders, answer the seven results in SQL, and return them as one long table."""
     orders = shop.orders(spark, data_dir)
-    answers = views.run_script(orders, scratch_path(spark, "orders"), prefix="script_")
+    answers = views.run_script(orders, output_path(spark, "sql_orders"), prefix="script_")
     return views.stack_results(answers)

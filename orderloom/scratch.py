@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.orderloom.outputDir"
 
 _RUN_FOLDER_NAME = f"orderloom-{uuid.uuid4().hex}"
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -45,6 +46,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scoped_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a ready-made query puts a table, a model or a report.
+
+    If the session names an output folder, that is the same place on every run, and is kept.
+    """
+    folder = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{folder}/{name}" if folder else scratch_path(spark, name)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the working tables of a block when it ends, so that a long job does not pile them up."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.concurrency import map_concurrently
 from orderloom.schema import ORDER_COLUMNS
-from orderloom.scratch import scratch_path
+from orderloom.scratch import output_path, scratch_path
 from orderloom.sources import export_archive, shop, warehouse
 from orderloom.sources.csv_orders import load_orders
 
@@ -13,8 +13,8 @@ def orders_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest export's CSV files into the orders table, and read the table back."""
     lines = shop.export_lines(spark, data_dir)
     newest = export_archive.of_exports(lines, export_archive.export_dates(lines)[-1:])
-    folder = scratch_path(spark, "load")
-    files = export_archive.unpack(newest, f"{folder}/export")
+    files = export_archive.unpack(newest, scratch_path(spark, "export"))
+    folder = output_path(spark, "loaded")
     load_orders(spark, files, f"{folder}/orders", f"{folder}/refused")
     stored = export_archive.with_archive_place(spark.read.parquet(f"{folder}/orders"))
     return stored.select("file_id", "line_no", *ORDER_COLUMNS)

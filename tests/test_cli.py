@@ -4,6 +4,7 @@ import pytest
 
 from orderloom.cli import main
 from orderloom.directory import all_queries
+from orderloom.scratch import OUTPUT_SETTING
 from tests.support import change, changes_frame, csv_line, order, orders_frame, write_export
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -41,6 +42,32 @@ def test_query_shows_rows_or_stores_all_without_overwriting(spark, run, small_sh
         run(*store)
 
 
+def test_damaged_export_does_not_replace_the_orders(spark, run, tmp_path):
+    orders_frame(spark, [order()]).write.parquet(str(tmp_path / "out" / "orders"))
+    export = write_export(tmp_path / "orders.csv", csv_line(), header="made,up,header")
+    with pytest.raises(SystemExit, match="Refused 1 lines"):
+        run("refresh", "--input", export, "--output", tmp_path / "out", "--max-refused-lines", 0)
+    assert spark.read.parquet(str(tmp_path / "out" / "orders")).count() == 1
+
+
+def test_query_keeps_its_tables_and_a_second_run_adds_nothing(spark, run, awkward_shop, tmp_path):
+    counts = []
+    for _ in range(2):
+        run("query", "orders_keyed_load", "--data", awkward_shop, "--keep", tmp_path)
+        spark.conf.unset(OUTPUT_SETTING)
+        counts.append(spark.read.parquet(str(tmp_path / "keyed" / "orders")).count())
+    assert counts[0] == counts[1] > 0
+
+
+def test_merge_starts_a_store_once(spark, run, tmp_path):
+    orders_frame(spark, [order()]).write.parquet(str(tmp_path / "orders"))
+    places = ("--store", tmp_path / "store", "--orders", tmp_path / "orders")
+    for n in (1, 2):
+        path = str(tmp_path / f"changes-{n}")
+        changes_frame(spark, [change(n, "insert", "2026-01-01", order_id=path)]).write.parquet(path)
+        assert f"holds {n + 1} rows" in run("merge", *places, "--changes", path, "--id", n)
+
+
 def test_stream_catches_up(spark, run, tmp_path):
     orders, inbox = str(tmp_path / "orders"), str(tmp_path / "inbox")
     orders_frame(spark, [order(order_id="O0")]).write.parquet(orders)
