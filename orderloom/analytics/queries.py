@@ -10,29 +10,44 @@ from orderloom.sources import shop
 
 
 def enriched_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the enriched orders by month, and report on the latest quarter from the store."""
+    """Store the enriched orders by month, and report on the latest quarter from the store.
+
+    The report opens three months' files, however many years the store holds.
+    """
     store = MonthStore(spark, output_path(spark, "orders_by_month"))
     store.replace_all(shop.orders(spark, data_dir))
     return period_report(store, latest_quarter(store))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures for every filter on month, region, category and segment."""
+    """The headline figures for every filter on month, region, category and segment.
+
+    Distinct counts cannot be added up afterwards, so a dashboard needs each combination ready-made.
+    """
     return cube.kpi_cube(shop.enriched_orders(spark, data_dir))
 
 
 def category_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue from category down to product, with shares and ranks."""
+    """Revenue from category down to product, with shares and ranks.
+
+    It leads from a category that stands out to the products that make it so.
+    """
     return sales.category_drilldown(shop.enriched_orders(spark, data_dir))
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly revenue with its growth and the year's running total."""
+    """Each category's monthly revenue with its growth and the year's running total.
+
+    Months without sales are filled in, so that growth always compares with the right month.
+    """
     return sales.monthly_growth(shop.enriched_orders(spark, data_dir))
 
 
 def daily_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per city with trailing weekly and four-week figures."""
+    """Daily revenue per city with trailing weekly and four-week figures.
+
+    Regional teams can follow it between month ends without being misled by the weekday.
+    """
     return sales.daily_city_trend(shop.enriched_orders(spark, data_dir))
 
 
@@ -42,90 +57,144 @@ def regional_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What discounts, shipping and returns take from list value, per month and region."""
+    """What discounts, shipping and returns take from list value, per month and region.
+
+    Unlike the standard reports, it ends at the revenue that the shop really keeps.
+    """
     return sales.revenue_waterfall(shop.enriched_orders(spark, data_dir))
 
 
 def discount_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order size, revenue and returns by discount depth within each category."""
+    """Order size, revenue and returns by discount depth within each category.
+
+    It shows whether deeper discounts buy larger orders or just more returns.
+    """
     return sales.discount_performance(shop.enriched_orders(spark, data_dir))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's yearly revenue change by volume, price, new and lost products."""
+    """Each category's yearly revenue change by volume, price, new and lost products.
+
+    The four effects add up to the change, and tell selling more from merely charging more.
+    """
     return sales.revenue_bridge(shop.enriched_orders(spark, data_dir))
 
 
 def regional_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's monthly top ten, with every product's place the month before."""
+    """Each region's monthly top ten, with every product's place the month before.
+
+    The earlier place is given even if it was far outside the ten, so that climbers show.
+    """
     return products.regional_top_products(shop.enriched_orders(spark, data_dir))
 
 
 def product_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products ranked by revenue and classed A, B or C."""
+    """All products ranked by revenue and classed A, B or C.
+
+    Class A brings the first 80% of revenue and must never be out of stock; C is the last 5%.
+    """
     return products.revenue_concentration(shop.enriched_orders(spark, data_dir))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's price periods, recovered from its orders."""
+    """Each product's price periods, recovered from its orders.
+
+    The shop keeps no list of old prices; this is what it really charged, and from when.
+    """
     return products.price_history(shop.orders(spark, data_dir))
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product ids that renames and relistings show to be one product."""
+    """The product ids that renames and relistings show to be one product.
+
+    Otherwise a product's history breaks off whenever it gets a new name or a new id.
+    """
     return products.identity_groups(shop.orders(spark, data_dir))
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lifetime summary of each customer."""
+    """A lifetime summary of each customer.
+
+    It is the table that customer service and marketing look a customer up in.
+    """
     return customers.customer_value(shop.enriched_orders(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's grades from 1 to 5 for recency, frequency and revenue."""
+    """Each customer's grades from 1 to 5 for recency, frequency and revenue.
+
+    The grades are relative to all customers, and pick the audience of a campaign.
+    """
     return customers.rfm_scores(shop.enriched_orders(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers of each starting month buy again later, and for how much."""
+    """How many customers of each starting month buy again later, and for how much.
+
+    Comparing cohorts at the same age shows whether newer customers are more or less loyal.
+    """
     return customers.cohort_retention(shop.enriched_orders(spark, data_dir))
 
 
 def customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's new, retained, won-back and lapsed customers."""
+    """Each month's new, retained, won-back and lapsed customers.
+
+    A steady number of customers can hide heavy losses made up by newcomers.
+    """
     return customers.customer_flows(shop.orders(spark, data_dir))
 
 
 def segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers move from one segment to another each month."""
+    """How many customers move from one segment to another each month.
+
+    The segment report counts these customers in both, so its counts exceed the shop's.
+    """
     return customers.segment_moves(shop.orders(spark, data_dir))
 
 
 def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why and how soon goods come back in each category."""
+    """Why and how soon goods come back in each category.
+
+    Only the returns sheet knows the reason, and only the orders know the category.
+    """
     return returns.return_reasons(shop.orders(spark, data_dir), shop.returns_log(spark, data_dir))
 
 
 def return_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products whose monthly return rate moved into another severity band."""
+    """Products whose monthly return rate moved into another severity band.
+
+    A lifetime rate hides a bad batch; this shows the month in which trouble starts or ends.
+    """
     return returns.return_band_changes(shop.enriched_orders(spark, data_dir))
 
 
 def reorder_after_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether customers order again as often and as soon after a return."""
+    """Whether customers order again as often and as soon after a return.
+
+    It measures what a return costs in loyalty, beyond the goods.
+    """
     return returns.reorder_after_return(shop.enriched_orders(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that are repeatedly ordered together, with their lift."""
+    """Pairs of products that are repeatedly ordered together, with their lift.
+
+    Pairs with a high lift are candidates for bundles.
+    """
     return baskets.products_bought_together(shop.orders(spark, data_dir))
 
 
 def product_basket_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is among products ordered together."""
+    """How central each product is among products ordered together.
+
+    A central product draws others into the basket, and is worth more than its own revenue.
+    """
     return baskets.basket_centrality(shop.orders(spark, data_dir))
 
 
 def frequent_sub_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of sub-categories that many customers buy over their lifetime."""
+    """The combinations of sub-categories that many customers buy over their lifetime.
+
+    They show which parts of the range appeal to the same people.
+    """
     return baskets.frequent_sub_category_sets(shop.orders(spark, data_dir))

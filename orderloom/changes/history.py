@@ -10,23 +10,23 @@ from orderloom.operators.ordering import sliced_window
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.scratch import materialize
 
-# An order with more changes than this has its history spread over several tasks.
+# An order is busy if it has more changes than this, and more than this share of the feed. The
+# share bounds the busy orders to 100,000, which can be broadcast.
 WINDOW_ROWS = 10_000
-
-# This bounds the broadcast of such orders. Any beyond it hold at most 0.001% of the feed each,
-# and are as well served by a plain window.
-_MAX_BUSY_ORDERS = 100_000
+_BUSY_SHARE = 1e-5
 
 
 def _busy_orders(changes: DataFrame, window_rows: int) -> DataFrame:
-    counts = changes.groupBy("order_id").count().where(F.col("count") > window_rows)
-    return F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(_MAX_BUSY_ORDERS)))
+    threshold = max(window_rows, changes.count() * _BUSY_SHARE)
+    counts = changes.groupBy("order_id").count()
+    return F.broadcast(materialize(counts.where(F.col("count") > threshold)))
 
 
 def order_versions(changes: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """One row per change that is not a delete, valid until the order's next change of any type.
 
     Versions count from 1 within an order, and ``valid_to`` is null for one that still holds.
+    Most orders need just a plain window; the history of a busy one is spread over several tasks.
     """
     sequence, is_version = ["changed_at", "change_id"], (~is_delete()).cast("int")
     busy = _busy_orders(changes, window_rows)

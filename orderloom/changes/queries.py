@@ -16,7 +16,10 @@ from orderloom.sources import shop
 
 
 def orders_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the orders, merge the whole feed into them, and read the table back."""
+    """Store the orders, merge the whole feed into them, and read the table back.
+
+    Only the months that changed orders leave or enter are rewritten, which spares a full reload.
+    """
     store = MonthStore(spark, output_path(spark, "merged_orders"))
     store.replace_all(shop.orders(spark, data_dir))
     merge_changes(store, shop.changes(spark, data_dir), merge_id=0)
@@ -24,7 +27,10 @@ def orders_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored monthly trend after the feed is applied in one batch per month of arrival."""
+    """The stored monthly trend after the feed is applied in one batch per month of arrival.
+
+    It equals a recomputation from all orders, but each batch writes only the months that it moves.
+    """
     trend = MonthlyTrend(shop.orders(spark, data_dir), output_path(spark, "monthly_trend"))
     changes = shop.changes(spark, data_dir)
     arrival = month_start(F.col("received_at").cast("date"))
@@ -34,7 +40,10 @@ def monthly_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of every changed order; return their periods and revenue."""
+    """Store every version of every changed order; return their periods and revenue.
+
+    With them, any figure can be worked out as it stood at an earlier moment.
+    """
     versions = enrich(history.order_versions(shop.changes(spark, data_dir)))
     return replace_table(versions, output_path(spark, "order_history")).select(
         "order_id", "version", "change_id", "valid_from", "valid_to", "revenue", "is_returned"
@@ -42,10 +51,16 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's revenue stood at later month ends, as corrections came in."""
+    """How each month's revenue stood at later month ends, as corrections came in.
+
+    It explains why a closed month no longer reads as it did in an earlier report.
+    """
     return history.monthly_restatements(shop.orders(spark, data_dir), shop.changes(spark, data_dir))
 
 
 def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late, and how often twice, each day's changes arrived."""
+    """How late, and how often twice, each day's changes arrived.
+
+    The delays say how long to wait before treating a day's live figures as final.
+    """
     return delays.feed_delays(shop.changes(spark, data_dir))

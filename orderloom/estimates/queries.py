@@ -9,33 +9,51 @@ from orderloom.sources import shop
 
 
 def approx_kpi_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders and customers, overall and by month, region and segment."""
+    """Distinct orders and customers, overall and by month, region and segment.
+
+    The exact counts shuffle every id. These take one scan and are typically within 1%.
+    """
     return distinct.kpi_counts(shop.enriched_orders(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a customer sketch per region and day; return the active customers read from them."""
+    """Store a customer sketch per region and day; return the active customers read from them.
+
+    Sketches merge, so any trailing period is answered without going back to the orders.
+    """
     sketches = distinct.daily_customer_sketches(shop.orders(spark, data_dir))
     return distinct.active_customers(replace_table(sketches, output_path(spark, "sketches")))
 
 
 def approx_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers each two sub-categories share."""
+    """How many customers each two sub-categories share.
+
+    It sizes the audience for offering one to the buyers of the other.
+    """
     return distinct.customer_overlap(shop.orders(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of order value per category and month."""
+    """The median and upper percentiles of order value per category and month.
+
+    A few bulk orders move a mean, but not the median.
+    """
     return distribution.order_value_quantiles(shop.enriched_orders(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and products that hold an outsized share of all rows."""
+    """The customers and products that hold an outsized share of all rows.
+
+    They distort averages, and are the keys that a new job has to be careful with.
+    """
     return distribution.heavy_hitters(shop.orders(spark, data_dir))
 
 
 def sampled_monthly_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a one-in-ten sample of the orders; return the monthly trend scaled up from it."""
+    """Store a one-in-ten sample of the orders; return the monthly trend scaled up from it.
+
+    The stored sample also serves any other quick look at a tenth of the cost.
+    """
     orders = shop.orders(spark, data_dir)
     drawn = replace_table(sample.draw(orders), output_path(spark, "order_sample"))
     return sample.monthly_preview(drawn, orders)

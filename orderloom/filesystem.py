@@ -21,6 +21,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a pattern matches anything; quick even where it matches a great deal."""
+    system, location = resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def total_bytes(spark: SparkSession, pattern: str) -> int:
     """The size of all files in or below whatever matches a path or pattern."""
     matches = [resolve(spark, path) for path in glob(spark, pattern)]

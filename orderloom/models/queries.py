@@ -18,7 +18,10 @@ FORECAST_DAYS = 28
 
 
 def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the return model; score the last 90 days' orders with the saved model."""
+    """Train and save the return model; score the last 90 days' orders with the saved model.
+
+    Risky orders can be checked before they ship. The real outcome stands beside each score.
+    """
     enriched = shop.enriched_orders(spark, data_dir)
     is_recent = F.col("date") > cutoff_date(enriched, HELD_OUT_DAYS)
     model_path = output_path(spark, "return_risk_model")
@@ -29,45 +32,69 @@ def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of ordering in the last 90 days, as it looked before them."""
+    """Each customer's chance of ordering in the last 90 days, as it looked before them.
+
+    Customers with a falling chance can be contacted before they are gone.
+    """
     orders = attributable(shop.orders(spark, data_dir))
     cutoff = cutoff_date(orders, HELD_OUT_DAYS)
     return repeat_purchase.repeat_purchase_scores(orders, cutoff, HELD_OUT_DAYS)
 
 
 def regional_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's last four weeks of daily revenue, as forecast and as they came."""
+    """Each region's last four weeks of daily revenue, as forecast and as they came.
+
+    Seeing both tells how far to trust the same forecast for the weeks ahead.
+    """
     enriched = shop.enriched_orders(spark, data_dir).dropna(subset="region")
     return regional_forecast(enriched, cutoff_date(enriched, FORECAST_DAYS), FORECAST_DAYS)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for each customer, learned from the orders before the last 90 days."""
+    """Ten new products for each customer, learned from the orders before the last 90 days.
+
+    The held-out days show whether customers went on to buy what they would have been offered.
+    """
     orders = attributable(shop.orders(spark, data_dir)).dropna(subset="product_id")
     return recommend(orders.where(F.col("date") <= cutoff_date(orders, HELD_OUT_DAYS)))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of customers by how recently, how often and for how much they buy."""
+    """Five groups of customers by how recently, how often and for how much they buy.
+
+    Unlike the declared segments, these follow from what customers do.
+    """
     return clusters.customer_clusters(shop.enriched_orders(spark, data_dir))
 
 
 def smoothed_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's smoothed monthly units, as next month's stock estimate."""
+    """Each product's smoothed monthly units, as next month's stock estimate.
+
+    Recent months weigh most, and a month without sales counts as zero.
+    """
     return demand.smoothed_demand(shop.orders(spark, data_dir))
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many more units an order holds as the discount rises, per category and segment."""
+    """How many more units an order holds as the discount rises, per category and segment.
+
+    Where the slope is flat, a discount only gives revenue away.
+    """
     return demand.discount_response(shop.orders(spark, data_dir))
 
 
 def smoothed_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's return rate, steadied by its category's."""
+    """Each product's return rate, steadied by its category's.
+
+    One return in two orders then no longer outranks a hundred in four hundred.
+    """
     return return_rates.smoothed_return_rates(shop.enriched_orders(spark, data_dir))
 
 
 def unusual_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers ranked by how far their returns and discounts exceed the ordinary."""
+    """All customers ranked by how far their returns and discounts exceed the ordinary.
+
+    The top of the list is where a review of abuse should start; a high rank proves nothing.
+    """
     enriched = shop.enriched_orders(spark, data_dir)
     return unusual_customers(enriched, shop.returns_log(spark, data_dir))

@@ -28,7 +28,11 @@ CONTROL_COLUMNS = {
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh everything from the newest export; return each CSV export's rows and total."""
+    """Refresh everything from the newest export; return each CSV export's rows and total.
+
+    The totals are read back from the files. The five that are revenue must agree, which shows that
+    no export lost or doubled a row.
+    """
     lines = shop.export_lines(spark, data_dir)
     newest = unpack(of_exports(lines, export_dates(lines)[-1:]), scratch_path(spark, "export"))
     outputs = output_path(spark, "refresh")
@@ -64,7 +68,10 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_series_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every export in turn into one table; return the headline figures after each load."""
+    """Load every export in turn into one table; return the headline figures after each load.
+
+    The rows show what the report said at each month end, as each export replaced the last.
+    """
     lines = shop.export_lines(spark, data_dir)
     files = unpack(lines, scratch_path(spark, "exports"))
     exports = {day: f"{files}/export_date={day}" for day in export_dates(lines)}

@@ -15,12 +15,18 @@ from orderloom.sources.export_archive import EXPORT_FILE, export_dates, of_expor
 
 
 def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order ids that occur more than once."""
+    """The order ids that occur more than once.
+
+    Reports count every row, so each of these ids inflates them.
+    """
     return keys.duplicate_order_ids(shop.orders(spark, data_dir))
 
 
 def orders_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the orders under their primary key; return each distinct row and where it went."""
+    """Load the orders under their primary key; return each distinct row and where it went.
+
+    Copies are stored once. Different rows under one id are set aside for a person to decide.
+    """
     folder = output_path(spark, "keyed")
     orders = shop.orders(spark, data_dir)
     stored, conflicts = keys.load_keyed(orders, f"{folder}/orders", f"{folder}/conflicts")
@@ -32,7 +38,10 @@ def orders_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate valid orders from the rest; return the quarantine."""
+    """Separate valid orders from the rest; return the quarantine.
+
+    Reports take any value at its word, so this is where a negative price or a 500% discount shows.
+    """
     folder = output_path(spark, "checked")
     orders = shop.orders(spark, data_dir)
     _, quarantine = values.split_by_validity(orders, f"{folder}/valid", f"{folder}/quarantine")
@@ -40,22 +49,34 @@ def order_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders priced far from their product's usual price, as by a slipped decimal point."""
+    """Orders priced far from their product's usual price, as by a slipped decimal point.
+
+    Such a price passes every range check, yet one row can outweigh a day's honest revenue.
+    """
     return values.price_outliers(shop.orders(spark, data_dir))
 
 
 def doubtful_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's revenue comes from invalid, mispriced or repeated rows."""
+    """How much of each month's revenue comes from invalid, mispriced or repeated rows.
+
+    It says whether the flaws that the other checks find are large enough to matter.
+    """
     return values.doubtful_revenue(shop.enriched_orders(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, cardinality, range and skew of every order column."""
+    """Gaps, cardinality, range and skew of every order column.
+
+    A first look at a new table: a column gone empty or a runaway key stands out at once.
+    """
     return profile.column_profile(shop.orders(spark, data_dir))
 
 
 def label_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the orders with standard spellings; return the spelling chosen for each label."""
+    """Write the orders with standard spellings; return the spelling chosen for each label.
+
+    Without it, a stray space or capital makes one region or category appear as several.
+    """
     orders = shop.orders(spark, data_dir)
     spellings = spelling.standard_spellings(orders)
     replace_table(spelling.respell(orders, spellings), output_path(spark, "respelled_orders"))
@@ -63,12 +84,18 @@ def label_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unknown and unsold products, and order rows that contradict the catalog."""
+    """Unknown and unsold products, and order rows that contradict the catalog.
+
+    Reports group by the name and category on the order, so a wrong one moves revenue elsewhere.
+    """
     return catalog.catalog_conformance(shop.orders(spark, data_dir), shop.catalog(spark, data_dir))
 
 
 def returns_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the returns sheet and the orders' return flags agree, and where they do not."""
+    """Where the returns sheet and the orders' return flags agree, and where they do not.
+
+    The differences must be understood before the flags alone can stand in for the sheet.
+    """
     return reconcile_returns(
         shop.orders(spark, data_dir),
         shop.changes(spark, data_dir),
@@ -86,12 +113,18 @@ def returns_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered file's header verdict and line counts."""
+    """Every delivered file's header verdict and line counts.
+
+    Run it before a load, to learn which files the sender has to deliver again.
+    """
     return OrderFiles(shop.export_lines(spark, data_dir), EXPORT_FILE).file_checks()
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every line and value that a load cannot use, for the sender to fix."""
+    """Store every line and value that a load cannot use, for the sender to fix.
+
+    Each is given with its file, its line and its text as delivered.
+    """
     problems = OrderFiles(shop.export_lines(spark, data_dir), EXPORT_FILE).problems()
     return replace_table(problems, output_path(spark, "export_quarantine")).select(
         "file_id", "line_no", "column_name", "export_date", "problem", "raw_text"
@@ -106,7 +139,10 @@ def _last_two_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that the newest export adds to, removes from or changes in the one before."""
+    """The orders that the newest export adds to, removes from or changes in the one before.
+
+    Since a load replaces the table whole, this is the last moment to notice vanished orders.
+    """
     return diff_orders(*_last_two_exports(spark, data_dir))
 
 

@@ -15,6 +15,7 @@ from orderloom.functions.money import TOTAL_AMOUNT
 from orderloom.operators.ordering import with_position
 from orderloom.reports import display
 from orderloom.reports.layout import SHAPES
+from orderloom.sinks.tables import check_replaceable
 
 # The results that the report is made from.
 REPORTED_RESULTS = ("kpis", "monthly", "top_products", "returns")
@@ -109,6 +110,7 @@ def write_report(lines: DataFrame, path: str, stamp: datetime | None = None) ->
 
     The part files under ``path`` form the page in name order; a short page is a single file.
     """
+    check_replaceable(lines.sparkSession, path)
     fixed_text = _fixed_text(stamp or datetime.now())
     heads = [
         F.struct(F.lit(section).alias("section"), F.lit("\n".join(text)).alias("line_text"))

@@ -12,7 +12,10 @@ from orderloom.sources.queries import warehouse_orders_flatten
 
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order row with its revenue, net revenue, return flag and month."""
+    """Every order row with its revenue, net revenue, return flag and month.
+
+    Every report starts from this view, so that all of them agree on what revenue is.
+    """
     return shop.enriched_orders(spark, data_dir)
 
 
@@ -32,7 +35,10 @@ def by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and return rate per region and city."""
+    """Sales and return rate per region and city.
+
+    A city name that occurs in two regions is two places.
+    """
     return results.by_region(shop.enriched_orders(spark, data_dir))
 
 
@@ -42,7 +48,10 @@ def by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns of every product that was ordered more than once."""
+    """Returns of every product that was ordered more than once.
+
+    Products without returns are listed too. The worst rate comes first, to guide quality checks.
+    """
     return results.returns(shop.enriched_orders(spark, data_dir))
 
 
@@ -112,7 +121,11 @@ def returns_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stakeholder_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the Markdown report, and return its data lines."""
+    """Write the Markdown report, and return its data lines.
+
+    The page has the headline figures, the monthly trend with its extremes, the top products and the
+    whole return analysis, for readers who will not open a table.
+    """
     enriched = shop.enriched_orders(spark, data_dir)
     reported = results.run_all(enriched, names=markdown.REPORTED_RESULTS)
     lines = materialize(markdown.report_lines(reported))
@@ -125,14 +138,20 @@ def stakeholder_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the seven results as CSV in the compact layout, and read every cell back."""
+    """Export the seven results as CSV in the compact layout, and read every cell back.
+
+    Spreadsheets downstream depend on these files; the cells show that order and text survived.
+    """
     compact = results.run_all(shop.enriched_orders(spark, data_dir), layout="compact")
     exports = csv_files.export_results(compact, output_path(spark, "result_exports"))
     return csv_files.read_cells(spark, exports)
 
 
 def sql_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the orders, answer the seven results in SQL, and return them as one long table."""
+    """Store the orders, answer the seven results in SQL, and return them as one long table.
+
+    This is the way in for analysts who work in SQL. An orders table that already exists is kept.
+    """
     orders = shop.orders(spark, data_dir)
     answers = views.run_script(orders, output_path(spark, "sql_orders"), prefix="script_")
     return views.stack_results(answers)

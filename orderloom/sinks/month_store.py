@@ -10,7 +10,7 @@ from orderloom import filesystem
 from orderloom.functions.money import ROW_AMOUNT
 from orderloom.operators.enrich import enrich
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
-from orderloom.sinks.tables import empty_table, read_table, replace_table
+from orderloom.sinks.tables import check_replaceable, empty_table, read_table, replace_table
 
 STORE_SCHEMA = (
     StructType(list(ORDER_SCHEMA))
@@ -45,6 +45,7 @@ class MonthStore:
 
     def replace_all(self, orders: DataFrame) -> None:
         """Make ``orders`` the whole content of the store."""
+        check_replaceable(self.spark, self.path)
         _by_month(orders, "static").parquet(self.path)
 
     def replace_months(self, orders: DataFrame) -> None:

@@ -8,6 +8,9 @@ from orderloom import filesystem
 
 COMPLETION_MARKER = "_SUCCESS"
 
+# What a finished or a stopped write leaves in its folder.
+_TRACES_OF_SPARK = "{_SUCCESS,_temporary,part-*,.*.crc,.spark-staging-*,*=*}"
+
 
 def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end; what a stopped write left does not count."""
@@ -24,12 +27,25 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Make sure that overwriting ``path`` can only cost an earlier output, not someone's files.
+
+    Raises:
+        FileExistsError: if ``path`` is a file, or a folder with content but no trace of Spark.
+    """
+    system, location = filesystem.resolve(spark, path)
+    is_taken = system.isFile(location) or filesystem.any_match(spark, f"{path}/*")
+    if is_taken and not filesystem.any_match(spark, f"{path}/{_TRACES_OF_SPARK}"):
+        raise FileExistsError(f"{path} is not an earlier output, and is left as it is.")
+
+
 def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of the table."""
+    check_replaceable(rows.sparkSession, path)
     _writer(rows, "overwrite").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
@@ -43,7 +59,7 @@ def append_to_table(rows: DataFrame, path: str) -> DataFrame:
 def create_table_if_absent(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` unless the path already holds a table, which then stays as it is."""
     spark = rows.sparkSession
-    if filesystem.glob(spark, f"{path}/[^_.]*"):
+    if filesystem.any_match(spark, f"{path}/[^_.]*"):
         return read_table(spark, path, rows.schema)
     return append_to_table(rows, path)
 

@@ -10,7 +10,10 @@ from orderloom.sources.csv_orders import load_orders
 
 
 def orders_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the newest export's CSV files into the orders table, and read the table back."""
+    """Load the newest export's CSV files into the orders table, and read the table back.
+
+    Each row keeps its file and line, so that a doubtful figure can be traced to what was delivered.
+    """
     lines = shop.export_lines(spark, data_dir)
     newest = export_archive.of_exports(lines, export_archive.export_dates(lines)[-1:])
     files = export_archive.unpack(newest, scratch_path(spark, "export"))
@@ -21,7 +24,10 @@ def orders_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_orders_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's line items as flat orders, on which every report can run."""
+    """The warehouse's line items as flat orders, on which every report can run.
+
+    A shop with a normalised warehouse then needs no CSV export.
+    """
     paths = [shop.table_path(data_dir, name) for name in warehouse.WAREHOUSE_TABLES]
     tables = map_concurrently(spark, lambda path: spark.read.parquet(path), paths)
     return warehouse.flatten(*tables)

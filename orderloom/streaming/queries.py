@@ -19,7 +19,10 @@ def _changes(spark: SparkSession, data_dir: str) -> Recording:
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the earlier exports' files and then the newest's; return what each file gave."""
+    """Archive the earlier exports' files and then the newest's; return what each file gave.
+
+    Unlike the orders table, the archive keeps every export, and takes each file exactly once.
+    """
     lines = shop.export_lines(spark, data_dir)
     dates = export_dates(lines)
     job = ExportIngest(spark, scratch_path(spark, "ingest"))
@@ -30,7 +33,10 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each newly placed order, once, with its revenue."""
+    """Each newly placed order, once, with its revenue.
+
+    Jobs downstream can read this table without minding repeated deliveries.
+    """
     job = EnrichedOrders(spark, scratch_path(spark, "enriched"))
     return replay(job, _changes(spark, data_dir)).select(
         "change_id",
@@ -45,38 +51,59 @@ def stream_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that the feed leaves standing."""
+    """The orders that the feed leaves standing.
+
+    The last change made decides, in whatever order the changes arrive.
+    """
     return replay(CurrentOrders(spark, scratch_path(spark, "current")), _changes(spark, data_dir))
 
 
 def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures of the stored orders after every change."""
+    """The headline figures of the stored orders after every change.
+
+    They are published after each batch, and are as exact as those of a refresh.
+    """
     job = LiveKpis(spark, scratch_path(spark, "kpis"), shop.orders(spark, data_dir))
     return replay(job, _changes(spark, data_dir))
 
 
 def stream_return_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's return rate and severity band among the orders of the feed."""
+    """Each product's return rate and severity band among the orders of the feed.
+
+    A product that turns bad shows as its returns come in, not at the month's end.
+    """
     return replay(LiveReturnBands(spark, scratch_path(spark, "bands")), _changes(spark, data_dir))
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New orders and their revenue per hour and region, without those that came too late."""
+    """New orders and their revenue per hour and region, without those that came too late.
+
+    Late orders go to a table of their own, so that a reported hour soon stops changing.
+    """
     return replay(HourlyRevenue(spark, scratch_path(spark, "hourly")), _changes(spark, data_dir))
 
 
 def stream_daily_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten best products by the net revenue of new orders."""
+    """Each day's ten best products by the net revenue of new orders.
+
+    A late order still counts for its own day, whose list is then published again.
+    """
     return replay(DailyTopProducts(spark, scratch_path(spark, "daily")), _changes(spark, data_dir))
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's new orders grouped into shopping sessions."""
+    """Each customer's new orders grouped into shopping sessions.
+
+    The orders of one session can leave in one parcel.
+    """
     return replay(OrderSessions(spark, scratch_path(spark, "sessions")), _changes(spark, data_dir))
 
 
 def stream_return_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged returns that fall within 30 days of their order being placed."""
+    """The logged returns that fall within 30 days of their order being placed.
+
+    A refund can be released as soon as its match appears.
+    """
     job = ReturnMatches(spark, scratch_path(spark, "matches"))
     entries = Recording(shop.returns_log(spark, data_dir), arrived_at="logged_at")
     changes = _changes(spark, data_dir)

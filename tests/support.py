@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 
+# A made-up order, from which the tests vary whatever they are about.
 PLAIN_ORDER = {
     "order_id": "O1",
     "date": date(2024, 1, 15),

@@ -1,4 +1,4 @@
-"""The refresh from end to end, undisturbed and after stops."""
+"""The refresh from end to end, undisturbed and after stops. The broken CSV line is made up."""
 
 import json
 import re

@@ -53,6 +53,16 @@ def test_replace_append_and_create_if_absent(spark, tmp_path):
     assert tables.replace_table(spark.range(8), path).count() == 8
 
 
+@pytest.mark.parametrize("write", [tables.replace_table, csv_files.write_csv])
+def test_mistyped_path_cannot_wipe_other_files(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_orders_under_a_name(spark):
     one, two = orders_frame(spark, [order()]), orders_frame(spark, [order()] * 2)
     assert tables.save_orders(one, "named_orders", replace=False).count() == 1
