@@ -85,22 +85,31 @@ class Cooccurrence:
             .where(F.least("rows", "columns") > 0)
         )
 
-        def dealt(members: DataFrame, side: str, into: str, across: str) -> DataFrame:
-            own = F.pmod(F.xxhash64(side), F.col(f"{into}s")).alias(into)
-            every = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across)
-            return members.join(grids, "group").select(side, "group", own, every)
+        def one_of(count: str, chosen_by: str) -> Column:
+            return F.pmod(F.xxhash64(chosen_by), F.col(count))
 
-        return join_spread(
-            dealt(items, "item", into="row", across="column"),
-            dealt(partners, "partner", into="column", across="row"),
-            ["group", "row", "column"],
-        ).select("item", "partner")
+        def each_of(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+        along_rows = items.join(grids, "group").select(
+            "item", "group", one_of("rows", "item").alias("row"), each_of("columns").alias("column")
+        )
+        along_columns = partners.join(grids, "group").select(
+            "partner",
+            "group",
+            each_of("rows").alias("row"),
+            one_of("columns", "partner").alias("column"),
+        )
+        met = join_spread(along_rows, along_columns, ["group", "row", "column"])
+        return met.select("item", "partner")
 
     def repeated_pairs(self) -> DataFrame:
         """Each ``item`` < ``partner`` that share two or more groups.
 
         ``shared`` counts those groups; ``item_groups`` and ``partner_groups`` count each one's own.
         """
+        # If a pair shares two groups, the lesser of them is the largest of neither item. So every
+        # such pair still meets after each item has left its largest group.
         probes = materialize(self._outside_largest())
         candidates = (
             self._meetings(probes, probes)
