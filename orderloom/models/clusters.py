@@ -12,25 +12,28 @@ BEHAVIOUR = ("recency_days", "order_days", "revenue")
 
 
 def _with_points(customers: DataFrame) -> DataFrame:
-    """Add ``features``: logarithms, which tame the largest buyers, with mean 0 and variance 1."""
+    """Add ``point``: logarithms, which tame the largest buyers, with mean 0 and variance 1."""
     axes = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in BEHAVIOUR]
     moments = customers.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
     standardised = [
         (axis - mean) / deviation if deviation else F.lit(0.0)
         for axis, (mean, deviation) in zip(axes, moments)
     ]
-    return customers.withColumn("features", array_to_vector(F.array(*standardised)))
+    return customers.withColumn("point", F.array(*standardised))
 
 
 def customer_clusters(enriched: DataFrame, k: int = 5, starts: int = 3) -> DataFrame:
     """Each customer's recency, frequency and revenue, and their ``cluster`` from 0 to ``k - 1``.
 
-    K-means can settle in a poor grouping, so the best of several ``starts`` is kept.
+    K-means can settle in a poor grouping, so the best of several ``starts`` is kept. With no more
+    than ``k`` kinds of customer there is nothing to learn, and each kind is a cluster.
     """
-    customers = recency_frequency_revenue(enriched)
-    if customers.isEmpty():
-        return customers.withColumn("cluster", F.lit(0))
-    points = _with_points(customers)
+    customers = _with_points(recency_frequency_revenue(enriched))
+    some_points = sorted(row.point for row in customers.select("point").distinct().take(k + 1))
+    if len(some_points) <= k:
+        own_cluster = F.array_position(F.lit(some_points), F.col("point")) - 1
+        return customers.withColumn("cluster", own_cluster.cast("int")).drop("point")
+    points = customers.withColumn("features", array_to_vector("point")).drop("point")
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=k, seed=seed, initSteps=k, tol=0.01, predictionCol="cluster").fit(points)

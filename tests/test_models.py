@@ -225,12 +225,13 @@ def test_clusters_explain_most_of_the_spread(spark, medium_shop):
     assert sum(((m - m.mean(axis=0)) ** 2).sum() for m in members) <= 0.37 * (points**2).sum()
 
 
-@pytest.mark.parametrize("kinds", [1, 3, 5])
-def test_each_of_a_few_kinds_of_customer_gets_its_own_cluster(spark, kinds):
-    units = [1] * 200 + [1000, 1001, 1002, 10**9][: kinds - 1]
+@pytest.mark.parametrize(("alike", "kinds"), [(1, 1), (200, 1), (200, 3), (200, 5), (200, 6)])
+def test_a_few_kinds_of_customer_fill_as_many_clusters_as_they_can(spark, alike, kinds):
+    units = [1] * alike + [1000, 1001, 1002, 10**9, 1003][: kinds - 1]
     rows = [order(customer_id=f"C{n}", units=u) for n, u in enumerate(units)]
     clustered = rows_of(customer_clusters(enrich(orders_frame(spark, rows))))
-    assert len({row[-2:] for row in clustered}) == len({row[-1] for row in clustered}) == kinds
+    assert len({row[-2:] for row in clustered}) == kinds
+    assert len({row[-1] for row in clustered}) == min(kinds, 5)
 
 
 def test_every_customer_is_ranked_by_unusualness(spark, any_shop):
