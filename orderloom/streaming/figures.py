@@ -29,6 +29,7 @@ _SUMS = {
     "discount_rows": "bigint",
 }
 _KPIS_SCHEMA = ", ".join([SHAPES["kpis"].schema, *[f"{c} {kind}" for c, kind in _SUMS.items()]])
+_CUSTOMERS_SCHEMA = "customer_id string, n_rows bigint, gained int"
 _BANDS_SCHEMA = (
     "product_name string, category string, n_rows bigint, total_returns bigint, "
     "return_rate_pct decimal(5,2), band string"
@@ -47,7 +48,7 @@ class LiveKpis(StreamJob):
         self._opening_orders = opening_orders
         self._ledger = OrderLedger(spark, f"{folder}/ledger", opening_orders)
         self._customers = RunningTotals(
-            spark, f"{folder}/customers", "customer_id string, n_rows bigint", ["customer_id"]
+            spark, f"{folder}/customers", _CUSTOMERS_SCHEMA, ["customer_id"]
         )
         self._published = BatchLog(spark, f"{folder}/kpis", _KPIS_SCHEMA)
 
@@ -62,12 +63,10 @@ class LiveKpis(StreamJob):
         self._publish(batch_id, materialize(moved.select("order_id", "customer_id", *_SUMS)))
 
     def _customers_gained(self, batch_id: int, moved: DataFrame) -> DataFrame:
+        gained = F.col("is_new").cast("int") - (F.col("n_rows") == 0).cast("int")
         identified = moved.dropna(subset="customer_id")
-        differences = identified.groupBy("customer_id").agg(F.sum("n_rows").alias("difference"))
-        now = F.col("n_rows")
-        gained = (now > 0).cast("int") - (now - F.col("difference") > 0).cast("int")
-        updated = self._customers.add(batch_id, identified).join(differences, "customer_id")
-        return updated.select(gained.alias("unique_customers"))
+        updated = self._customers.add(batch_id, identified, derived={"gained": gained})
+        return updated.select(F.col("gained").alias("unique_customers"))
 
     def _publish(self, batch_id: int, moved: DataFrame) -> None:
         # An order's rows always leave together, so each id counts once per direction.

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderloom.scratch import materialize, scratch_scope
+from orderloom.scratch import scratch_scope
+from orderloom.sinks.batches import KeyedTable
 
 # A change may arrive weeks late and must still count, so no watermark expires state. It is kept
 # in RocksDB, off the heap; only its changes are checkpointed, and no lookup is spent on counting
@@ -61,16 +62,35 @@ def to_table(rows: DataFrame, path: str) -> DataStreamWriter:
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[int, DataFrame], object]) -> DataStreamWriter:
-    """A sink that calls ``handle(batch_id, rows)``; after a stop, the last batch comes again."""
+    """A sink that calls ``handle(batch_id, rows)``; after a stop, the last batch comes again.
+
+    If the stream has state, ``handle`` must read the batch whole and exactly once, or the state is
+    not committed.
+    """
 
     def scoped(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            # Reading the batch whole, exactly once, is what lets its stateful operators commit.
-            handle(batch_id, materialize(batch))
+            handle(batch_id, batch)
 
     return rows.writeStream.foreachBatch(scoped)
 
 
+def to_keyed_table(
+    aggregates: DataFrame, table: KeyedTable, then: Callable[[int, DataFrame], None] | None = None
+) -> DataStreamWriter:
+    """A sink that upserts the updates of a streaming aggregate, and hands them on to ``then``."""
+
+    def upsert(batch_id: int, updates: DataFrame) -> None:
+        if table.holds(batch_id):
+            # The table will not read a repeated batch, but the stream's state still needs it.
+            updates.write.format("noop").mode("append").save()
+        stored = table.upsert(batch_id, updates)
+        if then:
+            then(batch_id, stored)
+
+    return for_each_batch(aggregates, upsert).outputMode("update")
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in ``folder``, and resumes from there.
 

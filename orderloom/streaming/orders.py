@@ -8,7 +8,7 @@ from orderloom.operators.enrich import enrich
 from orderloom.schema import CHANGE_SCHEMA, ORDER_COLUMNS
 from orderloom.sinks.batches import DELETED, KeyedTable
 from orderloom.streaming.feeds import new_orders
-from orderloom.streaming.job import StreamJob, for_each_batch, to_table
+from orderloom.streaming.job import StreamJob, to_keyed_table, to_table
 
 
 class EnrichedOrders(StreamJob):
@@ -33,7 +33,7 @@ class CurrentOrders(StreamJob):
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         deciding = deciding_changes(changes).withColumn(DELETED, is_delete())
-        return {"orders": for_each_batch(deciding, self._orders.upsert).outputMode("update")}
+        return {"orders": to_keyed_table(deciding, self._orders)}
 
     def read(self) -> DataFrame:
         return self._orders.read().select(*ORDER_COLUMNS, "change_id", "changed_at")

@@ -13,7 +13,7 @@ from orderloom.operators.ordering import top_per_group
 from orderloom.schema import PRODUCT
 from orderloom.sinks.batches import KeyedTable
 from orderloom.streaming.feeds import new_orders
-from orderloom.streaming.job import StreamJob, for_each_batch, to_table
+from orderloom.streaming.job import StreamJob, to_keyed_table, to_table
 
 _SALES = "product_name string, category string, units_sold bigint, net_revenue decimal(28,2)"
 
@@ -39,7 +39,7 @@ class HourlyRevenue(StreamJob):
             .agg(measures.rows().alias("orders"), measures.revenue())
         )
         return {
-            "hours": for_each_batch(hours, self._hours.upsert).outputMode("update"),
+            "hours": to_keyed_table(hours, self._hours),
             "late": to_table(new_orders(changes.where(is_late)), f"{self.folder}/late"),
         }
 
@@ -71,10 +71,9 @@ class DailyTopProducts(StreamJob):
             .groupBy(F.col("changed_at").cast("date").alias("day"), *PRODUCT)
             .agg(measures.units_sold(), measures.net_revenue())
         )
-        return {"lists": for_each_batch(sales, self._publish).outputMode("update")}
+        return {"lists": to_keyed_table(sales, self._sales, then=self._publish)}
 
     def _publish(self, batch_id: int, updated: DataFrame) -> None:
-        self._sales.upsert(batch_id, updated)
         touched_days = self._sales.lookup(updated.select("day").distinct())
         ranking = [F.desc("net_revenue"), *PRODUCT]
         self._lists.upsert(batch_id, top_per_group(touched_days, ["day"], ranking, self._n))
