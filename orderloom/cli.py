@@ -124,6 +124,7 @@ def _streams(job: StreamJob, args: argparse.Namespace) -> list[DataFrame]:
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job; without --every, catch up, show the result and stop."""
     job = _stream_job(build_session(), args)
+    job.state_partitions = args.state_partitions
     if args.every:
         job.follow(*_streams(job, args), every=args.every)
     else:
@@ -174,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="where change or export files arrive")
     stream.add_argument("--folder", required=True, help="where tables and checkpoints are kept")
     stream.add_argument("--every", help='keep running, a batch per interval like "1 minute"')
+    stream.add_argument("--state-partitions", type=int, help="tasks for the state; fixed at start")
     stream.add_argument("--orders", help="kpis: the Parquet table of orders before any change")
     stream.add_argument("--returns-inbox", help="return-matches: where return entries arrive")
     return parser

@@ -51,7 +51,8 @@ def by(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Spark computes only the figures, and reads only the columns, that the caller goes on to use.
     """
-    if "is_returned" not in sales.columns:
+    are_totals = {"n_rows", "total_returns"} <= set(sales.columns)
+    if are_totals:
         return sales.groupBy(*keys).agg(*of_totals(sales.columns))
     if "month" not in keys:
         return sales.groupBy(*keys).agg(*of_orders())

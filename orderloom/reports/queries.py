@@ -126,8 +126,7 @@ def stakeholder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The page has the headline figures, the monthly trend with its extremes, the top products and the
     whole return analysis, for readers who will not open a table.
     """
-    enriched = shop.enriched_orders(spark, data_dir)
-    reported = results.run_all(enriched, names=markdown.REPORTED_RESULTS)
+    reported = results.run_all(shop.orders(spark, data_dir), names=markdown.REPORTED_RESULTS)
     lines = materialize(markdown.report_lines(reported))
     numbered, _ = run_concurrently(
         spark,
@@ -142,7 +141,7 @@ def results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spreadsheets downstream depend on these files; the cells show that order and text survived.
     """
-    compact = results.run_all(shop.enriched_orders(spark, data_dir), layout="compact")
+    compact = results.run_all(shop.orders(spark, data_dir), layout="compact")
     exports = csv_files.export_results(compact, output_path(spark, "result_exports"))
     return csv_files.read_cells(spark, exports)
 

@@ -14,6 +14,7 @@ from orderloom.functions import measures, ratios
 from orderloom.functions.money import TOTAL_AMOUNT
 from orderloom.functions.returns import MIN_RATED_ORDERS
 from orderloom.operators import totals
+from orderloom.operators.enrich import enrich
 from orderloom.reports.layout import SHAPES, Layout
 from orderloom.schema import PRODUCT
 from orderloom.scratch import materialize
@@ -106,9 +107,10 @@ def from_shared_totals(name: str, enriched: DataFrame, shared: DataFrame) -> Dat
 
 
 def run_all(
-    enriched: DataFrame, layout: Layout = "full", names: Iterable[str] = tuple(SHAPES)
+    orders: DataFrame, layout: Layout = "full", names: Iterable[str] = tuple(SHAPES)
 ) -> dict[str, DataFrame]:
     """All seven results, or the named ones. The totals that they share are computed at once."""
+    enriched = enrich(orders)
     shared = materialize(shared_totals(enriched))
     return {
         name: SHAPES[name].in_layout(from_shared_totals(name, enriched, shared), layout)

@@ -9,7 +9,7 @@ from orderloom import filesystem
 COMPLETION_MARKER = "_SUCCESS"
 
 # What a finished or a stopped write leaves in its folder.
-_TRACES_OF_SPARK = "{_SUCCESS,_temporary,part-*,.*.crc,.spark-staging-*,*=*}"
+_TRACES_OF_SPARK = "{_SUCCESS,_temporary,__magic*,.spark-staging-*,part-*,*=*}"
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:

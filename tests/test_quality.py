@@ -1,10 +1,23 @@
-"""The tables that the quality jobs write."""
+"""The tables that the quality jobs write, and the flaws that they find."""
 
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 
+from orderloom.operators.enrich import enrich
 from orderloom.quality import keys, spelling, values
+from orderloom.quality.returns_sheet import audit_entries
+from orderloom.schema import RETURNS_LOG_SCHEMA
 from orderloom.sources import shop
-from tests.support import assert_same_rows, order, orders_frame, rows_of, texts_of
+from tests.support import (
+    assert_same_rows,
+    changes_frame,
+    frame,
+    order,
+    orders_frame,
+    rows_of,
+    texts_of,
+)
 
 
 def test_keyed_load_adds_each_id_once_over_several_runs(spark, tmp_path):
@@ -46,3 +59,29 @@ def test_respelling_twice_changes_nothing_more(spark, awkward_shop):
     orders = shop.orders(spark, awkward_shop)
     respelled = spelling.respell(orders, spelling.standard_spellings(orders))
     assert spelling.standard_spellings(respelled).where("raw_value != standard_value").isEmpty()
+
+
+def test_flawed_row_counts_under_its_first_flaw_only(spark):
+    sound, invalid = order(), order(order_id="O2", units=-3, unit_price=Decimal(1000))
+    mispriced = order(order_id="O3", unit_price=Decimal(1))
+    orders = enrich(orders_frame(spark, [sound] * 3 + [invalid] * 2 + [mispriced] * 2))
+    assert texts_of(values.doubtful_revenue(orders)) == [
+        "2024-01,-5698.00,-6000.00,2.00,200.00,100.00"
+    ]
+
+
+def test_audit_names_every_flaw_of_an_entry(spark):
+    before, after = datetime(2024, 1, 14, 23, 59), datetime(2024, 1, 15)
+    entries = [
+        (1, "O1", after, "damaged", 1),
+        (2, " o1", before, "damaged", 2),
+        (3, "O9", after, "damaged", 1),
+        (4, " ", after, "damaged", 1),
+    ]
+    sheet = frame(spark, entries, RETURNS_LOG_SCHEMA)
+    flawed = audit_entries(orders_frame(spark, [order()]), changes_frame(spark, []), sheet)
+    assert dict(rows_of(flawed.select("entry_id", "flaws"))) == {
+        2: "before_order,too_many_units,logged_again",
+        3: "unknown_order",
+        4: "incomplete",
+    }

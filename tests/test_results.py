@@ -76,7 +76,7 @@ def test_seven_results(spark, edge_orders, tmp_path, way):
     if way == "one by one":
         answers = {name: getattr(results, name)(enrich(edge_orders)) for name in SHAPES}
     elif way == "from shared totals":
-        answers = results.run_all(enrich(edge_orders))
+        answers = results.run_all(edge_orders)
     else:
         answers = views.run_script(edge_orders, str(tmp_path / "orders"), prefix="edge_")
 
@@ -122,7 +122,7 @@ def test_chart_data_and_display_tables(edge_orders, derive, source, expected):
 
 
 def test_compact_layout(edge_orders):
-    compact = results.run_all(enrich(edge_orders), layout="compact")
+    compact = results.run_all(edge_orders, layout="compact")
     assert {name: ",".join(result.columns) for name, result in compact.items()} == {
         "kpis": "total_orders,unique_customers,total_revenue,total_net_revenue,"
         "avg_discount_pct,return_rate_pct",
@@ -175,7 +175,7 @@ def test_row_order_with_ties_nulls_and_other_scripts(spark, awkward_shop, name):
 
 
 def test_breakdowns_add_up_to_the_headline_revenue(spark, small_shop):
-    answers = results.run_all(shop.enriched_orders(spark, small_shop).repartition(7))
+    answers = results.run_all(shop.orders(spark, small_shop).repartition(7))
     total = answers["kpis"].first().total_revenue
     for name in ("monthly", "by_category", "by_region", "by_segment"):
         assert answers[name].groupBy().sum("revenue").first()[0] == total
