@@ -29,7 +29,7 @@ class Cooccurrence:
         self, rows: DataFrame, group_by: Sequence[str], item: str, tile_items: int = TILE_ITEMS
     ):
         self._tile_items = tile_items
-        memberships = rows.select(*group_by, F.col(item).alias("item")).distinct()
+        memberships = rows.select(*group_by, F.col(item).alias("name")).distinct()
         self._memberships = materialize(memberships)
         # Most groups hold one item and link nothing. Only the others get a number and go on.
         self._shared_groups = materialize(
@@ -39,18 +39,31 @@ class Cooccurrence:
             .withColumn("group", F.monotonically_increasing_id())
         )
         (self._largest_size,) = self._shared_groups.agg(F.zeroifnull(F.max("size"))).first()
-        members = self._memberships.join(self._shared_groups, list(group_by))
-        self._members = materialize(members.select("item", "group", "size"))
-        group_counts = self._memberships.groupBy("item").agg(F.count("*").alias("groups"))
+        # Pairs of numbers take about half as long to count as pairs of texts.
+        numbers = materialize(
+            self._memberships.groupBy("name")
+            .agg(F.count("*").alias("groups"))
+            .withColumn("item", F.monotonically_increasing_id())
+        )
+        self._members = materialize(
+            self._memberships.join(self._shared_groups, list(group_by))
+            .join(numbers, "name")
+            .select("item", "group", "size")
+        )
         self._items = materialize(
             self._members.groupBy("item")
             .agg(
                 F.sum(F.col("size") - 1).alias("strength"),
                 F.max(F.struct("size", "group")).alias("largest"),
             )
-            .join(group_counts, "item")
+            .join(numbers, "item")
         )
 
+    def _named(self, rows: DataFrame) -> DataFrame:
+        """Put the items' own values back in place of their numbers."""
+        named = rows.join(self._items.select("item", "name"), "item")
+        return named.withColumn("item", F.col("name")).drop("name")
+
     def count_groups(self) -> int:
         """The number of groups, those with a single item included."""
         single_item_groups = self._memberships.count() - self._members.count()
@@ -118,19 +131,21 @@ class Cooccurrence:
             .count()
         )
         for side in ("item", "partner"):
-            names = {"item": side, "groups": f"{side}_groups", "largest": f"{side}_largest"}
-            candidates = candidates.join(self._items.select(*names).withColumnsRenamed(names), side)
+            facts = self._items.select("item", F.struct("name", "groups"), "largest")
+            candidates = candidates.join(facts.toDF(side, f"{side}_facts", f"{side}_largest"), side)
 
         # Of the two skipped groups only the lesser can be shared, and its own item is in it.
         skipped = F.least("item_largest", "partner_largest")
         guest = F.when(skipped == F.col("item_largest"), F.col("partner")).otherwise(F.col("item"))
         presence = self._members.select("item", "group", F.lit(1)).toDF("guest", "group", "hit")
+        first, second = (pick("item_facts", "partner_facts") for pick in (F.least, F.greatest))
         return (
             candidates.withColumns({"guest": guest, "group": skipped["group"]})
             .join(presence, ["guest", "group"], "left")
             .withColumn("shared", F.col("count") + F.zeroifnull("hit"))
             .where(F.col("shared") >= 2)
-            .select("item", "partner", "shared", "item_groups", "partner_groups")
+            .select(first["name"], second["name"], "shared", first["groups"], second["groups"])
+            .toDF("item", "partner", "shared", "item_groups", "partner_groups")
         )
 
     def neighbour_counts(self) -> DataFrame:
@@ -145,7 +160,7 @@ class Cooccurrence:
             .select("item", F.lit(1))
         )
         counted = in_largest.union(elsewhere)
-        return counted.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+        return self._named(counted.groupBy("item").agg(F.sum("neighbours").alias("neighbours")))
 
     def pagerank(
         self, iterations: int, damping: float, direct_link_items: int = DIRECT_LINK_ITEMS
@@ -188,4 +203,4 @@ class Cooccurrence:
             scores = spread(scores)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
-        return scores
+        return self._named(scores)
