@@ -35,8 +35,10 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("orderloom-tests", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    # Some tests make jobs fail on purpose; a real failure still arrives as an exception.
+    session.sparkContext.setLogLevel("FATAL")
+    yield session
+    session.stop()
 
 
 @pytest.fixture
