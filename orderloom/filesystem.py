@@ -15,6 +15,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however either is spelt."""
+
+    def in_full(name: str) -> str:
+        system, location = resolve(spark, name)
+        return system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a pattern."""
     system, location = resolve(spark, pattern)

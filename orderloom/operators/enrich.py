@@ -1,6 +1,7 @@
 """The enriched view of the orders, which every report reads."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from orderloom.functions import money, periods, returns
 
@@ -18,3 +19,14 @@ def enrich(orders: DataFrame) -> DataFrame:
             "month": periods.month_label("date"),
         }
     )
+
+
+def enriched_schema(orders: StructType) -> StructType:
+    """The schema of what :func:`enrich` makes of rows with the given one."""
+    return (
+        StructType(list(orders))
+        .add("revenue", money.ROW_AMOUNT)
+        .add("net_revenue", money.ROW_AMOUNT)
+        .add("is_returned", "integer")
+        .add("month", "string")
+    )

@@ -22,6 +22,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom import filesystem
 from orderloom.concurrency import map_concurrently
 from orderloom.functions.csv_text import NULL_MARKERS
 from orderloom.operators.enrich import enrich
@@ -59,6 +60,10 @@ class Refresh:
     max_refused_lines: int | None = None
     view_prefix: str = ""
 
+    def __post_init__(self) -> None:
+        if filesystem.lies_within(self.spark, self.output_dir, self.input_path):
+            raise ValueError("The output folder lies within the input, and would be loaded too.")
+
     def path(self, output: str) -> str:
         """Where an output such as ``orders`` or ``data/monthly`` lies."""
         return f"{self.output_dir}/{output}"

@@ -1,15 +1,14 @@
 """``order_id`` as a primary key: finding where it is broken, and loading so that it holds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom import filesystem
 from orderloom.functions import measures
 from orderloom.operators.joins import join_null_safe
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderloom.scratch import materialize, scratch_scope
-from orderloom.sinks.tables import append_to_table, empty_table, read_table
+from orderloom.sinks.tables import append_to_table, read_table_or_empty
 
 KEYED_SCHEMA = StructType(list(ORDER_SCHEMA)).add("copies", "long")
 
@@ -20,12 +19,6 @@ def duplicate_order_ids(orders: DataFrame) -> DataFrame:
     return counts.where(F.col("n_rows") > 1)
 
 
-def _rows_in(spark: SparkSession, path: str) -> DataFrame:
-    if filesystem.exists(spark, path):
-        return read_table(spark, path, KEYED_SCHEMA)
-    return empty_table(spark, KEYED_SCHEMA)
-
-
 def load_keyed(
     orders: DataFrame, table_path: str, conflict_path: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +29,8 @@ def load_keyed(
     stays. Rows that either table already has are passed over, so a load can be run again.
     """
     spark = orders.sparkSession
-    known = _rows_in(spark, table_path).union(_rows_in(spark, conflict_path))
+    stored = read_table_or_empty(spark, table_path, KEYED_SCHEMA)
+    known = stored.union(read_table_or_empty(spark, conflict_path, KEYED_SCHEMA))
 
     def repeated_ids(rows: DataFrame) -> DataFrame:
         ids = rows.select("order_id").union(known.select("order_id"))

@@ -4,21 +4,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderloom import filesystem
-from orderloom.functions.money import ROW_AMOUNT
-from orderloom.operators.enrich import enrich
+from orderloom.operators.enrich import enrich, enriched_schema
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderloom.sinks.tables import check_replaceable, empty_table, read_table, replace_table
 
-STORE_SCHEMA = (
-    StructType(list(ORDER_SCHEMA))
-    .add("revenue", ROW_AMOUNT)
-    .add("net_revenue", ROW_AMOUNT)
-    .add("is_returned", "integer")
-    .add("month", "string")
-)
+STORE_SCHEMA = enriched_schema(ORDER_SCHEMA)
 
 # The folder name under which Spark stores a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"

@@ -27,6 +27,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that may not have been written yet."""
+    if filesystem.exists(spark, path):
+        return read_table(spark, path, schema)
+    return empty_table(spark, schema)
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Make sure that overwriting ``path`` can only cost an earlier output, not someone's files.
 

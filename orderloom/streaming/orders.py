@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.changes.feed import deciding_changes, is_delete
-from orderloom.operators.enrich import enrich
+from orderloom.operators.enrich import enrich, enriched_schema
 from orderloom.schema import CHANGE_SCHEMA, ORDER_COLUMNS
 from orderloom.sinks.batches import DELETED, KeyedTable
+from orderloom.sinks.tables import read_table_or_empty
 from orderloom.streaming.feeds import new_orders
 from orderloom.streaming.job import StreamJob, to_keyed_table, to_table
 
@@ -18,7 +19,8 @@ class EnrichedOrders(StreamJob):
         return {"orders": to_table(enrich(new_orders(changes)), f"{self.folder}/orders")}
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/orders")
+        schema = enriched_schema(CHANGE_SCHEMA)
+        return read_table_or_empty(self.spark, f"{self.folder}/orders", schema)
 
 
 class CurrentOrders(StreamJob):

@@ -6,16 +6,23 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from orderloom import filesystem
 from orderloom.estimates.distribution import heavy_hitters
 from orderloom.functions.text import upper_key
+from orderloom.sinks.tables import read_table_or_empty
 from orderloom.streaming.feeds import new_orders
 from orderloom.streaming.job import StreamJob, to_table
 
 # One side's rows of a busy order id are dealt over this many join keys.
 SALTS = 32
 
+_MATCH_COLUMNS = (
+    "entry_id bigint, change_id bigint, order_id string, product_name string, "
+    "ordered_at timestamp_ntz, logged_at timestamp_ntz, units_returned bigint"
+)
+
 
 def _order_key() -> Column:
     return upper_key("order_id").alias("order_key")
@@ -29,6 +36,7 @@ class ReturnMatches(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, return_days: int = 30):
         super().__init__(spark, folder)
+        self._schema = StructType.fromDDL(_MATCH_COLUMNS)
         self._return_period = timedelta(days=return_days)
         self._busy_ids_path = f"{folder}/busy_ids.json"
 
@@ -72,17 +80,10 @@ class ReturnMatches(StreamJob):
             self._salted(entries)
             .join(self._salted(orders), ["order_key", "change_id_salt", "entry_id_salt"])
             .where(logged_at.between(ordered_at, ordered_at + self._return_period))
-            .select(
-                "entry_id",
-                "change_id",
-                "order_id",
-                "product_name",
-                ordered_at.alias("ordered_at"),
-                logged_at,
-                "units_returned",
-            )
+            .withColumn("ordered_at", ordered_at)
+            .to(self._schema)
         )
         return {"matches": to_table(matches, f"{self.folder}/matches")}
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/matches")
+        return read_table_or_empty(self.spark, f"{self.folder}/matches", self._schema)

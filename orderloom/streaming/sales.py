@@ -10,8 +10,9 @@ from orderloom.functions import measures
 from orderloom.functions.periods import hour_start
 from orderloom.operators.enrich import enrich
 from orderloom.operators.ordering import top_per_group
-from orderloom.schema import PRODUCT
+from orderloom.schema import CHANGE_SCHEMA, PRODUCT
 from orderloom.sinks.batches import KeyedTable
+from orderloom.sinks.tables import read_table_or_empty
 from orderloom.streaming.feeds import new_orders
 from orderloom.streaming.job import StreamJob, to_keyed_table, to_table
 
@@ -48,7 +49,7 @@ class HourlyRevenue(StreamJob):
 
     def late_orders(self) -> DataFrame:
         """The inserts that were received too late to count."""
-        return self.spark.read.parquet(f"{self.folder}/late")
+        return read_table_or_empty(self.spark, f"{self.folder}/late", CHANGE_SCHEMA)
 
 
 class DailyTopProducts(StreamJob):

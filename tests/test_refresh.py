@@ -123,6 +123,12 @@ def test_missing_input_leaves_the_outputs_as_they_are(spark, undisturbed, tmp_pa
     assert is_complete(undisturbed)
 
 
+def test_outputs_may_not_lie_within_the_input(spark, tmp_path):
+    Refresh(spark, f"{tmp_path}/export", f"{tmp_path}/export-outputs")
+    with pytest.raises(ValueError, match="within the input"):
+        Refresh(spark, f"file://{tmp_path}/export/", f"{tmp_path}/export/outputs")
+
+
 def test_series_loads_each_export_once_and_views_follow(spark, old_export, new_export, tmp_path):
     may, june = date(2024, 5, 31), date(2024, 6, 30)
     reload_exports(spark, {may: old_export}, str(tmp_path), "series_")

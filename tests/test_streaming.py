@@ -80,6 +80,20 @@ def test_shuffled_overlapping_deliveries_and_a_crash(
     assert_matches_sql(result, f"SELECT {columns} FROM ({sql})", awkward_shop)
 
 
+@pytest.mark.parametrize(
+    "kind", [EnrichedOrders, CurrentOrders, HourlyRevenue, ReturnMatches, ExportIngest]
+)
+def test_job_that_has_had_no_batch_yet_has_no_rows(spark, tmp_path, kind):
+    assert kind(spark, str(tmp_path)).read().isEmpty()
+
+
+def test_catching_up_with_an_empty_inbox(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = HourlyRevenue(spark, str(tmp_path))
+    job.catch_up(read_feed(spark, str(tmp_path / "inbox"), CHANGE_SCHEMA))
+    assert job.late_orders().isEmpty()
+
+
 def test_older_change_does_not_revive_an_order_but_a_newer_one_does(spark, tmp_path):
     job = CurrentOrders(spark, str(tmp_path))
     assert deliver(job, [change(2, "delete", "2026-01-02")]).isEmpty()
