@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from orderloom.session import shuffle_partitions
 
+MAX_BROADCAST_BYTES = 64 * 1024**2
+_BYTES_PER_HASH_ENTRY = 64
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,16 +31,21 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return left.join(right.hint("merge"), list(keys))
 
 
-def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large ``table`` that match a row of ``keys``, which is read twice.
+def rows_with_keys(
+    table: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The rows of a large ``table`` that match one of the distinct rows of ``keys``.
 
-    The range of the first key column goes to the scan as a filter, so that a table stored in
-    roughly that order has most of its row groups skipped.
+    The keys are measured first. If they are small enough they are broadcast, which spares the table
+    a shuffle. The range of their first column goes to the scan as a filter, so that a table stored
+    in roughly that order has most of its row groups skipped.
     """
     leading = F.col(keys.columns[0])
-    low, high, nulls = keys.agg(
-        F.min(leading), F.max(leading), F.count_if(leading.isNull())
+    key_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASH_ENTRY
+    low, high, nulls, size = keys.agg(
+        F.min(leading), F.max(leading), F.count_if(leading.isNull()), F.zeroifnull(F.sum(key_bytes))
     ).first()
     in_range = leading.between(low, high)
     candidates = table.where(in_range | leading.isNull() if nulls else in_range)
-    return join_null_safe(candidates, keys, keys.columns, "left_semi")
+    strategy = "broadcast" if size <= max_broadcast_bytes else "merge"
+    return join_null_safe(candidates, keys.hint(strategy), keys.columns, "left_semi")

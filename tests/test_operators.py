@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import ordering
 from orderloom.operators.distinct import partial_distinct_counts
-from tests.support import assert_same_rows, frame, rows_of
+from orderloom.operators.joins import rows_with_keys
+from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -71,3 +72,11 @@ def test_partial_distinct_counts_add_up(rows):
     expected = rows.dropna(subset="value").rollup("g").agg(F.count_distinct("value"))
     summed = parts.groupBy("level", "g").sum("values").drop("level")
     assert_same_rows(rows_of(summed), rows_of(expected))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_keys_are_broadcast_only_if_they_measure_small(spark, rows, records, limit, join):
+    keys = frame(spark, [("hot",), ("g7",), (None,)], "g string")
+    found = rows_with_keys(rows, keys, max_broadcast_bytes=limit)
+    assert join in executed_plan(found)
+    assert_same_rows(rows_of(found), [row for row in records if row[0] in ("hot", "g7", None)])
