@@ -270,6 +270,22 @@ FROM (
 )
 GROUP BY ALL"""
 
+_SHARES_BY_AGE = ", ".join(
+    f"""if(max(ordered_on) + {age} <= (SELECT max(logged_at)::DATE FROM returns_log),
+        {rate(f"count(*) FILTER (back_on - ordered_on BETWEEN 0 AND {age})", "count(*)")}, NULL)
+        AS returned_{age}d_pct"""
+    for age in (7, 14, 30)
+)
+
+RETURN_MATURITY = f"""
+SELECT strftime(ordered_on, '%Y-%m') AS month, count(*) AS orders, {_SHARES_BY_AGE}
+FROM (SELECT {upper_key("order_id")} AS id, min(date) AS ordered_on FROM shop_orders GROUP BY ALL)
+LEFT JOIN (
+    SELECT {upper_key("order_id")} AS id, min(logged_at)::DATE AS back_on
+    FROM returns_log GROUP BY ALL
+) USING (id)
+WHERE id <> '' AND ordered_on IS NOT NULL GROUP BY month"""
+
 RETURN_BAND_CHANGES = f"""
 WITH rated AS (
     SELECT *, {band("return_rate_pct")} AS band

@@ -160,6 +160,14 @@ def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.return_reasons(shop.orders(spark, data_dir), shop.returns_log(spark, data_dir))
 
 
+def return_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's orders that came back within 7, 14 and 30 days.
+
+    A recent month's plain return rate always looks good, since its returns are still to come.
+    """
+    return returns.return_maturity(shop.orders(spark, data_dir), shop.returns_log(spark, data_dir))
+
+
 def return_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose monthly return rate moved into another severity band.
 

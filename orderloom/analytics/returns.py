@@ -1,6 +1,8 @@
 """Why goods come back, when a product's returns change, and what a return does to loyalty."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.analytics.customers import attributable
@@ -46,6 +48,40 @@ def return_reasons(orders: DataFrame, returns_log: DataFrame) -> DataFrame:
     )
 
 
+def return_maturity(
+    orders: DataFrame, returns_log: DataFrame, ages: Sequence[int] = (7, 14, 30)
+) -> DataFrame:
+    """Per order month, the percentage of orders whose first return was logged within each age.
+
+    A percentage is null until the sheet reaches that many days beyond the month's last order.
+    """
+    order_key = upper_key("order_id").alias("order_key")
+    entries = returns_log.select(order_key, F.col("logged_at").cast("date").alias("logged_on"))
+    delay = F.datediff(F.min("logged_on"), F.min("date"))
+    months = (
+        orders.select(order_key, "date")
+        .unionByName(entries, allowMissingColumns=True)
+        .where(F.col("order_key") != "")
+        .groupBy("order_key")
+        .agg(F.min("date").alias("ordered_on"), delay.alias("delay"))
+        .dropna(subset="ordered_on")
+        .groupBy(month_start("ordered_on").alias("start"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.max("ordered_on").alias("last_order"),
+            *[F.count_if(F.col("delay").between(0, age)).alias(f"within_{age}") for age in ages],
+        )
+    )
+    (sheet_end,) = entries.agg(F.max("logged_on")).first()
+
+    def share(age: int) -> Column:
+        is_mature = F.datediff(F.lit(sheet_end), "last_order") >= age
+        rate = ratios.rate(F.col(f"within_{age}"), F.col("orders"))
+        return F.when(is_mature, rate).alias(f"returned_{age}d_pct")
+
+    return months.select(month_label("start").alias("month"), "orders", *map(share, ages))
+
+
 def return_band_changes(enriched: DataFrame, min_orders: int = MIN_RATED_ORDERS) -> DataFrame:
     """The product months whose severity band differs from that of the month directly before."""
     rate, previous_rate = F.col("return_rate_pct"), F.col("previous_rate_pct")
