@@ -97,7 +97,8 @@ def pages_to_chunks(
         }
     )
     starts = F.sequence(F.lit(1), F.greatest(stored, F.lit(1)).cast("int"), F.lit(chunk_bytes))
-    cut = F.transform(starts, lambda start: F.substring("payload", start, chunk_bytes))
+    length = F.least(stored, F.lit(chunk_bytes)).cast("int")
+    cut = F.transform(starts, lambda start: F.substring("payload", start, length))
     return (
         described.join(originals, "digest", "left")
         .withColumn("stored", F.when(is_revisit, 0).otherwise(F.col("size")))
