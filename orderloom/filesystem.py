@@ -15,14 +15,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def in_full(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, without a slash at the end."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it, however either is spelt."""
+    return f"{in_full(spark, path)}/".startswith(f"{in_full(spark, folder)}/")
 
-    def in_full(name: str) -> str:
-        system, location = resolve(spark, name)
-        return system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return in_full(path).startswith(in_full(folder))
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new path on the same file system."""
+    system, location = resolve(spark, path)
+    if not system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

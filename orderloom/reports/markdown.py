@@ -15,7 +15,7 @@ from orderloom.functions.money import TOTAL_AMOUNT
 from orderloom.operators.ordering import with_position
 from orderloom.reports import display
 from orderloom.reports.layout import SHAPES
-from orderloom.sinks.tables import check_replaceable
+from orderloom.sinks.tables import replacing
 
 # The results that the report is made from.
 REPORTED_RESULTS = ("kpis", "monthly", "top_products", "returns")
@@ -46,8 +46,8 @@ def _fixed_text(stamp: datetime) -> dict[str, list[str]]:
             "",
             "- Gross revenue is after discounts; net revenue also takes off shipping.",
             "- Returned orders stay in both. A return rate is the share of order rows returned.",
-            "- The folders `data` and `charts` beside this report hold the figures as CSV.",
-            "- To renew everything, run `orderloom refresh` on the newest export.",
+            "- To renew this report, run `orderloom refresh` on the newest export. That also "
+            "writes the figures and the chart data as CSV.",
         ],
     }
 
@@ -110,7 +110,6 @@ def write_report(lines: DataFrame, path: str, stamp: datetime | None = None) ->
 
     The part files under ``path`` form the page in name order; a short page is a single file.
     """
-    check_replaceable(lines.sparkSession, path)
     fixed_text = _fixed_text(stamp or datetime.now())
     heads = [
         F.struct(F.lit(section).alias("section"), F.lit("\n".join(text)).alias("line_text"))
@@ -121,4 +120,5 @@ def write_report(lines: DataFrame, path: str, stamp: datetime | None = None) ->
     is_data = F.col("keys").isNotNull()
     page = lines.unionByName(head_lines, allowMissingColumns=True)
     in_order = page.orderBy(section_no, is_data, *_line_order())
-    in_order.select("line_text").write.mode("overwrite").text(path)
+    with replacing(lines.sparkSession, path):
+        in_order.select("line_text").write.mode("overwrite").text(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.concurrency import map_concurrently
 from orderloom.operators.ordering import with_position
-from orderloom.sinks.tables import check_replaceable
+from orderloom.sinks.tables import replacing
 
 # Quotes are doubled rather than backslashed, and text keeps its outer spaces and line breaks.
 _DIALECT = {
@@ -26,8 +26,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export ``rows`` in their order, in place of any earlier export at ``path``."""
-    check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    with replacing(rows.sparkSession, path):
+        rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
 def export_results(results: Mapping[str, DataFrame], folder: str) -> dict[str, str]:

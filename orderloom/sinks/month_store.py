@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom import filesystem
 from orderloom.operators.enrich import enrich, enriched_schema
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
-from orderloom.sinks.tables import check_replaceable, empty_table, read_table, replace_table
+from orderloom.sinks.tables import check_replaceable, empty_table, read_table, replacing
 
 STORE_SCHEMA = enriched_schema(ORDER_SCHEMA)
 
@@ -37,17 +37,19 @@ class MonthStore:
 
     def replace_all(self, orders: DataFrame) -> None:
         """Make ``orders`` the whole content of the store."""
-        check_replaceable(self.spark, self.path)
-        _by_month(orders, "static").parquet(self.path)
+        with replacing(self.spark, self.path):
+            _by_month(orders, "static").parquet(self.path)
 
     def replace_months(self, orders: DataFrame) -> None:
         """Rewrite the months that ``orders`` fall in, and leave the other months' files alone."""
+        check_replaceable(self.spark, self.path)
         _by_month(orders, "dynamic").parquet(self.path)
 
     def empty_month(self, month: str | None) -> None:
         """Rewrite a month that has lost its last order."""
+        check_replaceable(self.spark, self.path)
         nothing = empty_table(self.spark, STORE_SCHEMA).drop("month")
-        replace_table(nothing, f"{self.path}/month={month or _UNDATED}")
+        nothing.write.parquet(f"{self.path}/month={month or _UNDATED}", mode="overwrite")
 
     def dated_months(self) -> list[str]:
         """The stored months in calendar order, from the folder names alone."""

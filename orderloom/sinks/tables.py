@@ -1,5 +1,8 @@
 """Parquet tables, by path or by name. Each writer returns a scan of what is now stored."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,8 +11,8 @@ from orderloom import filesystem
 
 COMPLETION_MARKER = "_SUCCESS"
 
-# What a finished or a stopped write leaves in its folder.
-_TRACES_OF_SPARK = "{_SUCCESS,_temporary,__magic*,.spark-staging-*,part-*,*=*}"
+# The empty file that marks a folder as an output of this library, which a later run may replace.
+OWNERSHIP_MARKER = "_ORDERLOOM"
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:
@@ -34,33 +37,54 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
     return empty_table(spark, schema)
 
 
+def _is_vacant(spark: SparkSession, path: str) -> bool:
+    system, location = filesystem.resolve(spark, path)
+    return not system.exists(location) or len(system.listStatus(location)) == 0
+
+
+def _claim_path(path: str) -> str:
+    """Where the marker waits, hidden beside the folder, while Spark empties and fills it."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}{OWNERSHIP_MARKER}"
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Make sure that overwriting ``path`` can only cost an earlier output, not someone's files.
 
     Raises:
-        FileExistsError: if ``path`` is a file, or a folder with content but no trace of Spark.
+        FileExistsError: if ``path`` is a file, or a folder with content that is not marked as ours.
     """
-    system, location = filesystem.resolve(spark, path)
-    is_taken = system.isFile(location) or filesystem.any_match(spark, f"{path}/*")
-    if is_taken and not filesystem.any_match(spark, f"{path}/{_TRACES_OF_SPARK}"):
-        raise FileExistsError(f"{path} is not an earlier output, and is left as it is.")
+    markers = (f"{path}/{OWNERSHIP_MARKER}", _claim_path(path))
+    if not _is_vacant(spark, path) and not any(filesystem.exists(spark, m) for m in markers):
+        raise FileExistsError(f"{path} has no {OWNERSHIP_MARKER} file, and is left as it is.")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[None]:
+    """Guard a block that overwrites ``path``, and mark the folder, even if the block is stopped."""
+    check_replaceable(spark, path)
+    filesystem.write_text(spark, _claim_path(path), "")
+    yield
+    filesystem.rename(spark, _claim_path(path), f"{path}/{OWNERSHIP_MARKER}")
 
 
 def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the whole content of the table."""
-    check_replaceable(rows.sparkSession, path)
-    _writer(rows, "overwrite").parquet(path)
+def replace_table(rows: DataFrame, path: str, **options: object) -> DataFrame:
+    """Make ``rows`` the whole content of the table; ``options`` go to the Parquet writer."""
+    with replacing(rows.sparkSession, path):
+        _writer(rows, "overwrite").options(**options).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 def append_to_table(rows: DataFrame, path: str) -> DataFrame:
     """Add ``rows`` to the table, creating it if it is absent."""
-    _writer(rows, "append").parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
+    spark = rows.sparkSession
+    with replacing(spark, path) if _is_vacant(spark, path) else nullcontext():
+        _writer(rows, "append").parquet(path)
+    return read_table(spark, path, rows.schema)
 
 
 def create_table_if_absent(rows: DataFrame, path: str) -> DataFrame:
@@ -71,10 +95,17 @@ def create_table_if_absent(rows: DataFrame, path: str) -> DataFrame:
     return append_to_table(rows, path)
 
 
-def save_orders(orders: DataFrame, name: str, replace: bool = True) -> DataFrame:
+def save_orders(
+    orders: DataFrame, name: str, replace: bool = True, path: str | None = None
+) -> DataFrame:
     """Store orders under a name in the session's catalog, for SQL users of other sessions.
 
-    An existing table is replaced whole or, with ``replace=False``, left as it is.
+    An existing table is replaced whole, its columns too, or with ``replace=False`` left as it is.
+    The files go to ``path``, or else to the catalog's warehouse.
     """
-    orders.write.saveAsTable(name, format="parquet", mode="overwrite" if replace else "ignore")
-    return orders.sparkSession.table(name)
+    spark = orders.sparkSession
+    if replace or not spark.catalog.tableExists(name):
+        writer = orders.write.option("path", path) if path else orders.write
+        with replacing(spark, path) if path else nullcontext():
+            writer.saveAsTable(name, format="parquet", mode="overwrite")
+    return spark.table(name)
