@@ -12,8 +12,8 @@ from orderloom.changes.feed import is_delete, precedence
 from orderloom.functions import measures
 from orderloom.operators.enrich import enrich
 from orderloom.operators.joins import rows_with_keys
-from orderloom.schema import CHANGE_SCHEMA, ORDER_COLUMNS
-from orderloom.sinks.batches import KeyedTable
+from orderloom.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
+from orderloom.sinks.batches import OPENING_BATCH, BatchLog, KeyedTable
 
 # A turn in an order's life: the change that decides from now on, and the one that did until now.
 _TURN_SCHEMA = (
@@ -72,13 +72,14 @@ class OrderLedger:
     """Remembers each changed order's deciding change, deletes too, across batches.
 
     Args:
-        opening_orders: the orders from before the first change. They are looked up by id when an
-            order changes for the first time, and are never copied or rewritten.
+        opening_orders: the orders from before the first change. The first batch stores them
+            sorted by id, and an order is looked up there when it changes for the first time.
     """
 
     def __init__(self, spark: SparkSession, path: str, opening_orders: DataFrame | None = None):
         self._turns = KeyedTable(spark, path, _TURN_SCHEMA, ["order_id"])
         self._opening_orders = opening_orders
+        self._by_id = BatchLog(spark, f"{path}/opening", ORDER_SCHEMA, sort_by=["order_id"])
 
     def apply(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Record a batch and return its movements; stale and repeated changes cause none."""
@@ -90,9 +91,18 @@ class OrderLedger:
         moved = orders_of("after", 1).union(orders_of("before", -1))
         if self._opening_orders is not None:
             first_changed = turns.where(F.col("before").isNull()).select("order_id")
-            moved = moved.union(_signed(rows_with_keys(self._opening_orders, first_changed), -1))
+            moved = moved.union(_signed(self._opening_rows(first_changed), -1))
         return _movements(moved)
 
+    def _opening_rows(self, order_ids: DataFrame) -> DataFrame:
+        # Ranging by the input partition too lets the rows of one busy id fill several files.
+        ranged = (
+            self._opening_orders.dropna(subset="order_id")
+            .withColumn("_read_by", F.spark_partition_id())
+            .repartitionByRange("order_id", "_read_by")
+        )
+        return rows_with_keys(self._by_id.append(OPENING_BATCH, ranged), order_ids, is_sorted=True)
+
     def _turns_from(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """The orders for which one of the batch's changes beats the standing one."""
         standing = self._turns.lookup(changes.select("order_id").distinct(), before=batch_id)

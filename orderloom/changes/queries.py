@@ -33,9 +33,11 @@ def monthly_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """
     trend = MonthlyTrend(shop.orders(spark, data_dir), output_path(spark, "monthly_trend"))
     changes = shop.changes(spark, data_dir)
-    arrival = month_start(F.col("received_at").cast("date"))
+    received_at = F.col("received_at")
+    arrival = month_start(received_at.cast("date"))
     for batch_id, (month,) in enumerate(sorted(changes.select(arrival).distinct().collect())):
-        trend.apply(batch_id, changes.where(arrival == month))
+        start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
+        trend.apply(batch_id, changes.where((received_at >= start) & (received_at < end)))
     return trend.read()
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
+MAX_SOUGHT_KEYS = 256
 _BYTES_PER_HASH_ENTRY = 64
 
 
@@ -31,21 +32,40 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return left.join(right.hint("merge"), list(keys))
 
 
+def _is_among(column: Column, ascending: Sequence) -> Column:
+    """``isin`` as a search tree of comparisons, which Parquet checks against each page's range."""
+    if len(ascending) == 1:
+        return column == ascending[0]
+    lower, upper = ascending[: len(ascending) // 2], ascending[len(ascending) // 2 :]
+    below, above = _is_among(column, lower), _is_among(column, upper)
+    return (column < upper[0]) & below | (column >= upper[0]) & above
+
+
 def rows_with_keys(
-    table: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    table: DataFrame,
+    keys: DataFrame,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    is_sorted: bool = False,
 ) -> DataFrame:
     """The rows of a large ``table`` that match one of the distinct rows of ``keys``.
 
     The keys are measured first. If they are small enough they are broadcast, which spares the table
-    a shuffle. The range of their first column goes to the scan as a filter, so that a table stored
-    in roughly that order has most of its row groups skipped.
+    a shuffle. The range of their first column goes to the scan as a filter. If the table's files
+    are sorted by that column, up to ``MAX_SOUGHT_KEYS`` keys go there one by one, and each costs
+    about one page per file, however far apart they lie.
     """
     leading = F.col(keys.columns[0])
     key_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASH_ENTRY
-    low, high, nulls, size = keys.agg(
-        F.min(leading), F.max(leading), F.count_if(leading.isNull()), F.zeroifnull(F.sum(key_bytes))
+    low, high, known, nulls, size = keys.agg(
+        F.min(leading),
+        F.max(leading),
+        F.count(leading),
+        F.count_if(leading.isNull()),
+        F.zeroifnull(F.sum(key_bytes)),
     ).first()
-    in_range = leading.between(low, high)
-    candidates = table.where(in_range | leading.isNull() if nulls else in_range)
+    wanted = leading.between(low, high)
+    if is_sorted and low != high and known <= MAX_SOUGHT_KEYS:
+        wanted = _is_among(leading, keys.agg(F.sort_array(F.collect_set(leading))).first()[0])
+    candidates = table.where(wanted | leading.isNull() if nulls else wanted)
     strategy = "broadcast" if size <= max_broadcast_bytes else "merge"
     return join_null_safe(candidates, keys.hint(strategy), keys.columns, "left_semi")

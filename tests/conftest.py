@@ -21,6 +21,12 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("spark")
 
+# Some tests count records in the event log. Whole plans would only make it large.
+PLAN_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+    for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,6 +39,12 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
     }
     session = build_session("orderloom-tests", settings)
     # Some tests make jobs fail on purpose; a real failure still arrives as an exception.

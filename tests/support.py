@@ -1,10 +1,13 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import dropwhile
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -162,6 +165,30 @@ def executed_plan(result):
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def records_moved(spark):
+    """Counts, once a block has ended, the records that its jobs ``read`` and ``shuffled``."""
+    context, group, moved = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = set()
+    for log in Path(context.getConf().get("spark.eventLog.dir")).iterdir():
+        with log.open(encoding="utf-8", errors="replace") as lines:
+            for line in dropwhile(lambda line: group not in line, lines):
+                if line.startswith('{"Event":"SparkListenerJobStart"') and group in line:
+                    stages.update(json.loads(line)["Stage IDs"])
+                if line.startswith('{"Event":"SparkListenerTaskEnd"') and line.endswith("\n"):
+                    if (task := json.loads(line))["Stage ID"] in stages:
+                        metrics = task["Task Metrics"]
+                        moved["read"] += metrics["Input Metrics"]["Records Read"]
+                        written = metrics["Shuffle Write Metrics"]
+                        moved["shuffled"] += written["Shuffle Records Written"]
+
+
 def file_times(folder):
     """The data files below a folder, with their modification times."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

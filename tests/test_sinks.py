@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.period_report import latest_quarter, period_report
 from orderloom.sinks import csv_files, tables
-from orderloom.sinks.batches import BatchLog, KeyedTable, RunningTotals
+from orderloom.sinks.batches import OPENING_BATCH, BatchLog, KeyedTable, RunningTotals
 from orderloom.sinks.month_store import MonthStore
 from tests.awkward_shop import NAMES
-from tests.support import file_times, frame, order, orders_frame, rows_of, texts_of
+from tests.support import file_times, frame, order, orders_frame, records_moved, rows_of, texts_of
 
 
 def csv_records(folder):
@@ -63,6 +63,19 @@ def test_mistyped_path_cannot_wipe_other_files(spark, tmp_path, write):
     assert notes.read_text() == "keep"
 
 
+def test_only_marked_folders_are_replaced_even_after_a_stop(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        tables.replace_table(spark.range(1), str(tmp_path / "theirs"))
+
+    ours = str(tmp_path / "ours")
+    with pytest.raises(OSError, match="stopped"), tables.replacing(spark, ours):
+        spark.range(3).write.parquet(ours)
+        raise OSError("stopped")
+    assert tables.replace_table(spark.range(1), ours).count() == 1
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["ours", "theirs"]
+
+
 def test_orders_under_a_name(spark):
     one, two = orders_frame(spark, [order()]), orders_frame(spark, [order()] * 2)
     assert tables.save_orders(one, "named_orders", replace=False).count() == 1
@@ -99,6 +112,17 @@ def test_keyed_table_behaves_like_a_dict_across_merges(spark, tmp_path):
     assert folders_read == {"batch=3", "batch=5", "batch=6"}
 
 
+def test_lookup_of_a_few_scattered_keys_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, value long", ["key"])
+    rows = spark.range(500_000).select(F.md5(F.col("id").cast("string")), "id").toDF("key", "value")
+    table.upsert(OPENING_BATCH, rows)
+    wanted = rows_of(rows.where("value % 25000 = 0"))
+    with records_moved(spark) as moved:
+        found = rows_of(table.lookup(frame(spark, wanted, "key string")))
+    assert sorted(found) == sorted(wanted)
+    assert 20 <= moved["read"] < 25_000
+
+
 def test_running_totals_ignore_a_repeated_batch_and_drop_emptied_keys(spark, tmp_path):
     schema = "key string, n_rows long"
     running = RunningTotals(spark, str(tmp_path), schema, ["key"])
