@@ -20,7 +20,7 @@ from orderloom.session import build_session
 from orderloom.sinks.csv_files import export_results
 from orderloom.sinks.tables import save_orders
 from orderloom.sources.conform import conform_orders, read_orders_csv
-from orderloom.sources.csv_orders import load_orders
+from orderloom.sources.csv_load import load_orders
 
 __version__ = "0.1.0"
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import directory, filesystem
 from orderloom.changes.merge import merge_changes
+from orderloom.functions.csv_text import NULL_MARKERS
 from orderloom.plans.refresh import Refresh
 from orderloom.reports.views import publish_views
 from orderloom.schema import CHANGE_SCHEMA, ORDER_SCHEMA, RETURNS_LOG_SCHEMA
@@ -16,7 +17,7 @@ from orderloom.session import build_session, size_shuffles
 from orderloom.sinks.month_store import MonthStore
 from orderloom.sinks.tables import empty_table, read_table
 from orderloom.sources.conform import conform_orders
-from orderloom.sources.csv_orders import DamagedExportError
+from orderloom.sources.csv_load import DamagedExportError
 from orderloom.streaming.export_ingest import ExportIngest, watch_exports
 from orderloom.streaming.feeds import read_feed
 from orderloom.streaming.figures import LiveKpis, LiveReturnBands
@@ -43,15 +44,22 @@ def _refresh(args: argparse.Namespace) -> None:
     """Load a CSV export and renew the results, the chart data and the report."""
     spark = build_session()
     size_shuffles(spark, args.input)
-    options = {"charts": not args.no_charts, "max_refused_lines": args.max_refused_lines}
+    job = Refresh(
+        spark,
+        args.input,
+        args.output,
+        charts=not args.no_charts,
+        null_markers=sorted({"", *args.null_markers}),
+        max_refused_lines=args.max_refused_lines,
+        max_bad_values=args.max_bad_values,
+        lenient=args.lenient,
+        table_name=args.table,
+    )
     try:
-        load = Refresh(spark, args.input, args.output, **options).run().load
-    except DamagedExportError as error:
+        load = job.run().load
+    except (DamagedExportError, FileExistsError) as error:
         raise SystemExit(str(error)) from error
-    print(
-        f"Loaded {load.loaded_rows} rows; refused {load.refused_files} files and "
-        f"{load.refused_lines} lines. The outputs are in {args.output}."
-    )
+    print(f"Loaded {load.loaded_rows} rows into {args.output}. {load}.")
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -114,10 +122,6 @@ def _streams(job: StreamJob, args: argparse.Namespace) -> list[DataFrame]:
         return [changes]
     if not args.returns_inbox:
         raise SystemExit("return-matches needs --returns-inbox")
-    job.spread_busy_ids(
-        read_table(job.spark, args.inbox, CHANGE_SCHEMA),
-        read_table(job.spark, args.returns_inbox, RETURNS_LOG_SCHEMA),
-    )
     return [changes, read_feed(job.spark, args.returns_inbox, RETURNS_LOG_SCHEMA)]
 
 
@@ -152,6 +156,12 @@ def _parser() -> argparse.ArgumentParser:
     renew.add_argument("--output", required=True, help="the folder whose outputs are renewed")
     renew.add_argument("--no-charts", action="store_true", help="leave out the chart data")
     renew.add_argument("--max-refused-lines", type=int, help="with more, keep the earlier outputs")
+    renew.add_argument("--max-bad-values", type=int, help="the same for values that become null")
+    renew.add_argument("--lenient", action="store_true", help="take what spreadsheets write")
+    renew.add_argument("--table", help="also store the orders as this table of the catalog")
+    renew.add_argument(
+        "--null-markers", nargs="*", default=NULL_MARKERS, help="texts, besides none, for no value"
+    )
 
     command("list", _list)
 

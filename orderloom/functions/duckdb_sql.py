@@ -58,6 +58,11 @@ def band(return_rate: str) -> str:
     return f"if({return_rate} > 20, 'high', if({return_rate} > 10, 'medium', 'low'))"
 
 
+def lower_ascii(text: str) -> str:
+    """The text with A to Z in lower case."""
+    return f"translate({text}, {_UPPER}, {_LOWER})"
+
+
 def lower_key(text: str) -> str:
     """The text without outer spaces and with A to Z in lower case."""
     return f"translate(trim({text}, ' '), {_UPPER}, {_LOWER})"

@@ -10,9 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """The text with A to Z in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def lower_key(text: Column | str) -> Column:
     """The text without outer spaces and with A to Z in lower case."""
-    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
+    return lower_ascii(F.trim(text))
 
 
 def upper_key(text: Column | str) -> Column:

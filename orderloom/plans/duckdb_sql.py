@@ -1,8 +1,14 @@
 """What a refresh must end with, restated in DuckDB SQL for the tests to compare with."""
 
-from orderloom.functions.duckdb_sql import HEADLINE_FIGURES, enriched, total
+from orderloom.functions.duckdb_sql import HEADLINE_FIGURES, enriched, lower_ascii, total
 from orderloom.reports.duckdb_sql import results_over
-from orderloom.sources.duckdb_sql import EXPORTED_ORDERS, ORDERS_CSV_LOAD
+from orderloom.sources.duckdb_sql import (
+    EXPORTED_ORDERS,
+    NULL_MARKERS,
+    ORDERS_CSV_LOAD,
+    PARSED_LINES,
+    REQUIRED_NAMES,
+)
 
 _NEWEST = f"WITH newest AS MATERIALIZED {enriched(f'({ORDERS_CSV_LOAD})')}"
 _RESULTS = results_over("newest")
@@ -16,6 +22,23 @@ FULL_REFRESH = _NEWEST + " UNION ALL ".join(
     for name, sql in _RESULTS.items()
 )
 
+NAMED_TABLE_REFRESH = f"""{_NEWEST}, lines AS MATERIALIZED (
+    SELECT file_id, line_no, fields, [{lower_ascii("name")} FOR name IN names] AS lowered
+    FROM {PARSED_LINES}
+    WHERE accepted AND export_date = (SELECT max(export_date) FROM order_exports)
+), extras AS (
+    SELECT unnest(lowered) AS column_name FROM lines
+    EXCEPT
+    SELECT unnest({REQUIRED_NAMES}
+        || ['', 'file_id', 'line_no', 'revenue', 'net_revenue', 'is_returned', 'month'])
+), cells AS (
+    SELECT column_name, fields[list_position(lowered, column_name)] AS field, revenue, net_revenue
+    FROM newest JOIN lines USING (file_id, line_no), extras
+)
+SELECT column_name, CASE WHEN field NOT IN {NULL_MARKERS} THEN field END AS value,
+    count(*) AS n_rows, {total("revenue")} AS revenue, {total("net_revenue")} AS net_revenue
+FROM cells GROUP BY ALL"""
+
 REFRESH_RESTART = _NEWEST + _RESULTS["monthly"]
 
 EXPORT_SERIES_RELOAD = f"""

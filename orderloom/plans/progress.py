@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import filesystem
-from orderloom.sources.csv_orders import LoadReport
+from orderloom.sources.csv_load import LoadReport
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -38,6 +38,9 @@ class Progress:
         if saved.get("input") == input_id and not saved["complete"]:
             self.finished = saved["finished"]
             self.load = saved["load"] and LoadReport(**saved["load"])
+
+    def begin(self) -> None:
+        """Record that outputs are about to be replaced; until then, the earlier record holds."""
         self._save()
 
     def finish_step(self, step: str, load: LoadReport | None = None) -> None:

@@ -10,6 +10,7 @@ from orderloom.functions.money import TOTAL_AMOUNT
 from orderloom.plans.refresh import Refresh, refresh
 from orderloom.plans.reload import reload_exports
 from orderloom.reports.layout import SHAPES
+from orderloom.reports.views import revenue_by_columns
 from orderloom.scratch import output_path, scratch_path
 from orderloom.sinks.csv_files import read_csv
 from orderloom.sources import shop
@@ -49,6 +50,19 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map_concurrently(spark, control_row, CONTROL_COLUMNS))
 
 
+def named_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh into the table ``exported_orders``; return revenue by each extra column's values.
+
+    A column that the storefront adds to its export, such as a gift note, is thus open to SQL on the
+    day that it appears.
+    """
+    lines = shop.export_lines(spark, data_dir)
+    newest = unpack(of_exports(lines, export_dates(lines)[-1:]), scratch_path(spark, "export"))
+    outputs = output_path(spark, "named_refresh")
+    load = refresh(spark, newest, outputs, table_name="exported_orders", view_prefix="export_")
+    return revenue_by_columns(spark, "export_orders_enriched", load.extra_columns)
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill; returns the monthly export that it ends with.
 
@@ -60,7 +74,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "restart")
     oldest = unpack(of_exports(lines, dates[:1]), f"{folder}/oldest")
     newest = unpack(of_exports(lines, dates[-1:]), f"{folder}/newest")
-    outputs = f"{folder}/outputs"
+    outputs = output_path(spark, "restarted_refresh")
     refresh(spark, oldest, outputs)
     Refresh(spark, newest, outputs).run(until="data/kpis")
     refresh(spark, newest, outputs)

@@ -3,8 +3,9 @@
 It fills the output folder with::
 
     orders/          the typed orders (Parquet)
-    refused/         the lines that could not be loaded, and why (Parquet)
-    totals/          the sums that the results share, from one scan of the orders (Parquet)
+    refused/         the lines that could not be loaded or lost a value, and why (Parquet)
+    table/           the files of the named table, if one is asked for (Parquet)
+    totals/          the sums per product and per market that the results share (Parquet)
     results/<name>/  the seven results with all their columns (Parquet)
     data/<name>/     the seven results in the compact layout (CSV)
     charts/<name>/   the data of the five charts (CSV)
@@ -31,10 +32,11 @@ from orderloom.reports import markdown, results
 from orderloom.reports.charts import CHARTS
 from orderloom.reports.layout import SHAPES
 from orderloom.reports.views import publish_views
-from orderloom.schema import ORDER_SCHEMA
+from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderloom.sinks.csv_files import write_csv
-from orderloom.sinks.tables import read_table, replace_table
-from orderloom.sources.csv_orders import LoadReport, load_orders
+from orderloom.sinks.tables import check_replaceable, read_table, replace_table, save_orders
+from orderloom.sources.csv_load import LoadReport, load_orders
+from orderloom.sources.csv_orders import extra_value
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +50,13 @@ class Refresh:
     Attributes:
         charts: whether to write the chart data.
         null_markers: the texts that stand for a missing value.
-        max_refused_lines: with more unusable lines than this, fail and keep the earlier outputs.
+        max_refused_lines: with more unusable lines than this, a refused file or no rows at all,
+            fail and keep the earlier outputs.
         view_prefix: put before the names of the views ``orders`` and ``orders_enriched``.
+        max_bad_values: the same guard for values that become null. If only one of the two limits
+            is given, it serves for both.
+        lenient: also take units such as ``2.0``, dates with times, and quoted line breaks.
+        table_name: also store the orders, with their extra columns, as this table of the catalog.
     """
 
     spark: SparkSession
@@ -59,10 +66,24 @@ class Refresh:
     null_markers: Sequence[str] = NULL_MARKERS
     max_refused_lines: int | None = None
     view_prefix: str = ""
+    max_bad_values: int | None = None
+    lenient: bool = False
+    table_name: str | None = None
 
     def __post_init__(self) -> None:
-        if filesystem.lies_within(self.spark, self.output_dir, self.input_path):
-            raise ValueError("The output folder lies within the input, and would be loaded too.")
+        output_dir = f"{filesystem.in_full(self.spark, self.output_dir)}/"
+        replaced = tuple(f"{output_dir}{name}/" for name in (*self._folders(), "progress.json"))
+        inputs = {filesystem.in_full(self.spark, self.input_path)}
+        for source in inputs.union(filesystem.glob(self.spark, self.input_path)):
+            if output_dir.startswith(f"{source}/"):
+                raise ValueError("The output folder lies within the input and would be loaded too.")
+            if f"{source}/".startswith(replaced):
+                raise ValueError(f"The input {source} lies within an output and would be lost.")
+
+    def _folders(self) -> list[str]:
+        """Every folder that this refresh may replace."""
+        steps = [name for stage in self._stages(None) for name in stage]
+        return [*steps, "refused", "refused_rejected", *[f"results/{name}" for name in SHAPES]]
 
     def path(self, output: str) -> str:
         """Where an output such as ``orders`` or ``data/monthly`` lies."""
@@ -74,15 +95,15 @@ class Refresh:
         With ``until``, an output such as ``orders`` or ``data/kpis``, stop once that is written.
         A later run carries on from there, say after someone has looked at the refused lines.
         """
-        stages = self._stages()
+        reading = [sorted(self.null_markers), self.lenient, self.table_name]
+        input_id = f"{fingerprint(self.spark, self.input_path)} {reading}"
+        progress = Progress(self.spark, self.path("progress.json"), input_id)
+        stages = self._stages(progress)
         steps = {name: step for stage in stages for name, step in stage.items()}
         names = list(steps)
         if until and until not in names:
             raise ValueError(f"Unknown output {until!r}; choose from {', '.join(names)}.")
         wanted = names[: names.index(until) + 1] if until else names
-
-        input_id = f"{fingerprint(self.spark, self.input_path)} {list(self.null_markers)}"
-        progress = Progress(self.spark, self.path("progress.json"), input_id)
         due = [name for name in wanted if name not in progress.finished]
 
         def do(name: str) -> None:
@@ -92,16 +113,17 @@ class Refresh:
         for stage in stages:
             map_concurrently(self.spark, do, [name for name in due if name in stage])
         if wanted == names:
-            publish_views(self.spark.read.parquet(self.path("orders")), self.view_prefix)
+            publish_views(self._published_orders(), self.view_prefix)
             progress.finish()
         return progress
 
-    def _stages(self) -> list[Steps]:
+    def _stages(self, progress: Progress | None) -> list[Steps]:
         """The steps by their output, in groups that read only what earlier groups wrote."""
         charts = CHARTS if self.charts else {}
+        table = {"table": partial(self._write_table, progress)} if self.table_name else {}
         return [
-            {"orders": self._load},
-            {"totals": self._write_totals},
+            {"orders": partial(self._load, progress)},
+            {"totals": self._write_totals, **table},
             {f"data/{name}": partial(self._write_result, name) for name in SHAPES},
             {
                 "report": self._write_report,
@@ -109,9 +131,34 @@ class Refresh:
             },
         ]
 
-    def _load(self) -> LoadReport:
-        paths = self.input_path, self.path("orders"), self.path("refused")
-        return load_orders(self.spark, *paths, self.null_markers, self.max_refused_lines)
+    def _load(self, progress: Progress) -> LoadReport:
+        def begin() -> None:
+            for folder in self._folders():
+                check_replaceable(self.spark, self.path(folder))
+            progress.begin()
+
+        return load_orders(
+            self.spark,
+            self.input_path,
+            self.path("orders"),
+            self.path("refused"),
+            self.null_markers,
+            self.max_refused_lines,
+            max_bad_values=self.max_bad_values,
+            lenient=self.lenient,
+            before_replacing=begin,
+        )
+
+    def _write_table(self, progress: Progress) -> None:
+        extras = map(extra_value, progress.load.extra_columns)
+        orders = self.spark.read.parquet(self.path("orders")).select(*ORDER_COLUMNS, *extras)
+        location = filesystem.in_full(self.spark, self.path("table"))
+        save_orders(orders, self.table_name, path=location)
+
+    def _published_orders(self) -> DataFrame:
+        if self.table_name:
+            return self.spark.table(self.table_name)
+        return self.spark.read.parquet(self.path("orders"))
 
     def _enriched(self) -> DataFrame:
         return enrich(read_table(self.spark, self.path("orders"), ORDER_SCHEMA))
@@ -139,7 +186,10 @@ class Refresh:
 
 
 def refresh(
-    spark: SparkSession, input_path: str, output_dir: str, charts: bool = True
+    spark: SparkSession, input_path: str, output_dir: str, charts: bool = True, **options
 ) -> LoadReport:
-    """Run, or finish, the whole refresh; return how many rows were loaded and refused."""
-    return Refresh(spark, input_path, output_dir, charts).run().load
+    """Run, or finish, the whole refresh; return how many rows were loaded and refused.
+
+    ``options`` are the other attributes of :class:`Refresh`.
+    """
+    return Refresh(spark, input_path, output_dir, charts, **options).run().load

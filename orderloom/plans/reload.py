@@ -10,7 +10,7 @@ from orderloom.reports.layout import SHAPES
 from orderloom.reports.results import kpis
 from orderloom.reports.views import publish_views
 from orderloom.sinks.batches import BatchLog
-from orderloom.sources.csv_orders import load_orders
+from orderloom.sources.csv_load import load_orders
 
 HISTORY_SCHEMA = f"export_date date, loaded_rows bigint, {SHAPES['kpis'].schema}"
 

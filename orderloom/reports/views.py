@@ -1,10 +1,10 @@
 """SQL access: the orders under a name, and the seven results as SQL text over that name."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import TOTAL_AMOUNT
@@ -37,6 +37,26 @@ def run_script(orders: DataFrame, table_path: str, prefix: str = "") -> dict[str
     return {name: orders.sparkSession.sql(result_sql(name), args=view) for name in SHAPES}
 
 
+def revenue_by_columns(spark: SparkSession, view: str, columns: Sequence[str]) -> DataFrame:
+    """Rows and both revenues per value, null included, of some text columns of an enriched view."""
+    arguments, pairs = {"enriched": view}, []
+    for number, column in enumerate(columns):
+        arguments[f"name{number}"] = column
+        pairs.append(f":name{number}, `{column.replace('`', '``')}`")
+    statement = f"""
+        WITH cells AS (
+            SELECT revenue, net_revenue,
+                explode(CAST(map({", ".join(pairs)}) AS MAP<STRING, STRING>))
+                    AS (column_name, value)
+            FROM IDENTIFIER(:enriched)
+        )
+        SELECT column_name, value, count(*) AS n_rows,
+            sum(revenue) AS revenue, sum(net_revenue) AS net_revenue
+        FROM cells
+        GROUP BY column_name, value"""
+    return spark.sql(statement, args=arguments)
+
+
 def stack_results(results: Mapping[str, DataFrame]) -> DataFrame:
     """Several results in one long table, with a row for each figure, null ones included."""
 

@@ -6,7 +6,7 @@ from orderloom.concurrency import map_concurrently
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.scratch import output_path, scratch_path
 from orderloom.sources import export_archive, shop, warehouse
-from orderloom.sources.csv_orders import load_orders
+from orderloom.sources.csv_load import load_orders
 
 
 def orders_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

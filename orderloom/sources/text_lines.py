@@ -1,50 +1,135 @@
 """Text files as rows of ``source_file``, ``line_no`` and ``line_text``.
 
-A large file is read by many tasks, one split each. A line's number is its place in its split plus
-the lengths of the file's earlier splits, so no task ever holds or sorts a whole file.
+A large file is read by many tasks, one split each. A first scan sums up every split in one row. In
+the second, a line's number is its place in its split plus the lengths of the file's earlier splits.
+So the text is never copied, and no task holds or sorts a whole file.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.scratch import materialize
 
-_SPLIT = ["source_file", "split_start"]
+# A quote that stays open for more lines than this is taken for a mistake.
+MAX_RECORD_LINES = 100_000
+
+_SPLIT = ["source_file", "split_start", "split_length", "task"]
+_PARALLELISM = "spark.sql.files.minPartitionNum"
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Have a block's scans split files alike, even if executors come or go between them."""
+    if spark.conf.get(_PARALLELISM, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARALLELISM, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARALLELISM)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The unnumbered lines of a file, or of all files below a folder; LF or CRLF ends a line."""
-    text = F.col("value")
-    all_but_last_byte = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1)
-    without_cr = F.when(text.endswith("\r"), all_but_last_byte.cast("string")).otherwise(text)
+    """The unnumbered lines of a file, or of all files below a folder."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        without_cr.alias("line_text"),
+        F.col("_metadata.file_block_length").alias("split_length"),
+        F.col("value").alias("line_text"),
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the output of :func:`scan_lines` from 1 within each file."""
-    # Reading order is fixed by storing it: a second scan might be split differently.
-    landed = materialize(scanned.withColumn("read_order", F.monotonically_increasing_id()))
+def _without_cr(text: Column) -> Column:
+    all_but_last_byte = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1)
+    return F.when(text.endswith("\r"), all_but_last_byte.cast("string")).otherwise(text)
 
-    earlier_splits = (
-        Window.partitionBy("source_file")
-        .orderBy("split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    first_line_no = F.zeroifnull(F.sum("lines").over(earlier_splits)) + 1
-    offsets = materialize(
-        landed.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
-        .select(*_SPLIT, (first_line_no - F.col("first_read")).alias("offset"))
-    )
-    line_no = F.col("read_order") + F.col("offset")
-    return landed.join(offsets, _SPLIT).select("source_file", line_no.alias("line_no"), "line_text")
+
+def _toggles_quoting() -> Column:
+    """Whether a line has an odd number of quotes, and so opens or closes a field."""
+    unquoted = F.replace("line_text", F.lit('"'))
+    return (F.octet_length("line_text") - F.octet_length(unquoted)) % 2 == 1
+
+
+class TextFiles:
+    """The output of :func:`scan_lines`, summed up by split. LF or CRLF ends a line.
+
+    Args:
+        describe: makes further columns, which all lines of a file get, from its first line.
+    """
+
+    def __init__(
+        self, scanned: DataFrame, describe: Callable[[Column], dict[str, Column]] = lambda _: {}
+    ):
+        self._scanned = scanned.withColumns(
+            {"task": F.spark_partition_id(), "read_order": F.monotonically_increasing_id()}
+        )
+        toggle = F.when(_toggles_quoting(), F.col("read_order"))
+        by_start = Window.partitionBy("source_file").orderBy("split_start")
+        earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+        description = describe(F.col("first_line"))
+        self._described = list(description)
+        self._splits = materialize(
+            self._scanned.groupBy(*_SPLIT)
+            .agg(
+                F.count("*").alias("lines"),
+                F.min("read_order").alias("first_read"),
+                F.min_by("line_text", "read_order").alias("first_line"),
+                F.count(toggle).alias("toggles"),
+                F.max(toggle).alias("last_toggle"),
+            )
+            .withColumns(
+                {
+                    "offset": F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_read"),
+                    "first_line": F.first(_without_cr(F.col("first_line"))).over(by_start),
+                    "toggles": F.zeroifnull(F.sum("toggles").over(earlier)),
+                }
+            )
+            .withColumn("last_toggle", F.max(F.col("last_toggle") + F.col("offset")).over(earlier))
+            .withColumns(description)
+            .drop("lines", "first_read", "first_line")
+        )
+
+    def descriptions(self) -> DataFrame:
+        """One row per file, with the columns that ``describe`` made."""
+        return self._splits.where(F.col("split_start") == 0).select("source_file", *self._described)
+
+    def _numbered(self) -> DataFrame:
+        lost = F.raise_error(F.lit("The files were split differently in a second scan."))
+        line_no = F.col("read_order") + F.coalesce("offset", lost)
+        return self._scanned.join(self._splits, _SPLIT, "left").withColumn("line_no", line_no)
+
+    def lines(self) -> DataFrame:
+        """The lines, numbered from 1 within each file."""
+        text = _without_cr(F.col("line_text")).alias("line_text")
+        return self._numbered().select("source_file", "line_no", text, *self._described)
+
+    def records(self) -> DataFrame:
+        """Like :meth:`lines`, but a line break inside double quotes does not end a line.
+
+        A record has the number of its first line, and no description.
+        """
+        line_no, toggle = F.col("line_no"), F.when(_toggles_quoting(), F.col("line_no"))
+        before = Window.partitionBy(*_SPLIT).orderBy(line_no)
+        before = before.rowsBetween(Window.unboundedPreceding, -1)
+        in_quotes = (F.col("toggles") + F.count(toggle).over(before)) % 2 == 1
+        opened_on = F.coalesce(F.max(toggle).over(before), "last_toggle")
+        goes_on = in_quotes & (line_no - opened_on < MAX_RECORD_LINES)
+        parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+        return (
+            self._numbered()
+            .withColumn("first_no", F.when(goes_on, opened_on).otherwise(line_no))
+            .groupBy("source_file", "first_no")
+            .agg(F.array_join(parts["line_text"], "\n").alias("line_text"))
+            .withColumn("line_text", _without_cr(F.col("line_text")))
+            .withColumnRenamed("first_no", "line_no")
+        )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a file, or of all files below a folder."""
-    return number_lines(scan_lines(spark.read, path))
+    return TextFiles(scan_lines(spark.read, path)).lines()

@@ -14,16 +14,19 @@ from orderloom.functions.csv_text import NULL_MARKERS, parse_value, split_fields
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA, ORDER_TYPES
 from orderloom.sources import export_archive, shop
 from orderloom.sources.conform import conform_orders, read_orders_csv
-from orderloom.sources.csv_orders import LoadReport, OrderFiles, load_orders, read_order_files
+from orderloom.sources.csv_load import LoadReport, load_orders
+from orderloom.sources.csv_orders import OrderFiles, read_order_files
 from orderloom.sources.text_lines import read_lines
 from tests.support import (
     CSV_HEADER,
     assert_same_rows,
     batches_of,
     csv_line,
+    executed_plan,
     frame,
     order,
     orders_frame,
+    records_moved,
     rows_of,
     texts_of,
     write_export,
@@ -108,6 +111,39 @@ def test_load_accounts_for_every_line_and_replaces_the_table(spark, tmp_path):
     ]
 
 
+def test_values_that_become_null_are_counted_and_their_lines_kept(spark, tmp_path):
+    lossy = csv_line(date="2025-02-30", units="2.5", discount="NA")
+    export = write_export(tmp_path / "orders.csv", lossy, csv_line(), "short")
+    report = load_orders(spark, export, str(tmp_path / "orders"), str(tmp_path / "refused"))
+    assert report == LoadReport(loaded_rows=3, refused_files=0, refused_lines=0, bad_values=2)
+    assert rows_of(spark.read.parquet(str(tmp_path / "refused")).drop("source_file")) == [
+        (2, "bad_value", lossy, ["date", "units"])
+    ]
+
+
+def test_load_reads_a_line_three_times_and_shuffles_it_at_most_once(spark, tmp_path, as_if_large):
+    export = write_export(tmp_path / "orders.csv", *[csv_line()] * 5000, '"')
+    with records_moved(spark) as moved:
+        load_orders(spark, export, str(tmp_path / "orders"), str(tmp_path / "refused"))
+    assert 10_000 < moved["read"] < 3 * 5000 + 100
+    assert moved["shuffled"] < 5000 + 100
+    plan = executed_plan(read_order_files(spark, export).outcomes())
+    assert (plan.count("Join"), plan.count("FileScan text")) == (1, 1)
+
+
+def test_lenient_reading_takes_a_spreadsheet_export_in_many_splits(spark, configure, tmp_path):
+    names = ["Lamp", "two\nlines", 'a "b"\r\n\n"c", d\n', "x\n" * 700] * 25
+    quoted = ['"' + name.replace('"', '""') + '"' for name in names]
+    loose = {"units": "1.0", "date": "2024-01-15 23:30:00"}
+    lines = [csv_line(product_name=name, city=name, **loose) for name in quoted]
+    export = write_export(tmp_path / "orders.csv", *lines, csv_line(units="2.5"), ending="\r\n")
+    configure({"spark.sql.files.maxPartitionBytes": "2500", "spark.sql.files.openCostInBytes": "1"})
+
+    orders = read_order_files(spark, export, lenient=True).orders().orderBy("line_no")
+    expected = [*[order(product_name=name, city=name) for name in names], order(units=None)]
+    assert rows_of(orders.select(*ORDER_COLUMNS)) == [tuple(row.values()) for row in expected]
+
+
 def test_na_can_be_a_region(spark, tmp_path):
     path = write_export(tmp_path / "orders.csv", csv_line(region="NA", city=""))
     for orders in (read_order_files(spark, path, [""]).orders(), read_orders_csv(spark, path, [])):

@@ -11,9 +11,11 @@ from orderloom.plans.refresh import Refresh, refresh
 from orderloom.plans.reload import reload_exports
 from orderloom.reports.charts import CHARTS
 from orderloom.reports.layout import SHAPES
+from orderloom.reports.views import revenue_by_columns
+from orderloom.schema import ORDER_COLUMNS
 from orderloom.sinks.csv_files import write_csv
-from orderloom.sources.csv_orders import LoadReport
-from tests.support import csv_line, file_times, rows_of, write_export
+from orderloom.sources.csv_load import DamagedExportError, LoadReport
+from tests.support import CSV_HEADER, csv_line, file_times, rows_of, texts_of, write_export
 
 STAMP = r"\*\*Generated:\*\* \d{4}-\d\d-\d\d \d\d:\d\d\n"
 
@@ -129,6 +131,62 @@ def test_outputs_may_not_lie_within_the_input(spark, tmp_path):
         Refresh(spark, f"file://{tmp_path}/export/", f"{tmp_path}/export/outputs")
 
 
+@pytest.mark.parametrize("given", ["orders/export_date=2025-12-31", "ord*/*", "data/kpis"])
+def test_input_within_an_output_is_refused_and_survives(spark, tmp_path, given):
+    folders = ("orders/export_date=2025-12-31", "data/kpis")
+    exports = [write_export(tmp_path / folder / "a.csv", csv_line()) for folder in folders]
+    with pytest.raises(ValueError, match="within an output"):
+        refresh(spark, f"{tmp_path}/{given}", str(tmp_path))
+    assert all(Path(export).exists() for export in exports)
+
+
+def test_foreign_folder_stops_the_refresh_before_anything_is_written(spark, new_export, tmp_path):
+    write_export(tmp_path / "totals" / "export_date=2025-11-30" / "part-0.csv", csv_line())
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError, match="totals"):
+        refresh(spark, new_export, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == before
+
+
+@pytest.mark.parametrize(
+    ("header", "lines"),
+    [("<p>made-up error page</p>", []), (CSV_HEADER, []), (CSV_HEADER, [csv_line(units="x")])],
+    ids=["refused file", "no rows", "bad value"],
+)
+def test_guard_leaves_outputs_whole_and_complete(spark, undisturbed, tmp_path, header, lines):
+    def outputs():
+        return {p: t for p, t in file_times(undisturbed).items() if "rejected" not in p.parent.name}
+
+    before, export = outputs(), write_export(tmp_path / "orders.csv", *lines, header=header)
+    with pytest.raises(DamagedExportError):
+        refresh(spark, export, str(undisturbed), max_refused_lines=0)
+    assert outputs() == before
+    assert is_complete(undisturbed)
+
+
+def test_named_table_has_the_extra_columns_of_the_latest_export(spark, old_export, tmp_path):
+    extras = ",Gift_Note,gift_note,Revenue,,odd `name`.x,source_file"
+    line = csv_line(units="2.0") + ",Thanks,second,9,9,NA,f"
+    write_export(tmp_path / "in" / "a.csv", line, header=CSV_HEADER + extras)
+    write_export(tmp_path / "in" / "b.csv", csv_line())
+    options = {"table_name": "gifts", "view_prefix": "gift_", "lenient": True, "charts": False}
+    load = refresh(spark, str(tmp_path / "in"), str(tmp_path / "out"), **options)
+
+    assert spark.sql("SELECT max(gift_note) FROM gifts").first()[0] == "Thanks"
+    assert "gift_note" in spark.read.parquet(str(tmp_path / "out" / "orders")).columns
+    breakdown = revenue_by_columns(spark, "gift_orders_enriched", load.extra_columns)
+    assert sorted(texts_of(breakdown)) == [
+        "gift_note,NULL,1,100.00,90.00",
+        "gift_note,Thanks,1,200.00,190.00",
+        "odd `name`.x,NULL,2,300.00,280.00",
+        "source_file,NULL,1,100.00,90.00",
+        "source_file,f,1,200.00,190.00",
+    ]
+    Refresh(spark, old_export, str(tmp_path / "out"), **options).run(until="table")
+    assert spark.table("gifts").columns == list(ORDER_COLUMNS)
+    assert texts_of(spark.table("gifts").select("product_name")) == ["Relic", "Relic"]
+
+
 def test_series_loads_each_export_once_and_views_follow(spark, old_export, new_export, tmp_path):
     may, june = date(2024, 5, 31), date(2024, 6, 30)
     reload_exports(spark, {may: old_export}, str(tmp_path), "series_")
