@@ -12,6 +12,9 @@ from pyspark.sql.types import DecimalType
 ROW_AMOUNT = DecimalType(18, 2)
 TOTAL_AMOUNT = DecimalType(28, 2)
 
+# The columns that revenue is made of; net revenue also needs ``shipping_cost``.
+REVENUE_INPUTS = ("units", "unit_price", "discount")
+
 
 def _at_list_price(units: Column) -> Column:
     return units.cast("decimal(19,0)") * F.col("unit_price")

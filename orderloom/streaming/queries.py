@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.scratch import scratch_path
+from orderloom import filesystem
+from orderloom.scratch import output_path
 from orderloom.sources import shop
 from orderloom.sources.export_archive import export_dates, of_exports, unpack
 from orderloom.streaming.export_ingest import ExportIngest, watch_exports
@@ -25,9 +26,11 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = shop.export_lines(spark, data_dir)
     dates = export_dates(lines)
-    job = ExportIngest(spark, scratch_path(spark, "ingest"))
-    for delivered in (dates[:-1], dates[-1:]):
-        inbox = unpack(of_exports(lines, delivered), f"{job.folder}/inbox")
+    job = ExportIngest(spark, output_path(spark, "export_ingest"))
+    inbox = f"{job.folder}/inbox"
+    for due in (dates[:-1], dates[-1:]):
+        new = [day for day in due if not filesystem.exists(spark, f"{inbox}/export_date={day}")]
+        unpack(of_exports(lines, new), inbox)
         job.catch_up(watch_exports(spark, inbox))
     return job.read()
 
@@ -37,7 +40,7 @@ def stream_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Jobs downstream can read this table without minding repeated deliveries.
     """
-    job = EnrichedOrders(spark, scratch_path(spark, "enriched"))
+    job = EnrichedOrders(spark, output_path(spark, "enriched_orders"))
     return replay(job, _changes(spark, data_dir)).select(
         "change_id",
         "changed_at",
@@ -55,7 +58,8 @@ def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last change made decides, in whatever order the changes arrive.
     """
-    return replay(CurrentOrders(spark, scratch_path(spark, "current")), _changes(spark, data_dir))
+    job = CurrentOrders(spark, output_path(spark, "current_orders"))
+    return replay(job, _changes(spark, data_dir))
 
 
 def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are published after each batch, and are as exact as those of a refresh.
     """
-    job = LiveKpis(spark, scratch_path(spark, "kpis"), shop.orders(spark, data_dir))
+    job = LiveKpis(spark, output_path(spark, "live_kpis"), shop.orders(spark, data_dir))
     return replay(job, _changes(spark, data_dir))
 
 
@@ -72,7 +76,8 @@ def stream_return_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A product that turns bad shows as its returns come in, not at the month's end.
     """
-    return replay(LiveReturnBands(spark, scratch_path(spark, "bands")), _changes(spark, data_dir))
+    job = LiveReturnBands(spark, output_path(spark, "return_bands"))
+    return replay(job, _changes(spark, data_dir))
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +85,8 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Late orders go to a table of their own, so that a reported hour soon stops changing.
     """
-    return replay(HourlyRevenue(spark, scratch_path(spark, "hourly")), _changes(spark, data_dir))
+    job = HourlyRevenue(spark, output_path(spark, "hourly_revenue"))
+    return replay(job, _changes(spark, data_dir))
 
 
 def stream_daily_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +94,8 @@ def stream_daily_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A late order still counts for its own day, whose list is then published again.
     """
-    return replay(DailyTopProducts(spark, scratch_path(spark, "daily")), _changes(spark, data_dir))
+    job = DailyTopProducts(spark, output_path(spark, "daily_top_products"))
+    return replay(job, _changes(spark, data_dir))
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +103,8 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The orders of one session can leave in one parcel.
     """
-    return replay(OrderSessions(spark, scratch_path(spark, "sessions")), _changes(spark, data_dir))
+    job = OrderSessions(spark, output_path(spark, "order_sessions"))
+    return replay(job, _changes(spark, data_dir))
 
 
 def stream_return_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +112,6 @@ def stream_return_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A refund can be released as soon as its match appears.
     """
-    job = ReturnMatches(spark, scratch_path(spark, "matches"))
+    job = ReturnMatches(spark, output_path(spark, "return_matches"))
     entries = Recording(shop.returns_log(spark, data_dir), arrived_at="logged_at")
-    changes = _changes(spark, data_dir)
-    job.spread_busy_ids(changes.rows, entries.rows)
-    return replay(job, changes, entries)
+    return replay(job, _changes(spark, data_dir), entries)

@@ -1,89 +1,75 @@
 """Matching the stream of logged returns to the stream of new orders."""
 
-import json
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from orderloom import filesystem
-from orderloom.estimates.distribution import heavy_hitters
 from orderloom.functions.text import upper_key
-from orderloom.sinks.tables import read_table_or_empty
-from orderloom.streaming.feeds import new_orders
-from orderloom.streaming.job import StreamJob, to_table
-
-# One side's rows of a busy order id are dealt over this many join keys.
-SALTS = 32
+from orderloom.operators.joins import join_null_safe
+from orderloom.scratch import materialize
+from orderloom.sinks.batches import BatchLog, KeyedTable
+from orderloom.streaming.feeds import inserts
+from orderloom.streaming.job import StreamJob, for_each_batch
 
 _MATCH_COLUMNS = (
     "entry_id bigint, change_id bigint, order_id string, product_name string, "
     "ordered_at timestamp_ntz, logged_at timestamp_ntz, units_returned bigint"
 )
-
-
-def _order_key() -> Column:
-    return upper_key("order_id").alias("order_key")
+_ORDER = ["order_key", "change_id", "order_id", "product_name", "ordered_at"]
+_ENTRY = ["order_key", "entry_id", "logged_at", "units_returned"]
 
 
 class ReturnMatches(StreamJob):
     """Appends each return entry with the insert of its order, if it is within the return period.
 
-    Either side may arrive first, and at any time. Ids match regardless of case and outer spaces.
+    Either side may arrive first, at any time and any number of times. Ids match regardless of case
+    and outer spaces.
+
+    A streaming join would tie each id to one state partition for good. Here the rows seen so far
+    are a table, and each batch is an ordinary join, in which adaptive execution splits whichever id
+    is hot in that batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, return_days: int = 30):
         super().__init__(spark, folder)
-        self._schema = StructType.fromDDL(_MATCH_COLUMNS)
         self._return_period = timedelta(days=return_days)
-        self._busy_ids_path = f"{folder}/busy_ids.json"
-
-    def spread_busy_ids(self, changes: DataFrame, returns_log: DataFrame) -> None:
-        """Salt the ids that hold over 1% of either of these tables, the feeds so far.
-
-        Adaptive execution cannot split a streaming join's keys, and its state cannot be dealt anew.
-        So this takes effect only before the first start.
-        """
-
-        def busy_ids(rows: DataFrame) -> list[str]:
-            busy = heavy_hitters(rows.select(_order_key()), ["order_key"], share=0.01)
-            return [row.value for row in busy.collect()]
-
-        if not filesystem.exists(self.spark, f"{self.folder}/checkpoints"):
-            found = {"change_id": busy_ids(changes), "entry_id": busy_ids(returns_log)}
-            filesystem.write_text(self.spark, self._busy_ids_path, json.dumps(found))
-
-    def _salted(self, rows: DataFrame) -> DataFrame:
-        """Give a row one salt of its own side and all of the other's, so each pair meets once."""
-        busy_ids = {"change_id": [], "entry_id": []}
-        if filesystem.exists(self.spark, self._busy_ids_path):
-            busy_ids = json.loads(filesystem.read_text(self.spark, self._busy_ids_path))
-        for side, ids in busy_ids.items():
-            salts = F.when(F.col("order_key").isin(ids), SALTS).otherwise(1)
-            if side in rows.columns:
-                rows = rows.withColumn(f"{side}_salt", F.pmod(F.hash(side), salts))
-            else:
-                rows = rows.withColumn(f"{side}_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return rows
+        self._seen = KeyedTable(
+            spark,
+            f"{folder}/seen",
+            f"order_key string, {_MATCH_COLUMNS}",
+            ["order_key", "change_id", "entry_id"],
+        )
+        self._matches = BatchLog(spark, f"{folder}/matches", _MATCH_COLUMNS)
 
     def sinks(self, changes: DataFrame, returns_log: DataFrame) -> dict[str, DataStreamWriter]:
-        ordered_at, logged_at = F.col("changed_at"), F.col("logged_at")
-        orders = new_orders(changes).select(
-            _order_key(), "change_id", "order_id", "product_name", ordered_at
-        )
-        entries = returns_log.dropna(subset=["order_id", "logged_at"]).select(
-            _order_key(), "entry_id", logged_at, "units_returned"
+        orders = inserts(changes).withColumnRenamed("changed_at", "ordered_at")
+        entries = returns_log.dropna(subset=["order_id", "logged_at"])
+        orders, entries = (
+            rows.withColumn("order_key", upper_key("order_id")).select(*columns)
+            for rows, columns in ((orders, _ORDER), (entries, _ENTRY))
         )
-        matches = (
-            self._salted(entries)
-            .join(self._salted(orders), ["order_key", "change_id_salt", "entry_id_salt"])
-            .where(logged_at.between(ordered_at, ordered_at + self._return_period))
-            .withColumn("ordered_at", ordered_at)
-            .to(self._schema)
+        both = orders.unionByName(entries, allowMissingColumns=True)
+        return {"matches": for_each_batch(both, self._apply)}
+
+    def _match(self, entries: DataFrame, orders: DataFrame) -> DataFrame:
+        ordered_at = F.col("ordered_at")
+        return (
+            entries.where(F.col("change_id").isNull())
+            .select(*_ENTRY)
+            .join(orders.dropna(subset="change_id").select(*_ORDER), "order_key")
+            .where(F.col("logged_at").between(ordered_at, ordered_at + self._return_period))
         )
-        return {"matches": to_table(matches, f"{self.folder}/matches")}
+
+    def _apply(self, batch_id: int, rows: DataFrame) -> None:
+        arrived = materialize(rows.distinct())
+        known = self._seen.lookup(arrived.select("order_key").distinct(), before=batch_id)
+        known = materialize(known) if known.inputFiles() else known
+        unseen = join_null_safe(arrived, known, self._seen.keys, "left_anti")
+        new = self._seen.upsert(batch_id, unseen).select(*known.columns)
+        found = self._match(new, new.union(known)).union(self._match(known, new))
+        self._matches.append(batch_id, found)
 
     def read(self) -> DataFrame:
-        return read_table_or_empty(self.spark, f"{self.folder}/matches", self._schema)
+        return self._matches.read()

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.functions import measures
+from orderloom.functions import measures, money
 from orderloom.functions.periods import hour_start
-from orderloom.operators.enrich import enrich
 from orderloom.operators.ordering import top_per_group
 from orderloom.schema import CHANGE_SCHEMA, PRODUCT
 from orderloom.sinks.batches import KeyedTable
@@ -35,7 +34,8 @@ class HourlyRevenue(StreamJob):
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         is_late = F.col("received_at") > F.col("changed_at") + self._max_delay
         hours = (
-            enrich(new_orders(changes.where(~is_late)))
+            new_orders(changes.where(~is_late), "changed_at", "region", *money.REVENUE_INPUTS)
+            .withColumn("revenue", money.revenue())
             .groupBy(hour_start(F.col("changed_at")).alias("hour_start"), "region")
             .agg(measures.rows().alias("orders"), measures.revenue())
         )
@@ -68,7 +68,8 @@ class DailyTopProducts(StreamJob):
 
     def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         sales = (
-            enrich(new_orders(changes))
+            new_orders(changes, "changed_at", *PRODUCT, *money.REVENUE_INPUTS, "shipping_cost")
+            .withColumn("net_revenue", money.net_revenue())
             .groupBy(F.col("changed_at").cast("date").alias("day"), *PRODUCT)
             .agg(measures.units_sold(), measures.net_revenue())
         )

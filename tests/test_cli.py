@@ -5,7 +5,15 @@ import pytest
 from orderloom.cli import main
 from orderloom.directory import all_queries
 from orderloom.scratch import OUTPUT_SETTING
-from tests.support import change, changes_frame, csv_line, order, orders_frame, write_export
+from tests.support import (
+    CSV_HEADER,
+    change,
+    changes_frame,
+    csv_line,
+    order,
+    orders_frame,
+    write_export,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -33,6 +41,17 @@ def test_refresh_and_then_sql(run, tmp_path):
     assert "290.00" in run("sql", statement, "--orders", output / "orders")
 
 
+def test_lenient_refresh_with_own_null_markers_into_a_named_table(spark, run, tmp_path):
+    line = csv_line(units="2.0", date="2024-01-04 10:00:00", region="NA", city="-") + ",Thanks"
+    export = write_export(tmp_path / "orders.csv", line, header=f"{CSV_HEADER},gift_note")
+    options = ("--lenient", "--table", "typed_orders", "--null-markers=-", "--no-charts")
+    run("refresh", "--input", export, "--output", tmp_path / "out", *options)
+    statement = "SELECT month, revenue, region, city, gift_note FROM orders_enriched"
+    shown = run("sql", statement, "--orders", tmp_path / "out" / "orders").replace(" ", "")
+    assert "|2024-01|200.00|NA|NULL|Thanks|" in shown
+    assert spark.table("typed_orders").first().gift_note == "Thanks"
+
+
 def test_query_shows_rows_or_stores_all_without_overwriting(spark, run, small_shop, tmp_path):
     assert "Total Orders" in run("query", "kpi_table", "--data", small_shop)
     store = ("query", "top_products", "--data", small_shop, "--output", tmp_path / "top")
@@ -59,6 +78,15 @@ def test_query_keeps_its_tables_and_a_second_run_adds_nothing(spark, run, awkwar
     assert counts[0] == counts[1] > 0
 
 
+def test_stream_query_keeps_its_tables_too(spark, run, awkward_shop, tmp_path):
+    counts = []
+    for _ in range(2):
+        run("query", "stream_enriched_orders", "--data", awkward_shop, "--keep", tmp_path)
+        spark.conf.unset(OUTPUT_SETTING)
+        counts.append(spark.read.parquet(str(tmp_path / "enriched_orders" / "orders")).count())
+    assert counts[0] == counts[1] > 0
+
+
 def test_merge_starts_a_store_once(spark, run, tmp_path):
     orders_frame(spark, [order()]).write.parquet(str(tmp_path / "orders"))
     places = ("--store", tmp_path / "store", "--orders", tmp_path / "orders")

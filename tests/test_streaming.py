@@ -1,6 +1,7 @@
 """Streaming jobs under late, repeated and reordered deliveries, and after a crash."""
 
 import os
+import re
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderloom.schema import CHANGE_SCHEMA, RETURNS_LOG_SCHEMA
+from orderloom.sinks.batches import BatchLog
 from orderloom.sources import shop
 from orderloom.streaming import duckdb_sql
 from orderloom.streaming.export_ingest import ExportIngest, watch_exports
@@ -25,6 +27,7 @@ from tests.support import (
     change,
     changes_frame,
     csv_line,
+    executed_plan,
     frame,
     order,
     orders_frame,
@@ -154,6 +157,58 @@ def test_return_matches_once_whichever_side_comes_first(spark, tmp_path):
     assert sorted(texts_of(matches.select("entry_id", "change_id"))) == ["10,2", "12,1", "14,1"]
 
 
+def test_id_that_turns_hot_in_a_later_delivery_is_split_over_tasks(
+    spark, configure, as_if_large, tmp_path, monkeypatch
+):
+    def entries(numbers, order_id):
+        rows = [(n, order_id(n), datetime(2026, 1, 2)) for n in numbers]
+        return frame(spark, rows, RETURNS_LOG_SCHEMA)
+
+    def append(log, batch_id, rows, append=BatchLog.append):
+        if log.path.endswith("/matches"):
+            plans.append(executed_plan(rows))
+        return append(log, batch_id, rows)
+
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    job, plans = ReturnMatches(spark, str(tmp_path)), []
+    placed = [change(n, "insert", "2026-01-01", order_id=f"O{n}") for n in range(50)]
+    deliver(job, placed, entries(range(50), lambda n: f"O{n}"))
+    monkeypatch.setattr(BatchLog, "append", append)
+    assert deliver(job, [], entries(range(50, 5000), lambda _: "O7")).count() == 5000
+    assert "skew=true" in plans[-1]
+
+
+@pytest.mark.parametrize(
+    ("kind", "columns"),
+    [
+        (HourlyRevenue, {"received_at", "region"}),
+        (DailyTopProducts, {"product_name", "category", "shipping_cost"}),
+        (OrderSessions, {"customer_id"}),
+        (ReturnMatches, {"order_id", "product_name"}),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_stream_reads_only_the_columns_that_it_needs(spark, tmp_path, kind, columns):
+    inbox = str(tmp_path / "inbox")
+    changes_frame(spark, [change(1, "insert", "2026-01-01")]).write.parquet(inbox)
+    streams = [read_feed(spark, inbox, CHANGE_SCHEMA)]
+    if kind is ReturnMatches:
+        (tmp_path / "sheet").mkdir()
+        streams.append(read_feed(spark, str(tmp_path / "sheet"), RETURNS_LOG_SCHEMA))
+    else:
+        columns = columns | {"units", "unit_price", "discount"}
+    started = kind(spark, str(tmp_path / "job")).start(*streams, availableNow=True)
+    for query in started:
+        query.awaitTermination()
+    scan = re.search(r"FileScan parquet \[(.*?)\]", started[0]._jsq.explainInternal(False))[1]
+    assert set(re.findall(r"(\w+)#", scan)) == {"change_id", "change_type", "changed_at", *columns}
+
+
 def test_each_arriving_file_is_archived_once(spark, tmp_path):
     def arrive(file_id, *lines, **options):
         folder = tmp_path / "inbox" / "export_date=2025-10-31" / f"file_id={file_id}"
