@@ -38,12 +38,18 @@ WITH spans AS (
     FROM ({ORDER_VERSION_HISTORY})
     JOIN (SELECT DISTINCT change_id, date FROM order_changes) USING (change_id)
 ), month_ends AS (
-    SELECT DISTINCT month, unnest([since, until]) AS as_of_month FROM spans
+    SELECT month, as_of_month
+    FROM (SELECT month, min(since) AS since FROM spans GROUP BY month) JOIN (
+        SELECT strftime(unnest(generate_series(
+            date_trunc('month', min(changed_at)), max(changed_at), INTERVAL 1 MONTH)), '%Y-%m')
+            AS as_of_month
+        FROM order_changes
+    ) ON as_of_month >= since
 ), states AS (
     SELECT e.month, as_of_month, revenue,
         since <= as_of_month AND coalesce(until > as_of_month, true) AS holds,
         since < as_of_month AND coalesce(until >= as_of_month, true) AS held
-    FROM month_ends e JOIN spans s ON s.month IS NOT DISTINCT FROM e.month WHERE as_of_month <> ''
+    FROM month_ends e JOIN spans s ON s.month IS NOT DISTINCT FROM e.month
 )
 SELECT month, as_of_month, count(*) FILTER (holds) AS n_rows,
     {total_or_zero("if(holds, states.revenue, 0)")} AS revenue,

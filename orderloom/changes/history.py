@@ -65,11 +65,16 @@ def as_of(versions: DataFrame, moment: Column) -> DataFrame:
 
 
 def monthly_restatements(opening_orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each order ``month`` as it stood at the end of every month in which its orders changed.
+    """Each order ``month`` as it stood at every month end of the feed since it first had a row.
 
     A row enters its month's figures when it becomes valid and leaves them when it is superseded.
     Running sums of those steps give every month end without evaluating each by itself.
     """
+    changed_in = month_start(F.col("changed_at").cast("date"))
+    first_end, last_end = (
+        F.lit(month).cast("date")
+        for month in changes.agg(F.min(changed_in), F.max(changed_in)).first()
+    )
     superseded = materialize(changes.groupBy("order_id").agg(F.min("changed_at").alias("valid_to")))
     rows = opening_orders.join(superseded, "order_id", "left").unionByName(
         order_versions(changes), allowMissingColumns=True
@@ -83,11 +88,24 @@ def monthly_restatements(opening_orders: DataFrame, changes: DataFrame) -> DataF
         .where(enters | F.col("as_of").isNotNull())
     )
     sign = F.when(enters, 1).otherwise(-1)
+    moves = materialize(
+        steps.groupBy("start", "as_of").agg(
+            *[F.sum(sign * F.col(figure)).alias(figure) for figure in ("n_rows", "revenue")]
+        )
+    )
+    since = F.min(F.coalesce("as_of", first_end))
+    month_ends = F.sequence("since", last_end, F.make_ym_interval(months=F.lit(1)))
+    standstills = (
+        moves.groupBy("start")
+        .agg(since.alias("since"))
+        .select("start", F.explode(month_ends).alias("as_of"), F.lit(0), F.lit(0))
+    )
     # The opening orders have no start of validity, and so sort before the first month of changes.
     so_far = Window.partitionBy("start").orderBy("as_of")
     return (
-        steps.groupBy("start", "as_of")
-        .agg(*[F.sum(sign * F.col(figure)).alias(figure) for figure in ("n_rows", "revenue")])
+        moves.union(standstills)
+        .groupBy("start", "as_of")
+        .agg(*[F.sum(figure).alias(figure) for figure in ("n_rows", "revenue")])
         .select(
             month_label("start").alias("month"),
             month_label("as_of").alias("as_of_month"),

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.changes import duckdb_sql, history
+from orderloom.changes import duckdb_sql, history, queries
 from orderloom.changes.merge import merge_changes
 from orderloom.changes.monthly_trend import MonthlyTrend
 from orderloom.operators.enrich import enrich
@@ -15,6 +15,7 @@ from tests.support import (
     assert_matches_sql,
     change,
     changes_frame,
+    executed_plan,
     file_times,
     order,
     orders_frame,
@@ -104,6 +105,16 @@ def test_history_of_busy_orders_spread_over_tasks(spark, awkward_shop):
     assert_matches_sql(result, duckdb_sql.ORDER_VERSION_HISTORY, awkward_shop)
 
 
+def test_a_monthly_batch_pushes_its_period_into_the_scan(spark, configure, small_shop, monkeypatch):
+    batches = []
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(MonthlyTrend, "apply", lambda _, batch_id, rows: batches.append(rows))
+    queries.monthly_incremental_refresh(spark, small_shop)
+    pushed = executed_plan(batches[0]).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(received_at,2026-01-01T00:00)" in pushed
+    assert "LessThan(received_at,2026-02-01T00:00)" in pushed
+
+
 def test_orders_as_of_a_moment(spark):
     versions = history.order_versions(changes_frame(spark, FEED))
 
@@ -119,8 +130,12 @@ def test_orders_as_of_a_moment(spark):
 def test_restatements_follow_an_order_from_month_to_month(spark):
     restated = history.monthly_restatements(orders_frame(spark, STORED), changes_frame(spark, FEED))
     assert sorted(texts_of(restated)) == [
+        "2024-01,2026-01,1,100.00,0.00",
+        "2024-01,2026-02,1,100.00,0.00",
         "2024-02,2026-01,0,0.00,-300.00",
+        "2024-02,2026-02,0,0.00,0.00",
         "2024-03,2026-01,1,100.00,-100.00",
+        "2024-03,2026-02,1,100.00,0.00",
         "2024-04,2026-01,1,100.00,100.00",
         "2024-04,2026-02,2,200.00,100.00",
         "NULL,2026-01,1,100.00,100.00",
