@@ -1,24 +1,47 @@
 """Quantiles and frequent values from summaries whose error bounds hold for any row order."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
+from orderloom.operators.joins import join_null_safe
+from orderloom.operators.ordering import lower_quantiles
+from orderloom.scratch import materialize
+
+# Spark's summary holds doubles, which keep 15 digits: amounts below this come back to the paisa.
+_EXACT_AS_DOUBLE = 10**13
 
 
 def order_value_quantiles(
     enriched: DataFrame, percentiles: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
 ) -> DataFrame:
-    """Percentiles of row revenue per category and month, off by at most ``rank_error`` in rank."""
-    values = F.percentile_approx("revenue", [p / 100 for p in percentiles], ceil(1 / rank_error))
-    return (
-        enriched.dropna(subset="revenue")
-        .groupBy("category", "month")
-        .agg(measures.rows(), *[values[i].alias(f"p{p}") for i, p in enumerate(percentiles)])
+    """Percentiles of row revenue per category and month, off by at most ``rank_error`` in rank.
+
+    Each is the revenue of a real row. A group with an amount that the summary would round gets
+    exact percentiles instead.
+    """
+    group, priced = ["category", "month"], enriched.dropna(subset="revenue")
+    is_exact = F.abs("revenue") < _EXACT_AS_DOUBLE
+    summable = F.when(is_exact, F.col("revenue"))
+    values = F.percentile_approx(summable, [p / 100 for p in percentiles], ceil(1 / rank_error))
+    estimates = materialize(
+        priced.groupBy(*group).agg(
+            measures.rows(),
+            *[values[i].alias(f"p{p}") for i, p in enumerate(percentiles)],
+            F.bool_and(is_exact).alias("is_sound"),
+        )
     )
+    sound = estimates.where("is_sound").drop("is_sound")
+    rounded = estimates.where("NOT is_sound").select(*group, "n_rows")
+    if rounded.isEmpty():
+        return sound
+    quantiles = {f"p{p}": Fraction(p, 100) for p in percentiles}
+    affected = join_null_safe(priced, rounded, group)
+    return sound.union(lower_quantiles(affected, rounded.columns, "revenue", quantiles))
 
 
 def heavy_hitters(
