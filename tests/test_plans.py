@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.analytics.queries import kpi_cube
 from orderloom.quality.values import price_outliers
 from orderloom.reports import queries
 from orderloom.reports.charts import CHARTS
@@ -52,6 +53,12 @@ def test_top_lists_need_no_full_sort(spark, small_shop, query):
     assert "rangepartitioning" not in plan
 
 
+def test_cube_stays_in_the_jvm_and_never_shuffles_an_id_once_per_level(spark, small_shop):
+    plan = executed_plan(kpi_cube(spark, small_shop))
+    assert not re.search("Python|Arrow", plan)
+    assert not re.search(r"hashpartitioning\([^)]*_id#[^)]*level#", plan)
+
+
 def test_filter_on_the_enriched_view_reaches_the_scan(spark, small_shop):
     plan = executed_plan(queries.orders_enriched(spark, small_shop).where("region = 'Delta'"))
     assert "EqualTo(region,Delta)" in plan
