@@ -29,6 +29,7 @@ class Cooccurrence:
         self, rows: DataFrame, group_by: Sequence[str], item: str, tile_items: int = TILE_ITEMS
     ):
         self._tile_items = tile_items
+        self._pair_tables: dict[int, DataFrame] = {}
         memberships = rows.select(*group_by, F.col(item).alias("name")).distinct()
         self._memberships = materialize(memberships)
         # Most groups hold one item and link nothing. Only the others get a number and go on.
@@ -148,18 +149,61 @@ class Cooccurrence:
             .toDF("item", "partner", "shared", "item_groups", "partner_groups")
         )
 
+    def _pairs_of_small_groups(self, direct_link_items: int) -> DataFrame:
+        """The pairs in groups that fit one tile; equal groups are expanded only once."""
+        items = F.col("items")
+        return (
+            self._members.where(F.col("size") <= self._tile_items)
+            .groupBy("group")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .groupBy(items)
+            .agg(F.count_if(F.size(items) <= direct_link_items).alias("count"))
+            .select("*", F.posexplode(items).alias("place", "item"))
+            .withColumn("partner", F.explode(F.slice(items, F.col("place") + 2, F.size(items))))
+            .select("item", "partner", "count")
+        )
+
+    def _homes(self) -> DataFrame:
+        """Each item whose largest group is larger than a tile, with that ``group`` and ``size``."""
+        return self._items.select("item", "largest.*").where(F.col("size") > self._tile_items)
+
+    def _pairs_of_large_groups(self) -> DataFrame:
+        """The pairs in larger groups, but for those whose items both have that group as home."""
+        members = self._members.where(F.col("size") > self._tile_items)
+        homes = self._homes().select(*members.columns)
+        guests = materialize(members.join(homes, ["item", "group"], "left_anti"))
+        item, partner = F.col("item"), F.col("partner")
+        among_guests, with_hosts = (
+            self._tiled(guests, partners.withColumnRenamed("item", "partner"))
+            for partners in (guests, homes)
+        )
+        met = among_guests.where(item < partner).union(with_hosts)
+        return met.select(F.least(item, partner), F.greatest(item, partner), F.lit(0))
+
+    def _links(self, direct_link_items: int) -> DataFrame:
+        """The listed pairs in both directions; ``count`` is their groups of up to that size.
+
+        Each unordered pair is built and stored once, for neighbour counts and scores alike.
+        """
+        if direct_link_items not in self._pair_tables:
+            pairs = self._pairs_of_small_groups(direct_link_items)
+            if self._largest_size > self._tile_items:
+                pairs = pairs.union(self._pairs_of_large_groups())
+            counted = pairs.groupBy("item", "partner").agg(F.sum("count").alias("count"))
+            self._pair_tables[direct_link_items] = materialize(counted)
+        turned = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
+        both_ways = F.inline(F.array(F.struct("item", "partner"), turned))
+        return self._pair_tables[direct_link_items].select(both_ways, "count")
+
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` that shares any group, with the number of its distinct ``neighbours``."""
-        largest = self._items.select("item", "largest.*")
-        in_largest = largest.select("item", (F.col("size") - 1).alias("neighbours"))
-        elsewhere = (
-            self._meetings(self._outside_largest(), self._members)
-            .distinct()
-            .join(largest, "item")
-            .join(self._members.withColumnRenamed("item", "partner"), ["partner", "group"], "anti")
-            .select("item", F.lit(1))
-        )
-        counted = in_largest.union(elsewhere)
+        homes, elsewhere = self._homes(), self._links(min(DIRECT_LINK_ITEMS, self._tile_items))
+        if self._largest_size > self._tile_items:
+            partners = self._members.withColumnRenamed("item", "partner")
+            elsewhere = elsewhere.join(homes, "item", "left")
+            elsewhere = elsewhere.join(partners, ["partner", "group"], "left_anti")
+        at_home = homes.select("item", (F.col("size") - 1).alias("neighbours"))
+        counted = at_home.union(elsewhere.select("item", F.lit(1)))
         return self._named(counted.groupBy("item").agg(F.sum("neighbours").alias("neighbours")))
 
     def pagerank(
@@ -170,9 +214,9 @@ class Cooccurrence:
         Small groups are folded into weighted links. The members of a larger group pay into a pool
         and each draw the pool less their own payment, which is the same flow at linear cost.
         """
-        small = self._members.where(F.col("size") <= direct_link_items)
+        direct_link_items = min(direct_link_items, self._tile_items)
         pooled = self._members.where(F.col("size") > direct_link_items)
-        direct = self._meetings(small, small).groupBy("item", "partner").count()
+        direct = self._links(direct_link_items).where(F.col("count") > 0)
         payments = pooled.select("item", "group", F.lit(1).alias("count"))
         refunds = pooled.select("item", F.col("item").alias("partner"), F.lit(-1).alias("count"))
         links = materialize(
