@@ -7,13 +7,11 @@ from orderloom.functions import measures, ratios
 from orderloom.scratch import materialize
 
 
-def volume_alerts(
-    orders: DataFrame, weeks: int = 8, factor: int = 2, min_gap: int = 10
-) -> DataFrame:
+def volume_alerts(orders: DataFrame, weeks: int = 8, factor: int = 2) -> DataFrame:
     """Region days with over ``factor`` times, or under one ``factor``-th of, the usual rows.
 
-    Usual is the mean of the same weekday in the ``weeks`` before. Days without any order count,
-    and a day must also be ``min_gap`` rows off, so that small regions raise no alerts by chance.
+    Usual is the mean of the same weekday in the ``weeks`` before. Days without any order count.
+    Small regions stray by chance, so ``gap_rows``, the rows less the usual, is there to filter on.
     """
     daily = materialize(
         orders.dropna(subset=["region", "date"]).groupBy("region", "date").agg(measures.rows())
@@ -34,13 +32,14 @@ def volume_alerts(
         .fillna({"n_rows": 0})
         .withColumn("earlier_rows", F.sum("n_rows").over(same_weekday.rowsBetween(-weeks, -1)))
         .withColumn("week_no", F.row_number().over(same_weekday))
-        .where((F.col("week_no") > weeks) & (F.abs(actual - usual) >= min_gap * weeks))
+        .where(F.col("week_no") > weeks)
         .select(
             "region",
             "date",
             "n_rows",
             ratios.quotient(usual, F.lit(weeks)).alias("usual_rows"),
             direction.alias("direction"),
+            ratios.quotient(actual - usual, F.lit(weeks)).alias("gap_rows"),
         )
         .dropna(subset="direction")
     )

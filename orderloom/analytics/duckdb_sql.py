@@ -1,5 +1,6 @@
 """The analyses restated in DuckDB SQL, for the tests to compare with."""
 
+from orderloom.changes.duckdb_sql import ORDERS_MERGE_CHANGES
 from orderloom.functions.duckdb_sql import (
     ENRICHED,
     HEADLINE_FIGURES,
@@ -9,6 +10,7 @@ from orderloom.functions.duckdb_sql import (
     RETURN_RATE,
     REVENUE,
     band,
+    enriched,
     lower_key,
     percentage,
     quotient,
@@ -100,9 +102,10 @@ WITH used AS (
     GROUP BY ALL
 )
 SELECT region, day AS date, n_rows, {quotient("earlier", "8")} AS usual_rows,
-    if(n_rows > earlier / 8, 'surge', 'drop') AS direction
+    if(n_rows > earlier / 8, 'surge', 'drop') AS direction,
+    {quotient("8 * n_rows - earlier", "8")} AS gap_rows
 FROM counted
-WHERE abs(n_rows - earlier / 8) >= 10 AND (n_rows > earlier / 4 OR n_rows < earlier / 16)"""
+WHERE n_rows > earlier / 4 OR n_rows < earlier / 16"""
 
 REVENUE_WATERFALL = f"""
 SELECT month, region, {total("listed")} AS list_value, {total("listed - revenue")} AS discounts,
@@ -279,11 +282,11 @@ _SHARES_BY_AGE = ", ".join(
 
 RETURN_MATURITY = f"""
 SELECT strftime(ordered_on, '%Y-%m') AS month, count(*) AS orders, {_SHARES_BY_AGE}
-FROM (SELECT {upper_key("order_id")} AS id, min(date) AS ordered_on FROM shop_orders GROUP BY ALL)
-LEFT JOIN (
-    SELECT {upper_key("order_id")} AS id, min(logged_at)::DATE AS back_on
-    FROM returns_log GROUP BY ALL
-) USING (id)
+FROM (SELECT {upper_key("order_id")} AS id, min(date) AS ordered_on FROM shop_orders GROUP BY ALL),
+LATERAL (
+    SELECT min(logged_at)::DATE AS back_on
+    FROM returns_log WHERE {upper_key("order_id")} = id AND logged_at::DATE >= ordered_on
+)
 WHERE id <> '' AND ordered_on IS NOT NULL GROUP BY month"""
 
 RETURN_BAND_CHANGES = f"""
@@ -341,3 +344,23 @@ WITH RECURSIVE bought AS (
 SELECT array_to_string(items, ' + ') AS sub_categories, len(items)::INTEGER AS set_size,
     count(*) AS customers, {rate("count(*)", "everyone")} AS support_pct
 FROM supported WHERE len(items) > 0 GROUP BY items, everyone"""
+
+REFUND_LEDGER = f"""
+WITH sales AS (
+    SELECT {upper_key("order_id")} AS id, month, units::HUGEINT AS units,
+        (revenue::DECIMAL(24,2) * 100)::HUGEINT AS paise
+    FROM {enriched(f"({ORDERS_MERGE_CHANGES})")}
+    WHERE units > 0 AND revenue >= 0 AND id <> ''
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY revenue, units, date NULLS LAST) = 1
+), so_far AS (
+    SELECT entry_id, id, month, logged_at, least(sum(units_returned) OVER turns, units) AS back,
+        (2 * paise * back + units) // (2 * units) AS paid
+    FROM returns_log JOIN sales ON {upper_key("order_id")} = id
+    WHERE units_returned > 0 AND logged_at IS NOT NULL
+    WINDOW turns AS (PARTITION BY id ORDER BY logged_at, entry_id)
+)
+SELECT entry_id, id AS order_id, month AS order_month, strftime(logged_at, '%Y-%m') AS refund_month,
+    (back - lag(back, 1, 0) OVER turns)::BIGINT AS units_refunded,
+    ((paid - lag(paid, 1, 0) OVER turns)::DECIMAL(20,0) * 0.01)::DECIMAL(18,2) AS refund
+FROM so_far
+WINDOW turns AS (PARTITION BY id ORDER BY logged_at, entry_id)"""

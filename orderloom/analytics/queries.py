@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.analytics import alerts, baskets, cube, customers, products, returns, sales
+from orderloom.analytics import alerts, baskets, cube, customers, products, refunds, returns, sales
 from orderloom.analytics.period_report import latest_quarter, period_report
+from orderloom.changes.feed import merged_orders
 from orderloom.scratch import output_path
 from orderloom.sinks.month_store import MonthStore
 from orderloom.sources import shop
@@ -168,6 +169,17 @@ def return_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.return_maturity(shop.orders(spark, data_dir), shop.returns_log(spark, data_dir))
 
 
+def refund_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book a refund for each entry of the returns sheet, against the orders after all changes.
+
+    No order is refunded beyond its revenue. Entries that cannot be booked go to a table beside it.
+    """
+    orders = merged_orders(shop.orders(spark, data_dir), shop.changes(spark, data_dir))
+    folder, entries = output_path(spark, "refunds"), shop.returns_log(spark, data_dir)
+    ledger, _ = refunds.book_refunds(orders, entries, f"{folder}/ledger", f"{folder}/unbooked")
+    return ledger
+
+
 def return_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose monthly return rate moved into another severity band.
 

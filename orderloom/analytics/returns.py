@@ -53,23 +53,24 @@ def return_maturity(
 ) -> DataFrame:
     """Per order month, the percentage of orders whose first return was logged within each age.
 
-    A percentage is null until the sheet reaches that many days beyond the month's last order.
+    An entry dated before its order is a slip and is passed over. A percentage is null until the
+    sheet reaches that many days beyond the month's last order.
     """
     order_key = upper_key("order_id").alias("order_key")
     entries = returns_log.select(order_key, F.col("logged_at").cast("date").alias("logged_on"))
-    delay = F.datediff(F.min("logged_on"), F.min("date"))
+    delay = F.datediff("logged_on", "ordered_on")
     months = (
-        orders.select(order_key, "date")
-        .unionByName(entries, allowMissingColumns=True)
-        .where(F.col("order_key") != "")
-        .groupBy("order_key")
-        .agg(F.min("date").alias("ordered_on"), delay.alias("delay"))
-        .dropna(subset="ordered_on")
+        orders.groupBy(order_key)
+        .agg(F.min("date").alias("ordered_on"))
+        .where((F.col("order_key") != "") & F.col("ordered_on").isNotNull())
+        .join(entries.distinct().hint("shuffle_hash"), "order_key", "left")
+        .groupBy("order_key", "ordered_on")
+        .agg(F.min(F.when(delay >= 0, delay)).alias("delay"))
         .groupBy(month_start("ordered_on").alias("start"))
         .agg(
             F.count("*").alias("orders"),
             F.max("ordered_on").alias("last_order"),
-            *[F.count_if(F.col("delay").between(0, age)).alias(f"within_{age}") for age in ages],
+            *[F.count_if(F.col("delay") <= age).alias(f"within_{age}") for age in ages],
         )
     )
     (sheet_end,) = entries.agg(F.max("logged_on")).first()

@@ -7,6 +7,9 @@ arrives: a delete removes the order, and any other type leaves it with that chan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.schema import ORDER_COLUMNS
+from orderloom.scratch import materialize
+
 
 def is_delete() -> Column:
     """Whether a change cancels its order; only this exact spelling does."""
@@ -24,3 +27,10 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     last = F.max_by(F.struct(*others), precedence()).alias("last")
     decided = changes.groupBy("order_id").agg(last)
     return decided.select("order_id", "last.*").select(*changes.columns)
+
+
+def merged_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The orders as they stand after all ``changes``, for a job that need not store them."""
+    decided = materialize(deciding_changes(changes))
+    unchanged = orders.join(decided, "order_id", "left_anti").select(*ORDER_COLUMNS)
+    return unchanged.union(decided.where(~is_delete()).select(*ORDER_COLUMNS))

@@ -13,11 +13,17 @@ def test_day_without_orders_and_a_doubled_import_raise_alerts(spark):
     days = [date(2024, 1, 1) + timedelta(n) for n, rows in rows_by_day.items() for _ in range(rows)]
     raised = alerts.volume_alerts(orders_frame(spark, [order(date=day) for day in days]))
     assert sorted(texts_of(raised)) == [
-        "North,2024-03-01,0,20.00,drop",
-        "North,2024-03-02,41,20.00,surge",
+        "North,2024-03-01,0,20.00,drop,-20.00",
+        "North,2024-03-02,41,20.00,surge,21.00",
     ]
 
 
+def test_small_region_that_falls_from_four_orders_to_none_raises_an_alert(spark):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(58) if n != 56] * 4
+    raised = alerts.volume_alerts(orders_frame(spark, [order(date=day) for day in days]))
+    assert texts_of(raised) == ["North,2024-02-26,0,4.00,drop,-4.00"]
+
+
 def test_customer_is_new_retained_lapsed_and_won_back_in_turn(spark):
     orders = orders_frame(spark, [order(date=date(2024, month, 9)) for month in (1, 2, 2, 5)])
     assert sorted(texts_of(customers.customer_flows(orders))) == [
