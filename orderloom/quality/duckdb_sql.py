@@ -197,3 +197,39 @@ SELECT order_id,
     len(older) AS old_rows, len(newer) AS new_rows,
     if(old_rows = 1 AND new_rows = 1, concat_ws(',', {_CHANGED_COLUMNS}), NULL) AS changed_columns
 FROM row_sets WHERE older IS DISTINCT FROM newer"""
+
+
+def _commonest(label: str, key: str) -> str:
+    return f"""(
+        SELECT s.{label} FROM shop_orders s WHERE s.{key} = o.{key} AND s.{label} IS NOT NULL
+        GROUP BY s.{label} ORDER BY count(*) DESC, s.{label} LIMIT 1)"""
+
+
+_SUGGESTIONS = {
+    "customer_segment": """(
+        SELECT s.customer_segment FROM shop_orders s
+        WHERE o.customer_segment IS NULL AND s.customer_id = o.customer_id AND s.date <= o.date
+            AND s.customer_segment IS NOT NULL
+        ORDER BY s.date DESC, s.customer_segment LIMIT 1)""",
+    **{
+        label: f"""coalesce(
+            (SELECT c.{label} FROM product_catalog c WHERE c.product_id = o.product_id),
+            {_commonest(label, "product_id")})"""
+        for label in ("product_name", "category", "sub_category")
+    },
+    "region": _commonest("region", "city"),
+}
+_REPAIRED = ", ".join(
+    f"coalesce({name}, new_{name}) AS {name}" if name in _SUGGESTIONS else name
+    for name in ORDER_COLUMNS
+)
+_FILLED = ", ".join(
+    f"if(old.{name} IS NULL AND new_{name} IS NOT NULL, '{name}', NULL)" for name in _SUGGESTIONS
+)
+
+ORDERS_GAP_FILL = f"""
+SELECT {_REPAIRED}, concat_ws(',', {_FILLED}) AS filled_columns
+FROM (
+    SELECT *, {", ".join(f"{sql} AS new_{name}" for name, sql in _SUGGESTIONS.items())}
+    FROM shop_orders o
+) old"""

@@ -38,10 +38,13 @@ def load_keyed(
 
     with scratch_scope(spark):
         # The ids alone clear most rows. Only the others are compared in all their columns.
-        counted = orders.select(*ORDER_COLUMNS).join(repeated_ids(orders), "order_id", "left")
+        # Storing the join's result keeps its two readers from each shuffling all rows.
+        counted = materialize(
+            orders.select(*ORDER_COLUMNS).join(repeated_ids(orders), "order_id", "left")
+        )
         has_own_id = F.col("order_id").isNotNull() & F.col("n_rows").isNull()
         cleared = counted.where(has_own_id).select(*ORDER_COLUMNS, F.lit(1).alias("copies"))
-        doubtful = materialize(counted.where(~has_own_id))
+        doubtful = counted.where(~has_own_id)
 
         distinct = doubtful.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
         new = materialize(join_null_safe(distinct, known, ORDER_COLUMNS, "left_anti"))

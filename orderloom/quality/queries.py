@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.quality import catalog, keys, profile, spelling, values
+from orderloom.quality import catalog, gaps, keys, profile, spelling, values
 from orderloom.quality.export_diff import diff_months, diff_orders
 from orderloom.quality.returns_sheet import audit_entries, reconcile_returns
 from orderloom.schema import ORDER_COLUMNS
@@ -91,6 +91,15 @@ def catalog_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_conformance(shop.orders(spark, data_dir), shop.catalog(spark, data_dir))
 
 
+def orders_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders with missing product, region and segment labels repaired; read them back.
+
+    Charts leave out null groups, so this is how the revenue of such rows reaches them.
+    """
+    repaired = gaps.fill_gaps(shop.orders(spark, data_dir), shop.catalog(spark, data_dir))
+    return replace_table(repaired, output_path(spark, "repaired_orders"))
+
+
 def returns_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the returns sheet and the orders' return flags agree, and where they do not.
 

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+from orderloom.analytics.refunds import book_refunds
 from orderloom.operators.enrich import enrich
 from orderloom.quality import keys, spelling, values
 from orderloom.quality.returns_sheet import audit_entries
@@ -15,6 +16,7 @@ from tests.support import (
     frame,
     order,
     orders_frame,
+    records_moved,
     rows_of,
     texts_of,
 )
@@ -36,6 +38,27 @@ def test_keyed_load_adds_each_id_once_over_several_runs(spark, tmp_path):
     assert load(*later) == [[*stored, "Z,9,1"], ["A,9,1", *conflicts, "C,9,1"]]
 
 
+def test_keyed_load_shuffles_ids_and_whole_rows_once(spark, medium_shop, tmp_path, as_if_large):
+    orders = shop.orders(spark, medium_shop)
+    with records_moved(spark) as moved:
+        keys.load_keyed(orders, str(tmp_path / "orders"), str(tmp_path / "conflicts"))
+    assert 1 < moved["shuffled"] / orders.count() < 2.2
+
+
+def test_entry_that_cannot_be_booked_is_set_aside_with_its_reason(spark, tmp_path):
+    at = datetime(2024, 2, 1)
+    sheet = [(1, "O1", at, None, 1), (2, None, at, None, 1), (3, "O1", at), (4, "O1", None, "", 1)]
+    paths = str(tmp_path / "ledger"), str(tmp_path / "unbooked")
+    tables = orders_frame(spark, [order()]), frame(spark, sheet, RETURNS_LOG_SCHEMA)
+    ledger, unbooked = book_refunds(*tables, *paths)
+    assert texts_of(ledger) == ["1,O1,2024-01,2024-02,1,100.00"]
+    assert sorted(texts_of(unbooked.select("entry_id", "problem"))) == [
+        "2,no_refundable_order",
+        "3,no_units",
+        "4,no_time",
+    ]
+
+
 def test_each_row_is_either_valid_or_quarantined(spark, awkward_shop, tmp_path):
     orders = shop.orders(spark, awkward_shop)
     valid, failed = values.split_by_validity(orders, str(tmp_path / "ok"), str(tmp_path / "bad"))
