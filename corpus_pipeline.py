@@ -11,6 +11,7 @@ ignores extra columns. Its docstring says what becomes of such rows.
 """
 
 import argparse
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,12 @@ from orderloom.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from orderloom.llm.mixing import mix_sources
 from orderloom.llm.packing import pack_sequences
 from orderloom.llm.queries import SEQUENCE_RULES, TRAINING_MIX
-from orderloom.llm.trigram_model import train_trigram_model
+from orderloom.llm.trigram_model import UNDETERMINED, train_trigram_model
 from orderloom.session import build_session, size_shuffles
 from orderloom.sources.shop import table_path
 
+log = logging.getLogger(__name__)
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -35,20 +38,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose language cannot be identified, and correct ``lang`` in the others.
 
     The languages are learned from the labelled rows of ``docs``, and sources stand in for hosts.
-    Null, empty and letterless texts go, and so does everything if no row has a label. A null label
-    is filled in, a null source is no evidence, and repeated rows share their verdict.
+    Null, empty and letterless texts go. A null label is filled in, a null source is no evidence,
+    and repeated rows share their verdict. If there is nothing to learn from, all rows stay.
     """
-    return keep_identified(docs, train_trigram_model(docs)).select(*DOCUMENT_COLUMNS)
+    model = train_trigram_model(docs)
+    if model.languages == (UNDETERMINED,):
+        log.warning("No document has both a language label and letters, so none is rejected.")
+        return docs.select(*DOCUMENT_COLUMNS)
+    return keep_identified(docs, model).select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each long line that five or more documents share only in the one with the largest id.
 
-    Every row stays, even with nothing left, and ``n_chars`` is counted anew. A null text stays
-    null, a null id is the smallest, and repeated rows count as one document.
+    A document that thereby loses all its words goes, and ``n_chars`` is counted anew. Null and
+    empty texts stay as they are, a null id is the smallest, and repeated rows are one document.
     """
-    cleaned = apply_bitmaps(docs, keep_bitmaps(docs))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+    return (
+        apply_bitmaps(docs, keep_bitmaps(docs), drop_emptied=True)
+        .withColumn("n_chars", F.length("text").cast("long"))
+        .select(*DOCUMENT_COLUMNS)
+    )
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -145,11 +145,16 @@ def _cut(lines: Column, flips: Column) -> Column:
 
 
 def apply_bitmaps(
-    docs: DataFrame, bitmaps: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    bitmaps: DataFrame,
+    *,
+    drop_emptied: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Every row of ``docs`` with only its kept lines, and with ``n_lines`` and ``n_dropped``.
 
-    A document that loses every line stays, with an empty text. A null text stays null.
+    A document that loses all its words stays too, unless ``drop_emptied``. A null text stays null.
     """
     joined, bitmap = attach(docs, bitmaps, document_key(id_col, text_col))
     name = unused_name(joined, "cut")
@@ -159,4 +164,9 @@ def apply_bitmaps(
         "n_lines": F.col(name)["n_lines"],
         "n_dropped": F.col(name)["n_dropped"],
     }
+    if drop_emptied:
+        # As a plain filter, this test would get its own copy of the cutting.
+        cut = F.explode(
+            F.filter(F.array(cut), lambda c: (c["n_dropped"] == 0) | c["text"].rlike(r"\S"))
+        )
     return joined.withColumn(name, cut).withColumns(added).drop(bitmap, name)

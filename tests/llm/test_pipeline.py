@@ -11,7 +11,8 @@ from tests.llm.support import DOCUMENTS, documents, with_clashing_columns
 from tests.support import frame
 
 FOOTER = "abba cabbed bead faced decaf ebbed dace bade cafe"
-FOREIGN, MISLABELLED, ORIGINAL, NEAR_COPY, REPEATED, LONG, LAST = range(500, 507)
+FOREIGN, MISLABELLED, ORIGINAL, NEAR_COPY, REPEATED, LONG, ONLY_FOOTER, LAST = range(500, 508)
+WITH_FOOTER = (200, 201, 202, LAST)
 
 
 def prose(letters, words, seed):
@@ -24,7 +25,7 @@ def prose(letters, words, seed):
 def outputs(spark):
     rows = [(n, prose("abcdef", 80, n), "en", "crawl") for n in range(90)]
     rows += [(n, prose("uvwxyz", 80, n), "de", "books") for n in range(100, 120)]
-    rows += [(n, f"{prose('abcdef', 80, n)}\n{FOOTER}", "en", "crawl") for n in (200, 201, 202, 203, LAST)]
+    rows += [(n, f"{prose('abcdef', 80, n)}\n{FOOTER}", "en", "crawl") for n in WITH_FOOTER]
     rows += [
         (FOREIGN, prose("αβγδεζ", 80, 0), None, "crawl"),
         (MISLABELLED, prose("uvwxyz", 80, "wrong"), "en", "books"),
@@ -33,6 +34,7 @@ def outputs(spark):
         *[(REPEATED, prose("abcdef", 80, "twice"), "en", "crawl")] * 2,
         (LONG, prose("abcdef", 5000, "long"), "en", "crawl"),
         (None, prose("uvwxyz", 1500, "nameless"), None, None),
+        (ONLY_FOOTER, f"{FOOTER}\n ", "en", "crawl"),
         (300, None, "en", "crawl"),
         (301, "", "en", "crawl"),
     ]
@@ -55,7 +57,7 @@ def test_language_stage_drops_only_what_it_cannot_identify(outputs):
 
 
 def test_line_stage_leaves_a_shared_line_in_one_document(outputs):
-    assert ids(outputs["line_dedup"]) == ids(outputs["language_id"])
+    assert ids(outputs["language_id"]) - ids(outputs["line_dedup"]) == {ONLY_FOOTER: 1}
     assert [row.doc_id for row in outputs["line_dedup"] if FOOTER in row.text] == [LAST]
     assert all(row.n_chars == len(row.text) for row in outputs["line_dedup"])
 
@@ -65,7 +67,8 @@ def test_join_stage_keeps_one_document_of_each_group(outputs):
 
 
 def test_mixing_stage_thins_the_large_source_and_repeats_the_small(outputs):
-    before, after = (Counter(r.source for r in outputs[s]) for s in ("jaccard_join", "source_mixing"))
+    before = Counter(row.source for row in outputs["jaccard_join"])
+    after = Counter(row.source for row in outputs["source_mixing"])
     assert after["crawl"] < before["crawl"]
     assert before["books"] < after["books"] <= 2 * before["books"]
     assert set(outputs["source_mixing"]) <= set(outputs["jaccard_join"])
@@ -79,6 +82,13 @@ def test_packing_stage_places_every_word_and_keeps_repeats_apart(outputs):
     assert all(row.n_tokens == len(" ".join(row.texts).split()) <= 2048 for row in sequences)
 
 
+@pytest.mark.parametrize(("position", "rows_out"), enumerate([3, 3, 2, 0, 0]))
+def test_each_stage_takes_rows_that_hold_next_to_nothing(spark, position, rows_out):
+    docs = frame(spark, [(None,) * 5, (None,) * 5, (1, "", None, None, None)], DOCUMENTS)
+    _, stage = corpus_pipeline.STAGES[position]
+    assert stage(spark, docs, "unused").count() == rows_out
+
+
 def test_empty_table_goes_through_all_stages(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     sequences = corpus_pipeline.run(spark, str(tmp_path))
