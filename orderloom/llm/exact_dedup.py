@@ -238,10 +238,9 @@ class HashIndex:
     def _publish(self, folders: dict[int, str | None], draft: str) -> None:
         filesystem.write_text(self._spark, draft, json.dumps(folders))
         final = f"{self._path}/directory-{self._version:08d}.json"
-        system, source = filesystem.resolve(self._spark, draft)
-        _, target = filesystem.resolve(self._spark, final)
-        if system.exists(target) or not system.rename(source, target):
-            raise OSError(f"Could not publish {final}; is there another writer?")
+        if filesystem.exists(self._spark, final):
+            raise FileExistsError(f"Another writer has published {final}.")
+        filesystem.rename(self._spark, draft, final)
         self._folders, self._version = folders, self._version + 1
 
     def mark(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

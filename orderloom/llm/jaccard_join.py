@@ -197,7 +197,8 @@ class _Join:
     def _may_be_close(self) -> Column:
         """Sets differ in at least as many shingles as their sizes do, or their parity bits."""
         one, other = F.col("a_size"), F.col("b_size")
-        words = (F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i]) for i in range(_PARITY_WORDS))
+        bits, other_bits = F.col("a_parity"), F.col("b_parity")
+        words = (bits[i].bitwiseXOR(other_bits[i]) for i in range(_PARITY_WORDS))
         differing = F.greatest(F.abs(one - other), reduce(add, map(F.bit_count, words)))
         return differing * (self.above + self.below) <= (one + other) * (self.below - self.above)
 
@@ -239,8 +240,8 @@ class _Join:
         return _unordered(met, "a_node", "b_node")
 
     def _profiles_in(self, pairs: DataFrame) -> DataFrame:
-        nodes = materialize(pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct())
-        return self.profiles.join(broadcast_if_few(nodes), "node", "left_semi")
+        nodes = pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct()
+        return self.profiles.join(broadcast_if_few(materialize(nodes)), "node", "left_semi")
 
     def _sets_in(self, pairs: DataFrame) -> DataFrame:
         """The shingles of the nodes in ``pairs``, from their texts; no other set is ever stored."""
@@ -300,7 +301,8 @@ class _Join:
 def _first_documents(members: DataFrame) -> DataFrame:
     """Per ``label``, the number of ``rows`` and the ``first`` of them by id, nulls last."""
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), *_DOCUMENT))
-    return materialize(members.groupBy("label").agg(first.alias("first"), F.count("*").alias("rows")))
+    groups = members.groupBy("label").agg(first.alias("first"), F.count("*").alias("rows"))
+    return materialize(groups)
 
 
 def _components(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:

@@ -217,8 +217,8 @@ def keep_identified(
         )
     )
     unchanged = F.col("accepted") & F.col("language").eqNullSafe(F.col("id.label"))
-    changes = materialize(verdicts.where(~unchanged).select("id.*", "language", "accepted").distinct())
-    judged, name = attach(docs, changes, key)
+    changes = verdicts.where(~unchanged).select("id.*", "language", "accepted").distinct()
+    judged, name = attach(docs, materialize(changes), key)
     change = F.col(name)
     return (
         judged.where(change.isNull() | change["accepted"])

@@ -124,7 +124,7 @@ def _stopping_points(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFram
     tokens, reached, rest = F.col("tokens"), F.col("reached"), F.col("rest")
     place = _permute(F.col("key"), F.col("source"), F.col("blocks"), F.col("full_epochs"), seed)
     placed = join_null_safe(sizes, quotas.drop("tokens"), ["source"]).select(
-        "source", "rest", "tokens", place["block"].alias("last_block"), place["document"].alias("at")
+        "source", rest, tokens, place["block"].alias("last_block"), place["document"].alias("at")
     )
     blocks = placed.groupBy("source", "last_block", "rest").agg(F.sum(tokens).alias("tokens"))
     last_blocks = materialize(
@@ -210,9 +210,8 @@ def mix_sources(
     be null or repeat: rows that agree in id, text and source all count and are drawn together.
     An empty table gives an empty mix. A budget beyond ``max_epochs`` raises ``ValueError``.
     """
-    plans = plan_mixture(
-        docs, mixture, id_col=id_col, text_col=text_col, source_col=source_col, tokens_col=tokens_col
-    )
+    columns = {"id_col": id_col, "text_col": text_col, "source_col": source_col}
+    plans = plan_mixture(docs, mixture, tokens_col=tokens_col, **columns)
     planned, plan_name = attach(docs, plans, {"source": F.col(source_col)}, "inner")
     key_name, epoch_name = unused_name(planned, "key"), unused_name(planned, "pass")
     plan, epoch = F.col(plan_name), F.col(epoch_name)

@@ -123,7 +123,8 @@ def _place(items: DataFrame, rules: PackingRules) -> DataFrame:
     # Equal rows are numbered by expanding their count, in many tasks if the count is large.
     stretches = counted.withColumn("first", _from_zero_to(copies, _COPIES_PER_ROW))
     if (most_copies or 0) > _COPIES_PER_ROW:
-        stretches = stretches.repartition(shuffle_partitions(items.sparkSession), *stretches.columns)
+        tasks = shuffle_partitions(items.sparkSession)
+        stretches = stretches.repartition(tasks, *stretches.columns)
     in_stretch = F.least(copies - F.col("first"), F.lit(_COPIES_PER_ROW))
     pieces = (
         stretches.withColumn("copy", _from_zero_to(in_stretch))
@@ -177,12 +178,12 @@ def pack_documents(
     result does not depend on partitioning.
 
     Tokens are words, unless ``tokens_col`` holds a count; there, null and negative counts are 0.
-    Equal texts form a cluster, unless ``cluster_col`` holds one, such as a near-duplicate component.
+    Equal texts form a cluster, unless ``cluster_col`` holds one, such as a near-duplicate group.
 
     A null or empty text is one piece of no tokens with a null bin. A long text fills whole bins and
     its rest is packed. A null source is a source of its own, and a null cluster conflicts with
-    nothing. Ids may be null or repeat: equal rows are all packed, as ``copy`` 0, 1 and so on. Pieces
-    of equal length are taken in the order of a hash. An empty table gives an empty result.
+    nothing. Ids may be null or repeat: equal rows are all packed, as ``copy`` 0, 1 and so on.
+    Pieces of equal length are taken in the order of a hash. An empty table gives an empty result.
     """
     length = F.col(tokens_col) if tokens_col else word_count(text_of(text_col))
     items = _items(docs, length, id_col, text_col, source_col, cluster_col)
@@ -200,8 +201,8 @@ def pack_sequences(
 ) -> DataFrame:
     """The sequences that :func:`pack_documents` lays out by words, filled with their texts.
 
-    Returns ``bin_id``, ``n_tokens`` and the parallel arrays ``doc_ids``, ``sources``, ``pieces`` and
-    ``texts``. A document's pieces, put together, are its text. One without words is in no sequence.
+    Returns ``bin_id``, ``n_tokens`` and the parallel arrays ``doc_ids``, ``sources``, ``pieces``
+    and ``texts``. A document's pieces add up to its text. One without words is in no sequence.
     """
     text = text_of(text_col)
     items = _items(docs, word_count(text), id_col, text_col, source_col, cluster_col)

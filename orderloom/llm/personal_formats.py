@@ -109,7 +109,8 @@ def _dialling_digits(value: Column) -> Column:
 
 
 def _write_phone(value: Column, number: Column) -> Column:
-    return _with_digits(value, F.concat(F.slice(_digits(value), 1, _dialling_digits(value)), number))
+    dialling_code = F.slice(_digits(value), 1, _dialling_digits(value))
+    return _with_digits(value, F.concat(dialling_code, number))
 
 
 def _is_social_security(value: Column) -> Column:
@@ -156,7 +157,7 @@ def _date_format(pattern: str, layout: str) -> Format:
 
     def day_number(value: Column) -> Column:
         year, month, day = (
-            F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")
+            F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")
         )
         return F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(_FIRST_DAY))
 

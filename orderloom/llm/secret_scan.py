@@ -157,7 +157,7 @@ def scan_secrets(
 ) -> DataFrame:
     """Each row's ``id`` and ``spans``: structs of ``kind``, ``start``, ``end`` and ``p_value``.
 
-    Offsets count code points from 0, and ``end`` is exclusive. A rule's spans are its whole matches,
+    Offsets count code points from 0, and ``end`` is exclusive. A rule's spans are whole matches,
     leftmost and not overlapping; they always stay and have no p-value. The battery adds spans of
     the kinds ``random_<encoding>``, under the error rates of :func:`reported_levels`. Different
     kinds may overlap. Spans are ordered by start; at one start, rules come first, in their order.

@@ -85,7 +85,7 @@ def _read_header(stream: BinaryIO, limit: int) -> bytes:
 
 
 def stream_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
-    """The chunks of an uncompressed WARC stream, with the length and digest of the payload so far."""
+    """The chunks of an uncompressed WARC stream, with the payload's length and digest so far."""
     while raw_header := _read_header(stream, MAX_HEADER_BYTES):
         if raw_header in _LINE_ENDS:
             continue
@@ -148,7 +148,7 @@ def write_archives(
     if system.exists(location) and len(system.listStatus(location)):
         raise FileExistsError(f"{folder} is not empty.")
     system.mkdirs(location)
-    address = system.makeQualified(location).toString()
+    address = filesystem.in_full(spark, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = rows_in(batches)

@@ -136,11 +136,13 @@ def list_records(chunks: DataFrame) -> DataFrame:
     measured = ["payload_bytes", "payload_digest"]
     revisits, others = records.where(is_revisit).drop(*measured), records.where(~is_revisit)
     targets = materialize(
-        others.select(F.col("record_id").alias("target"), F.col("page_id").alias("refers_to"), *measured)
+        others.select("record_id", "page_id", *measured)
+        .toDF("target", "refers_to", *measured)
         .join(revisits.select("target").distinct(), "target", "left_semi")
         .dropDuplicates(["target"])
     )
-    resolved = others.unionByName(revisits.join(targets, "target", "left"), allowMissingColumns=True)
+    revisits = revisits.join(targets, "target", "left")
+    resolved = others.unionByName(revisits, allowMissingColumns=True)
     stated = F.regexp_extract("stated", f"^{_DIGEST_LABEL}([0-9a-f]{{64}})$", 1)
     verified = F.when(stated != "", stated == F.col("payload_digest"))
     return resolved.withColumn("verified", verified).drop("target", "stated")

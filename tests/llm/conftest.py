@@ -24,7 +24,8 @@ def corpus(small_shop):
 def awkward_corpus(spark, tmp_path_factory):
     footer = "Every page of this Made-Up site ends with the same line. É"
     body, long_body = made_up_words(60, "body"), made_up_words(30_000, "long")
-    texts = [None, "", " \t\n", None, "one", "ONE ", "one two three", "É é", "é é", "\n\n", "a\xa0b"]
+    texts = [None, "", " \t\n", None, "one", "ONE ", "one two three"]
+    texts += ["É é", "é é", "\n\n", "a\xa0b"]
     texts += [" ".join(body), " ".join(body).upper(), " ".join([*body, "tail"]), " ".join(body)]
     texts += [" ".join(long_body), "\n".join(long_body[5:])]
     texts += [f"page {n}\n {footer}\r\n\x0b{footer.replace('same', 'SAME')}" for n in range(6)]

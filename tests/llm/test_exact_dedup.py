@@ -15,6 +15,10 @@ from tests.support import file_times, rows_of
 VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
 
 
+def hash_of_length(text):
+    return F.xxhash64(F.length(text))
+
+
 def verdicts_by_brute_force(rows):
     groups = {text: [n for n, other in rows if other == text] for _, text in rows}
     return sorted((n, max(groups[t]), len(groups[t]), n == max(groups[t])) for n, t in rows)
@@ -32,8 +36,8 @@ def test_directory_doubles_only_for_the_bucket_that_needs_another_bit():
 
 def test_colliding_hashes_are_told_apart_by_their_bytes(spark, tmp_path, as_if_large):
     draw = random.Random(3)
-    rows = [(n, "the hot text" if n % 3 == 0 else f"text {draw.randrange(150)}") for n in range(400)]
-    index = HashIndex(spark, str(tmp_path), bucket_bytes=200, hasher=lambda t: F.xxhash64(F.length(t)))
+    rows = [(n, "hot text" if n % 3 == 0 else f"text {draw.randrange(150)}") for n in range(400)]
+    index = HashIndex(spark, str(tmp_path), bucket_bytes=200, hasher=hash_of_length)
     marked = mark_exact_duplicates(documents(spark, rows).repartition(5), index)
     assert sorted(rows_of(marked.select(VERDICT))) == verdicts_by_brute_force(rows)
     assert index.entries().agg(F.max("link")).first()[0] > 20

@@ -25,7 +25,7 @@ def links_by_brute_force(rows, similarity):
     for doc_id, text in rows:
         words = text.encode().lower().split()
         sets[doc_id] = {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))}
-    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    pairs = ((a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(sets.items(), 2))
     return [pair for pair in pairs if Fraction(*pair[2:]) >= Fraction(str(similarity.threshold))]
 
 
@@ -52,7 +52,7 @@ def drifting_texts(count, vocabulary, seed):
 
 def test_shingles_ignore_ascii_case_and_spacing_only():
     assert len(shingle_set(b"a b a b a b", 2)) == 2
-    assert [len(shingle_set(text, 4)) for text in (b"", b" \t\n", b"a", b"a b c d e")] == [0, 0, 1, 2]
+    assert [len(shingle_set(t, 4)) for t in (b"", b" \t\n", b"a", b"a b c d e")] == [0, 0, 1, 2]
     assert shingle_set(b" A\x0b\r\nb ", 4) == shingle_set(b"a b", 4) != shingle_set(b"b a", 4)
     assert shingle_set("É".encode(), 4) != shingle_set("é".encode(), 4)
 
@@ -71,7 +71,8 @@ def test_every_link_and_link_count(spark, as_if_large):
     links = links_by_brute_force(rows, similarity)
     first = components_of(dict(rows), [link for link in links if link[2] == link[3]])
     pairs, members = similar_pairs(documents(spark, rows), similarity)
-    assert sorted(rows_of(pairs)) == [link for link in links if all(first[n] == n for n in link[:2])]
+    between_representatives = [link for link in links if all(first[n] == n for n in link[:2])]
+    assert sorted(rows_of(pairs)) == between_representatives
     degrees = Counter(n for link in links for n in link[:2])
     assert sorted(rows_of(members.drop("n_shingles"))) == [(n, first[n], degrees[n]) for n in first]
     assert any(4 * shared == 3 * union for *_, shared, union in links)
@@ -101,10 +102,12 @@ def test_large_groups_and_shared_passages_cost_linear_work(spark):
 def test_odd_rows_and_clashing_columns(spark):
     long = made_up_words(100_000, "long")
     rows = [(1, None), (2, ""), (2, ""), (None, "a b"), (5, "A b"), (None, "c"), (3, "d"), (3, "d")]
-    rows += [(3, "e"), (7, " ".join(long)), (6, " ".join(long[:-5000])), (8, " ".join(long[:50_000]))]
+    rows += [(3, "e"), (7, " ".join(long)), (6, " ".join(long[:-5000]))]
+    rows += [(8, " ".join(long[:50_000]))]
     docs = with_clashing_columns(documents(spark, rows))
     assert Counter(rows_of(similarity_components(docs))) == Counter(
-        [(1, 0, 1), (2, 0, 2), (2, 0, 2), (None, 1, 5), (5, 1, 5), (None, 1, None), *[(3, 1, 3)] * 3]
+        [(1, 0, 1), (2, 0, 2), (2, 0, 2), (None, 1, 5), (5, 1, 5), (None, 1, None)]
+        + [(3, 1, 3)] * 3
         + [(7, 99_996, 6), (6, 94_996, 6), (8, 49_996, 8)]
     )
     kept = drop_near_duplicates(docs)

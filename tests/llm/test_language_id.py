@@ -92,14 +92,17 @@ def test_training_reads_no_more_examples_than_its_bound(spark):
 
 
 def test_markup(spark):
-    page = '<HTML class=x LANG=\'fr-CA\'><script>a="</p>"</script><!-- <b> -->1 < 2&nbsp;oui<style>x'
+    page = '<HTML class=x LANG=\'fr-CA\'><script>a="</p>"</script>'
+    page += "<!-- <b> -->1 < 2&nbsp;oui<style>x"
     meta = '<meta content="es" http-equiv="Content-Language">'
-    rows = [(page, "HTTPS://user@Www.Example.org.:80/a"), (meta, "no address"), (None, None)]
+    rows = [(page, "HTTPS://user@W.Example.org.:80/a"), (meta, "no address"), (None, None)]
     html = F.col("html")
     read = frame(spark, rows, "html string, url string").select(
-        F.trim(markup.visible_text(html)), markup.declared_language(html), markup.host_of(F.col("url"))
+        F.trim(markup.visible_text(html)),
+        markup.declared_language(html),
+        markup.host_of(F.col("url")),
     )
-    assert rows_of(read) == [("1 < 2 oui", "fr-CA", "www.example.org"), ("", "es", None), (None,) * 3]
+    assert rows_of(read) == [("1 < 2 oui", "fr-CA", "w.example.org"), ("", "es", None), (None,) * 3]
 
 
 def test_odd_rows_and_clashing_columns(spark, model, as_if_large):

@@ -31,7 +31,8 @@ def best_fit_by_brute_force(pieces, rules):
 
     bins = []
     for piece in pieces:
-        filled = {n: sum(p[0] for p in held) for n, held in enumerate(bins) if allowed([*held, piece])}
+        usable = [number for number, held in enumerate(bins) if allowed([*held, piece])]
+        filled = {number: sum(length for length, *_ in bins[number]) for number in usable}
         chosen = max(filled, key=filled.get, default=len(bins))
         bins[chosen : chosen + 1] = [[*(bins[chosen] if filled else []), piece]]
         yield chosen, filled.get(chosen, 0)
@@ -93,4 +94,5 @@ def test_sequences_hold_every_text_of_odd_rows(spark, as_if_large):
     assert sorted(rows_of(sequences.select("n_tokens"))) == [(1,), (1812,), (4096,), (4096,)]
     parts = rows_of(sequences.select(F.inline(F.arrays_zip("doc_ids", "pieces", "texts"))))
     assert "".join(text for _, _, text in sorted(p for p in parts if p[0] == 4)) == long
-    assert Counter(p for p in parts if p[0] != 4) == {(None, 0, "a b"): 1, (3, 0, "c"): 2, (3, 0, "d"): 1}
+    short = Counter(part for part in parts if part[0] != 4)
+    assert short == {(None, 0, "a b"): 1, (3, 0, "c"): 2, (3, 0, "d"): 1}

@@ -46,7 +46,7 @@ def passes_luhn(number):
 
 
 def shape(text):
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
+    return [(c.isdigit(), c.isupper()) if c.isalnum() else c for c in text]
 
 
 def replaced(spark, texts, key=KEY, **options):
@@ -59,7 +59,7 @@ def pseudonyms(spark):
     docs = documents(spark, [(n, f"({value}).") for n, value in enumerate(VALID)])
     rows = sorted(pseudonymize(docs, KEY).collect())
     assert [row.text for row in rows] == [f"({row.pseudonyms[0].value})." for row in rows]
-    assert [[found.kind for found in row.pseudonyms] for row in rows] == [[k] for k in VALID.values()]
+    assert [found.kind for row in rows for found in row.pseudonyms] == list(VALID.values())
     return {value: row.pseudonyms[0].value for value, row in zip(VALID, rows)}
 
 

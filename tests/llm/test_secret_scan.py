@@ -14,8 +14,12 @@ from tests.llm.support import documents, stored_rows, with_clashing_columns
 from tests.support import rows_of
 
 BASE62 = dict(ENCODINGS)["base62"]
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+NAMES = "password|passwd|secret|token|api_?key"
+PLAIN_RULES = [
+    ("assign", f"""(?i)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 
 
 def matches_by_brute_force(text):
@@ -44,7 +48,7 @@ def test_chi_squared_tail_gives_the_tabulated_values():
 
 
 def test_encoding_is_the_smallest_alphabet_that_holds_the_token():
-    tokens = ["0123", "0a1f", "0A1F", "2AZ7", "0az9", "0aZ9", "a+Z/", "a-Z_", "a+Z_", "Word", "WORD"]
+    tokens = "0123 0a1f 0A1F 2AZ7 0az9 0aZ9 a+Z/ a-Z_ a+Z_ Word WORD".split()
     assert [(infer_encoding(token) or [None])[0] for token in tokens] == [
         "decimal", "hex", "hex", "base32", "base36", "base62", "base64", "base64", None, None, None
     ]
@@ -53,7 +57,8 @@ def test_encoding_is_the_smallest_alphabet_that_holds_the_token():
 @pytest.mark.parametrize("length", [20, 40, 300])
 @pytest.mark.parametrize("alphabet", dict(ENCODINGS).values())
 def test_random_tokens_rarely_fail(alphabet, length):
-    p_values = np.array([randomness_p_value(k, alphabet) for k in made_up_keys(alphabet, length, 1500)])
+    keys = made_up_keys(alphabet, length, 1500)
+    p_values = np.array([randomness_p_value(key, alphabet) for key in keys])
     assert (p_values < 0.01).mean() < 0.02
     assert 0.44 < (p_values > 0.5).mean() < 0.65
 
@@ -62,7 +67,8 @@ def test_each_test_catches_its_own_flaw():
     draw = np.random.default_rng(0)
     assert randomness.uniformity_test(draw.integers(4, 12, 80), 16) < 1e-6
     alternating = draw.integers(0, 8, 80) + np.arange(80) % 2 * 8
-    assert randomness.runs_test(alternating, 16) < 1e-6 < randomness.uniformity_test(alternating, 16)
+    assert randomness.runs_test(alternating, 16) < 1e-6
+    assert randomness.uniformity_test(alternating, 16) > 1e-6
     counter = np.arange(80) % 16
     assert randomness.serial_correlation_test(counter, 16) < 1e-6
     assert randomness.uniformity_test(counter, 16) == 1
@@ -82,8 +88,8 @@ def test_cut_off_rises_where_false_alarms_would_swamp_the_keys():
 
 def test_rules_match_as_their_plain_patterns_do(spark):
     draw = random.Random(6)
-    parts = ["Token", "api_key", "secret", "ſecret", "toKen", "=", ":", " ", '"', "é😀", "\n", "AKIA"]
-    parts += ["ABC123", "0123456789abcdef", "short"]
+    parts = ["Token", "api_key", "secret", "ſecret", "to\N{KELVIN SIGN}en", "=", ":", " ", '"']
+    parts += ["é😀", "\n", "AKIA", "ABC123", "0123456789abcdef", "short"]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(300)] + ["token=secret = abcdefghij"]
     found = [[s for s in spans if "random" not in s[0]] for spans in spans_in(spark, texts)]
     assert found == [matches_by_brute_force(text) for text in texts]
@@ -92,7 +98,7 @@ def test_rules_match_as_their_plain_patterns_do(spark):
 
 def test_battery_finds_unannounced_keys_and_passes_over_names(spark):
     draw, keys = random.Random(7), made_up_keys(BASE62, 40, 200)
-    words = "Get Set Buffer Manager Request Handler Factory Stream Config Utf8 Element Index".split()
+    words = "Get Set Buffer Manager Request Handler Factory Stream Config Utf8 Node Index".split()
     names = ["".join(draw.sample(words, 7)) for _ in range(600)]
     names += ["x" * 39 + "1", "0123456789" * 4, "Donaudampfschifffahrtsgesellschaft"]
     spans = spans_in(spark, [f"see {key}." for key in keys] + names)
@@ -107,7 +113,8 @@ def test_key_is_found_behind_a_prefix(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     secret = "passwd: made-up-1"
-    rows = [(1, None), (2, ""), (None, secret), (3, secret), (3, secret), (4, "é " * 500_000 + secret)]
+    rows = [(1, None), (2, ""), (None, secret), (3, secret), (3, secret)]
+    rows += [(4, "é " * 500_000 + secret)]
     found = scan_secrets(with_clashing_columns(documents(spark, rows))).orderBy("id").collect()
     near, far = [("assign", 0, 17, None)], [("assign", 1_000_000, 1_000_017, None)]
     assert found == [(None, near), (1, []), (2, []), (3, near), (3, near), (4, far)]

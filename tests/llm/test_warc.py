@@ -58,13 +58,15 @@ def test_files_are_standard_with_one_gzip_member_per_record(spark, tmp_path):
 
 
 def test_chunks_carry_the_digest_of_the_payload_so_far(spark, tmp_path):
-    chunks = archived(spark, tmp_path / "a folder%20", [(1, "u", LONG)]).orderBy("chunk_no").collect()
+    chunks = archived(spark, tmp_path / "a folder%20", [(1, "u", LONG)])
+    chunks = chunks.orderBy("chunk_no").collect()
     payload = LONG.encode()
     assert [chunk.is_last for chunk in chunks] == [False] * (len(payload) // 1000) + [True]
     for number, chunk in enumerate(chunks):
         so_far = payload[: 1000 * (number + 1)]
         assert chunk.data == so_far[1000 * number :]
-        assert (chunk.bytes_so_far, chunk.digest_so_far) == (len(so_far), sha256(so_far).hexdigest())
+        assert chunk.bytes_so_far == len(so_far)
+        assert chunk.digest_so_far == sha256(so_far).hexdigest()
 
 
 def test_shuffled_and_repeated_chunks_give_the_same_archive_back(spark, tmp_path):
@@ -76,7 +78,8 @@ def test_shuffled_and_repeated_chunks_give_the_same_archive_back(spark, tmp_path
 
 def test_a_huge_record_passes_through_in_little_memory(tmp_path):
     size, count = 2**16, 1000
-    chunks = (("r", n, n == count - 1, header("r", size * count), b"", bytes(size)) for n in range(count))
+    stated = header("r", size * count)
+    chunks = (("r", n, n == count - 1, stated, b"", bytes(size)) for n in range(count))
     tracemalloc.start()
     with open(tmp_path / "huge.warc.gz", "wb") as file:
         file.writelines(gzip_members(chunks, level=1))
@@ -88,7 +91,8 @@ def test_a_huge_record_passes_through_in_little_memory(tmp_path):
 
 
 def test_uncompressed_archive_of_another_writer(spark, tmp_path):
-    (tmp_path / "other.warc").write_text(f"{header('a', 3)}x\ny\r\n\r\n{header('b', 0)}", newline="")
+    records = f"{header('a', 3)}x\ny\r\n\r\n{header('b', 0)}"
+    (tmp_path / "other.warc").write_bytes(records.encode())
     chunks = read_archives(spark, str(tmp_path))
     assert rows_of(chunks.select("record_id", "data", header_field("Content-Length"))) == [
         ("a", b"x\ny", "3"), ("b", b"", "0")
