@@ -29,7 +29,7 @@ from orderloom.llm.columns import text_of
 from orderloom.llm.frames import attach, unused_name
 from orderloom.scratch import materialize, scratch_path
 
-# The directory lives on the driver and is broadcast, so it stops doubling at about a million slots.
+# The directory is held in memory and broadcast, so it stops doubling at about a million slots.
 # Buckets then grow beyond their size, which costs an owner time but no memory.
 MAX_DEPTH = 20
 

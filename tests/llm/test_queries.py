@@ -6,6 +6,8 @@ import pytest
 
 from orderloom.directory import queries_of
 from orderloom.llm import duckdb_sql
+from orderloom.llm.__main__ import main
+from orderloom.scratch import OUTPUT_SETTING
 from tests.support import LARGE_DATA_PLANS, assert_matches_sql, configured, rows_of
 
 QUERIES = queries_of("llm")
@@ -30,3 +32,11 @@ def runs(request, spark):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(runs, name):
     runs[name].result()
+
+
+def test_command_line_stores_the_result_and_keeps_the_archives(spark, awkward_corpus, tmp_path):
+    output = str(tmp_path / "records")
+    with configured(spark, {OUTPUT_SETTING: ""}):
+        main(["archived_pages", "--data", awkward_corpus, "--output", output, f"--keep={tmp_path}"])
+    assert spark.read.parquet(output).count() == 10
+    assert list(tmp_path.glob("archives/*.warc.gz"))
