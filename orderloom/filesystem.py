@@ -21,11 +21,6 @@ def in_full(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString().rstrip("/")
 
 
-def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies below it, however either is spelt."""
-    return f"{in_full(spark, path)}/".startswith(f"{in_full(spark, folder)}/")
-
-
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a new path on the same file system."""
     system, location = resolve(spark, path)
