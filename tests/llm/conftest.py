@@ -2,12 +2,16 @@
 
 import pytest
 
-from tests.llm.support import DOCUMENTS, documents, made_up_words, with_clashing_columns
+from tests.llm.support import (
+    DOCUMENTS,
+    EMBEDDINGS,
+    PAGES,
+    documents,
+    made_up_words,
+    with_clashing_columns,
+)
 from tests.support import frame
 
-PAGES = "page_id long, url string, html string"
-EMBEDDINGS = "vec_id long, embedding array<float>"
-
 
 def _write(folder, **tables):
     for name, rows in tables.items():

@@ -20,8 +20,7 @@ from orderloom.llm.warc_files import (
     write_archives,
 )
 from orderloom.llm.warc_pages import list_records, pages_to_chunks
-from tests.llm.conftest import PAGES
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import PAGES, with_clashing_columns
 from tests.support import frame, rows_of
 
 LONG = "".join(f"<p>é{n}</p>" for n in range(3000))
