@@ -34,7 +34,13 @@ from orderloom.reports.layout import SHAPES
 from orderloom.reports.views import publish_views
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderloom.sinks.csv_files import write_csv
-from orderloom.sinks.tables import check_replaceable, read_table, replace_table, save_orders
+from orderloom.sinks.tables import (
+    check_apart,
+    check_replaceable,
+    read_table,
+    replace_table,
+    save_orders,
+)
 from orderloom.sources.csv_load import LoadReport, load_orders
 from orderloom.sources.csv_orders import extra_value
 
@@ -42,6 +48,8 @@ log = logging.getLogger(__name__)
 
 Steps = dict[str, Callable[[], LoadReport | None]]
 
+_PROGRESS = "progress.json"
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -71,14 +79,7 @@ class Refresh:
     table_name: str | None = None
 
     def __post_init__(self) -> None:
-        output_dir = f"{filesystem.in_full(self.spark, self.output_dir)}/"
-        replaced = tuple(f"{output_dir}{name}/" for name in (*self._folders(), "progress.json"))
-        inputs = {filesystem.in_full(self.spark, self.input_path)}
-        for source in inputs.union(filesystem.glob(self.spark, self.input_path)):
-            if output_dir.startswith(f"{source}/"):
-                raise ValueError("The output folder lies within the input and would be loaded too.")
-            if f"{source}/".startswith(replaced):
-                raise ValueError(f"The input {source} lies within an output and would be lost.")
+        check_apart(self.spark, self.input_path, map(self.path, [*self._folders(), _PROGRESS]))
 
     def _folders(self) -> list[str]:
         """Every folder that this refresh may replace."""
@@ -97,7 +98,7 @@ class Refresh:
         """
         reading = [sorted(self.null_markers), self.lenient, self.table_name]
         input_id = f"{fingerprint(self.spark, self.input_path)} {reading}"
-        progress = Progress(self.spark, self.path("progress.json"), input_id)
+        progress = Progress(self.spark, self.path(_PROGRESS), input_id)
         stages = self._stages(progress)
         steps = {name: step for stage in stages for name, step in stage.items()}
         names = list(steps)

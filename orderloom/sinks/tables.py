@@ -1,6 +1,6 @@
 """Parquet tables, by path or by name. Each writer returns a scan of what is now stored."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -59,6 +59,21 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} has no {OWNERSHIP_MARKER} file, and is left as it is.")
 
 
+def check_apart(spark: SparkSession, input_path: str, outputs: Iterable[str]) -> None:
+    """Make sure that a job neither overwrites its input nor reads its own outputs.
+
+    Raises:
+        ValueError: if anything that ``input_path`` matches lies within an output, or around one.
+    """
+    sources = {filesystem.in_full(spark, input_path), *filesystem.glob(spark, input_path)}
+    for output in (filesystem.in_full(spark, path) for path in outputs):
+        for source in sources:
+            if f"{source}/".startswith(f"{output}/"):
+                raise ValueError(f"The input {source} lies within an output and would be lost.")
+            if output.startswith(f"{source}/"):
+                raise ValueError(f"The output {output} lies within the input and would be read.")
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[None]:
     """Guard a block that overwrites ``path``, and mark the folder, even if the block is stopped."""

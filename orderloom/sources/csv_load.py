@@ -15,7 +15,7 @@ from orderloom.concurrency import run_concurrently
 from orderloom.functions.csv_text import NULL_MARKERS
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.scratch import scratch_path, scratch_scope
-from orderloom.sinks.tables import read_table, replace_table
+from orderloom.sinks.tables import check_apart, read_table, replace_table
 from orderloom.sources.csv_orders import BAD_VALUE, OrderFiles, read_order_files, with_named_extras
 from orderloom.sources.text_lines import steady_splits
 
@@ -95,9 +95,12 @@ def load_orders(
         before_replacing: called once the export is accepted, before anything is overwritten.
 
     Raises:
+        ValueError: if the input and one of the tables lie within each other.
         DamagedExportError: if the load :meth:`~LoadReport.exceeds` the limits. Both tables then
             stay as they are, and the faulty lines go to ``<refused_path>_rejected``.
     """
+    rejected_path = f"{refused_path}_rejected"
+    check_apart(spark, input_path, [table_path, refused_path, rejected_path])
     place, problem = ["source_file", "line_no"], F.col("problem")
     with scratch_scope(spark):
         with steady_splits(spark):
@@ -108,8 +111,8 @@ def load_orders(
         report = LoadReport(**counts, extra_columns=extras)
         faulty = staged.where(problem != _SOUND).select(*place, problem, "line_text", "bad_columns")
         if report.exceeds(max_refused_lines, max_bad_values):
-            replace_table(faulty, f"{refused_path}_rejected")
-            raise DamagedExportError(f"{report} of {input_path}; see {refused_path}_rejected.")
+            replace_table(faulty, rejected_path)
+            raise DamagedExportError(f"{report} of {input_path}; see {rejected_path}.")
 
         before_replacing()
         loaded = staged.where(problem.isin(_SOUND, BAD_VALUE))
