@@ -50,12 +50,22 @@ def _normal_tails(z: float) -> float:
     return erfc(abs(z) / sqrt(2))
 
 
+def _fit_of_cells(symbols: np.ndarray, cell_of: np.ndarray) -> float:
+    """Chi-squared test of how the symbols fill some cells, given each symbol's cell."""
+    expected = np.bincount(cell_of) * (len(symbols) / len(cell_of))
+    observed = np.bincount(cell_of[symbols], minlength=len(expected))
+    return chi_squared_tail(float(((observed - expected) ** 2 / expected).sum()), len(expected) - 1)
+
+
 def uniformity_test(symbols: np.ndarray, radix: int) -> float:
     """Chi-squared test of the symbols' frequencies. Short tokens pool neighbouring symbols."""
     cells = max(2, min(radix, len(symbols) // _EXPECTED_PER_CELL))
-    expected = np.bincount(np.arange(radix) * cells // radix) * (len(symbols) / radix)
-    observed = np.bincount(symbols * cells // radix, minlength=cells)
-    return chi_squared_tail(float(((observed - expected) ** 2 / expected).sum()), cells - 1)
+    return _fit_of_cells(symbols, np.arange(radix) * cells // radix)
+
+
+def _character_classes(alphabet: str) -> np.ndarray:
+    """Each symbol's class, numbered from 0: not a letter, upper case or lower case."""
+    return np.unique([c.isalpha() + c.islower() for c in alphabet], return_inverse=True)[1]
 
 
 def runs_test(symbols: np.ndarray, radix: int) -> float:
@@ -72,9 +82,14 @@ def serial_correlation_test(symbols: np.ndarray, radix: int) -> float:
 
 
 def randomness_p_value(token: str, alphabet: str) -> float:
-    """The three tests combined by Simes's rule, which allows for their positive dependence."""
+    """The tests combined by Simes's rule, which allows for their positive dependence.
+
+    Uniformity is also tested on whole character classes, which exposes even a short identifier.
+    """
     numbering = bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet))))
     symbols = np.frombuffer(token.encode().translate(numbering), np.uint8).astype(np.int64)
     tests = (uniformity_test, runs_test, serial_correlation_test)
-    ascending = sorted(test(symbols, len(alphabet)) for test in tests)
-    return min(p * len(tests) / rank for rank, p in enumerate(ascending, 1))
+    p_values = [test(symbols, len(alphabet)) for test in tests]
+    if (classes := _character_classes(alphabet)).any():
+        p_values.append(_fit_of_cells(symbols, classes))
+    return min(p * len(p_values) / rank for rank, p in enumerate(sorted(p_values), 1))

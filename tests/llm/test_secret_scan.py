@@ -103,7 +103,7 @@ def test_battery_finds_unannounced_keys_and_passes_over_names(spark):
     names += ["x" * 39 + "1", "0123456789" * 4, "Donaudampfschifffahrtsgesellschaft"]
     spans = spans_in(spark, [f"see {key}." for key in keys] + names)
     assert spans[:200].count([("random_base62", 4, 44)]) >= 190
-    assert sum(map(bool, spans[200:])) <= 0.25 * sum(map(bool, spans))
+    assert sum(map(bool, spans[200:])) <= 0.1 * sum(map(bool, spans))
 
 
 def test_key_is_found_behind_a_prefix(spark):
