@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
@@ -32,6 +33,24 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return left.join(right.hint("merge"), list(keys))
 
 
+def _broadcast_bytes(table: DataFrame) -> Column:
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _BYTES_PER_HASH_ENTRY
+    return F.zeroifnull(F.sum(row_bytes))
+
+
+def join_for_rereading(
+    rows: DataFrame, side: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A left join to a stored ``side`` that shuffles ``rows`` at most once, however often read.
+
+    The side is measured first. If it is small enough it is broadcast, and each reader scans
+    ``rows`` again. Otherwise the join's result is stored.
+    """
+    if side.agg(_broadcast_bytes(side)).first()[0] <= max_broadcast_bytes:
+        return rows.join(side.hint("broadcast"), key, "left")
+    return materialize(rows.join(side, key, "left"))
+
+
 def _is_among(column: Column, ascending: Sequence) -> Column:
     """``isin`` as a search tree of comparisons, which Parquet checks against each page's range."""
     if len(ascending) == 1:
@@ -55,13 +74,12 @@ def rows_with_keys(
     about one page per file, however far apart they lie.
     """
     leading = F.col(keys.columns[0])
-    key_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASH_ENTRY
     low, high, known, nulls, size = keys.agg(
         F.min(leading),
         F.max(leading),
         F.count(leading),
         F.count_if(leading.isNull()),
-        F.zeroifnull(F.sum(key_bytes)),
+        _broadcast_bytes(keys),
     ).first()
     wanted = leading.between(low, high)
     if is_sorted and low != high and known <= MAX_SOUGHT_KEYS:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions import measures
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators.joins import MAX_BROADCAST_BYTES, join_for_rereading, join_null_safe
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderloom.scratch import materialize, scratch_scope
 from orderloom.sinks.tables import append_to_table, read_table_or_empty
@@ -20,13 +20,19 @@ def duplicate_order_ids(orders: DataFrame) -> DataFrame:
 
 
 def load_keyed(
-    orders: DataFrame, table_path: str, conflict_path: str
+    orders: DataFrame,
+    table_path: str,
+    conflict_path: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
     """Add orders to a table that holds each id once; return it and the table of conflicts.
 
     Equal rows count as one, with the number of their ``copies``. Rows that differ but share an id
     all go to the conflicts, since nothing says which is right; a row that an earlier load stored
     stays. Rows that either table already has are passed over, so a load can be run again.
+
+    Whole rows are shuffled once if the repeated ids take over ``max_broadcast_bytes``. Below that,
+    only the rows with a repeated or null id are.
     """
     spark = orders.sparkSession
     stored = read_table_or_empty(spark, table_path, KEYED_SCHEMA)
@@ -38,10 +44,8 @@ def load_keyed(
 
     with scratch_scope(spark):
         # The ids alone clear most rows. Only the others are compared in all their columns.
-        # Storing the join's result keeps its two readers from each shuffling all rows.
-        counted = materialize(
-            orders.select(*ORDER_COLUMNS).join(repeated_ids(orders), "order_id", "left")
-        )
+        rows = orders.select(*ORDER_COLUMNS)
+        counted = join_for_rereading(rows, repeated_ids(rows), "order_id", max_broadcast_bytes)
         has_own_id = F.col("order_id").isNotNull() & F.col("n_rows").isNull()
         cleared = counted.where(has_own_id).select(*ORDER_COLUMNS, F.lit(1).alias("copies"))
         doubtful = counted.where(~has_own_id)
