@@ -74,6 +74,15 @@ def test_partial_distinct_counts_add_up(rows):
     assert_same_rows(rows_of(summed), rows_of(expected))
 
 
+def test_partial_distinct_counts_at_levels_that_need_different_sort_orders(rows):
+    rows = rows.withColumn("h", F.nullif(F.col("n") % 7, F.lit(0)))
+    levels = {"all": [], "g": ["g"], "h": ["h"], "both": ["h", "g"]}
+    parts = partial_distinct_counts(rows, "value", levels, "values")
+    expected = rows.dropna(subset="value").cube("g", "h").agg(F.count_distinct("value"))
+    summed = parts.groupBy("level", "g", "h").sum("values").drop("level")
+    assert_same_rows(rows_of(summed), rows_of(expected))
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_keys_are_broadcast_only_if_they_measure_small(spark, rows, records, limit, join):
     keys = frame(spark, [("hot",), ("g7",), (None,)], "g string")

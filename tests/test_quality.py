@@ -40,9 +40,19 @@ def test_keyed_load_adds_each_id_once_over_several_runs(spark, tmp_path):
 
 def test_keyed_load_shuffles_ids_and_whole_rows_once(spark, medium_shop, tmp_path, as_if_large):
     orders = shop.orders(spark, medium_shop)
-    with records_moved(spark) as moved:
-        keys.load_keyed(orders, str(tmp_path / "orders"), str(tmp_path / "conflicts"))
-    assert 1 < moved["shuffled"] / orders.count() < 2.2
+
+    def load(name, **options):
+        paths = str(tmp_path / name / "orders"), str(tmp_path / name / "conflicts")
+        with records_moved(spark) as moved:
+            tables = keys.load_keyed(orders, *paths, **options)
+        return moved["shuffled"] / orders.count(), tables
+
+    shuffles, tables = load("shuffled", max_broadcast_bytes=0)
+    assert 1 < shuffles < 2.2
+    shuffles, broadcast_tables = load("broadcast")
+    assert shuffles < 1.2
+    for table, same in zip(tables, broadcast_tables):
+        assert_same_rows(rows_of(table), rows_of(same))
 
 
 def test_entry_that_cannot_be_booked_is_set_aside_with_its_reason(spark, tmp_path):
