@@ -27,6 +27,7 @@ from orderloom.session import shuffle_partitions
 
 _BIN_BITS = 32
 _COPIES_PER_ROW = 100_000
+_COPIES_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
@@ -212,19 +213,21 @@ def pack_sequences(
     surely_fits = F.octet_length(text) <= 2 * rules.capacity
     cut = F.when(surely_fits, F.array(text)).otherwise(F.regexp_extract_all(text, one_piece, 0))
     key = document_key(id_col, text_col)
-    piece = F.struct(*key, F.col("piece").cast("long").alias("piece")).alias("key")
-    texts = (
-        docs.select(*named(key), cut.alias("cut"))
-        .select(*key, F.posexplode("cut").alias("piece", "text"))
-        .select(piece, "text")
-        .repartition("key")
-        .dropDuplicates(["key"])
+    piece = F.struct(*key, "piece")
+    placements = placements.withColumn("key", piece)
+    # Keys that differ even in nullability are cast by the join, which shuffles the texts again.
+    texts = docs.select(*named(key), F.posexplode_outer(cut).alias("piece", "text")).select(
+        piece.cast(placements.schema["key"].dataType).alias("key"), "text"
     )
+    if placements.groupBy("key").count().where(F.col("count") > _COPIES_PER_TASK).isEmpty():
+        texts = texts.repartition("key").dropDuplicates(["key"])
+    else:
+        # Masses of equal rows are thinned where they are read. Storing lets the join be split.
+        texts = materialize(texts.dropDuplicates(["key"]))
     parts = F.sort_array(F.collect_list(F.struct("bin_offset", "id", "source", "piece", "text")))
     fields = {"doc_ids": "id", "sources": "source", "pieces": "piece", "texts": "text"}
     return (
-        placements.select("*", piece)
-        .join(texts.hint("merge"), "key")
+        placements.join(texts.hint("merge"), "key")
         .repartition("bin_id")
         .groupBy("bin_id")
         .agg(F.sum("n_tokens").alias("n_tokens"), parts.alias("parts"))

@@ -1,5 +1,6 @@
 """Conflict-constrained best-fit packing."""
 
+import re
 from collections import Counter, defaultdict
 
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import packing
 from orderloom.llm.packing import PackingRules, best_fit, pack_documents, pack_sequences
 from tests.llm.support import documents, stored_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 PIECES = st.lists(
     st.tuples(st.integers(1, 10), st.sampled_from("abcd"), st.sampled_from([None, 1, 2, 3])),
@@ -96,3 +97,15 @@ def test_sequences_hold_every_text_of_odd_rows(spark, as_if_large):
     assert "".join(text for _, _, text in sorted(p for p in parts if p[0] == 4)) == long
     short = Counter(part for part in parts if part[0] != 4)
     assert short == {(None, 0, "a b"): 1, (3, 0, "c"): 2, (3, 0, "d"): 1}
+
+
+def test_sequences_shuffle_their_texts_twice(spark, as_if_large):
+    docs = spark.range(50).selectExpr("id AS doc_id", "'word ' || id AS text", "'a' AS source")
+    plan = executed_plan(pack_sequences(docs, PackingRules(capacity=8)))
+    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["bin_id", "key", "key"]
+
+
+def test_masses_of_equal_rows_each_get_a_sequence(spark):
+    docs = spark.range(1500).selectExpr("7L AS doc_id", "'same words' AS text", "'a' AS source")
+    sequences = pack_sequences(docs, PackingRules(capacity=8)).select("doc_ids", "texts")
+    assert [tuple(row) for row in sequences.collect()] == [([7], ["same words"])] * 1500
