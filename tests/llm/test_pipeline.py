@@ -82,7 +82,7 @@ def test_packing_stage_places_every_word_and_keeps_repeats_apart(outputs):
     assert all(row.n_tokens == len(" ".join(row.texts).split()) <= 2048 for row in sequences)
 
 
-@pytest.mark.parametrize(("position", "rows_out"), enumerate([3, 3, 2, 0, 0]))
+@pytest.mark.parametrize(("position", "rows_out"), list(enumerate([3, 3, 2, 0, 0])))
 def test_each_stage_takes_rows_that_hold_next_to_nothing(spark, position, rows_out):
     docs = frame(spark, [(None,) * 5, (None,) * 5, (1, "", None, None, None)], DOCUMENTS)
     _, stage = corpus_pipeline.STAGES[position]
