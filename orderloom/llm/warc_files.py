@@ -33,6 +33,7 @@ MAX_HEADER_BYTES = 16 * 1024**2
 
 _GZIP_WINDOW = 31
 _LINE_ENDS = (b"\r\n", b"\n")
+_HEADER_ENDS = (b"\n\r\n", b"\n\n")
 _WRITTEN = ["record_id", "chunk_no", "is_last", "header", "http_header", "data"]
 _CHUNKS = pa.schema(
     {
@@ -90,6 +91,8 @@ def stream_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
         if raw_header in _LINE_ENDS:
             continue
         header, http_header = raw_header.decode(errors="replace"), b""
+        if not raw_header.endswith(_HEADER_ENDS):
+            raise DamagedArchive(f"The header {header[:80]!r} is cut short or too long.")
         record_id, left = _field(header, "WARC-Record-ID"), _block_length(header)
         if _field(header, "Content-Type").lower().startswith("application/http"):
             http_header = _read_header(stream, min(left, MAX_HEADER_BYTES))

@@ -111,6 +111,15 @@ def test_damage_is_never_passed_over(spark, tmp_path):
         read_archives(spark, str(tmp_path)).count()
 
 
+def test_a_cut_anywhere_in_a_header_is_noticed_even_without_payload():
+    whole = b"WARC/1.0\r\nContent-Length: 0\r\nWARC-Record-ID: a\r\n\r\n"
+    for length in range(1, len(whole)):
+        with pytest.raises(DamagedArchive):
+            list(stream_chunks(io.BytesIO(whole[:length]), 4))
+    for intact in (whole, whole.replace(b"\r", b"")):
+        assert [chunk[0] for chunk in stream_chunks(io.BytesIO(intact), 4)] == ["a"]
+
+
 def test_a_folder_with_files_is_not_written_to(spark, tmp_path):
     (tmp_path / "part-000000.warc.gz").write_text("someone's")
     with pytest.raises(FileExistsError):
