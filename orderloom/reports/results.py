@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures, ratios
 from orderloom.functions.money import TOTAL_AMOUNT
+from orderloom.functions.periods import month_label, month_start
 from orderloom.functions.returns import MIN_RATED_ORDERS
 from orderloom.operators import totals
 from orderloom.operators.enrich import enrich
@@ -83,11 +84,16 @@ def top_products(sales: DataFrame, n: int = 10) -> DataFrame:
 
 
 def shared_totals(enriched: DataFrame) -> DataFrame:
-    """The totals that six results roll up: per product, and per market, a city in a month."""
-    products = totals.by(enriched, [*PRODUCT, "sub_category"]).drop("discount_sum", "discount_rows")
-    markets = totals.by(enriched, ["month", "region", "city"]).drop("returned_revenue")
-    return products.withColumn("is_market", F.lit(False)).unionByName(
-        markets.withColumn("is_market", F.lit(True)), allowMissingColumns=True
+    """The totals that six results roll up: per product, and per market, a city in a month.
+
+    Both come from one scan and one shuffle. ``is_market`` tells them apart, as any key may be null.
+    """
+    product, market = [*PRODUCT, "sub_category"], ["month", "region", "city"]
+    return (
+        enriched.withColumn("month", month_start("date"))
+        .groupingSets([product, market], *product, *market)
+        .agg(*totals.of_orders(), (F.grouping("month") == 0).alias("is_market"))
+        .withColumn("month", month_label("month"))
     )
 
 

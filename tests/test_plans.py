@@ -10,6 +10,7 @@ from orderloom.quality.values import price_outliers
 from orderloom.reports import queries
 from orderloom.reports.charts import CHARTS
 from orderloom.reports.layout import SHAPES
+from orderloom.reports.results import shared_totals
 from orderloom.sources import shop
 from tests.support import executed_plan
 
@@ -41,6 +42,13 @@ def test_one_scan_of_the_needed_columns(spark, small_shop, query, columns):
     assert scans(executed_plan(query(spark, small_shop))) == [columns]
 
 
+def test_shared_totals_take_one_scan_and_one_shuffle(spark, small_shop):
+    plan = executed_plan(shared_totals(queries.orders_enriched(spark, small_shop)))
+    (columns,) = scans(plan)
+    assert "customer_id" not in columns
+    assert plan.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("query", [queries.by_category, queries.category_share])
 def test_grand_total_reuses_the_shuffle_of_its_groups(spark, small_shop, query):
     assert "ReusedExchange" in executed_plan(query(spark, small_shop))
