@@ -5,8 +5,8 @@ encoding that its characters suggest, and is reported if it cannot be told from
 
 The tests grow sharper with length, and what else a corpus writes in an encoding differs too. So
 tokens are judged in families of one encoding and similar length, and each family gets its own
-cut-off from a histogram of all its p-values in the corpus. The texts are read once and never
-shuffled, and the histogram has a fixed size.
+cut-off from a histogram of the p-values of all its distinct tokens in the corpus. The texts are
+read once, only the tokens' hashes are shuffled, and the histogram has a fixed size.
 """
 
 import re
@@ -18,6 +18,7 @@ from math import log2, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -56,7 +57,9 @@ LEVELS = 2.0 ** (-np.arange(256) / 8)
 
 _TOKEN = f"[0-9A-Za-z+/_-]{{{MIN_TOKEN_LENGTH},}}"
 _TOKEN_PART = f"[0-9A-Za-z]{{{MIN_TOKEN_LENGTH},}}"
-_TRIAL = pa.struct({"family": pa.string(), "level": pa.int32(), "p_value": pa.float64()})
+_TRIAL = pa.struct(
+    {"family": pa.string(), "level": pa.int32(), "p_value": pa.float64(), "token_hash": pa.binary()}
+)
 _CANDIDATES = pa.list_(
     pa.struct(
         {
@@ -77,13 +80,14 @@ def _matches(text: str, rule: Rule) -> Iterator[tuple]:
 
 
 def _try_token(token: str) -> tuple[str, tuple] | tuple[None, None]:
-    """The kind that a token would be reported as, and its family, level and p-value."""
+    """The kind that a token would be reported as, and its family, level, p-value and hash."""
     if not (encoding := infer_encoding(token)):
         return None, None
     name, alphabet = encoding
     p_value = randomness_p_value(token, alphabet)
     family = f"{name}/{int(2 * log2(len(token)))}"
-    return f"random_{name}", (family, int(np.count_nonzero(LEVELS[1:] >= p_value)), p_value)
+    level = int(np.count_nonzero(LEVELS[1:] >= p_value))
+    return f"random_{name}", (family, level, p_value, xxhash.xxh3_128_digest(token.encode()))
 
 
 def _tested_tokens(text: str) -> Iterator[tuple]:
@@ -116,7 +120,7 @@ def _candidates(texts: pa.Array, rules: Sequence[Rule]) -> pa.Array:
 
 
 def reported_levels(counts: np.ndarray, miss_rate: float, false_discovery_rate: float) -> int:
-    """How many of the ``LEVELS`` a family reports, given its number of tokens at each.
+    """How many of the ``LEVELS`` a family reports, given its number of distinct tokens at each.
 
     Benjamini and Hochberg's procedure first dismisses tokens as not random, so that at most about
     ``miss_rate`` of the dismissed are keys. What is left can still be mostly short identifiers.
@@ -135,10 +139,15 @@ def reported_levels(counts: np.ndarray, miss_rate: float, false_discovery_rate:
 
 
 def _cut_offs(candidates: DataFrame, miss_rate: float, false_discovery_rate: float) -> Column:
-    """A map from each family to the number of levels that it reports."""
+    """A map from each family to the number of levels that it reports.
+
+    A token counts once however often it occurs. Its copies are no independent trials, and would
+    pile up at one level like false discoveries.
+    """
     trials = candidates.select(F.inline("spans.trial")).where(F.col("family").isNotNull())
+    tokens = trials.select("family", "level", "token_hash").distinct()
     histograms = defaultdict(lambda: np.zeros(len(LEVELS), np.int64))
-    for family, level, count in trials.groupBy("family", "level").count().collect():
+    for family, level, count in tokens.groupBy("family", "level").count().collect():
         histograms[family][level] = count
     levels = [reported_levels(c, miss_rate, false_discovery_rate) for c in histograms.values()]
     return F.map_from_arrays(
@@ -163,8 +172,8 @@ def scan_secrets(
     kinds may overlap. Spans are ordered by start; at one start, rules come first, in their order.
 
     A null or empty text has no spans, and texts of any length are searched whole. Ids may be null
-    or repeat. Every row gets its own result and counts towards the cut-offs. An empty table gives
-    an empty result.
+    or repeat. Every row gets its own result. A token counts once towards the cut-offs, and its
+    verdict holds wherever it occurs. An empty table gives an empty result.
     """
 
     @F.arrow_udf(from_arrow_type(_CANDIDATES))

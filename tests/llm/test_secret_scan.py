@@ -106,6 +106,31 @@ def test_battery_finds_unannounced_keys_and_passes_over_names(spark):
     assert sum(map(bool, spans[200:])) <= 0.1 * sum(map(bool, spans))
 
 
+@pytest.mark.parametrize("n_others", [0, 1000])
+def test_copies_of_a_key_change_no_verdict(spark, n_others):
+    keys = made_up_keys(BASE62, 40, 1100)
+    copied = next(key for key in keys[1000:] if 0.3 < randomness_p_value(key, BASE62) < 0.45)
+    texts = [copied, *keys[:n_others]]
+    alone = spans_in(spark, texts)
+    assert alone[0] == [("random_base62", 0, 40)]
+
+    copies = [f"{copied} on page {n}" for n in range(3000)]
+    *found, crowded = spans_in(spark, [*texts, *copies, f"{copied}\n" * 500])
+    assert sum(map(bool, found)) == sum(map(bool, alone)) + len(copies)
+    assert found == alone + [alone[0]] * len(copies)
+    assert crowded == [("random_base62", 41 * n, 41 * n + 40) for n in range(500)]
+
+
+def test_different_tokens_with_one_p_value_all_count(spark):
+    keys = made_up_keys(BASE62, 40, 100)
+    key = next(key for key in keys if 0.3 < randomness_p_value(key, BASE62) < 0.45)
+    p_value = randomness_p_value(key, BASE62)
+    variants = {key[:n] + symbol + key[n + 1 :] for n in range(40) for symbol in BASE62}
+    alike = sorted(token for token in variants if randomness_p_value(token, BASE62) == p_value)
+    assert len(alike) > 10
+    assert not any(spans_in(spark, alike))
+
+
 def test_key_is_found_behind_a_prefix(spark):
     prefix, (key,) = "settings/production/signing_", made_up_keys("0123456789ABCDEF", 48, 1)
     assert spans_in(spark, [prefix + key]) == [[("random_hex", len(prefix), len(prefix) + 48)]]
