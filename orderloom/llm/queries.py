@@ -21,7 +21,7 @@ from orderloom.llm.warc_files import read_archives, write_archives
 from orderloom.llm.warc_pages import list_records, pages_to_chunks
 from orderloom.scratch import output_path
 
-TRAINING_MIX = Mixture(entropy=0.98, max_epochs=2.0, corpus_share=0.9)
+TRAINING_MIX = Mixture(entropy=0.98, max_epochs=2.0, corpus_share=1.0)
 SEQUENCE_RULES = PackingRules(capacity=2048, max_sources=4)
 
 # Spark hides settings with "secret" in their names when it logs its configuration.
