@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import random
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.csv_text import NULL_MARKERS, parse_value, split_fields, unquote
 from orderloom.schema import ORDER_COLUMNS, ORDER_SCHEMA, ORDER_TYPES
-from orderloom.sources import export_archive, shop
+from orderloom.sources import export_archive, shop, text_lines
 from orderloom.sources.conform import conform_orders, read_orders_csv
 from orderloom.sources.csv_load import LoadReport, load_orders
 from orderloom.sources.csv_orders import OrderFiles, read_order_files
@@ -144,6 +145,50 @@ def test_lenient_reading_takes_a_spreadsheet_export_in_many_splits(spark, config
     assert rows_of(orders.select(*ORDER_COLUMNS)) == [tuple(row.values()) for row in expected]
 
 
+def test_lenient_load_shuffles_only_records_that_cross_a_split(spark, configure, tmp_path):
+    export = write_export(tmp_path / "orders.csv", *[csv_line(product_name='"a\nb"')] * 5000)
+    configure({"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "1"})
+    table, refused = str(tmp_path / "orders"), str(tmp_path / "refused")
+    with records_moved(spark) as moved:
+        report = load_orders(spark, export, table, refused, lenient=True)
+    assert report == LoadReport(loaded_rows=5000, refused_files=0, refused_lines=0)
+    assert moved["shuffled"] < 100
+
+
+@pytest.mark.parametrize(("split_bytes", "few_splits"), [(17, True), (300, True), (300, False)])
+def test_records_do_not_depend_on_splits_or_batches(
+    spark, configure, monkeypatch, tmp_path, as_if_large, split_bytes, few_splits
+):
+    max_lines, rng, expected = 6, random.Random(7), []
+    monkeypatch.setattr(text_lines, "MAX_RECORD_LINES", max_lines)
+    monkeypatch.setattr(text_lines, "fits_broadcast", lambda _: few_splits)
+    kinds = [b"plain", b"", b"cr\r", b'"a","b"', b"\xff\xfe", b'x,"y', b'z"\r']
+    for n, head in enumerate([[b"h"], [b'"h', b"i", b'j"'], [b'"h', *[b"open"] * 20]]):
+        path, lines = tmp_path / f"{n}.csv", head + rng.choices(kinds, k=120)
+        path.write_bytes(b"\n".join(lines) + b"\n")
+        records, opened_on = {}, None
+        for number, line in enumerate(lines, 1):
+            goes_on = opened_on and number - opened_on < max_lines
+            records.setdefault(opened_on if goes_on else number, []).append(line)
+            if line.count(b'"') % 2:
+                opened_on = None if opened_on else number
+        for number, parts in records.items():
+            expected.append((path.name, number, b"\n".join(parts).removesuffix(b"\r")))
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": str(split_bytes),
+            "spark.sql.files.openCostInBytes": "1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+        }
+    )
+
+    files = text_lines.TextFiles(text_lines.scan_lines(spark.read, str(tmp_path)))
+    name, text = F.substring_index("source_file", "/", -1), F.col("line_text").cast("binary")
+    assert_same_rows(rows_of(files.records().select(name, "line_no", text)), expected)
+    firsts = rows_of(files.first_records().select(name, "line_no", text))
+    assert_same_rows(firsts, [record for record in expected if record[1] == 1])
+
+
 def test_na_can_be_a_region(spark, tmp_path):
     path = write_export(tmp_path / "orders.csv", csv_line(region="NA", city=""))
     for orders in (read_order_files(spark, path, [""]).orders(), read_orders_csv(spark, path, [])):
