@@ -1,6 +1,7 @@
 """Operators that split large groups give what one plain window or aggregate would."""
 
 import random
+import re
 from fractions import Fraction
 from math import ceil
 
@@ -83,6 +84,18 @@ def test_partial_distinct_counts_at_levels_that_need_different_sort_orders(rows)
     assert_same_rows(rows_of(summed), rows_of(expected))
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_partial_distinct_counts_sort_more_rows_in_more_tasks(spark, configure, tasks_per_core):
+    configure({"spark.orderloom.rowsPerTask": "100"})
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * tasks).selectExpr("id % 3 AS g", "id DIV 2 AS value")
+    parts = partial_distinct_counts(rows, "value", {"all": [], "g": ["g"]}, "values")
+    shuffles = re.findall(r"hashpartitioning\(_hash[^)]*, (\d+)\), (\w+)", executed_plan(parts))
+    assert set(shuffles) == {(str(tasks), "REPARTITION_BY_NUM")}
+    summed = parts.groupBy("level").sum("values")
+    assert dict(rows_of(summed)) == {"all": 50 * tasks, "g": 100 * tasks}
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_keys_are_broadcast_only_if_they_measure_small(spark, rows, records, limit, join):
     keys = frame(spark, [("hot",), ("g7",), (None,)], "g string")
