@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.concurrency import map_concurrently
 from orderloom.models.logistic import fit_logistic, probability
+from orderloom.operators.joins import MAX_BROADCAST_BYTES, join_lookup
 from orderloom.sinks.tables import replace_table
 
 TRACKED = ("category", "customer_segment", "region", "product_id", "customer_id")
@@ -38,16 +39,18 @@ def _track_records(enriched: DataFrame, column: str, shop_rate: float) -> DataFr
     return enriched.dropna(subset=column).groupBy(column).agg(records.alias(f"{column}_record"))
 
 
-def _with_track_records(orders: DataFrame, model_path: str) -> DataFrame:
-    for column in TRACKED:
+def _with_track_records(orders: DataFrame, model_path: str, record: Column) -> DataFrame:
+    """Add entry ``record`` of each track record. The ids go first, while the rows are narrow."""
+    for column in reversed(TRACKED):
         records = orders.sparkSession.read.parquet(f"{model_path}/track_records/{column}")
-        orders = orders.join(records, column, "left")
+        orders = join_lookup(orders, records, column, MAX_BROADCAST_BYTES // len(TRACKED))
+        orders = orders.withColumn(f"{column}_record", F.get(f"{column}_record", record))
     return orders
 
 
-def _features(record: Column) -> list[Column]:
+def _features() -> list[Column]:
     tenths_off = F.when(F.col("discount").between(0, 1), F.col("discount").cast("double") * 10)
-    known = [tenths_off, *[F.get(f"{column}_record", record) for column in TRACKED]]
+    known = [tenths_off, *[F.col(f"{column}_record") for column in TRACKED]]
     return [F.zeroifnull(feature) for feature in known]
 
 
@@ -62,13 +65,13 @@ def train_return_risk(enriched: DataFrame, model_path: str) -> None:
         replace_table(records, f"{model_path}/track_records/{column}")
 
     map_concurrently(history.sparkSession, save_track_records, TRACKED)
-    examples = _with_track_records(history, model_path)
-    model = fit_logistic(examples, _features(_fold()), "is_returned")
+    examples = _with_track_records(history, model_path, _fold())
+    model = fit_logistic(examples, _features(), "is_returned")
     model.write().overwrite().save(f"{model_path}/regression")
 
 
 def score_return_risk(orders: DataFrame, model_path: str) -> DataFrame:
     """Add ``return_probability`` from a saved model; a null or unseen value counts as average."""
     model = LogisticRegressionModel.load(f"{model_path}/regression")
-    chance = probability(model, _features(F.lit(FOLDS))).alias("return_probability")
-    return _with_track_records(orders, model_path).select(*orders.columns, chance)
+    chance = probability(model, _features()).alias("return_probability")
+    return _with_track_records(orders, model_path, F.lit(FOLDS)).select(*orders.columns, chance)

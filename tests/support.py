@@ -167,7 +167,10 @@ def executed_plan(result):
 
 @contextmanager
 def records_moved(spark):
-    """Counts, once a block has ended, the records that its jobs ``read`` and ``shuffled``."""
+    """Counts, once a block has ended, the records that its jobs ``read`` and ``shuffled``.
+
+    ``most_in_a_task`` is the largest number that one task got from a shuffle.
+    """
     context, group, moved = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -187,6 +190,8 @@ def records_moved(spark):
                         moved["read"] += metrics["Input Metrics"]["Records Read"]
                         written = metrics["Shuffle Write Metrics"]
                         moved["shuffled"] += written["Shuffle Records Written"]
+                        fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                        moved["most_in_a_task"] = max(moved["most_in_a_task"], fetched)
 
 
 def file_times(folder):

@@ -19,6 +19,7 @@ from orderloom.models.clusters import customer_clusters
 from orderloom.models.forecast import expected_rows
 from orderloom.models.holdout import cutoff_date
 from orderloom.models.recommendations import PRIOR_PRODUCTS, recommend
+from orderloom.models.return_risk import train_return_risk
 from orderloom.models.unusual_customers import unusual_customers
 from orderloom.operators.enrich import enrich
 from orderloom.schema import RETURNS_LOG_SCHEMA
@@ -29,6 +30,7 @@ from tests.support import (
     frame,
     order,
     orders_frame,
+    records_moved,
     rows_of,
     sql_rows,
 )
@@ -77,6 +79,13 @@ def test_return_risk_separates_and_is_calibrated(spark, medium_shop):
     assert np.mean(scores) == pytest.approx(np.mean(outcomes), abs=0.015)
 
 
+def test_return_risk_sends_no_busy_customer_to_one_task(spark, tmp_path, as_if_large):
+    orders = [order(customer_id="reseller" if n % 4 else f"C{n}") for n in range(4000)]
+    with records_moved(spark) as moved:
+        train_return_risk(enrich(orders_frame(spark, orders)), str(tmp_path / "model"))
+    assert 0 < moved["most_in_a_task"] < 1000
+
+
 def test_repeat_purchase_scores_every_known_customer(spark, any_shop):
     sql = """
         SELECT customer_id, max(date) FILTER (date <= cutoff) AS last_date, max(date > cutoff)::INT

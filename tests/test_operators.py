@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import ordering
 from orderloom.operators.distinct import partial_distinct_counts
-from orderloom.operators.joins import rows_with_keys
-from tests.support import assert_same_rows, executed_plan, frame, rows_of
+from orderloom.operators.joins import join_lookup, rows_with_keys
+from tests.support import assert_same_rows, executed_plan, frame, records_moved, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -102,3 +102,15 @@ def test_keys_are_broadcast_only_if_they_measure_small(spark, rows, records, lim
     found = rows_with_keys(rows, keys, max_broadcast_bytes=limit)
     assert join in executed_plan(found)
     assert_same_rows(rows_of(found), [row for row in records if row[0] in ("hot", "g7", None)])
+
+
+@pytest.mark.parametrize("busy_key", [8, -5, None], ids=["known", "unknown", "null"])
+def test_lookup_in_a_large_table_spreads_a_busy_key(spark, configure, busy_key):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.orderloom.rowsPerTask": "2500"})
+    key = F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(busy_key)
+    rows = spark.range(0, 40_000, 1, 16).withColumn("key", key)
+    side = spark.range(0, 40_000, 8).selectExpr("id AS key", "id * 3 AS value")
+    with records_moved(spark) as moved:
+        found = rows_of(join_lookup(rows, side, "key", max_broadcast_bytes=100))
+    assert_same_rows(found, rows_of(rows.join(side, "key", "left")))
+    assert moved["most_in_a_task"] < 12_000
