@@ -12,6 +12,7 @@ from orderloom.functions.returns import MIN_RATED_ORDERS, severity_band
 from orderloom.functions.text import lower_key, upper_key
 from orderloom.schema import PRODUCT
 from orderloom.scratch import materialize
+from orderloom.session import tasks_for
 
 
 def return_reasons(orders: DataFrame, returns_log: DataFrame) -> DataFrame:
@@ -58,14 +59,22 @@ def return_maturity(
     """
     order_key = upper_key("order_id").alias("order_key")
     entries = returns_log.select(order_key, F.col("logged_at").cast("date").alias("logged_on"))
-    delay = F.datediff("logged_on", "ordered_on")
+    # With one row per order on both sides, the join holds only a task's share of the sheet, and
+    # the orders stream through it into their months.
+    tasks, ordered_on = tasks_for(orders, returns_log), F.col("ordered_on")
+    logged_days = (
+        entries.groupBy("order_key")
+        .agg(F.collect_set("logged_on").alias("days"))
+        .repartition(tasks, "order_key")
+    )
+    back_on = F.array_min(F.filter("days", lambda day: day >= ordered_on))
     months = (
         orders.groupBy(order_key)
         .agg(F.min("date").alias("ordered_on"))
-        .where((F.col("order_key") != "") & F.col("ordered_on").isNotNull())
-        .join(entries.distinct().hint("shuffle_hash"), "order_key", "left")
-        .groupBy("order_key", "ordered_on")
-        .agg(F.min(F.when(delay >= 0, delay)).alias("delay"))
+        .where((F.col("order_key") != "") & ordered_on.isNotNull())
+        .repartition(tasks, "order_key")
+        .join(logged_days.hint("shuffle_hash"), "order_key", "left")
+        .withColumn("delay", F.datediff(back_on, ordered_on))
         .groupBy(month_start("ordered_on").alias("start"))
         .agg(
             F.count("*").alias("orders"),

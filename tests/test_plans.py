@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.analytics.queries import kpi_cube
+from orderloom.analytics.returns import return_maturity
 from orderloom.quality.values import price_outliers
 from orderloom.reports import queries
 from orderloom.reports.charts import CHARTS
 from orderloom.reports.layout import SHAPES
 from orderloom.reports.results import shared_totals
 from orderloom.sources import shop
-from tests.support import executed_plan
+from tests.support import executed_plan, texts_of
 
 AMOUNTS = {"units", "unit_price", "discount"}
 
@@ -67,6 +68,22 @@ def test_cube_stays_in_the_jvm_and_never_shuffles_an_id_once_per_level(spark, sm
     assert not re.search(r"hashpartitioning\([^)]*_id#[^)]*level#", plan)
 
 
+def test_return_maturity_groups_orders_once_and_sizes_its_join_by_rows(spark, configure):
+    configure({"spark.orderloom.rowsPerTask": "100"})
+    tasks = 16 * spark.sparkContext.defaultParallelism
+    rows = spark.range(50 * tasks)
+    orders = rows.selectExpr("string(id) AS order_id", "DATE '2024-01-15' AS date")
+    sheet = rows.selectExpr(
+        "string(id DIV 2) AS order_id",
+        "timestampadd(DAY, id % 2 * 31, TIMESTAMP_NTZ '2024-01-14') AS logged_at",
+    )
+    maturity = return_maturity(orders, sheet)
+    plan = executed_plan(maturity)
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+    assert not re.search(r"keys=\[order_key#\d+, ordered_on", plan)
+    assert texts_of(maturity) == [f"2024-01,{50 * tasks},0.00,0.00,50.00"]
+
+
 def test_filter_on_the_enriched_view_reaches_the_scan(spark, small_shop):
     plan = executed_plan(queries.orders_enriched(spark, small_shop).where("region = 'Delta'"))
     assert "EqualTo(region,Delta)" in plan
