@@ -15,7 +15,6 @@ from orderloom.concurrency import run_concurrently
 from orderloom.functions.csv_text import NULL_MARKERS
 from orderloom.schema import ORDER_COLUMNS
 from orderloom.scratch import scratch_path, scratch_scope
-from orderloom.session import default_setting
 from orderloom.sinks.tables import check_apart, read_table, replace_table
 from orderloom.sources.csv_orders import BAD_VALUE, OrderFiles, read_order_files, with_named_extras
 from orderloom.sources.text_lines import steady_splits
@@ -23,7 +22,6 @@ from orderloom.sources.text_lines import steady_splits
 log = logging.getLogger(__name__)
 
 _SOUND = "none"
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class DamagedExportError(ValueError):
@@ -65,16 +63,13 @@ def _stage(spark: SparkSession, files: OrderFiles) -> tuple[DataFrame, dict[str,
     is_loaded = problem.isin(_SOUND, BAD_VALUE)
     outcomes, counts = files.outcomes().fillna({"problem": _SOUND}), Observation()
     path = scratch_path(spark, "load")
-    counted = outcomes.observe(
+    outcomes.observe(
         counts,
         F.count_if(is_loaded).alias("loaded_rows"),
         F.count_if(is_header).alias("refused_files"),
         F.count_if(~is_loaded & ~is_header).alias("refused_lines"),
         F.zeroifnull(F.sum(F.array_size("bad_columns"))).alias("bad_values"),
-    )
-    # With a file open for each outcome, a task need not sort its rows, and so cannot spill them.
-    with default_setting(spark, _OPEN_FILES, 8):
-        counted.write.partitionBy("problem").parquet(path)
+    ).write.partitionBy("problem").parquet(path)
     return read_table(spark, path, outcomes.schema), counts.get
 
 
